@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MONTHS_PER_YEAR = 12
 
 _STORED_TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
@@ -19,6 +20,23 @@ def crash_hour() -> Column:
     return F.when(has_valid_time(), _two_digits(1))
 
 
+def part_of_day() -> Column:
+    """``night``, ``rush hour`` or ``day``. A row without a valid time gets the commonest, day."""
+    hour = crash_hour()
+    is_rush = hour.between(7, 9) | hour.between(16, 18)
+    return F.when(~hour.between(5, 21), "night").when(is_rush, "rush hour").otherwise("day")
+
+
+def is_weekend() -> Column:
+    """Whether ``crash_date`` is a Saturday or a Sunday."""
+    return F.weekday("crash_date") >= 5
+
+
+def crash_month() -> Column:
+    """The month of ``crash_date`` as one number that goes on rising across the turn of a year."""
+    return F.year("crash_date") * MONTHS_PER_YEAR + F.month("crash_date") - 1
+
+
 def crash_moment() -> Column:
     """``crash_date`` plus ``crash_time`` in seconds since 1970, or null without a valid time."""
     midnight = F.unix_date("crash_date").cast("bigint") * SECONDS_PER_DAY

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A doubled quote inside quotes reads as two quoted runs that touch.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 # A record starts neither at a line end nor at the text's byte order mark.
-_RECORD = rf"(?!\A﻿)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\uFEFF)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(text: Column) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000.0
+POINT = ("latitude", "longitude")
 AXES = ("x", "y", "z")
 
 
@@ -28,7 +32,7 @@ def map_cell(degrees: str, cells_per_degree: int) -> Column:
 def position() -> Column:
     """A located row as a point in space: a struct of x, y and z in metres from the centre.
 
-    Searches by distance use this form, as it has no seam at the date line and no poles.
+    Taking this once per row leaves next to no trigonometry to be done per pair of rows.
     """
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     from_axis = F.cos(latitude) * EARTH_RADIUS_METRES
@@ -45,3 +49,42 @@ def metres_between(one: Column, other: Column) -> Column:
     diameter = 2 * EARTH_RADIUS_METRES
     chord = F.sqrt(dx * dx + dy * dy + dz * dz)
     return F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter
+
+
+@dataclass(frozen=True)
+class SearchGrid:
+    """Cells that turn "within ``metres`` of each other" into an equi-join.
+
+    If two located rows are that close, the :meth:`home_cell` of either is among the
+    :meth:`nearby_cells` of the other. The globe is cut into bands of latitude twice the distance
+    high, and each band into as many columns of at least that width as fit. Columns wrap around at
+    the date line, and a band at a pole is a single cell.
+    """
+
+    metres: float
+
+    def home_cell(self) -> Column:
+        """The cell that a row lies in."""
+        return self._cell(F.floor(F.col("latitude") / self._band_degrees), 0)
+
+    def nearby_cells(self) -> Column:
+        """The cells, four at most, that a circle around a row can reach into."""
+        lower = F.floor(F.col("latitude") / self._band_degrees - 0.5)
+        corners = (self._cell(band, shift) for band in (lower, lower + 1) for shift in (-0.5, 0.5))
+        return F.array_distinct(F.array(*corners))
+
+    @property
+    def _reach(self) -> float:
+        """The distance as an angle, with a margin against rounding at the edges of cells."""
+        return self.metres * 1.001 / EARTH_RADIUS_METRES
+
+    @property
+    def _band_degrees(self) -> float:
+        return math.degrees(2 * self._reach)
+
+    def _cell(self, band: Column, shift: float) -> Column:
+        nearest_to_pole = F.least((F.abs(band + 0.5) + 1) * self._band_degrees, F.lit(90.0))
+        half_chord = math.sin(self._reach / 2) / F.cos(F.radians(nearest_to_pole))
+        columns = F.floor(math.pi / 2 / F.asin(F.least(half_chord, F.lit(1.0))))
+        column = F.floor((F.col("longitude") + 180) / 360 * columns + shift)
+        return F.shiftleft(band, 32) + F.pmod(column, columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +36,21 @@ def percent(part: Column, whole: Column) -> Column:
     return F.when(part < 0, -hundredths).otherwise(hundredths) / 100
 
 
+def reaches_share(part: Column, whole: Column | int, share: Fraction) -> Column:
+    """Whether one count is at least ``share`` of another. Integers keep the boundary exact."""
+    return part * share.denominator >= whole * share.numerator
+
+
 def is_harmful() -> Column:
     """Whether a crash row reports anyone injured or killed. Never null."""
     return (or_zero("injured") > 0) | (or_zero("killed") > 0)
 
 
+def casualty_count() -> Column:
+    """The injured plus the killed of a crash row, each taken as 0 if null or negative."""
+    return F.greatest("injured", F.lit(0)).cast("bigint") + F.greatest("killed", F.lit(0))
+
+
 def is_casualty() -> Column:
     """Whether a person row is of someone injured or killed."""
     return F.col("person_inj").isin("Injured", "Killed")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.years import with_year
 from roadledger.sources.datasets import REPORTING_YEARS, Dataset
+from roadledger.sources.downloads import read_download
 from roadledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,3 +50,14 @@ def load(
     loaded = warehouse.dataset(dataset).replace(rows, [(year,) for year in years])
     log.info("loaded %d rows of %s in %.1f s", loaded, dataset.name, time.monotonic() - started)
     return loaded
+
+
+def load_csv(
+    warehouse: Warehouse, dataset: Dataset, path: str, years: Collection[int] = REPORTING_YEARS
+) -> DataFrame:
+    """:func:`load` a CSV download, and return the table as it is then stored.
+
+    A download that lacks a required column is refused before anything is written.
+    """
+    load(warehouse, dataset, read_download(warehouse.spark, dataset, path), years)
+    return warehouse.dataset(dataset).read()

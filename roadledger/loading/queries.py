@@ -5,31 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.loading import audit, landed
-from roadledger.loading.ingest import load
 from roadledger.operators.years import in_years
-from roadledger.sources.datasets import CRASHES, PERSONS, VEHICLES, Dataset
-from roadledger.sources.downloads import read_download, write_download
+from roadledger.sources.datasets import CRASHES, VEHICLES
 from roadledger.sources.tables import read_landed_files, read_raw, read_raw_records, read_vehicles
 from roadledger.sources.warehouse import Warehouse
 
 SLICED_YEARS = (2012, 2016, 2020, 2030)
 
 
-def ingest_crashes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the crash download from CSV into a typed table split by year."""
-    return _ingest_from_csv(spark, sf_dir, CRASHES)
-
-
-def ingest_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the vehicle download from CSV into a typed table split by year."""
-    return _ingest_from_csv(spark, sf_dir, VEHICLES)
-
-
-def ingest_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the person download from CSV into a typed table split by year."""
-    return _ingest_from_csv(spark, sf_dir, PERSONS)
-
-
 def ingest_crash_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed crash files, setting refused files and overlong records aside."""
     return landed.load_files(Warehouse.scratch(spark), CRASHES, read_landed_files(spark, sf_dir))
@@ -56,11 +39,3 @@ def year_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt(VEHICLES, read_vehicles(spark, sf_dir))
     return in_years(warehouse.dataset(VEHICLES).read(), SLICED_YEARS)
-
-
-def _ingest_from_csv(spark: SparkSession, sf_dir: str, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    download = warehouse.path(f"downloads/{dataset.name}")
-    write_download(dataset, read_raw(spark, sf_dir, dataset), download)
-    load(warehouse, dataset, read_download(spark, dataset, download))
-    return warehouse.dataset(dataset).read()

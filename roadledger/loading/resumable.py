@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.loading.ingest import load
+from roadledger.operators.id_counts import count_ids
 from roadledger.session import small_frame
-from roadledger.sources.datasets import REPORTING_YEARS, Dataset
+from roadledger.sources.datasets import PERSONS, REPORTING_YEARS, Dataset
 from roadledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,3 +53,11 @@ def finished_years(warehouse: Warehouse, dataset: Dataset, load_id: str) -> set[
     journal = warehouse.table(JOURNAL, JOURNAL_SCHEMA).read()
     entries = journal.where((F.col("load_id") == load_id) & (F.col("kind") == dataset.kind))
     return {entry.year for entry in entries.collect()}
+
+
+def person_control_totals(warehouse: Warehouse) -> DataFrame:
+    """Yearly sums over the stored persons that would give away a partial, stale or doubled year."""
+    persons = warehouse.dataset(PERSONS).read()
+    sums = {"row_count": F.count("*"), "age_sum": F.sum("age")}
+    counted = count_ids(persons, ["year"], "unique_id", {"distinct_persons": True}, sums)
+    return counted.select("year", "row_count", "distinct_persons", "age_sum")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.measures import or_zero
 from roadledger.functions.text import tidy
 
+BY_CRASH = ("collision_id",)
 INTERSECTION = ("street_a", "street_b")
 
 
@@ -16,6 +17,11 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("collision_id").isNotNull())
 
 
+def with_tidy_borough(crashes: DataFrame) -> DataFrame:
+    """Tidy ``borough``, so that its spellings fall into one group. Null remains a group too."""
+    return crashes.withColumn("borough", tidy("borough"))
+
+
 def at_intersections(crashes: DataFrame) -> DataFrame:
     """The rows that name two different streets, with the pair as ``street_a`` and ``street_b``.
 

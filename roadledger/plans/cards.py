@@ -16,6 +16,7 @@ from inspect import cleandoc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.measures import reaches_share
 from roadledger.session import small_frame
 from roadledger.sources.warehouse import Warehouse
 
@@ -152,9 +153,9 @@ def vehicle_type_slices(joint_counts: DataFrame) -> DataFrame:
 def fold_small_slices(slices: DataFrame, smallest: Fraction = SMALLEST_SLICE) -> DataFrame:
     """Merge the slices with less than the ``smallest`` share of the whole into ``Other``."""
     whole = slices.agg(F.sum("amount")).scalar()
-    is_small = F.col("amount") * smallest.denominator < whole * smallest.numerator
+    is_large = reaches_share(F.col("amount"), whole, smallest)
     return (
-        slices.withColumn("label", F.when(is_small, "Other").otherwise(F.col("label")))
+        slices.withColumn("label", F.when(is_large, F.col("label")).otherwise("Other"))
         .groupBy("label")
         .agg(F.sum("amount").alias("amount"))
     )

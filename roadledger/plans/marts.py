@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.clock import crash_hour
 from roadledger.functions.measures import or_zero, percent, total
+from roadledger.operators.id_counts import count_ids
 from roadledger.operators.years import in_years
 from roadledger.session import run_together
 from roadledger.sources.datasets import REPORTING_YEARS
@@ -21,6 +22,11 @@ from roadledger.sources.warehouse import Warehouse
 
 Years = Collection[int]
 
+HOURLY_SCHEMA = (
+    "year int, month int, hour int, time_interval string,"
+    " all_amount bigint, injured_am bigint, killed_am bigint"
+)
+
 
 def crash_completeness(crashes: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
     """Per year: distinct crashes, rows with an id, and rows without a borough or a factor."""
@@ -51,11 +57,11 @@ def person_completeness(persons: DataFrame, years: Years = REPORTING_YEARS) -> D
 def _completeness(
     rows: DataFrame, distinct_ids: str, rows_with_id: str, gaps: dict[str, Column]
 ) -> DataFrame:
-    return rows.groupBy("year").agg(
-        F.count_distinct("collision_id").alias(distinct_ids),
-        F.count("collision_id").alias(rows_with_id),
-        *(F.count_if(is_missing).alias(name) for name, is_missing in gaps.items()),
-    )
+    row_counts = {
+        rows_with_id: F.count("collision_id"),
+        **{name: F.count_if(is_missing) for name, is_missing in gaps.items()},
+    }
+    return count_ids(rows, ["year"], "collision_id", {distinct_ids: True}, row_counts)
 
 
 def dataset_overview(records: Records, years: Years = REPORTING_YEARS) -> DataFrame:

@@ -7,10 +7,8 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans import cards, marts, requests, row_counts
-from roadledger.plans.full_run import refresh_dashboard
 from roadledger.session import run_together
-from roadledger.sources.datasets import CRASHES, DATASETS, Dataset
-from roadledger.sources.downloads import read_download, write_download
+from roadledger.sources.datasets import CRASHES, DATASETS
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import (
     read_crashes,
@@ -124,15 +122,3 @@ def run_load_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_together(spark, lambda dataset: warehouse.adopt(dataset, stored[dataset]), DATASETS)
     open_download = cache(partial(read_raw, spark, sf_dir))
     return requests.run_queue(warehouse, open_download, read_load_requests(spark, sf_dir))
-
-
-def download_to_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Go the whole way from three CSV downloads to the answers of the four cards."""
-    warehouse = Warehouse.scratch(spark)
-
-    def open_as_csv(dataset: Dataset) -> DataFrame:
-        download = warehouse.path(f"downloads/{dataset.name}")
-        write_download(dataset, read_raw(spark, sf_dir, dataset), download)
-        return read_download(spark, dataset, download)
-
-    return refresh_dashboard(warehouse, open_as_csv)

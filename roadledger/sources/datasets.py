@@ -150,6 +150,8 @@ DATASET_BY_KIND = {dataset.kind: dataset for dataset in DATASETS}
 # The feed delivers whole crash reports, each stamped with these two columns.
 UPDATE_STAMP_SCHEMA = "update_id bigint, received_at timestamp"
 UPDATE_SCHEMA = f"{UPDATE_STAMP_SCHEMA}, {CRASHES.schema}"
+# Of two reports on one crash, the one that sorts last by these columns holds.
+UPDATE_ORDER = ("received_at", "update_id")
 
 # The years that loads, marts and reports cover unless others are asked for.
 REPORTING_YEARS = range(2012, 2024)

@@ -38,11 +38,15 @@ def read_download(
     for a very large file that has none, and Spark splits it.
     """
     options = {**CSV_READ_OPTIONS, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
-    schema = declare_schema(dataset, header)
+    schema = declare_schema(dataset, read_header(spark, path))
     return select_raw_columns(dataset, spark.read.options(**options).schema(schema).csv(path))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of the first in a folder."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+
+
 def declare_schema(dataset: Dataset, header: Sequence[str]) -> StructType:
     """The all-text schema of files with this header, which must name every required column."""
     missing = [name for name in dataset.required_headers if name not in header]

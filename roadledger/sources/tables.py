@@ -1,6 +1,7 @@
 """Readers for a folder of input tables, each kept as ``<name>.parquet``.
 
-Schemas are declared, so opening a table starts no Spark job.
+Schemas are declared, so opening a table starts no Spark job. A table that is split by year brings
+its ``year`` column along.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ class Records(NamedTuple):
         return reduce(DataFrame.unionByName, shaped)
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table ``name``, be it one file or many."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
     """Typed crash reports. Rows and ids can repeat, and ids can be null."""
     return _read(spark, folder, CRASHES.name, CRASHES.schema)
@@ -58,7 +64,7 @@ def read_records(spark: SparkSession, folder: str) -> Records:
 
 def read_raw(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The unparsed fields of a download. It can have any further columns, so none are declared."""
-    return spark.read.parquet(f"{folder}/raw_{dataset.name}.parquet")
+    return spark.read.parquet(table_path(folder, f"raw_{dataset.name}"))
 
 
 def read_raw_records(spark: SparkSession, folder: str) -> Records:
@@ -82,4 +88,4 @@ def read_load_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(folder, name))

@@ -2,9 +2,12 @@
 
 ::
 
-    <root>/crashes/year=2021/...     likewise vehicles and persons
-    <root>/marts/<mart>/...          also registered in the catalog as <namespace>.<mart>
-    <root>/<side table>/...          quarantine, history and the like
+    <root>/crashes.parquet/year=2021/...    likewise vehicles and persons
+    <root>/<side table>.parquet/...         quarantine, history and the like
+    <root>/marts/<mart>/...                 also in the catalog as <namespace>.<mart>
+    <root>/progress/<stream>/...            checkpoints of the streaming jobs
+
+A warehouse is thus also a folder of input tables, and every report can be run on it.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ from pyspark.sql.types import StructType
 
 from roadledger.operators.years import with_year
 from roadledger.sources.datasets import DATASETS, Dataset
-from roadledger.sources.scratch import path_exists, scratch_folder
-from roadledger.sources.tables import Records
+from roadledger.sources.files import path_exists
+from roadledger.sources.scratch import scratch_folder
+from roadledger.sources.tables import Records, table_path
 
 BY_YEAR = ("year",)
 
+Partition = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,17 +46,25 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to those stored."""
+        self._clustered(rows).write.mode("append").partitionBy(*self.split_by).parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._writer(self._clustered(rows), "static").parquet(self.path)
+        self._overwriter(self._clustered(rows), "static").parquet(self.path)
+
+    def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
+        """Make ``rows``, which lack the ``split_by`` columns, the content of one partition."""
+        rows.write.mode("overwrite").parquet(self._folder(partition))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[tuple[int, ...]]) -> int:
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> int:
         """Make ``rows`` the whole content of ``partitions``, and return how many there are.
 
         All rows must lie in those partitions; the files of others are not touched. Spark stages
-        the new files and empties a partition only when they are ready to move in, so a failed
-        job leaves the old rows in place. It skips partitions that get no rows, which would keep
-        them stale; these are emptied here.
+        the new files and empties a partition only when they are ready to move in. A failed job
+        thus leaves the old rows in place, and ``rows`` may be read from this very table. Spark
+        skips partitions that get no rows, which would keep them stale; these are emptied here.
         """
         written = Observation()
         counted = self._clustered(rows).observe(
@@ -58,24 +72,22 @@ class Table:
             F.count("*").alias("rows"),
             F.collect_set(F.concat_ws("/", *self.split_by)).alias("partitions"),
         )
-        self._writer(counted, "dynamic").parquet(self.path)
+        self._overwriter(counted, "dynamic").parquet(self.path)
         filled = {tuple(map(int, values.split("/"))) for values in written.get["partitions"]}
-        no_rows = rows.drop(*self.split_by).limit(0)
         for partition in set(partitions) - filled:
-            folder = self._partition_folder(partition)
-            if path_exists(self.spark, folder):
-                no_rows.write.mode("overwrite").parquet(folder)
+            if path_exists(self.spark, self._folder(partition)):
+                self.overwrite_partition(partition, rows.drop(*self.split_by).limit(0))
         return written.get["rows"]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives files of even size: it splits large partitions and packs small ones."""
         return rows.hint("rebalance", *self.split_by) if self.split_by else rows
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    def _overwriter(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         return writer.partitionBy(*self.split_by)
 
-    def _partition_folder(self, partition: tuple[int, ...]) -> str:
+    def _folder(self, partition: Partition) -> str:
         levels = (f"{name}={value}" for name, value in zip(self.split_by, partition, strict=True))
         return "/".join((self.path, *levels))
 
@@ -94,10 +106,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"scratch_marts_{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
+        """The location of something inside the warehouse."""
         return f"{self.root.rstrip('/')}/{name}"
 
     def table(self, name: str, schema: StructType | str, split_by: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, split_by)
+        """A table of this warehouse, whether or not it has been written yet."""
+        return Table(self.spark, table_path(self.root, name), schema, split_by)
 
     def dataset(self, dataset: Dataset) -> Table:
         """The typed table of a dataset, split by the year of ``crash_date``."""
@@ -125,6 +139,8 @@ class Warehouse:
         )
         writer = rows.write.format("parquet").mode("overwrite")
         writer.option("path", self.path(f"marts/{name}")).saveAsTable(self.mart_name(name))
+        # A stream writes from a session of its own, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(self.mart_name(name))
         return self.spark.table(self.mart_name(name))
 
     def mart(self, name: str) -> DataFrame:
@@ -132,4 +148,5 @@ class Warehouse:
         return self.spark.read.parquet(self.path(f"marts/{name}"))
 
     def mart_name(self, name: str) -> str:
+        """The name that SQL clients know a mart by."""
         return f"{self.namespace}.{name}"
