@@ -1,0 +1,3 @@
+"""Makes the shared fixtures available to every test."""
+
+pytest_plugins = ["tests.support.fixtures"]

@@ -1,0 +1,68 @@
+"""The Spark session and the folders of input tables that tests run on."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from roadledger.operators import skew
+from roadledger.session import start_session
+from roadledger.sources.warehouse import Warehouse
+from tests.support import messy_city
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.showConsoleProgress": "false",
+            # No result may depend on the session's time zone.
+            "spark.sql.session.timeZone": "America/St_Johns",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def city() -> str:
+    """The supplied tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def messy(tmp_path, small_hot_keys) -> str:
+    """Tables full of odd rows and hot keys."""
+    return write_tables(tmp_path / "messy", **messy_city.tables())
+
+
+@pytest.fixture
+def small_hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Look for hot keys in all rows, so that tables of a test's size have some."""
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+
+
+@pytest.fixture(params=["city", "messy", "empty"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)
