@@ -138,14 +138,18 @@ class Warehouse:
             args={"name": self.namespace, "folder": self.path("marts")},
         )
         writer = rows.write.format("parquet").mode("overwrite")
-        writer.option("path", self.path(f"marts/{name}")).saveAsTable(self.mart_name(name))
+        writer.option("path", self.mart_path(name)).saveAsTable(self.mart_name(name))
         # A stream writes from a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.mart_name(name))
         return self.spark.table(self.mart_name(name))
 
     def mart(self, name: str) -> DataFrame:
         """A stored mart. It is read from its folder, so no lasting catalog is needed."""
-        return self.spark.read.parquet(self.path(f"marts/{name}"))
+        return self.spark.read.parquet(self.mart_path(name))
+
+    def mart_path(self, name: str) -> str:
+        """The folder that holds a mart."""
+        return self.path(f"marts/{name}")
 
     def mart_name(self, name: str) -> str:
         """The name that SQL clients know a mart by."""

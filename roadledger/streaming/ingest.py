@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.loading.audit import with_drop_reason
 from roadledger.loading.ingest import loadable_rows
-from roadledger.plans.marts import crashes_per_hour
+from roadledger.plans.marts import HOURLY_SCHEMA, crashes_per_hour
 from roadledger.sources.datasets import REPORTING_YEARS, Dataset
 from roadledger.sources.warehouse import BY_YEAR, Table, Warehouse
 from roadledger.streaming.sinks import Streams
@@ -54,3 +54,8 @@ def start_hourly_mart(
         streams.warehouse.save_mart(HOURLY_MART, mart)
 
     return streams.for_each_batch(HOURLY_MART, crashes_per_hour(crashes, years), "complete", write)
+
+
+def hourly_mart(warehouse: Warehouse) -> DataFrame:
+    """The hourly mart as of the last batch. It is empty until the first."""
+    return Table(warehouse.spark, warehouse.mart_path(HOURLY_MART), HOURLY_SCHEMA).read()
