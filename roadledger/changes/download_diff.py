@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import totals
 from roadledger.loading.ingest import typed_rows
-from roadledger.operators.crashes import identified
+from roadledger.operators.crashes import BY_CRASH, identified
+from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import CRASHES
+from roadledger.sources.scratch import materialize
 
 
 def compare_download(raw: DataFrame, crashes: DataFrame) -> DataFrame:
     """For each crash in a download, whether it is ``new``, ``changed`` or ``unchanged``.
 
     The sets of typed rows are compared, so repeats and the spelling of dates and numbers do not
-    matter. Grouping both sides by the whole row, rather than joining them by id, keeps an id with
-    very many rows spread out.
+    matter. The two sides are grouped by the whole row rather than joined by id, so the rows of an
+    id are never paired, however many it has.
     """
-    downloaded = typed_rows(CRASHES, raw).where(F.isnotnull("crash_date"))
+    downloaded = identified(typed_rows(CRASHES, raw))
+    ids = materialize(downloaded.select(*BY_CRASH).distinct())
+    stored = spread_join(crashes.select(*CRASHES.columns), ids, BY_CRASH, "semi")
     both = downloaded.withColumn("is_stored", F.lit(False)).unionByName(
-        crashes.select(*CRASHES.columns, F.lit(True).alias("is_stored"))
+        stored.withColumn("is_stored", F.lit(True))
     )
     on_both_sides = F.least("download_rows", "stored_rows") > 0
     status = (
@@ -29,14 +33,12 @@ def compare_download(raw: DataFrame, crashes: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        identified(both)
-        .groupBy(*CRASHES.columns)
+        both.groupBy(*CRASHES.columns)
         .agg(
             F.count_if(~F.col("is_stored")).alias("download_rows"),
             F.count_if("is_stored").alias("stored_rows"),
         )
         .groupBy("collision_id")
         .agg(*totals("download_rows", "stored_rows"), F.every(on_both_sides).alias("same_rows"))
-        .where(F.col("download_rows") > 0)
         .select("collision_id", status.alias("status"), "download_rows", "stored_rows")
     )

@@ -24,6 +24,11 @@ def hourly_table(warehouse: Warehouse) -> Table:
     return warehouse.table("crashes_per_hour_by_month", HOURLY_SCHEMA, ("year", "month"))
 
 
+def build_months(table: Table, crashes: DataFrame, years: Collection[int] = REPORTING_YEARS) -> None:
+    """Write the whole mart, in place of any earlier one."""
+    table.overwrite(_by_month(crashes, years))
+
+
 def refresh_months(
     table: Table, crashes: DataFrame, updates: DataFrame, years: Collection[int] = REPORTING_YEARS
 ) -> list[Partition]:
@@ -45,10 +50,15 @@ def refresh_months(
             is_among(months, F.month("crash_date"))
         )
         kept = spread_join(affected, winning_ids, BY_CRASH, "anti", hot)
-        table.replace(crashes_per_hour(kept.unionByName(added), years), months)
+        table.replace(_by_month(kept.unionByName(added), years), months)
     return months
 
 
 def is_among(months: Collection[Partition], month: Column) -> Column:
     """Whether ``month`` of a row's ``year`` is one of ``months``."""
     return (F.col("year") * 100 + month).isin([year * 100 + number for year, number in months])
+
+
+def _by_month(crashes: DataFrame, years: Collection[int]) -> DataFrame:
+    """The mart is tiny but has many files, so its years are written side by side."""
+    return crashes_per_hour(crashes, years).repartition(len(years), "year")

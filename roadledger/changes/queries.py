@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.changes import hourly
+from roadledger.changes.delays import first_report_delays
 from roadledger.changes.download_diff import compare_download
 from roadledger.changes.history import version_history
 from roadledger.changes.merge import merge_updates
-from roadledger.plans.marts import crashes_per_hour
 from roadledger.sources.datasets import CRASHES
 from roadledger.sources.tables import read_crashes, read_raw, read_updates
 from roadledger.sources.warehouse import Warehouse
@@ -29,6 +29,11 @@ def crash_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).save("crash_versions", history)
 
 
+def first_report_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each borough what share of new crashes is on record after how many days."""
+    return first_report_delays(read_updates(spark, sf_dir), read_crashes(spark, sf_dir))
+
+
 def download_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell which crashes in the download are new, changed or stored already."""
     return compare_download(read_raw(spark, sf_dir, CRASHES), read_crashes(spark, sf_dir))
@@ -37,9 +42,8 @@ def download_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_hourly_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the hourly mart, then rebuild only the months that the feed's corrections touch."""
     crashes = read_crashes(spark, sf_dir)
-    mart = crashes_per_hour(crashes)
     table = hourly.hourly_table(Warehouse.scratch(spark))
-    table.overwrite(mart)
+    hourly.build_months(table, crashes)
     months = hourly.refresh_months(table, crashes, read_updates(spark, sf_dir))
     refreshed = hourly.is_among(months, F.col("month"))
-    return table.read().select(*mart.columns, refreshed.alias("refreshed"))
+    return table.read().withColumn("refreshed", refreshed)

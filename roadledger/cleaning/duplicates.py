@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import crash_moment, has_valid_time
+from roadledger.functions.measures import totals
 from roadledger.operators.components import connected_components
 from roadledger.operators.crashes import INTERSECTION, at_intersections, identified
+from roadledger.operators.repeats import split_repeats
 from roadledger.operators.series import number_runs
 from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import Dataset
@@ -24,17 +26,13 @@ def one_row_per_record(dataset: Dataset, rows: DataFrame) -> DataFrame:
     details = [name for name in dataset.columns if name != record_id]
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in details)
     preference = F.expr(f"struct(-unix_date(crash_date), {nulls_last})")
-    return (
-        rows.groupBy(*dataset.columns)
-        .count()
-        .groupBy(record_id)
-        .agg(
-            F.min(preference).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
+    single_rows, versions = split_repeats(dataset, rows)
+    chosen = (
+        versions.groupBy(record_id)
+        .agg(F.min(preference).alias("kept"), *totals("copies"), F.count("*").alias("versions"))
         .select(record_id, *(f"kept.{name}" for name in details), "copies", "versions")
     )
+    return single_rows.selectExpr("*", "1L AS copies", "1L AS versions").unionByName(chosen)
 
 
 def refiled_reports(crashes: DataFrame, seconds: int = 600) -> DataFrame:

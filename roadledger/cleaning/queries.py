@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.cleaning import duplicates, locations, vehicle_types
-from roadledger.cleaning.street_names import resolve_street_names
+from roadledger.cleaning import duplicates, locations, street_names, vehicle_types
 from roadledger.operators.years import with_year
 from roadledger.sources.datasets import PERSONS
 from roadledger.sources.tables import read_crashes, read_persons, read_vehicles
@@ -45,4 +44,9 @@ def nearest_borough_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def street_name_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Map every spelling of a street name, padded, shortened or misspelled, to its street."""
-    return resolve_street_names(read_crashes(spark, sf_dir))
+    return street_names.resolve_street_names(read_crashes(spark, sf_dir))
+
+
+def resolved_intersection_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each real intersection's crashes over all the ways that its streets were written."""
+    return street_names.resolved_intersections(read_crashes(spark, sf_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import is_located, map_cell
-from roadledger.functions.measures import total
+from roadledger.functions.measures import total, totals
 from roadledger.functions.text import tidy
-from roadledger.operators.skew import spread_join
+from roadledger.operators.skew import find_hot_keys, spread_join
 from roadledger.sources.scratch import materialize
 
 # Common postal abbreviations: of the word that opens a name, and of the kind of street.
@@ -92,6 +92,34 @@ def resolve_street_names(crashes: DataFrame) -> DataFrame:
     )
 
 
+def resolved_intersections(crashes: DataFrame) -> DataFrame:
+    """Crashes and casualties per intersection of resolved streets.
+
+    ``spellings`` tells over how many pairs of names, as they were entered, its crashes are spread,
+    and ``commonest_spelling_crashes`` how many of them a count by exact names would show at best.
+    """
+    streets = materialize(resolve_street_names(crashes).select("spelling", "street"))
+    resolved = {"on_street_name": "one", "cross_street_name": "other"}
+    pairs = (
+        crashes.dropna(subset=list(resolved))
+        .groupBy(*resolved)
+        .agg(F.count("*").alias("crash_count"), *totals("injured", "killed"))
+    )
+    main_roads = find_hot_keys(crashes, *([spelling] for spelling in resolved))
+    for spelling, street in resolved.items():
+        pairs = spread_join(pairs, streets.toDF(spelling, street), [spelling], hot=main_roads)
+    ends = tuple(resolved.values())
+    return (
+        pairs.where(F.col("one") != F.col("other"))
+        .groupBy(F.least(*ends).alias("street_a"), F.greatest(*ends).alias("street_b"))
+        .agg(
+            *totals("crash_count", "injured", "killed"),
+            F.count("*").alias("spellings"),
+            F.max("crash_count").alias("commonest_spelling_crashes"),
+        )
+    )
+
+
 def standard_name(spelling: Column) -> Column:
     """A street name tidied and written out: ``W. 12th St`` becomes ``west 12 street``."""
     unpunctuated = F.coalesce(tidy(F.translate(spelling, ".,'", "  ")), tidy(spelling))

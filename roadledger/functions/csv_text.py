@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # A doubled quote inside quotes reads as two quoted runs that touch.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_UNCLOSED = r'(?:"[^"]*+")*+"[^"]*+\z'
 # A record starts neither at a line end nor at the text's byte order mark.
 _RECORD = rf"(?!\A\uFEFF)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
@@ -34,6 +35,11 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def opens_quotes(line: Column) -> Column:
+    """Whether the first line of a record ends inside a quoted value."""
+    return line.rlike(rf"\A(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')

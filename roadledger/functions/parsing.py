@@ -34,7 +34,7 @@ NULL_MARKERS = (
 
 _DECIMAL = r"\A *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _PLAIN_ID = r"\A\d{1,18}\z"
-_MONTH_FIRST_DATE = r"\A *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) *\z"
+_MONTH_FIRST_DATE = r"\A *\d\d?/\d\d?/(?!0000)\d{4} *\z"
 _ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{3})?)? *\z"
 _HOUR_AND_MINUTE = r"\A(?:[01]?\d|2[0-3]):[0-5]?\d\z"
 
@@ -46,9 +46,10 @@ def parse_text(raw: Column) -> Column:
 
 def parse_date(raw: Column) -> Column:
     """A calendar day written as ``M/d/yyyy`` or as ISO, the latter with or without a time."""
-    iso = F.when(
-        raw.rlike(_MONTH_FIRST_DATE), F.regexp_replace(raw, _MONTH_FIRST_DATE, "$3-$1-$2")
-    ).when(raw.rlike(_ISO_DATE), raw)
+    dashed = F.replace(F.trim(raw), F.lit("/"), F.lit("-"))
+    year, month_and_day = F.substring_index(dashed, "-", -1), F.substring_index(dashed, "-", 2)
+    year_first = F.concat_ws("-", year, month_and_day)
+    iso = F.when(raw.rlike(_MONTH_FIRST_DATE), year_first).when(raw.rlike(_ISO_DATE), raw)
     return iso.try_cast("date")
 
 

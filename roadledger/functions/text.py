@@ -20,6 +20,11 @@ def tidy(text: Column | str) -> Column:
     return F.lower(squeezed.when(trimmed != "", trimmed))
 
 
+def listed_vehicles() -> Column:
+    """For how many of its four vehicles a crash row gives a type."""
+    return sum(F.isnotnull(name).cast("int") for name in VEHICLE_TYPE_COLUMNS)
+
+
 def named_factor(factor: Column | str) -> Column:
     """The tidied contributing factor, or null where the report names none."""
     return F.nullif(tidy(factor), F.lit(UNSPECIFIED_FACTOR))

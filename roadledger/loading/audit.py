@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.parsing import parse_date, parse_id, parse_text, parse_time
+from roadledger.loading.ingest import loadable_rows
+from roadledger.operators.columns import computed_once
+from roadledger.operators.years import in_years
 from roadledger.sources.datasets import DECIMAL, REPORTING_YEARS, TIME, WHOLE, Dataset, Field
 from roadledger.sources.tables import Records
 
@@ -22,7 +25,7 @@ def with_drop_reason(raw: DataFrame, years: Collection[int]) -> DataFrame:
     year = F.col("parsed_year")
     reason = F.when(year.isNull(), BAD_DATE).when(~year.isin(*years), OUT_OF_RANGE)
     return (
-        raw.withColumn("parsed_year", F.year(parse_date(F.col("crash_date"))))
+        computed_once(raw, "parsed_year", F.year(parse_date(F.col("crash_date"))))
         .withColumn("drop_reason", reason)
         .drop("parsed_year")
     )
@@ -76,8 +79,34 @@ def rejected_values(downloads: Records, years: Collection[int] = REPORTING_YEARS
     return downloads.stack(rejections)
 
 
+def reload_impact(
+    stored: Records, downloads: Records, years: Collection[int] = REPORTING_YEARS
+) -> DataFrame:
+    """Per dataset and year, the rows stored now and the rows that a load would leave there.
+
+    A load replaces whole years, so an incomplete download destroys data. ``effect`` gives that
+    away beforehand: a year is ``emptied``, ``shrunk``, ``filled`` or just ``replaced``.
+    """
+
+    def held(_: Dataset, rows: DataFrame) -> DataFrame:
+        return in_years(rows, years).groupBy("year").agg(F.count("*").alias("stored_rows"))
+
+    def offered(dataset: Dataset, raw: DataFrame) -> DataFrame:
+        per_year = loadable_rows(dataset, raw, years).groupBy("year")
+        return per_year.agg(F.count("*").alias("download_rows"))
+
+    before, after = F.col("stored_rows"), F.col("download_rows")
+    effect = F.when(after == 0, "emptied").when(before == 0, "filled").when(after < before, "shrunk")
+    return (
+        stored.stack(held)
+        .join(downloads.stack(offered), ["kind", "year"], "full")
+        .fillna(0)
+        .withColumn("effect", effect.otherwise("replaced"))
+    )
+
+
 def _is_unreadable(field: Field) -> Column:
-    return field.parsed().isNull() & parse_text(F.col(field.raw_name)).isNotNull()
+    return field.parsed.isNull() & parse_text(F.col(field.raw_name)).isNotNull()
 
 
 def _verdict(raw_name: str, reason: Column) -> Column:

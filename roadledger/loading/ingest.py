@@ -9,8 +9,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.parsing import parse_date
+from roadledger.operators.columns import computed_once
 from roadledger.operators.years import with_year
-from roadledger.sources.datasets import REPORTING_YEARS, Dataset
+from roadledger.sources.datasets import DATE, ID, REPORTING_YEARS, Dataset
 from roadledger.sources.downloads import read_download
 from roadledger.sources.warehouse import Warehouse
 
@@ -18,17 +20,24 @@ log = logging.getLogger(__name__)
 
 
 def typed_rows(dataset: Dataset, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename and type raw rows. Unreadable values become null; ``keep`` columns pass through."""
-    return raw.select(*keep, *(field.parsed().alias(field.name) for field in dataset.fields))
+    """Rename and type the raw rows that have a readable date. ``keep`` columns pass through.
+
+    Only the date can cost a row its place; any other unreadable value becomes null. Repeated rows,
+    repeated ids and null ids all stay.
+    """
+    dated = computed_once(raw, "crash_date", parse_date(F.col("crash_date")))
+    typed_already = {name for name, sql_type in dated.dtypes if sql_type in (DATE.sql, ID.sql)}
+    values = (
+        field.name if field.name in typed_already else field.parsed.alias(field.name)
+        for field in dataset.fields
+    )
+    return dated.where(F.isnotnull("crash_date")).select(*keep, *values)
 
 
 def loadable_rows(
     dataset: Dataset, raw: DataFrame, years: Collection[int], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The typed rows that a load of ``years`` stores, with their ``year``.
-
-    Only the date can cost a row its place. Repeated rows, repeated ids and null ids all stay.
-    """
+    """The typed rows that a load of ``years`` stores, with their ``year``."""
     return with_year(typed_rows(dataset, raw, keep)).where(F.col("year").isin(*years))
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.csv_text import csv_fields, csv_header, csv_records
 from roadledger.loading.ingest import loadable_rows
+from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import DATASETS, REPORTING_YEARS, Dataset
+from roadledger.sources.scratch import materialize
 from roadledger.sources.warehouse import BY_YEAR, Warehouse
 
 
@@ -43,6 +45,31 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose kind and text equal those of one that landed before, and would load twice.
+
+    Texts are compared by their SHA-256 digest, so none of them is shuffled.
+    """
+    content = ["kind", "digest"]
+    digests = materialize(
+        files.where(F.col("body") != "").select(
+            "file_id",
+            "landed_at",
+            F.coalesce("kind", F.lit("")).alias("kind"),
+            F.sha2("body", 256).alias("digest"),
+        )
+    )
+    originals = digests.groupBy(content).agg(
+        F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_id"),
+        F.count("*").alias("deliveries"),
+    )
+    return (
+        spread_join(digests, originals.where(F.col("deliveries") > 1), content)
+        .where(F.col("file_id") != F.col("original_id"))
+        .select("file_id", "original_id", "deliveries")
+    )
+
+
 def load_files(
     warehouse: Warehouse,
     dataset: Dataset,

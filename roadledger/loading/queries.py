@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.loading import audit, landed
 from roadledger.operators.years import in_years
 from roadledger.sources.datasets import CRASHES, VEHICLES
-from roadledger.sources.tables import read_landed_files, read_raw, read_raw_records, read_vehicles
+from roadledger.sources.tables import (
+    read_landed_files,
+    read_raw_records,
+    read_records,
+    read_vehicles,
+)
 from roadledger.sources.warehouse import Warehouse
 
 SLICED_YEARS = (2012, 2016, 2020, 2030)
@@ -23,6 +28,16 @@ def validate_landed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.validate_files(read_landed_files(spark, sf_dir))
 
 
+def resent_landed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the landed files that repeat an earlier one, and so would load its rows again."""
+    return landed.resent_files(read_landed_files(spark, sf_dir))
+
+
+def reload_impact_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell before a load which stored years it would empty, shrink, fill or replace."""
+    return audit.reload_impact(read_records(spark, sf_dir), read_raw_records(spark, sf_dir))
+
+
 def load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the downloaded rows that a load keeps, drops and damages."""
     return audit.audit_downloads(read_raw_records(spark, sf_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ JOURNAL_SCHEMA = "load_id string, kind string, year int"
 def load_resumably(
     warehouse: Warehouse,
     dataset: Dataset,
-    raw: DataFrame,
+    open_download: Callable[[], DataFrame],
     load_id: str,
     years: Collection[int] = REPORTING_YEARS,
     years_per_step: int = 6,
@@ -32,7 +32,7 @@ def load_resumably(
 
     A step enters the journal only after its years are in place. Wherever a run stops, the next
     one therefore redoes at most one step, and redoing a step replaces what it wrote before.
-    Each step reads the download again: small steps lose less to a failure, large ones scan less.
+    Each step opens the download anew: small steps lose less to a failure, large ones scan less.
 
     Returns the number of rows that this run loaded. Use a new ``load_id`` for a new download.
     """
@@ -41,7 +41,7 @@ def load_resumably(
     loaded = 0
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
-        loaded += load(warehouse, dataset, raw, step)
+        loaded += load(warehouse, dataset, open_download(), step)
         entries = [(load_id, dataset.kind, year) for year in step]
         journal = small_frame(warehouse.spark, entries, JOURNAL_SCHEMA)
         journal.coalesce(1).write.mode("append").parquet(warehouse.path(JOURNAL))

@@ -1,10 +1,9 @@
-"""What the models have in common: the split by date, and free text as features."""
+"""What the models have in common: the split by date, and linear models over free text."""
 
 from __future__ import annotations
 
 import datetime
-import json
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,28 +19,33 @@ MOST_FEATURES = 256
 FEWEST_ROWS_PER_FEATURE = 20
 
 
-def traits(facets: Iterable[tuple[str, Column]]) -> Column:
-    """A row as a sorted set of ``facet=value`` texts. A missing value is a trait of its own."""
-    texts = (F.concat_ws("=", F.lit(facet), value) for facet, value in facets)
-    return F.sort_array(F.array_distinct(F.array(*texts))).alias("traits")
+def fitted_score(
+    regression: Estimator, examples: DataFrame, facets: Mapping[str, str]
+) -> Column | None:
+    """Fit a linear model to ``examples`` with a ``label`` and a ``weight``, and give its score.
 
+    ``facets`` names what each input column describes; columns that describe the same share their
+    effects. Each common value of a facet is a feature, and so is a missing value. Rare and unseen
+    ones, typos among them, have no effect. If none is common there is no model.
 
-def fitted_score(regression: Estimator, examples: DataFrame) -> Column | None:
-    """Fit a linear model to weighted ``examples``, and give its score as a column over ``traits``.
-
-    Each common trait is a feature. Rare and unseen ones, typos among them, have no effect; if none
-    is common there is no model. As a plain expression, scoring builds no vector per row.
+    The score is a plain expression over the input columns, so no vector is built per scored row.
     """
+    traits = [F.concat_ws("=", F.lit(facet), column) for column, facet in facets.items()]
+    examples = examples.withColumn("traits", F.array(*traits))
     common = _common_traits(examples)
     if not common:
         return None
     encoder = CountVectorizerModel.from_vocabulary(common, "traits", "features")
     model = regression.fit(encoder.transform(examples))
-    by_trait = json.dumps(dict(zip(common, model.coefficients.toArray())))
-    effects = F.from_json(F.lit(by_trait), "map<string, double>")
-    return F.aggregate(
-        "traits", F.lit(model.intercept), lambda score, trait: score + or_zero(effects[trait])
-    )
+    effects = dict(zip(common, model.coefficients.toArray().tolist()))
+
+    def table_of(facet: str) -> Column:
+        own = [trait for trait in common if trait.partition("=")[0] == facet] or [facet]
+        return F.map_from_arrays(F.lit(own), F.lit([effects.get(trait, 0.0) for trait in own]))
+
+    tables = {facet: table_of(facet) for facet in set(facets.values())}
+    terms = (or_zero(tables[facet][trait]) for facet, trait in zip(facets.values(), traits))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _common_traits(examples: DataFrame) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import is_located, map_cell
 from roadledger.functions.measures import OLDEST_AGE, known_age
 from roadledger.functions.text import tidy
-from roadledger.models.features import FIRST_TEST_DAY, fitted_score, traits
+from roadledger.models.features import FIRST_TEST_DAY, fitted_score
 from roadledger.operators.crashes import with_tidy_borough
 from roadledger.operators.skew import spread_join
 from roadledger.sources.scratch import materialize, materialize_measured
@@ -36,23 +36,21 @@ def estimate_ages(persons: DataFrame, cutoff: datetime.date = FIRST_TEST_DAY) ->
     """
     aged = persons.withColumn("known_age", known_age())
     is_training = (F.col("crash_date") < cutoff) & F.isnotnull("known_age")
-    clues = traits((name, tidy(name)) for name in AGE_CLUES)
     examples, seen = materialize_measured(
         aged.where(is_training)
         .groupBy(*AGE_CLUES)
-        .agg(F.avg("known_age").alias("label"), F.count("*").alias("weight"))
-        .select(clues, "label", "weight"),
+        .agg(F.avg("known_age").alias("label"), F.count("*").alias("weight")),
         mean=F.sum(F.col("label") * F.col("weight")) / F.sum("weight"),
         varies=F.min("label") < F.max("label"),
     )
     regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
-    score = fitted_score(regression, examples) if seen["varies"] else None
+    facets = {name: name for name in AGE_CLUES}
+    score = fitted_score(regression, examples, facets) if seen["varies"] else None
     if score is None:
         predicted = F.lit(seen["mean"]).cast("double")
     else:
         predicted = F.least(F.greatest(score, F.lit(0)), F.lit(OLDEST_AGE))
-    others = aged.where(~is_training).select("*", clues)
-    return others.select(
+    return aged.where(~is_training).select(
         "unique_id",
         "crash_date",
         _purpose("known_age"),

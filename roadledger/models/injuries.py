@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.clock import is_weekend, part_of_day
 from roadledger.functions.measures import OLDEST_AGE, is_casualty
-from roadledger.functions.text import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS, tidy
-from roadledger.models.features import FIRST_TEST_DAY, fitted_score, traits
+from roadledger.functions.text import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS, listed_vehicles, tidy
+from roadledger.models.features import FIRST_TEST_DAY, fitted_score
 from roadledger.session import small_frame
 from roadledger.sources.scratch import materialize_measured
 
@@ -38,36 +38,38 @@ def injury_probabilities(crashes: DataFrame, cutoff: datetime.date = FIRST_TEST_
     A logistic regression learns this from the earlier crashes. Those with equal traits are merged
     into one weighted example first, so that its many passes run over a far smaller table.
     """
+    circumstances = _circumstances(cutoff)
+    facets = {
+        **dict.fromkeys(VEHICLE_TYPE_COLUMNS, "type"),
+        **dict.fromkeys(FACTOR_COLUMNS, "factor"),
+        **{name: name for name in circumstances},
+    }
     labelled = crashes.where(F.isnotnull("injured")).select(
         "collision_id",
         "crash_date",
         (F.col("injured") > 0).cast("int").alias("label"),
-        _crash_traits(cutoff),
+        *(tidy(name).alias(name) for name in (*VEHICLE_TYPE_COLUMNS, *FACTOR_COLUMNS)),
+        *(value.alias(name) for name, value in circumstances.items()),
     )
     is_training = F.col("crash_date") < cutoff
     examples, seen = materialize_measured(
-        labelled.where(is_training).groupBy("traits", "label").agg(F.count("*").alias("weight")),
+        labelled.where(is_training).groupBy(*facets, "label").agg(F.count("*").alias("weight")),
         share=F.coalesce(F.sum(F.col("label") * F.col("weight")) / F.sum("weight"), F.lit(0.5)),
     )
     regression = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-4)
-    logit = fitted_score(regression, examples) if 0 < seen["share"] < 1 else None
+    logit = fitted_score(regression, examples, facets) if 0 < seen["share"] < 1 else None
     probability = F.lit(seen["share"]) if logit is None else 1 / (1 + F.exp(-logit))
-    return labelled.where(~is_training).withColumn("probability", probability).drop("traits")
-
-
-def _crash_traits(cutoff: datetime.date) -> Column:
-    types = [tidy(name) for name in VEHICLE_TYPE_COLUMNS]
-    return traits(
-        [
-            *(("type", vehicle_type) for vehicle_type in types),
-            *(("factor", tidy(name)) for name in FACTOR_COLUMNS),
-            ("vehicles", sum(vehicle_type.isNotNull().cast("int") for vehicle_type in types)),
-            ("time", part_of_day()),
-            ("weekend", is_weekend()),
-            ("junction", F.isnotnull("cross_street_name")),
-            ("recent", F.year("crash_date") >= cutoff.year - RECENT_YEARS),
-        ]
-    )
+    return labelled.where(~is_training).withColumn("probability", probability).drop(*facets)
+
+
+def _circumstances(cutoff: datetime.date) -> dict[str, Column]:
+    return {
+        "vehicles": listed_vehicles(),
+        "time": part_of_day(),
+        "weekend": is_weekend(),
+        "junction": F.isnotnull("cross_street_name"),
+        "recent": F.year("crash_date") >= cutoff.year - RECENT_YEARS,
+    }
 
 
 def odds_ratios(persons: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.clock import is_weekend, part_of_day
 from roadledger.functions.measures import is_harmful
-from roadledger.functions.text import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS, named_factor, tidy
+from roadledger.functions.text import (
+    FACTOR_COLUMNS,
+    VEHICLE_TYPE_COLUMNS,
+    listed_vehicles,
+    named_factor,
+    tidy,
+)
 from roadledger.operators.crashes import identified
 from roadledger.operators.id_counts import count_ids
 from roadledger.session import small_frame
@@ -28,9 +34,9 @@ OLDEST_CHILD = 14
 
 # Words that give a vehicle's class away. The first class that a crash has is its class.
 VEHICLE_CLASSES = {
-    "motorcycle": "motorcyc|motorbike|moped|scooter",
-    "bicycle": "bike|bicyc",
-    "heavy": r"(?<!pickup )(?<!pick-up )truck|\bbus\b|tractor|dump|mixer|flat ?bed|fire engine",
+    "motorcycle": ("motorcyc", "motorbike", "moped", "scooter"),
+    "bicycle": ("bike", "bicyc"),
+    "truck or bus": ("truck", "bus", "tractor", "dump", "mixer", "flatbed", "engine"),
 }
 
 RESTARTS = 4
@@ -67,7 +73,7 @@ def crash_profiles(records: Records) -> DataFrame:
         site.otherwise("intersection").alias("site"),
         F.coalesce(*map(named_factor, FACTOR_COLUMNS), F.lit("none")).alias("factor"),
         F.when(is_harmful(), "casualties").otherwise("damage only").alias("outcome"),
-        sum(F.isnotnull(name).cast("int") for name in VEHICLE_TYPE_COLUMNS).alias("listed"),
+        listed_vehicles().alias("listed"),
         *(_is_class(types, name).alias(f"lists_{name}") for name in VEHICLE_CLASSES),
     )
     reports = identified(records.crashes).groupBy("collision_id").agg(F.max(report).alias("report"))
@@ -102,7 +108,7 @@ def crash_profiles(records: Records) -> DataFrame:
 
 
 def _is_class(types: Column, name: str) -> Column:
-    return F.lower(types).rlike(VEHICLE_CLASSES[name])
+    return F.greatest(*(F.lower(types).contains(word) for word in VEHICLE_CLASSES[name]))
 
 
 def _first_met(conditions: dict[str, Column], otherwise: str) -> Column:

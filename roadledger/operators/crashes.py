@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import or_zero
 from roadledger.functions.text import tidy
+from roadledger.operators.columns import computed_once
 
 BY_CRASH = ("collision_id",)
 INTERSECTION = ("street_a", "street_b")
@@ -27,12 +28,11 @@ def at_intersections(crashes: DataFrame) -> DataFrame:
 
     Names are tidied and sorted, so an intersection has one spelling whichever street came first.
     """
-    on_street, cross_street = tidy("on_street_name"), tidy("cross_street_name")
-    return crashes.where(on_street != cross_street).withColumns(
-        {
-            "street_a": F.least(on_street, cross_street),
-            "street_b": F.greatest(on_street, cross_street),
-        }
+    streets = ("on_street_name", "cross_street_name")
+    for name in streets:
+        crashes = computed_once(crashes.where(F.isnotnull(name)), name, tidy(name))
+    return crashes.where(F.col(streets[0]) != F.col(streets[1])).withColumns(
+        {"street_a": F.least(*streets), "street_b": F.greatest(*streets)}
     )
 
 

@@ -72,20 +72,19 @@ def _close_pairs(sites: DataFrame, metres: float, seconds: int) -> DataFrame:
     grid = SearchGrid(metres)
     slot = F.floor(F.col("moment") / seconds)
     is_scattered = F.isnotnull("party.scattered_id")
-    earlier = sites.select(
-        grid.home_cell().alias("cell"),
+    # One side is copied across the map and the other across time: six copies rather than nine.
+    earlier = sites.withColumn("there", position()).select(
+        F.explode(grid.nearby_cells()).alias("cell"),
         slot.alias("slot"),
-        position().alias("there"),
+        "there",
         F.col("moment").alias("then"),
         is_scattered.alias("met_scattered"),
         "ids",
         "first_id",
     )
-    later = (
-        sites.select("party", "moment", position().alias("here"), grid.nearby_cells().alias("cell"))
-        .withColumn("cell", F.explode("cell"))
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    )
+    later = sites.select(
+        "party", "moment", position().alias("here"), grid.home_cell().alias("cell")
+    ).withColumn("slot", F.explode(F.array(slot - 1, slot)))
     return (
         spread_join(later, earlier, ["cell", "slot"])
         .withColumn("delay_seconds", F.col("moment") - F.col("then"))

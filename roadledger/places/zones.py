@@ -34,6 +34,7 @@ def response_zones(crashes: DataFrame, count: int = 12, iterations: int = 10) ->
     every run; ``pyspark.ml`` cannot be told where to start. Each iteration is one pass over the
     distinct points and returns one row per zone.
     """
+    spark = crashes.sparkSession
     points = materialize(
         crashes.where(is_located())
         .groupBy(*POINT)
@@ -46,21 +47,24 @@ def response_zones(crashes: DataFrame, count: int = 12, iterations: int = 10) ->
     cell = F.struct(*(map_cell(axis, STARTING_CELLS_PER_DEGREE) for axis in POINT)).alias("cell")
     fullest = points.groupBy(cell).agg(summary).orderBy(F.desc("summary.crash_count"), "cell")
     zones = [Zone(*row.summary) for row in fullest.take(count)]
+    nearest = _nearest_zone(len(zones))
     for _ in range(iterations if zones else 0):
-        found = dict(points.groupBy(_nearest(zones)).agg(summary).collect())
+        # As data rather than literals, new centres run on the code that was compiled already.
+        coordinates = [degrees for zone in zones for degrees in (zone.latitude, zone.longitude)]
+        centres = small_frame(spark, [[coordinates]], "centres array<double>").scalar()
+        found = dict(points.withColumn("centres", centres).groupBy(nearest).agg(summary).collect())
         zones = [
             Zone(*found.get(number, (zone.latitude, zone.longitude)))
             for number, zone in enumerate(zones, start=1)
         ]
     rows = [(number, *zone) for number, zone in enumerate(zones, start=1)]
-    return small_frame(crashes.sparkSession, rows, ZONE_SCHEMA)
+    return small_frame(spark, rows, ZONE_SCHEMA)
 
 
-def _nearest(zones: Sequence[Zone]) -> Column:
-    """The number of the zone whose centre is closest to a point; the lowest on a tie."""
+def _nearest_zone(count: int) -> Column:
+    """The number of the zone that is closest to a point, given ``centres``; the lowest on a tie."""
     distances = ", ".join(
-        f"pow(latitude - ({zone.latitude!r}D), 2) + pow(longitude - ({zone.longitude!r}D), 2)"
-        for zone in zones
+        f"pow(latitude - centres[{2 * index}], 2) + pow(longitude - centres[{2 * index + 1}], 2)"
+        for index in range(count)
     )
-    position = f"array_position(array({distances}), array_min(array({distances})))"
-    return F.expr(position).alias("zone")
+    return F.expr(f"array_position(array({distances}), array_min(array({distances}))) AS zone")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from roadledger.loading.ingest import load
 from roadledger.plans import row_counts
 from roadledger.plans.cards import publish_cards
 from roadledger.session import small_frame
-from roadledger.sources.datasets import DATASET_BY_KIND, Dataset
+from roadledger.sources.datasets import DATASET_BY_KIND, REPORTING_YEARS, Dataset
 from roadledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def run_request(
     An unknown data type is logged and reported as an outcome, so that a queue can go on.
     """
     if data_type == CHECK_REQUEST:
-        print(row_counts.render(row_counts.count_rows(warehouse.records())))
+        print_row_counts(warehouse)
         return Outcome("check")
     if data_type == DASHBOARD_REQUEST:
         publish_cards(warehouse)
@@ -63,6 +63,11 @@ def run_request(
     return Outcome("load", dataset.kind, loaded, warehouse.dataset(dataset).read().count())
 
 
+def print_row_counts(warehouse: Warehouse, years: Collection[int] = REPORTING_YEARS) -> None:
+    """Print how many rows each dataset holds in each of ``years``."""
+    print(row_counts.render(row_counts.count_rows(warehouse.records(), years)))
+
+
 def requested_dataset(data_type: str | None) -> Dataset | None:
     """The dataset that ``C`` or ``C reload`` asks for. Both load alike, as every load replaces."""
     is_reload = data_type is not None and data_type.endswith(RELOAD_SUFFIX)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.crashes import BY_CRASH, identified, reported_figures
 from roadledger.operators.id_counts import count_ids
+from roadledger.operators.repeats import split_repeats
 from roadledger.operators.skew import find_hot_keys, spread_join
 from roadledger.sources.datasets import CRASHES, PERSONS, VEHICLES, Dataset
 from roadledger.sources.tables import Records
@@ -27,6 +28,26 @@ def coverage_gaps(records: Records) -> DataFrame:
     )
 
 
+def placeholder_ids(records: Records, fewest_days: int = 5) -> DataFrame:
+    """The crash ids with rows on so many different days that they cannot be one crash.
+
+    Such an id is what gets entered when the real one is unknown. It distorts every per-crash figure.
+    """
+    return (
+        records.stack(lambda _, rows: identified(rows).select("collision_id", "crash_date"))
+        .groupBy("collision_id", "crash_date")
+        .count()
+        .groupBy("collision_id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("day_count"),
+            F.min("crash_date").alias("first_date"),
+            F.max("crash_date").alias("last_date"),
+        )
+        .where(F.col("day_count") >= fewest_days)
+    )
+
+
 def casualty_mismatches(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """The crashes that report other numbers of injured or killed than their persons list."""
     outcome = F.col("person_inj")
@@ -89,17 +110,14 @@ def repeated_keys(records: Records) -> DataFrame:
 
     def repeats(dataset: Dataset, rows: DataFrame) -> DataFrame:
         return (
-            rows.where(F.isnotnull(dataset.record_id))
-            .groupBy(*dataset.columns)
-            .count()
-            .groupBy(F.col(dataset.record_id).alias("record_id"))
+            split_repeats(dataset, rows)
+            .versions.groupBy(F.col(dataset.record_id).alias("record_id"))
             .agg(
-                F.sum("count").alias("row_count"),
+                F.sum("copies").alias("row_count"),
                 F.count("*").alias("versions"),
                 F.year(F.min("crash_date")).alias("first_year"),
                 F.year(F.max("crash_date")).alias("last_year"),
             )
-            .where(F.col("row_count") > 1)
         )
 
     return records.stack(repeats)

@@ -34,6 +34,11 @@ def collision_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consistency.coverage_gaps(read_records(spark, sf_dir))
 
 
+def placeholder_collision_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the catch-all crash ids, under which rows of many different days were filed."""
+    return consistency.placeholder_ids(read_records(spark, sf_dir))
+
+
 def casualty_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the crashes whose injured and killed disagree with their person records."""
     return consistency.casualty_mismatches(read_crashes(spark, sf_dir), read_persons(spark, sf_dir))

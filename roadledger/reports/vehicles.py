@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import has_plausible_model_year, is_casualty, is_harmful, totals
 from roadledger.functions.text import tidy
+from roadledger.operators.columns import computed_once
 from roadledger.operators.crashes import BY_CRASH, identified, reported_figures
 from roadledger.operators.id_counts import count_ids
 from roadledger.operators.skew import spread_join
@@ -20,7 +21,7 @@ AGE_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 
 def typed_vehicles(vehicles: DataFrame) -> DataFrame:
     """The vehicles that name their crash and their type, with the type tidied."""
-    tidied = identified(vehicles).withColumn("vhc_type", tidy("vhc_type"))
+    tidied = computed_once(identified(vehicles), "vhc_type", tidy("vhc_type"))
     return tidied.where(F.isnotnull("vhc_type"))
 
 

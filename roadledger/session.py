@@ -26,7 +26,9 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Master and sizing are left to ``spark-submit``."""
+    """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("roadledger").config(map=options).getOrCreate()
 

@@ -1,0 +1,37 @@
+"""Exchanging tables with a relational database, whose JDBC connector must be on the class path."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Database:
+    """A JDBC address, and how many ``connections`` to it a table may use at once."""
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 12
+
+    def read_year_table(self, spark: SparkSession, table: str, year: int) -> DataFrame:
+        """A table that holds one year of a dataset, read in parallel by ranges of ``crash_date``.
+
+        The year only sets the ranges. Rows with other dates are read too.
+        """
+        return spark.read.format("jdbc").load(
+            url=self.url,
+            dbtable=table,
+            partitionColumn="crash_date",
+            lowerBound=f"{year}-01-01",
+            upperBound=f"{year}-12-31",
+            numPartitions=self.connections,
+            **{"fetchsize": "10000", **self.properties},
+        )
+
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of a table, creating it anew."""
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, table, "overwrite", dict(self.properties))

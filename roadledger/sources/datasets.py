@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class Field:
     def raw_name(self) -> str:
         return self.downloaded_as or self.name
 
+    @cached_property
     def parsed(self) -> Column:
         """The typed value, over a frame that has the raw column."""
         return self.type.parse(F.col(self.raw_name).cast("string"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from roadledger.sources.datasets import Dataset
+from roadledger.sources.large_csv import has_oversized_file, read_in_splits
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces belong to values.
 CSV_DIALECT = {
@@ -17,8 +18,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Fail on a file whose header differs from the schema, rather than read it by position.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "multiLine": "true"}
+# Fail on a file whose header differs from the schema, rather than read it by position. Records end
+# at LF: left to detect CRLF, Spark alters quoted line breaks and runs mixed line ends together.
+CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "multiLine": "true", "lineSep": "\n"}
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "quoteAll": "true"}
 
 
@@ -26,30 +28,31 @@ class MissingColumnsError(ValueError):
     """A download lacks columns that its dataset requires."""
 
 
-def read_download(
-    spark: SparkSession, dataset: Dataset, path: str, *, multiline: bool = True
-) -> DataFrame:
+def read_download(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
     """The raw columns of a download: one CSV file, or a folder of files with the same header.
 
-    Only the header is read at once, and :class:`MissingColumnsError` is raised if it falls short.
+    The header is checked at once, and :class:`MissingColumnsError` is raised if it falls short.
     Columns are found by name and declared as text, so no type is guessed from the data.
 
-    Quoted values may hold line breaks, which makes each file one task. Pass ``multiline=False``
-    for a very large file that has none, and Spark splits it.
+    Quoted values may hold line breaks, so a task reads whole files, unless one is too large.
     """
-    options = {**CSV_READ_OPTIONS, "multiLine": multiline}
     schema = declare_schema(dataset, read_header(spark, path))
-    return select_raw_columns(dataset, spark.read.options(**options).schema(schema).csv(path))
+    rows = None
+    if has_oversized_file(spark, path):
+        rows = read_in_splits(spark, path, schema, CSV_READ_OPTIONS)
+    if rows is None:
+        rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return select_raw_columns(dataset, rows)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first in a folder."""
+    """The column names of a CSV file, or of the first in a folder. The last keeps a line's CR."""
     return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
 
 
 def declare_schema(dataset: Dataset, header: Sequence[str]) -> StructType:
     """The all-text schema of files with this header, which must name every required column."""
-    missing = [name for name in dataset.required_headers if name not in header]
+    missing = [name for name in dataset.required_headers if name not in _positions(header)]
     if missing:
         raise MissingColumnsError(f"the {dataset.name} download lacks {', '.join(missing)}")
     return StructType([StructField(name, StringType()) for name in header])
@@ -57,14 +60,24 @@ def declare_schema(dataset: Dataset, header: Sequence[str]) -> StructType:
 
 def select_raw_columns(dataset: Dataset, file_rows: DataFrame) -> DataFrame:
     """Keep the columns that are loaded, under their raw names. Absent optional ones are null."""
-    present = set(file_rows.columns)
-    headers = {field.raw_name: dataset.header(field.raw_name) for field in dataset.fields}
-    return file_rows.select(
-        *(
-            (F.col(header) if header in present else F.lit(None).cast("string")).alias(raw_name)
-            for raw_name, header in headers.items()
-        )
-    )
+    positions = _positions(file_rows.columns)
+    numbered = [f"value_{position}" for position in range(len(file_rows.columns))]
+    values = [*map(F.col, numbered), F.lit(None).cast("string")]
+
+    def value(header: str) -> Column:
+        if header not in positions:
+            return values[-1]
+        own, following = values[positions[header] : positions[header] + 2]
+        ends_crlf_line = own.endswith("\r") & following.isNull()
+        return F.when(ends_crlf_line, F.left(own, F.length(own) - 1)).otherwise(own)
+
+    is_blank_line = values[0].eqNullSafe("\r") & values[1].isNull()
+    loaded = (value(dataset.header(field.raw_name)).alias(field.raw_name) for field in dataset.fields)
+    return file_rows.toDF(*numbered).where(~is_blank_line).select(*loaded)
+
+
+def _positions(header: Sequence[str]) -> dict[str, int]:
+    return {name.removesuffix("\r"): position for position, name in enumerate(header)}
 
 
 def as_file_rows(dataset: Dataset, raw: DataFrame) -> DataFrame:

@@ -1,0 +1,79 @@
+"""Reading one very large CSV file with many tasks, although its values may hold line breaks.
+
+Spark reads such a file in a single task, since a task that starts in the middle cannot know whether
+it is inside quotes. But a line ends inside quotes exactly if an odd number of them has come before,
+and that is a running sum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadledger.functions.csv_text import opens_quotes
+from roadledger.operators.columns import computed_once
+from roadledger.operators.sequences import SEGMENT, Sequences
+from roadledger.sources.scratch import materialize_measured
+
+# A file's splits serve as its segments, so its lines need no cutting.
+LINES = Sequences(["file"], ["line"])
+
+
+def has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is larger than a split, and than one core's share of all files."""
+    files = spark.read.format("binaryFile").load(path)
+    largest, together = files.agg(F.max("length"), F.sum("length")).first()
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return bool(largest) and largest > max(split, together / spark.sparkContext.defaultParallelism)
+
+
+def read_in_splits(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame | None:
+    """The rows of headered CSV files, or ``None`` if only reading them whole can tell.
+
+    That is so if the headers differ, or if a stray quote stands in an unquoted value.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias(SEGMENT),
+        F.monotonically_increasing_id().alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        "value",
+    )
+    first_line = F.min_by(F.xxhash64("value"), F.when(F.col(SEGMENT) == 0, F.col("line")))
+    files = lines.groupBy("file").agg(first_line.alias("header"), F.sum("odd").alias("odd"))
+    headers, odd_lines = files.agg(F.count_distinct("header"), F.sum("odd")).first()
+    if not odd_lines:
+        return spark.read.options(**options).schema(schema).csv(path, multiLine=False)
+    records = _records(lines) if headers == 1 else None
+    if records is None:
+        return None
+    text = F.regexp_replace("value", "^\N{BOM}", "")
+    dialect = {name: value for name, value in options.items() if name != "lineSep"}
+    rows = computed_once(records, "row", F.from_csv(text, schema.toDDL(), dialect))
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    return rows.where(F.col("row") != header).select("row.*")
+
+
+def _records(lines: DataFrame) -> DataFrame | None:
+    """Put the lines of each broken record together again."""
+    is_odd, ends_inside = F.col("odd") == 1, F.col("odd_so_far") % 2 == 1
+    starts_record = is_odd & ends_inside
+    counted = LINES.with_running_sum(lines, F.col("odd"), "odd_so_far")
+    pieces, seen = materialize_measured(
+        counted.where(is_odd | ends_inside),
+        stray_quotes=F.count_if(starts_record & ~opens_quotes(F.col("value"))),
+    )
+    if seen["stray_quotes"]:
+        return None
+    # The n-th broken record of a file runs from its odd line 2n - 1 to its odd line 2n.
+    in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, "line", "value")))
+    mended = pieces.groupBy("file", F.expr("(odd_so_far + 1) div 2")).agg(
+        F.array_join(in_order["value"], "\n").alias("value")
+    )
+    whole = counted.where(~is_odd & ~ends_inside & (F.col("value") != ""))
+    return whole.select("value").union(mended.select("value"))

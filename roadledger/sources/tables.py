@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.session import run_together
 from roadledger.sources.datasets import CRASHES, DATASETS, PERSONS, UPDATE_SCHEMA, VEHICLES, Dataset
 
 LANDED_FILE_SCHEMA = "file_id bigint, kind string, landed_at timestamp, body string"
@@ -30,10 +31,12 @@ class Records(NamedTuple):
 
     def stack(self, shape: Callable[[Dataset, DataFrame], DataFrame]) -> DataFrame:
         """Bring each dataset to a common ``shape`` and union them under a leading ``kind``."""
-        shaped = (
-            shape(dataset, rows).select(F.lit(dataset.kind).alias("kind"), "*")
-            for dataset, rows in zip(DATASETS, self)
-        )
+
+        def labelled(pair: tuple[Dataset, DataFrame]) -> DataFrame:
+            return shape(*pair).select(F.lit(pair[0].kind).alias("kind"), "*")
+
+        # Shaping can start jobs of its own, which need not wait for each other.
+        shaped = run_together(self.crashes.sparkSession, labelled, list(zip(DATASETS, self)))
         return reduce(DataFrame.unionByName, shaped)
 
 

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.operators.years import with_year
+from roadledger.session import shuffle_partitions
 from roadledger.sources.datasets import DATASETS, Dataset
 from roadledger.sources.files import path_exists
 from roadledger.sources.scratch import scratch_folder
 from roadledger.sources.tables import Records, table_path
 
 BY_YEAR = ("year",)
+MOST_DIRECT_WRITERS = 200
 
 Partition = tuple[int, ...]
 
@@ -37,14 +39,15 @@ class Table:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType
     split_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """The rows stored now. A table that was never written is empty."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored if stored.columns == self.schema.names else stored.select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
@@ -80,8 +83,15 @@ class Table:
         return written.get["rows"]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives files of even size: it splits large partitions and packs small ones."""
-        return rows.hint("rebalance", *self.split_by) if self.split_by else rows
+        """Each task writes a file to every partition that it has rows for.
+
+        From many tasks that is a flood of small files, so their rows are rebalanced first, which
+        packs small partitions and splits large ones. A few tasks are not worth that shuffle.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        if self.split_by and tasks > MOST_DIRECT_WRITERS:
+            return rows.hint("rebalance", *self.split_by)
+        return rows
 
     def _overwriter(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
@@ -111,7 +121,8 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | str, split_by: tuple[str, ...] = ()) -> Table:
         """A table of this warehouse, whether or not it has been written yet."""
-        return Table(self.spark, table_path(self.root, name), schema, split_by)
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Table(self.spark, table_path(self.root, name), columns, split_by)
 
     def dataset(self, dataset: Dataset) -> Table:
         """The typed table of a dataset, split by the year of ``crash_date``."""

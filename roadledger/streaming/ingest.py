@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadledger.loading.audit import with_drop_reason
 from roadledger.loading.ingest import loadable_rows
@@ -58,4 +59,5 @@ def start_hourly_mart(
 
 def hourly_mart(warehouse: Warehouse) -> DataFrame:
     """The hourly mart as of the last batch. It is empty until the first."""
-    return Table(warehouse.spark, warehouse.mart_path(HOURLY_MART), HOURLY_SCHEMA).read()
+    schema = StructType.fromDDL(HOURLY_SCHEMA)
+    return Table(warehouse.spark, warehouse.mart_path(HOURLY_MART), schema).read()

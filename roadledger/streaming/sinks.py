@@ -54,6 +54,16 @@ class Streams:
             return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def batch_table(warehouse: Warehouse, name: str, schema: str) -> Table:
     """A table with one partition per batch. A batch that comes again overwrites only itself."""
     return warehouse.table(name, f"{schema}, {BATCH} bigint", (BATCH,))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
-from collections.abc import Iterable, Mapping
+import random
+from collections.abc import Collection, Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,5 +79,23 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv(
+    file: Path,
+    dataset: Dataset,
+    rows: Iterable[Mapping],
+    without: Collection[str] = (),
+    order_seed: int = 0,
+) -> str:
+    """Write raw rows as a download: columns shuffled, CRLF line ends and a byte order mark."""
+    names = [field.raw_name for field in dataset.fields if field.raw_name not in without]
+    random.Random(order_seed).shuffle(names)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("w", newline="", encoding="utf-8-sig") as text:
+        writer = csv.writer(text)
+        writer.writerow([*map(dataset.header, names), "NOT.LOADED"])
+        writer.writerows([*map(row.get, names), "x"] for row in rows)
+    return str(file)
+
+
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
