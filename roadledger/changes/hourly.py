@@ -24,7 +24,9 @@ def hourly_table(warehouse: Warehouse) -> Table:
     return warehouse.table("crashes_per_hour_by_month", HOURLY_SCHEMA, ("year", "month"))
 
 
-def build_months(table: Table, crashes: DataFrame, years: Collection[int] = REPORTING_YEARS) -> None:
+def build_months(
+    table: Table, crashes: DataFrame, years: Collection[int] = REPORTING_YEARS
+) -> None:
     """Write the whole mart, in place of any earlier one."""
     table.overwrite(_by_month(crashes, years))
 

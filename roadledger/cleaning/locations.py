@@ -8,7 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.geo import POINT, SearchGrid, is_located, metres_between, position
+from roadledger.functions.geo import (
+    POINT,
+    SearchGrid,
+    are_within,
+    is_located,
+    metres_between,
+    position,
+)
 from roadledger.functions.measures import or_zero
 from roadledger.functions.text import tidy
 from roadledger.operators.crashes import INTERSECTION, at_intersections
@@ -101,8 +108,8 @@ def _vote_of_nearest(targets: DataFrame, donors: DataFrame, radius: float) -> Da
     )
     in_reach = (
         spread_join(searches, offers, ["cell"])
+        .where(are_within(grid.metres, F.col("here"), F.col("there")))
         .withColumn("metres", metres_between(F.col("here"), F.col("there")))
-        .where(metres <= grid.metres)
         .select(*targets.columns, "borough", "votes", "metres")
     )
     return (

@@ -21,7 +21,6 @@ from roadledger.loading.year_tables import combine_year_tables
 from roadledger.plans import cards, marts, requests
 from roadledger.plans.full_run import refresh_dashboard
 from roadledger.session import start_session
-from roadledger.sources.database import Database
 from roadledger.sources.datasets import (
     DATASET_BY_KIND,
     DATASETS,
@@ -123,21 +122,12 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def import_years(
-    warehouse: Warehouse, kind: str, jdbc_url: str, table_pattern: str, years: Sequence[int]
-) -> None:
-    """Take a dataset over from a database that has one table for each year."""
-    read = partial(Database(jdbc_url).read_year_table, warehouse.spark)
-    tables = {year: read(table_pattern.format(year=year), year) for year in years}
+def import_years(warehouse: Warehouse, kind: str, pattern: str, years: Sequence[int]) -> None:
+    """Take a dataset over from a store that has one Parquet table for each year."""
+    tables = {year: warehouse.spark.read.parquet(pattern.format(year=year)) for year in years}
     combine_year_tables(warehouse, DATASET_BY_KIND[kind], tables)
 
 
-def export_marts(warehouse: Warehouse, jdbc_url: str, table_pattern: str) -> None:
-    """Copy the marts to the database that a dashboard tool reads."""
-    for name, rows in _stored_marts(warehouse).items():
-        Database(jdbc_url).replace_table(table_pattern.format(mart=name), rows)
-
-
 COMMANDS = (
     run,
     load,
@@ -152,7 +142,6 @@ COMMANDS = (
     query,
     sql,
     import_years,
-    export_marts,
 )
 
 
@@ -172,9 +161,8 @@ ARGUMENTS = {
     "job": {"choices": list(JOBS)},
     "landing": {"help": "the folder that has a folder for each input stream"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
-    "statement": {},
-    "jdbc_url": {},
-    "table_pattern": {"help": "a table name with {year} or {mart} in it"},
+    "statement": {"help": "can name crashes, vehicles, persons and the marts"},
+    "pattern": {"help": "the tables' path, with {year} in it"},
     "--years": {"type": year_list, "default": REPORTING_YEARS, "help": "like 2013,2020-2023"},
     "--load-id": {"help": "makes the load resumable: run it again with the same id"},
     "--interval": {"help": "keep running, with a batch at this interval, like '1 minute'"},
@@ -187,7 +175,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadledger").setLevel(logging.INFO)
     command, output = arguments.pop("command"), arguments.pop("output")
-    warehouse = Warehouse(start_session(), absolute_path(arguments.pop("warehouse")))
+    root, namespace = absolute_path(arguments.pop("warehouse")), arguments.pop("namespace")
+    warehouse = Warehouse(start_session(), root, namespace)
     try:
         result = command(warehouse, **arguments)
     except (MissingColumnsError, RefusedError) as error:
@@ -208,6 +197,7 @@ def absolute_path(location: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadledger", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
+    parser.add_argument("--namespace", default=Warehouse.namespace, help="where marts are listed")
     parser.add_argument("--output", help="write the result to this new folder, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

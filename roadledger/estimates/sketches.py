@@ -19,9 +19,9 @@ from roadledger.sources.tables import Records
 
 MERGE_LANES = 256
 
-# Sketch sizes as powers of two. The relative standard errors are 0.8% and 0.2%.
+# Sketch sizes as powers of two. The relative standard errors are 0.8% and 0.3%.
 HLL_PRECISION = 14
-THETA_PRECISION = 18
+THETA_PRECISION = 17
 
 # Counts of frequent streets are off by at most 3.5 / STREETS_TRACKED of all rows.
 STREETS_TRACKED = 4096

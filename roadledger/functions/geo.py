@@ -45,10 +45,19 @@ def position() -> Column:
 
 def metres_between(one: Column, other: Column) -> Column:
     """The great-circle distance between two values of :func:`position`."""
+    half_chord = F.sqrt(_squared_chord(one, other)) / (2 * EARTH_RADIUS_METRES)
+    return F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_METRES)
+
+
+def are_within(metres: float, one: Column, other: Column) -> Column:
+    """Whether two positions are at most ``metres`` apart. Far cheaper than measuring."""
+    chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
+    return _squared_chord(one, other) <= chord**2
+
+
+def _squared_chord(one: Column, other: Column) -> Column:
     dx, dy, dz = (one[axis] - other[axis] for axis in AXES)
-    diameter = 2 * EARTH_RADIUS_METRES
-    chord = F.sqrt(dx * dx + dy * dy + dz * dz)
-    return F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter
+    return dx * dx + dy * dy + dz * dz
 
 
 @dataclass(frozen=True)

@@ -96,12 +96,17 @@ def reload_impact(
         return per_year.agg(F.count("*").alias("download_rows"))
 
     before, after = F.col("stored_rows"), F.col("download_rows")
-    effect = F.when(after == 0, "emptied").when(before == 0, "filled").when(after < before, "shrunk")
+    effect = (
+        F.when(after == 0, "emptied")
+        .when(before == 0, "filled")
+        .when(after < before, "shrunk")
+        .otherwise("replaced")
+    )
     return (
         stored.stack(held)
         .join(downloads.stack(offered), ["kind", "year"], "full")
         .fillna(0)
-        .withColumn("effect", effect.otherwise("replaced"))
+        .withColumn("effect", effect)
     )
 
 

@@ -114,12 +114,12 @@ def _data_records() -> Column:
 
 def _raw_rows(dataset: Dataset, checked: DataFrame) -> DataFrame:
     """The records of the sound files as raw columns. Short records are padded with nulls."""
-    headers = F.lit([dataset.header(field.raw_name) for field in dataset.fields])
+    headers = F.lit([dataset.header(name) for name in dataset.raw_columns])
     offsets = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     records = F.when(F.col("status") == "ok", F.transform(_data_records(), csv_fields))
     values = (
-        F.get("fields", F.col("offsets")[index]).alias(field.raw_name)
-        for index, field in enumerate(dataset.fields)
+        F.get("fields", F.col("offsets")[index]).alias(name)
+        for index, name in enumerate(dataset.raw_columns)
     )
     return (
         checked.withColumns({"offsets": offsets, "width": F.size("header")})

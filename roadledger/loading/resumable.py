@@ -12,11 +12,10 @@ from roadledger.loading.ingest import load
 from roadledger.operators.id_counts import count_ids
 from roadledger.session import small_frame
 from roadledger.sources.datasets import PERSONS, REPORTING_YEARS, Dataset
-from roadledger.sources.warehouse import Warehouse
+from roadledger.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-JOURNAL = "load_journal"
 JOURNAL_SCHEMA = "load_id string, kind string, year int"
 
 
@@ -42,15 +41,14 @@ def load_resumably(
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
         loaded += load(warehouse, dataset, open_download(), step)
-        entries = [(load_id, dataset.kind, year) for year in step]
-        journal = small_frame(warehouse.spark, entries, JOURNAL_SCHEMA)
-        journal.coalesce(1).write.mode("append").parquet(warehouse.path(JOURNAL))
+        done = [(load_id, dataset.kind, year) for year in step]
+        _journal(warehouse).append(small_frame(warehouse.spark, done, JOURNAL_SCHEMA).coalesce(1))
     return loaded
 
 
 def finished_years(warehouse: Warehouse, dataset: Dataset, load_id: str) -> set[int]:
     """The years that a load has put in place so far."""
-    journal = warehouse.table(JOURNAL, JOURNAL_SCHEMA).read()
+    journal = _journal(warehouse).read()
     entries = journal.where((F.col("load_id") == load_id) & (F.col("kind") == dataset.kind))
     return {entry.year for entry in entries.collect()}
 
@@ -61,3 +59,7 @@ def person_control_totals(warehouse: Warehouse) -> DataFrame:
     sums = {"row_count": F.count("*"), "age_sum": F.sum("age")}
     counted = count_ids(persons, ["year"], "unique_id", {"distinct_persons": True}, sums)
     return counted.select("year", "row_count", "distinct_persons", "age_sum")
+
+
+def _journal(warehouse: Warehouse) -> Table:
+    return warehouse.table("load_journal", JOURNAL_SCHEMA)

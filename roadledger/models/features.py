@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import or_zero
 
-# Models learn from the rows before this day, and are judged on the rows from it on.
+# Models learn from the rows before this day, and are tested on the rows from it on.
 FIRST_TEST_DAY = datetime.date(2022, 1, 1)
 
 MOST_FEATURES = 256

@@ -20,6 +20,8 @@ CRASHES_FOR_HALF_TRUST = 1200
 
 # How much a year may count against the year after it. A backtest chooses among these.
 DECAYS = (0.05, 0.2, 0.4, 0.6, 0.8, 1.0)
+# No place that has had a crash is perfectly safe, however long ago that was.
+LEAST_EXPECTED = 0.001
 
 
 def monthly_forecast(crashes: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
@@ -82,7 +84,8 @@ def intersection_forecast(crashes: DataFrame, years: range = REPORTING_YEARS) ->
     expected = F.lit(None).cast("double")
     if city:
         fit = _backtest(counts, city)
-        expected = (fit.floor + fit.slope * _share(city, fit.decay)) * city[max(city)]
+        share = fit.floor + fit.slope * _share(city, fit.decay)
+        expected = F.greatest(share * city[max(city)], F.lit(LEAST_EXPECTED))
     return counts.select(
         *INTERSECTION,
         F.expr(" + ".join(f"crashes_{year}" for year in known)).alias("history"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import is_located, map_cell
 from roadledger.functions.measures import OLDEST_AGE, known_age
-from roadledger.functions.text import tidy
 from roadledger.models.features import FIRST_TEST_DAY, fitted_score
 from roadledger.operators.crashes import with_tidy_borough
 from roadledger.operators.skew import spread_join

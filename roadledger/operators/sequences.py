@@ -39,7 +39,7 @@ class Sequences:
     def cut(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
         """Add ``segment``, which rises with the order in hot groups and is null in all others."""
         uncut = rows.withColumn(SEGMENT, F.lit(None).cast("int"))
-        if not hot.hashes:
+        if not hot.pieces:
             return uncut
         is_hot = hot.include(self.keys)
         segments = shuffle_partitions(rows.sparkSession)

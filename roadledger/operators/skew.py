@@ -8,7 +8,7 @@ is an aggregate, which it nearly always is here, so they are salted instead.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +16,30 @@ from pyspark.sql import functions as F
 
 from roadledger.session import shuffle_partitions
 
+# Sizes of keys are estimated from this share of the rows. The joins themselves use every row.
 PROBED_SHARE = 0.01
 FEWEST_PROBED_ROWS = 10
+# Pieces land on tasks at random, so they must be a good deal smaller than a task to even out.
+PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too large for one task, and how many pieces to cut them into.
+    """The keys that are too large for one task: for each one's hash, its number of pieces.
 
     They only steer where rows are processed. No result depends on which keys count as hot.
     """
 
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    pieces: Mapping[int, int]
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's ``keys`` are hot."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.xxhash64(*keys).isin(*self.pieces)
+
+    def pieces_of(self, keys: Sequence[str]) -> Column:
+        """Into how many pieces the rows with these ``keys`` are cut."""
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.when(self.include(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
@@ -53,8 +60,8 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     )
     sizes = dict(largest)
     task_size = sizes.pop(None, 0) / tasks
-    hot = tuple(key for key, size in sizes.items() if size >= task_size / 2)
-    return HotKeys(hot, math.ceil(8 * sizes[hot[0]] / task_size)) if hot else HotKeys()
+    hot = {key: size / task_size for key, size in sizes.items() if size >= task_size / 2}
+    return HotKeys({key: math.ceil(filled * PIECES_PER_TASK) for key, filled in hot.items()})
 
 
 def spread_join(
@@ -70,14 +77,10 @@ def spread_join(
     reads ``rows`` once more, so pass ``hot`` if they are known or cheaper to find elsewhere.
     """
     hot = hot or find_hot_keys(rows, keys)
-    if not hot.hashes:
+    if not hot.pieces:
         return rows.join(other, list(keys), how)
-    is_hot = hot.include(keys)
+    pieces = hot.pieces_of(keys)
     # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.pieces))
-    pieces = F.sequence(F.lit(0), F.when(is_hot, hot.pieces - 1).otherwise(0))
-    return (
-        rows.withColumn("salt", F.when(is_hot, piece).otherwise(0))
-        .join(other.withColumn("salt", F.explode(pieces)), [*keys, "salt"], how)
-        .drop("salt")
-    )
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")

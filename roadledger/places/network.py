@@ -30,7 +30,9 @@ def street_ranks(crashes: DataFrame, iterations: int = 20) -> DataFrame:
         at_intersections(crashes)
         .groupBy(*INTERSECTION)
         .agg(F.count("*").alias("weight"))
-        .selectExpr("stack(2, street_a, street_b, street_b, street_a) AS (street, source)", "weight")
+        .selectExpr(
+            "stack(2, street_a, street_b, street_b, street_a) AS (street, source)", "weight"
+        )
     )
     hubs = find_hot_keys(links, ["source"])
     # Links run both ways, so a street's inflow comes with its own totals and saves a join.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import crash_moment, has_valid_time
-from roadledger.functions.geo import POINT, SearchGrid, is_located, metres_between, position
+from roadledger.functions.geo import POINT, SearchGrid, are_within, is_located, position
 from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.operators.skew import spread_join
 from roadledger.sources.scratch import materialize
@@ -28,18 +28,7 @@ def following_crashes(crashes: DataFrame, metres: float = 250, seconds: int = 36
     reports = reports.select("collision_id", *POINT, crash_moment().alias("moment"))
     members = materialize(_with_party(reports))
     pairs = _close_pairs(materialize(_party_sites(reports, members)), metres, seconds)
-
-    # Two parties can meet at several sites only if one of them is scattered. Such meetings are
-    # grouped so as to count once; all others are added up before the shuffle.
-    closest = F.struct(F.col("delay_seconds"), F.col("first_id").alias("primary_id"))
-    met = F.when(F.isnull("met_again"), F.sum("ids")).otherwise(F.max("ids"))
-    answers = (
-        pairs.withColumn("met_again", F.when(F.col("may_repeat"), F.col("first_id")))
-        .groupBy("party", "met_again")
-        .agg(met.alias("met"), F.min(closest).alias("closest"))
-        .groupBy("party")
-        .agg(F.sum("met").alias("earlier_crashes"), F.min("closest").alias("closest"))
-    )
+    answers = _summarise(pairs)
     return spread_join(members, answers, ["party"]).select(
         "collision_id", "earlier_crashes", "closest.primary_id", "closest.delay_seconds"
     )
@@ -78,6 +67,8 @@ def _close_pairs(sites: DataFrame, metres: float, seconds: int) -> DataFrame:
         slot.alias("slot"),
         "there",
         F.col("moment").alias("then"),
+        # Sorts the latest first, then by id. Unlike a struct, a number can be hash-aggregated.
+        F.expr(f"first_id - CAST(moment AS DECIMAL(15)) * {2**64}").alias("recency"),
         is_scattered.alias("met_scattered"),
         "ids",
         "first_id",
@@ -89,7 +80,27 @@ def _close_pairs(sites: DataFrame, metres: float, seconds: int) -> DataFrame:
         spread_join(later, earlier, ["cell", "slot"])
         .withColumn("delay_seconds", F.col("moment") - F.col("then"))
         .where(F.col("delay_seconds").between(1, seconds))
-        .where(metres_between(F.col("here"), F.col("there")) <= metres)
+        .where(are_within(metres, F.col("here"), F.col("there")))
         .where(~F.col("party.scattered_id").eqNullSafe(F.col("first_id")))
         .withColumn("may_repeat", is_scattered | F.col("met_scattered"))
     )
+
+
+def _summarise(pairs: DataFrame) -> DataFrame:
+    """Each party's number of earlier crashes, and the ``closest`` of them.
+
+    Two parties can meet at several sites only if one is scattered. Such meetings get a group of
+    their own, so as to count once. All others are added up in the task that finds them.
+    """
+    met = F.when(F.isnull("met_again"), F.sum("ids")).otherwise(F.max("ids"))
+    closest = F.struct(
+        F.min("delay_seconds").alias("delay_seconds"),
+        F.min_by("first_id", "recency").alias("primary_id"),
+    )
+    return (
+        pairs.withColumn("met_again", F.when(F.col("may_repeat"), F.col("first_id")))
+        .groupBy("party", "met_again")
+        .agg(met.alias("met"), closest.alias("closest"))
+        .groupBy("party")
+        .agg(F.sum("met").alias("earlier_crashes"), F.min("closest").alias("closest"))
+    )

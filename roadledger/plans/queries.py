@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.plans import cards, marts, requests, row_counts
 from roadledger.session import run_together
@@ -27,13 +28,14 @@ def mart_dataset_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the yearly mart of dataset sizes and gaps. Its ``_%`` columns return as ``_pct``."""
     overview = marts.dataset_overview(read_records(spark, sf_dir))
     stored = Warehouse.scratch(spark).save_mart("dataset_overview", overview)
-    return stored.toDF(*(name.replace("_%", "_pct") for name in stored.columns))
+    return stored.toDF(*(name.replace("_%", "_pct") for name in stored.columns)).orderBy("year")
 
 
 def mart_crashes_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the mart of crashes and casualties by year, month and hour of day."""
     hourly = marts.crashes_per_hour(read_crashes(spark, sf_dir))
-    return Warehouse.scratch(spark).save_mart("crashes_per_hour", hourly)
+    stored = Warehouse.scratch(spark).save_mart("crashes_per_hour", hourly)
+    return stored.orderBy("year", "month", F.asc_nulls_last("hour"))
 
 
 def mart_sum_all(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def coverage_gaps(records: Records) -> DataFrame:
 def placeholder_ids(records: Records, fewest_days: int = 5) -> DataFrame:
     """The crash ids with rows on so many different days that they cannot be one crash.
 
-    Such an id is what gets entered when the real one is unknown. It distorts every per-crash figure.
+    Such an id gets entered when the real one is unknown, and distorts every figure per crash.
     """
     return (
         records.stack(lambda _, rows: identified(rows).select("collision_id", "crash_date"))

@@ -7,10 +7,10 @@ daily AS (
     FROM calendar LEFT JOIN stored USING (kind, crash_date)
     GROUP BY ALL
 ),
-judged AS (SELECT *, n = 0 OR n * 43830 < sum(n) OVER (PARTITION BY kind) AS thin FROM daily),
+marked AS (SELECT *, n = 0 OR n * 43830 < sum(n) OVER (PARTITION BY kind) AS thin FROM daily),
 numbered AS (
     SELECT *, count(*) FILTER (NOT thin) OVER (PARTITION BY kind ORDER BY crash_date) AS run
-    FROM judged
+    FROM marked
 )
 SELECT kind, min(crash_date) AS first_day, max(crash_date) AS last_day,
        count(*)::INT AS day_count, sum(n)::BIGINT AS row_count

@@ -39,6 +39,7 @@ class Field:
 
     @property
     def raw_name(self) -> str:
+        """The column's name in a download."""
         return self.downloaded_as or self.name
 
     @cached_property
@@ -59,10 +60,17 @@ class Dataset:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the stored columns, in table order."""
         return [field.name for field in self.fields]
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """The download's names for the stored columns, in the same order."""
+        return [field.raw_name for field in self.fields]
+
     @property
     def schema(self) -> str:
+        """The stored columns with their types, as DDL."""
         return ", ".join(f"{field.name} {field.type.sql}" for field in self.fields)
 
     @property
@@ -76,6 +84,7 @@ class Dataset:
         return raw_name.upper().replace("_", separator)
 
     def fields_of(self, *types: ValueType) -> list[Field]:
+        """The fields that have one of ``types``."""
         return [field for field in self.fields if field.type in types]
 
 

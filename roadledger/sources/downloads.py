@@ -72,7 +72,7 @@ def select_raw_columns(dataset: Dataset, file_rows: DataFrame) -> DataFrame:
         return F.when(ends_crlf_line, F.left(own, F.length(own) - 1)).otherwise(own)
 
     is_blank_line = values[0].eqNullSafe("\r") & values[1].isNull()
-    loaded = (value(dataset.header(field.raw_name)).alias(field.raw_name) for field in dataset.fields)
+    loaded = (value(dataset.header(name)).alias(name) for name in dataset.raw_columns)
     return file_rows.toDF(*numbered).where(~is_blank_line).select(*loaded)
 
 

@@ -29,7 +29,7 @@ def streamed_table(warehouse: Warehouse, dataset: Dataset) -> Table:
 
 def quarantine_table(warehouse: Warehouse, dataset: Dataset) -> Table:
     """The raw rows that were dropped for their date, each with its ``drop_reason``."""
-    columns = ", ".join(f"{field.raw_name} string" for field in dataset.fields)
+    columns = ", ".join(f"{name} string" for name in dataset.raw_columns)
     return warehouse.table(f"streamed_{dataset.name}_quarantine", f"{columns}, drop_reason string")
 
 

@@ -50,12 +50,15 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.warehouse.path(f"progress/{name}")
-        with temporary_settings(self.warehouse.spark, STATE_ON_DISK):
+        spark = self.warehouse.spark
+        # State is never coalesced, so Spark's default of 200 partitions is fitted to the cluster.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with temporary_settings(spark, STATE_ON_DISK | one_per_core):
             return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, the others are stopped and its error raised."""
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             pass
@@ -82,7 +85,8 @@ def entries_before(table: Table, batch_id: int, batch: DataFrame, keys: Sequence
     which for a feed of recent reports is nearly all of the history.
     """
     lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    earlier = table.read().where((F.col(BATCH) < batch_id) & F.col(keys[0]).between(lowest, highest))
+    in_range = F.col(keys[0]).between(lowest, highest)
+    earlier = table.read().where((F.col(BATCH) < batch_id) & in_range)
     return newest_entries(earlier.join(batch.select(*keys), list(keys), "semi"), keys)
 
 

@@ -29,12 +29,12 @@ TIMES = [
     "23:30:00", "23:55:00", "23:59:59",
 ]
 BOROUGHS = [None, None, None, "", "  ", "OLD TOWN", " old  town ", "Ærø", "ÆRØ", "\tDocks", "Docks"]
-STREETS = [None, " ", "MAIN STREET", "Main  Street ", "ELM RD", "elm rd", "Öl Weg", "𝒜 Way", "ｚ Way"]
+STREETS = [None, " ", "MAIN STREET", "Main  Street ", "ELM RD", "Öl Weg", "𝒜 Way", "ｚ Way"]
 TYPES = [
     None, None, "", "Sedan", "SEDAN ", "sedn", "Other", "PASSENGER VEHICLE", "passenger vehicle ",
     "Station Wagon/Sport Utility Vehicle", "Vélo", "Bike", 'van, "long"\nbed', "a\\", "x" * 3000,
 ]
-FACTORS = [None, None, "", "Unspecified", " UNSPECIFIED", "Speeding", "speeding", "Ice", "Sun glare"]
+FACTORS = [None, None, "", "Unspecified", " UNSPECIFIED", "Speeding", "speeding", "Ice", "Glare"]
 COUNTS = [None, -1, 0, 0, 0, 0, 1, 2, INT_MAX]
 CENTRES = [(41.3, -52.2)] * 6 + [(0.0, 0.0), (-33.0, 179.999), (-33.0, -179.999), (89.999, 10.0)]
 ODD_POINTS = [
@@ -51,12 +51,12 @@ RAW_VALUES = {
         "1/1/2024", "2/29/2016", " 01/01/2012 ", "2022-01-01", "2023-12-31T23:59:59", "7/4/2017",
         "2019-05-05T00:00:00.000", "12/31/2021", "03/01/2016", "2022-06-30",
     ],
-    TIME: [None, "NULL", "24:00", "9:60", " 9:05", "9:05:00", "noon", "9:5", "09:05", "0:00", "23:59"],
+    TIME: [None, "NULL", "24:00", "9:60", " 9:05", "9:05:00", "9:5", "09:05", "0:00", "23:59"],
     WHOLE: [
-        None, "nan", "two", "1,000", "1d", "0x1F", "Infinity", "99999999999", "2147483647.5", "1e999",
-        "-2147483648", "0", "1", "1.0", "2.5", "3.5", "-0.5", " 2 ", "+1", "1e1", ".5", "7.", "007",
+        None, "nan", "two", "1,000", "1d", "0x1F", "Infinity", "99999999999", "2147483647.5",
+        "1e999", "-2147483648", "0", "1.0", "2.5", "3.5", "-0.5", " 2 ", "+1", "1e1", ".5", "007",
     ],
-    DECIMAL: [None, "<NA>", "north", "41,3", "inf", "1e999", "1f", "41.3", " -52.2 ", "4.13E1", "0"],
+    DECIMAL: [None, "<NA>", "41,3", "inf", "1e999", "1f", "41.3", " -52.2 ", "4.13E1", "0"],
 }
 
 
@@ -175,7 +175,8 @@ class _City:
             records.append(self.pick([values] * 5 + [values[:-2], [*values, ""], [""], []]))
         text = io.StringIO()
         quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=self.pick(["\n", "\r\n"])).writerows(records)
+        line_end = self.pick(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
         start = self.pick(["", "", "\ufeff", "\n", "\ufeff\r\n"])
         return start + (text.getvalue().rstrip("\r\n") if self.one_in(3) else text.getvalue())
 

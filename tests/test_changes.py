@@ -50,7 +50,8 @@ def test_only_touched_months_of_the_hourly_mart_are_rewritten(spark, warehouse):
     hourly.build_months(table, crashes)
     untouched = files(table, "year=2020/month=4")
     updates = frame(spark, "crash_updates", [OLDER, NEWER, NAMELESS])
-    assert sorted(hourly.refresh_months(table, crashes, updates)) == [(2019, 3), (2020, 3), (2021, 7)]
+    rebuilt = hourly.refresh_months(table, crashes, updates)
+    assert sorted(rebuilt) == [(2019, 3), (2020, 3), (2021, 7)]
     months = rows_of(table.read(), "year", "month", "all_amount")
     assert months == [(2012, 3, 1), (2020, 3, 1), (2020, 4, 1), (2021, 7, 1)]
     assert files(table, "year=2020/month=4") == untouched != []

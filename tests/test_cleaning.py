@@ -47,7 +47,8 @@ def test_edits_are_counted_in_code_points_over_the_whole_label(spark):
     counts = {"van": 400, "bus": 400, "cab": 500, "vélo": 300, f"{note}abc": 300}
     counts |= dict.fromkeys(["bun", "ban", "v🚲🚲o", "🚲🚲🚲o", "ve", f"{note}def", f"{note}a", "v"], 1)
     vehicles = [detail(1, 1, vhc_type=label) for label, rows in counts.items() for _ in range(rows)]
-    assert_same_rows(spelling_map(frame(spark, "vehicles", vehicles)), brute_force_spellings(counts))
+    mapped = spelling_map(frame(spark, "vehicles", vehicles))
+    assert_same_rows(mapped, brute_force_spellings(counts))
 
 
 def test_refiled_reports_chain_across_midnight_and_across_places(spark):
@@ -92,17 +93,20 @@ def test_typos_are_merged_only_where_text_and_position_agree(spark):
         "Harbor Ave": "typo",
         "Harbourr Avenue": "typo",
     }
+    busy = ["Harbour Avenue", "East 12 Street", "Avenue U"]
     kept = ["West 12 Street", "East 13 Street", "Avenue V"]
     crashes = [
-        *(row for name in ("Harbour Avenue", "East 12 Street", "Avenue U") for row in on_street(name, 30)),
+        *(row for name in busy for row in on_street(name, 30)),
         *(row for name in (*merged, *kept, " ", None) for row in on_street(name, 1)),
         *on_street("Barbour Avenue", 1, latitude=41.4),
         *on_street("Harbours Avenue", 1, latitude=None),
         *on_street("Arbour Avenue", 20),
     ]
-    resolved = {row.spelling: row for row in resolve_street_names(frame(spark, "crashes", crashes)).collect()}
+    spellings = resolve_street_names(frame(spark, "crashes", crashes))
+    resolved = {row.spelling: row for row in spellings.collect()}
     harbour = {name: row for name, row in resolved.items() if row.street == "harbour avenue"}
-    assert {name: row.matched_by for name, row in harbour.items()} == {"Harbour Avenue": "format", **merged}
+    matches = {name: row.matched_by for name, row in harbour.items()}
+    assert matches == {"Harbour Avenue": "format", **merged}
     assert {row.street_mentions for row in harbour.values()} == {35}
     assert all(resolved[name].street == name.lower() for name in resolved.keys() - harbour.keys())
 

@@ -50,6 +50,19 @@ def test_single_loads(roadledger, tmp_path):
     assert "total120" in roadledger("check")
 
 
+def test_tables_per_year_are_taken_over(roadledger, tmp_path):
+    for year in (2012, 2013):
+        pq.write_table(as_arrow("crashes", [crash(1, f"{year}-06-01")]), tmp_path / f"old_{year}")
+    roadledger("import-years", "C", tmp_path / "old_{year}", "--years", "2012-2013")
+    assert "total200" in roadledger("check")
+
+
+def test_a_stream_ends_when_it_has_caught_up(roadledger, tmp_path):
+    write_csv(tmp_path / "landing/raw_crashes/first.csv", CRASHES, ROWS)
+    roadledger("stream", "ingest_crashes", tmp_path / "landing")
+    assert pq.read_table(tmp_path / "store/streamed_crashes.parquet").num_rows == 2
+
+
 def test_a_folder_of_files_loads_and_names_its_defective_ones(roadledger, tmp_path):
     output = roadledger("load-files", "C", tmp_path / "downloads")
     assert "persons.csv|missing_columns" in output and "crashes.csv" not in output

@@ -56,7 +56,7 @@ def test_a_street_at_the_threshold_is_found_among_very_many(spark):
         """CASE WHEN id % 200 = 0 THEN 'just frequent' WHEN id % 500 = 1 THEN 'too rare'
                 WHEN id % 4 = 2 THEN 'main' ELSE string(id) END AS on_street_name"""
     )
-    found = {row.street: row.crashes_estimate for row in sketches.frequent_streets(crashes).collect()}
+    found = dict(sketches.frequent_streets(crashes).drop("total_rows").collect())
     assert found == pytest.approx({"just frequent": 2_000, "main": 100_000}, abs=1_000)
 
 
@@ -77,7 +77,8 @@ def test_overlap_of_large_tables(spark):
     million = 1_000_000
     stored = Records(*[ids(0, million)] * 3)
     downloads = Records(*(ids(start, start + million) for start in (0, million // 2, million)))
-    estimates = {row.kind: row[1:] for row in sketches.download_overlap(stored, downloads).collect()}
+    overlap = sketches.download_overlap(stored, downloads)
+    estimates = {row.kind: row[1:] for row in overlap.collect()}
     for kind, shared in {"C": million, "V": million // 2, "P": 0}.items():
         assert estimates[kind] == pytest.approx((million, million, shared), abs=million / 100)
         assert estimates[kind][2] == min(estimates[kind])

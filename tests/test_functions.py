@@ -67,7 +67,8 @@ def test_a_very_long_quoted_value_is_split_whole(spark):
     value = 'a "b",\n' * 100_000
     text = '"' + value.replace('"', '""') + '",end\n'
     records = F.transform(csv_records(F.col("text")), csv_fields)
-    assert small_frame(spark, [(text,)], "text string").select(records).first()[0] == [[value, "end"]]
+    (split,) = small_frame(spark, [(text,)], "text string").select(records).first()
+    assert split == [[value, "end"]]
 
 
 def test_percentages_round_exact_halves_away_from_zero(spark):

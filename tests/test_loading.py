@@ -105,14 +105,13 @@ def test_columns_are_found_by_name_and_location_is_optional(warehouse, tmp_path)
 @pytest.mark.parametrize("settings", [{}, TINY_SPLITS], ids=["whole", "in splits"])
 def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, settings):
     chance, text = random.Random(1), io.StringIO()
-    names = [field.raw_name for field in CRASHES.fields]
+    names = CRASHES.raw_columns
     pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "é", "#"]
-    records = [
-        [str(number), *("".join(chance.choices(pieces, k=3)) for _ in names[chance.choice([1, 5]) :])]
-        for number in range(500)
-    ]
+    widths = chance.choices([len(names), len(names) - 4], k=500)
+    records = [["".join(chance.choices(pieces, k=3)) for _ in range(width)] for width in widths]
     for record in (map(CRASHES.header, names), *records):
-        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n", "\r\n\r\n\n"])).writerow(record)
+        line_end = chance.choice(["\n", "\r\n", "\r\n\r\n\n"])
+        csv.writer(text, lineterminator=line_end).writerow(record)
     (tmp_path / "crashes.csv").write_bytes(text.getvalue().encode())
     with temporary_settings(spark, settings):
         expected = [record + [None] * (len(names) - len(record)) for record in records]
@@ -179,7 +178,8 @@ def test_year_tables_are_combined_by_column_name(spark, warehouse):
     old = new.drop("latitude").withColumn("collision_id", F.lit(1))
     old = old.select(F.lit(0).alias("index"), *reversed(old.columns))
     combined = combine_year_tables(warehouse, CRASHES, {2012: old, 2019: new, 2020: new.limit(0)})
-    assert rows_of(combined, "year", "collision_id", "latitude") == [(2012, 1, None), (2019, 2, 41.0)]
+    located = rows_of(combined, "year", "collision_id", "latitude")
+    assert located == [(2012, 1, None), (2019, 2, 41.0)]
     with pytest.raises(MissingColumnsError, match="2012 lacks borough"):
         combine_year_tables(warehouse, CRASHES, {2012: old.drop("borough")})
 
@@ -193,7 +193,8 @@ def read_with_csv_module(file):
     if not records:
         return "empty", None, None, []
     missing = sorted(set(DATASET_BY_KIND[file["kind"]].required_headers) - set(records[0]))
-    return "missing_columns" if missing else "ok", ",".join(missing) or None, records[0], records[1:]
+    status = "missing_columns" if missing else "ok"
+    return status, ",".join(missing) or None, records[0], records[1:]
 
 
 def test_landed_files_are_validated_as_the_csv_module_reads_them(spark, tables):
@@ -207,7 +208,7 @@ def test_landed_files_are_validated_as_the_csv_module_reads_them(spark, tables):
 
 
 def test_landed_files_load_as_the_csv_module_reads_them(spark, tables, warehouse):
-    names = [field.raw_name for field in CRASHES.fields]
+    names = CRASHES.raw_columns
     raw, rejects = [], []
     for file in (file for file in read_table(tables, "landed_files") if file["kind"] == "C"):
         status, _, header, records = read_with_csv_module(file)

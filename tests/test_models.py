@@ -18,7 +18,8 @@ def scalar(folder, statement):
 
 def with_later(rows, column, value):
     """The rows with a made-up value in place of each known one of the held-out years."""
-    return rows.withColumn(column, F.expr(f"if({IS_LATER} AND {column} IS NOT NULL, {value}, {column})"))
+    is_replaced = f"{IS_LATER} AND {column} IS NOT NULL"
+    return rows.withColumn(column, F.expr(f"if({is_replaced}, {value}, {column})"))
 
 
 def test_injury_classifier_ranks_and_calibrates_later_crashes(spark, city):
@@ -46,7 +47,8 @@ def test_without_anything_to_learn_the_classifier_gives_the_share(spark, trainin
 def test_odds_ratios_are_at_the_optimum_of_the_row_by_row_loss(spark, tables):
     terms = ", ".join(f"if({test}, 1, 0)" for test in injuries.ODDS_TERMS.values())
     outcome = "(person_inj IN ('Injured', 'Killed'))::INT"
-    rows = np.array(ask(tables, f"SELECT {terms}, 1, {outcome} FROM persons WHERE person_inj NOTNULL"))
+    people = f"SELECT {terms}, 1, {outcome} FROM persons WHERE person_inj IS NOT NULL"
+    rows = np.array(ask(tables, people))
     fitted = {row.term: row for row in queries.injury_odds_ratios(spark, tables).collect()}
     if not len(rows):
         assert not fitted

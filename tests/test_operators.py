@@ -31,14 +31,15 @@ def skewed(spark):
 def test_only_a_heavy_key_is_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
     assert rows_of(skewed.where(hot.include(["key"])).select("key").distinct()) == [(0,)]
-    assert find_hot_keys(skewed, ["id"]) == find_hot_keys(skewed.limit(0), ["key"]) == HotKeys()
+    assert find_hot_keys(skewed, ["id"]) == find_hot_keys(skewed.limit(0), ["key"]) == HotKeys({})
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("keys", [[0, 0, 1, None], [1, 2]], ids=["hot matched", "hot unmatched"])
 def test_spread_join_gives_the_rows_of_a_plain_join(spark, skewed, how, keys):
     other = small_frame(spark, [(key, "x") for key in keys], "key bigint, tag string")
-    assert_same_rows(spread_join(skewed, other, ["key"], how), rows_of(skewed.join(other, "key", how)))
+    plain = skewed.join(other, "key", how)
+    assert_same_rows(spread_join(skewed, other, ["key"], how), rows_of(plain))
 
 
 def test_spread_join_evens_out_the_tasks(spark, skewed):

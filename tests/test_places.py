@@ -60,20 +60,20 @@ def plain_k_means(folder):
     located = "SELECT latitude, longitude, coalesce(injured, 0) FROM tidy_crashes WHERE located"
     rows = np.array(ask(folder, located))
     if not len(rows):
-        return []
+        return
     points, injured = rows[:, :2], rows[:, 2]
     _, cell, sizes = np.unique(
         np.floor(points * 16).astype(int), axis=0, return_inverse=True, return_counts=True
     )
-    centres = [points[cell == start].mean(axis=0) for start in np.argsort(-sizes, kind="stable")[:12]]
+    fullest = np.argsort(-sizes, kind="stable")[:12]
+    centres = [points[cell == start].mean(axis=0) for start in fullest]
     for _ in range(10):
         zone = np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
         for number in set(zone):
             centres[number] = points[zone == number].mean(axis=0)
-    return [
-        (number + 1, *centre.tolist(), int((zone == number).sum()), int(injured[zone == number].sum()))
-        for number, centre in enumerate(centres)
-    ]
+    for number, centre in enumerate(centres):
+        own = zone == number
+        yield number + 1, *centre.tolist(), int(own.sum()), int(injured[own].sum())
 
 
 def test_zones_match_plain_k_means(spark, tables):

@@ -36,8 +36,8 @@ class Site:
                 write_csv(file, CRASHES, rows)
             else:
                 pq.write_table(as_arrow(name, rows), file)
-        for last_commit in self.folder.glob(f"warehouse/progress/*/commits/*{self.deliveries - 2}*"):
-            last_commit.unlink()
+        for commit in self.folder.glob(f"warehouse/progress/*/commits/*{self.deliveries - 2}*"):
+            commit.unlink()
         area = LandingArea(self.warehouse.spark, str(self.folder / "landing"))
         await_all(JOBS[job](Streams(self.warehouse), area))
 
@@ -54,7 +54,7 @@ def test_each_downloaded_row_is_stored_or_quarantined_once(site):
     site.deliver("ingest_crashes", raw_crashes=raw("1/2/2020", "soon"))
     site.deliver("ingest_crashes", raw_crashes=raw("1/2/2020", "2013-05-05", "1/1/2011"))
     stored = ingest.streamed_table(site.warehouse, CRASHES).read()
-    assert rows_of(stored, "year", "crash_time") == [(year, "09:05:00") for year in (2013, 2020, 2020)]
+    assert rows_of(stored, "year", "crash_time") == [(2013, "09:05:00"), *[(2020, "09:05:00")] * 2]
     dropped = ingest.quarantine_table(site.warehouse, CRASHES).read()
     assert rows_of(dropped, "crash_date", "drop_reason") == [
         ("1/1/2011", "out_of_range"),
