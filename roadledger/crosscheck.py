@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, for checking them against.
 
-A query's statement is ``sql/<query>.sql`` in its package. It may use the terms that are defined in
-``functions/sql``. The statements are written to be obviously right, not to be fast.
+A query's statement is ``sql/<query>.sql`` in its package. For estimates and models there are
+statements of the exact figures instead. All may use the terms that ``functions/sql`` defines, and
+all are written to be obviously right, not to be fast.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from importlib.resources import files
 
 def statement_for(query: Callable) -> str | None:
     """The statement that gives ``query``'s rows from the input tables, if it has one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_terms(statement.read_text("utf-8")) if statement.is_file() else None
+    try:
+        return with_terms(statement(query.__module__.rpartition(".")[0], query.__name__))
+    except FileNotFoundError:
+        return None
 
 
-def with_terms(statement: str) -> str:
-    """``statement`` with the shared terms defined in front of it."""
-    terms = (files("roadledger.functions") / "sql" / "terms.sql").read_text("utf-8")
-    return f"{terms}SELECT * FROM (\n{statement}\n)"
+def statement(package: str, name: str) -> str:
+    """The text of one of a package's statements."""
+    return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
+def with_terms(text: str) -> str:
+    """A statement with the shared terms defined in front of it."""
+    return f"{statement('roadledger.functions', 'terms')}SELECT * FROM (\n{text}\n)"

@@ -28,17 +28,20 @@ class MissingColumnsError(ValueError):
     """A download lacks columns that its dataset requires."""
 
 
-def read_download(spark: SparkSession, dataset: Dataset, path: str) -> DataFrame:
+def read_download(
+    spark: SparkSession, dataset: Dataset, path: str, whole_file_bytes: int = 256 * 2**20
+) -> DataFrame:
     """The raw columns of a download: one CSV file, or a folder of files with the same header.
 
     The header is checked at once, and :class:`MissingColumnsError` is raised if it falls short.
     Columns are found by name and declared as text, so no type is guessed from the data.
 
-    Quoted values may hold line breaks, so a task reads whole files, unless one is too large.
+    Quoted values may hold line breaks, so each file is read by one task. Files beyond
+    ``whole_file_bytes`` are split all the same, if they are too few to keep the cluster busy.
     """
     schema = declare_schema(dataset, read_header(spark, path))
     rows = None
-    if has_oversized_file(spark, path):
+    if has_oversized_file(spark, path, whole_file_bytes):
         rows = read_in_splits(spark, path, schema, CSV_READ_OPTIONS)
     if rows is None:
         rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -20,14 +20,17 @@ from roadledger.sources.scratch import materialize_measured
 
 # A file's splits serve as its segments, so its lines need no cutting.
 LINES = Sequences(["file"], ["line"])
+# Reading in splits takes up to this many times the work of reading whole files.
+SPLITTING_COST = 4
 
 
-def has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is larger than a split, and than one core's share of all files."""
+def has_oversized_file(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
+    """Whether a file exceeds ``whole_file_bytes``, and splitting would finish sooner than it."""
     files = spark.read.format("binaryFile").load(path)
     largest, together = files.agg(F.max("length"), F.sum("length")).first()
-    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return bool(largest) and largest > max(split, together / spark.sparkContext.defaultParallelism)
+    if not largest or largest <= whole_file_bytes:
+        return False
+    return largest > SPLITTING_COST * together / spark.sparkContext.defaultParallelism
 
 
 def read_in_splits(

@@ -10,6 +10,7 @@ from roadledger.cleaning.street_names import (
     standard_name,
 )
 from roadledger.cleaning.vehicle_types import spelling_map
+from roadledger.crosscheck import statement
 from roadledger.session import small_frame
 from tests.support.results import ask, assert_same_rows, rows_of
 from tests.support.tables import crash, detail, frame
@@ -112,11 +113,7 @@ def test_typos_are_merged_only_where_text_and_position_agree(spark):
 
 
 def test_every_mention_of_a_street_is_resolved_once(spark, tables):
-    mentions = """
-        SELECT name, count(*)
-        FROM (SELECT unnest([on_street_name, cross_street_name]) AS name FROM crashes)
-        WHERE trim(name, ' ') <> '' GROUP BY name
-    """
+    mentions = statement("roadledger.cleaning", "street_mentions")
     resolved = queries.street_name_resolution(spark, tables).where(F.isnotnull("street"))
     assert_same_rows(resolved.select("spelling", "mentions"), ask(tables, mentions))
 

@@ -4,13 +4,17 @@ import pytest
 
 from roadledger.catalog import named_queries
 from roadledger.crosscheck import statement_for
+from roadledger.session import run_together
 from tests.support.results import assert_matches_statement, plan_of
 
 STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
 
 
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_statement(spark, tables, query):
-    result = query(spark, tables)
-    assert_matches_statement(result, statement_for(query), tables)
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+def test_query_matches_its_statement(spark, city, messy, empty, query):
+    def check(tables):
+        result = query(spark, tables)
+        assert_matches_statement(result, statement_for(query), tables)
+        assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+
+    run_together(spark, check, [city, messy, empty])

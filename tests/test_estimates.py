@@ -2,53 +2,35 @@
 
 import pytest
 
+from roadledger.crosscheck import statement
 from roadledger.estimates import queries, sketches
 from roadledger.sources.tables import Records
 from tests.support.results import ask, assert_same_rows
 
 
-def assert_close_counts(result, exact):
+def exact(folder, figures):
+    return ask(folder, statement("roadledger.estimates", f"exact_{figures}"))
+
+
+def assert_close_counts(result, counts):
     """All columns but the last are exact. That one may be off by 5%, or by 2."""
     estimates = {row[:-1]: row[-1] for row in result.collect()}
-    assert estimates == pytest.approx({row[:-1]: row[-1] for row in exact}, rel=0.05, abs=2)
+    assert estimates == pytest.approx({row[:-1]: row[-1] for row in counts}, rel=0.05, abs=2)
 
 
 def test_distinct_crashes(spark, tables):
-    exact = """
-        SELECT kind, year, count(*), count(DISTINCT collision_id)
-        FROM stored GROUP BY kind, ROLLUP (year)
-    """
-    assert_close_counts(queries.approx_distinct_crashes(spark, tables), ask(tables, exact))
+    estimates = queries.approx_distinct_crashes(spark, tables)
+    assert_close_counts(estimates, exact(tables, "distinct_crashes"))
 
 
 def test_distinct_intersections(spark, tables):
-    exact = """
-        SELECT ['month', 'year', '', 'total'][grouping(year, month) + 1], year, month, count(*),
-               count(DISTINCT (street_a, street_b))
-        FROM tidy_crashes WHERE street_a IS NOT NULL
-        GROUP BY ROLLUP (year, month) HAVING count(*) > 0
-    """
-    assert_close_counts(queries.approx_intersection_rollup(spark, tables), ask(tables, exact))
-
-
-def test_age_quantiles_have_no_rank_error(spark, tables):
-    exact = """
-        SELECT year, person_type, person_inj, n,
-               ages[(n + 9) // 10], ages[(n + 1) // 2], ages[(9 * n + 9) // 10]
-        FROM (
-            SELECT year, person_type, person_inj, count(*) AS n, list_sort(list(age)) AS ages
-            FROM stored WHERE age BETWEEN 0 AND 120 GROUP BY ALL
-        )
-    """
-    assert_same_rows(queries.approx_age_quantiles(spark, tables), ask(tables, exact))
+    estimates = queries.approx_intersection_rollup(spark, tables)
+    assert_close_counts(estimates, exact(tables, "distinct_intersections"))
 
 
 def test_frequent_streets_are_exact_while_all_streets_fit_the_sketch(spark, tables):
-    exact = """
-        SELECT on_street_name, count(*) AS n, sum(count(*)) OVER () AS whole
-        FROM tidy_crashes WHERE on_street_name IS NOT NULL GROUP BY 1 QUALIFY 200 * n >= whole
-    """
-    assert_same_rows(queries.approx_frequent_streets(spark, tables), ask(tables, exact))
+    estimates = queries.approx_frequent_streets(spark, tables)
+    assert_same_rows(estimates, exact(tables, "frequent_streets"))
 
 
 def test_a_street_at_the_threshold_is_found_among_very_many(spark):
@@ -61,13 +43,8 @@ def test_a_street_at_the_threshold_is_found_among_very_many(spark):
 
 
 def test_overlap_is_exact_for_small_tables(spark, tables):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{kind}', (SELECT count(DISTINCT {key}) FROM {table}), count(DISTINCT {key}),
-                   count(DISTINCT {key}) FILTER ({key} IN (SELECT {key} FROM {table}))
-            FROM raw_{table}"""
-        for kind, table, key in zip("CVP", Records._fields, ["collision_id", *["unique_id"] * 2])
-    )
-    assert_same_rows(queries.approx_download_overlap(spark, tables), ask(tables, exact))
+    estimates = queries.approx_download_overlap(spark, tables)
+    assert_same_rows(estimates, exact(tables, "download_overlap"))
 
 
 def test_overlap_of_large_tables(spark):

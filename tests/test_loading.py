@@ -102,8 +102,8 @@ def test_columns_are_found_by_name_and_location_is_optional(warehouse, tmp_path)
     assert rows_of(loaded, "collision_id", "borough", "latitude") == [(5, row["borough"], None)]
 
 
-@pytest.mark.parametrize("settings", [{}, TINY_SPLITS], ids=["whole", "in splits"])
-def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, settings):
+@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["whole", "in splits"])
+def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, whole_file_bytes):
     chance, text = random.Random(1), io.StringIO()
     names = CRASHES.raw_columns
     pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "é", "#"]
@@ -113,9 +113,9 @@ def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, settings
         line_end = chance.choice(["\n", "\r\n", "\r\n\r\n\n"])
         csv.writer(text, lineterminator=line_end).writerow(record)
     (tmp_path / "crashes.csv").write_bytes(text.getvalue().encode())
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, TINY_SPLITS):
         expected = [record + [None] * (len(names) - len(record)) for record in records]
-        assert_same_rows(read_download(spark, CRASHES, str(tmp_path)), expected)
+        assert_same_rows(read_download(spark, CRASHES, str(tmp_path), whole_file_bytes), expected)
 
 
 def test_a_file_with_another_column_order_is_not_read_by_position(spark, tmp_path):
@@ -139,7 +139,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, notes):
     ]
     path = write_csv(tmp_path / "crashes.csv", CRASHES, rows)
     with temporary_settings(spark, TINY_SPLITS):
-        raw = read_download(spark, CRASHES, path).select(*rows[0])
+        raw = read_download(spark, CRASHES, path, whole_file_bytes=0).select(*rows[0])
         assert_same_rows(raw, [row.values() for row in rows])
         assert raw.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -149,8 +149,8 @@ def test_a_stray_quote_in_a_large_file_swallows_no_rows(spark, tmp_path):
     path = Path(write_csv(tmp_path / "crashes.csv", CRASHES, rows))
     path.write_bytes(path.read_bytes().replace(b" inch", b'" nail', 1))
     with temporary_settings(spark, TINY_SPLITS):
-        boroughs = read_download(spark, CRASHES, str(path)).groupBy("borough").count()
-        assert rows_of(boroughs) == [("5 inch", 399), ('5" nail', 1)]
+        raw = read_download(spark, CRASHES, str(path), whole_file_bytes=0)
+        assert rows_of(raw.groupBy("borough").count()) == [("5 inch", 399), ('5" nail', 1)]
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)

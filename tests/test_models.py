@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.crosscheck import statement
 from roadledger.models import forecasts, imputation, injuries, queries
 from roadledger.sources.tables import read_crashes, read_persons
 from tests.support.results import ask, assert_same_rows, rows_of
@@ -88,48 +89,24 @@ def test_without_training_rows_nothing_is_imputed(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "is_sound", "other_columns"),
+    ("query", "rows", "is_sound"),
     [
-        (
-            queries.injury_crash_classifier,
-            "probability BETWEEN 0 AND 1",
-            f"""SELECT collision_id, crash_date, (injured > 0)::INT
-                FROM crashes WHERE injured IS NOT NULL AND {IS_LATER}""",
-        ),
-        (
-            queries.impute_person_age,
-            "predicted_age BETWEEN 0 AND 120",
-            f"""SELECT unique_id, crash_date, if(known IS NULL, 'fill', 'test'), known
-                FROM (SELECT *, if(age BETWEEN 0 AND 120, age, NULL) AS known FROM persons)
-                WHERE known IS NULL OR {IS_LATER}""",
-        ),
-        (
-            queries.borough_from_coordinates,
-            "predicted_borough IS NOT NULL",
-            f"""SELECT collision_id, crash_date, if(borough IS NULL, 'fill', 'test'), borough
-                FROM tidy_crashes WHERE located AND (borough IS NULL OR {IS_LATER})""",
-        ),
-        (
-            queries.monthly_crash_forecast,
-            "forecast BETWEEN 0 AND 1e6",
-            """SELECT borough, number::INT, count(*) FILTER (year = 2023 AND month = number),
-                      count(*) FILTER (year = 2022 AND month = number)
-               FROM (SELECT *, unnest(range(1, 13)) AS number FROM tidy_crashes)
-               GROUP BY borough, number HAVING bool_or(year BETWEEN 2012 AND 2022)""",
-        ),
+        (queries.injury_crash_classifier, "crashes_to_score", "probability BETWEEN 0 AND 1"),
+        (queries.impute_person_age, "ages_to_estimate", "predicted_age BETWEEN 0 AND 120"),
+        (queries.borough_from_coordinates, "boroughs_to_estimate", "predicted_borough != ''"),
+        (queries.monthly_crash_forecast, "months_to_forecast", "forecast BETWEEN 0 AND 1e6"),
         (
             queries.intersection_risk_forecast,
+            "intersections_to_forecast",
             "expected_2023 > 0 AND expected_2023 < 1e6",
-            """SELECT street_a, street_b, count(*) FILTER (year BETWEEN 2012 AND 2022) AS history,
-                      count(*) FILTER (year = 2022), count(*) FILTER (year = 2023)
-               FROM tidy_crashes WHERE street_a IS NOT NULL GROUP BY ALL HAVING history > 0""",
         ),
     ],
     ids=["injuries", "ages", "boroughs", "months", "intersections"],
 )
-def test_every_row_gets_a_sound_prediction(spark, tables, query, is_sound, other_columns):
+def test_every_row_gets_a_sound_prediction(spark, tables, query, rows, is_sound):
     result = query(spark, tables)
-    assert_same_rows(result.where(is_sound).drop(result.columns[-1]), ask(tables, other_columns))
+    expected = ask(tables, statement("roadledger.models", rows))
+    assert_same_rows(result.where(is_sound).drop(result.columns[-1]), expected)
 
 
 @pytest.mark.parametrize(

@@ -2,15 +2,13 @@
 
 from statistics import fmean
 
+from roadledger.crosscheck import statement
 from roadledger.quality.queries import audit_sample
 from roadledger.quality.sampling import stratified_sample
 from roadledger.sources.tables import read_crashes
 from tests.support.results import ask, rows_of
 
-STRATA = """
-    SELECT year, borough, list(DISTINCT collision_id), median(collision_id)
-    FROM tidy_crashes WHERE collision_id IS NOT NULL GROUP BY ALL
-"""
+STRATA = statement("roadledger.quality", "audit_strata")
 
 
 def test_each_stratum_gives_twenty_different_members_or_all(spark, tables):
