@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import reaches_share, totals
 from roadledger.functions.text import tidy
+from roadledger.operators.columns import computed_once
 from roadledger.operators.years import with_year
 
 COMMON_SHARE = Fraction(2, 1000)
@@ -73,7 +74,8 @@ def yearly_drift(vehicles: DataFrame) -> DataFrame:
 
 def _count_labels(vehicles: DataFrame, *keys: str) -> DataFrame:
     return (
-        vehicles.groupBy(*keys, tidy("vhc_type").alias("label"))
-        .agg(F.count("*").alias("row_count"))
+        computed_once(vehicles, "label", tidy("vhc_type"))
         .where(F.isnotnull("label"))
+        .groupBy(*keys, "label")
+        .agg(F.count("*").alias("row_count"))
     )

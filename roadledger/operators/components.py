@@ -45,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop()
     for merge in reversed(merges):
         later = components.toDF("component", "merged_into")
-        components = spread_join(merge, later, ["component"], "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        component = F.coalesce("merged_into", "component").alias("component")
+        followed = spread_join(merge, later, ["component"], "left")
+        components = materialize(followed.select("node", component))
     return components
 
 
@@ -56,6 +56,7 @@ def _merge(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.union(links.select("other", "one"))
     return (
         both_ways.repartitionByRange("one", "other")
+        .sortWithinPartitions("one", "other")
         .mapInArrow(_root_finder(seed), "node bigint, root bigint, rank bigint")
         .groupBy("node")
         .agg(

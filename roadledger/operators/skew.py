@@ -18,7 +18,8 @@ from roadledger.session import shuffle_partitions
 
 # Sizes of keys are estimated from this share of the rows. The joins themselves use every row.
 PROBED_SHARE = 0.01
-FEWEST_PROBED_ROWS = 10
+# No task struggles with fewer rows than this, whatever their share.
+FEWEST_HOT_ROWS = 5_000
 # Pieces land on tasks at random, so they must be a good deal smaller than a task to even out.
 PIECES_PER_TASK = 8
 
@@ -54,7 +55,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
         .select(hashes.alias("hash"))
         .rollup("hash")
         .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= FEWEST_PROBED_ROWS)
+        .where(F.col("size") >= FEWEST_HOT_ROWS * PROBED_SHARE)
         .orderBy(F.desc("size"), "hash")
         .take(2 * tasks + 1)
     )

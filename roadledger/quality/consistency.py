@@ -88,7 +88,7 @@ def timestamp_mismatches(records: Records) -> DataFrame:
         return identified(rows).select(kind, "unique_id", *by_day, time)
 
     reports = identified(records.crashes).select(*by_day, time)
-    days = reports.select(*by_day, F.lit(True).alias("same_day")).distinct()
+    days = reports.select(*by_day).distinct().withColumn("same_day", F.lit(True))
     years = reports.groupBy(*BY_CRASH).agg(F.collect_set(F.year("crash_date")).alias("years"))
 
     checked = details(VEHICLES, records.vehicles).union(details(PERSONS, records.persons))

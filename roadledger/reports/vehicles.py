@@ -38,14 +38,14 @@ def colliding_types(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
     merged, so a mix yields only rows of the result, each once. A catch-all id can have thousands
     of types; its share of the result is cut into tiles, which are spread over all tasks.
     """
-    harmful = identified(crashes).where(is_harmful()).select(*BY_CRASH, F.lit(1).alias("harmful"))
+    harmful = identified(crashes).where(is_harmful()).select(*BY_CRASH).distinct()
     mixes = (
         typed_vehicles(vehicles)
         .groupBy("collision_id", "vhc_type")
         .agg((F.min("unique_id") != F.max("unique_id")).alias("several"))
         .groupBy("collision_id")
         .agg(F.sort_array(F.collect_list(F.struct("vhc_type", "several"))).alias("mix"))
-        .join(harmful.distinct(), "collision_id", "left")
+        .join(harmful.withColumn("harmful", F.lit(True)), "collision_id", "left")
         .groupBy("mix")
         .agg(F.count("*").alias("crash_count"), F.count("harmful").alias("injury_crashes"))
     )

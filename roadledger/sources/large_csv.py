@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from roadledger.functions.csv_text import opens_quotes
 from roadledger.operators.columns import computed_once
 from roadledger.operators.sequences import SEGMENT, Sequences
-from roadledger.sources.scratch import materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured
 
 # A file's splits serve as its segments, so its lines need no cutting.
 LINES = Sequences(["file"], ["line"])
@@ -38,21 +38,23 @@ def read_in_splits(
 ) -> DataFrame | None:
     """The rows of headered CSV files, or ``None`` if only reading them whole can tell.
 
-    That is so if the headers differ, or if a stray quote stands in an unquoted value.
+    That is so if the headers differ, a quote is never closed, or one stands in an unquoted value.
     """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(SEGMENT),
         F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        (quotes % 2).alias("odd"),
         "value",
     )
     first_line = F.min_by(F.xxhash64("value"), F.when(F.col(SEGMENT) == 0, F.col("line")))
     files = lines.groupBy("file").agg(first_line.alias("header"), F.sum("odd").alias("odd"))
-    headers, odd_lines = files.agg(F.count_distinct("header"), F.sum("odd")).first()
+    is_regular = (F.min("header") == F.max("header")) & F.every(F.col("odd") % 2 == 0)
+    odd_lines, regular = files.agg(F.sum("odd"), is_regular).first()
     if not odd_lines:
         return spark.read.options(**options).schema(schema).csv(path, multiLine=False)
-    records = _records(lines) if headers == 1 else None
+    records = _records(lines) if regular else None
     if records is None:
         return None
     text = F.regexp_replace("value", "^\N{BOM}", "")
@@ -63,13 +65,15 @@ def read_in_splits(
 
 
 def _records(lines: DataFrame) -> DataFrame | None:
-    """Put the lines of each broken record together again."""
+    """Put the lines of each broken record together again. Only their text is shuffled."""
+    # Where splits begin depends on the number of executors, so a second scan might not agree.
+    lines = materialize(lines)
     is_odd, ends_inside = F.col("odd") == 1, F.col("odd_so_far") % 2 == 1
-    starts_record = is_odd & ends_inside
     counted = LINES.with_running_sum(lines, F.col("odd"), "odd_so_far")
+    broken = materialize(counted.where(is_odd | ends_inside).select("line", "odd_so_far"))
     pieces, seen = materialize_measured(
-        counted.where(is_odd | ends_inside),
-        stray_quotes=F.count_if(starts_record & ~opens_quotes(F.col("value"))),
+        lines.join(broken, "line"),
+        stray_quotes=F.count_if(is_odd & ends_inside & ~opens_quotes(F.col("value"))),
     )
     if seen["stray_quotes"]:
         return None
@@ -78,5 +82,5 @@ def _records(lines: DataFrame) -> DataFrame | None:
     mended = pieces.groupBy("file", F.expr("(odd_so_far + 1) div 2")).agg(
         F.array_join(in_order["value"], "\n").alias("value")
     )
-    whole = counted.where(~is_odd & ~ends_inside & (F.col("value") != ""))
+    whole = lines.where(F.col("value") != "").join(broken, "line", "anti")
     return whole.select("value").union(mended.select("value"))

@@ -88,8 +88,10 @@ class Table:
         From many tasks that is a flood of small files, so their rows are rebalanced first, which
         packs small partitions and splits large ones. A few tasks are not worth that shuffle.
         """
+        if not self.split_by:
+            return rows
         tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
-        if self.split_by and tasks > MOST_DIRECT_WRITERS:
+        if tasks > MOST_DIRECT_WRITERS or len(rows.inputFiles()) > MOST_DIRECT_WRITERS:
             return rows.hint("rebalance", *self.split_by)
         return rows
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadledger.session import temporary_settings
+from roadledger.session import is_local, temporary_settings
 from roadledger.sources.warehouse import Table, Warehouse
 
 BATCH = "batch"
@@ -50,10 +50,11 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.warehouse.path(f"progress/{name}")
-        spark = self.warehouse.spark
-        # State is never coalesced, so Spark's default of 200 partitions is fitted to the cluster.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with temporary_settings(spark, STATE_ON_DISK | one_per_core):
+        spark, settings = self.warehouse.spark, dict(STATE_ON_DISK)
+        if is_local(spark):
+            # State is never coalesced, and Spark's default of 200 stores swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with temporary_settings(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 

@@ -60,8 +60,9 @@ def messy(tmp_path, small_hot_keys) -> str:
 
 @pytest.fixture
 def small_hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Look for hot keys in all rows, so that tables of a test's size have some."""
+    """Let tables of a test's size have hot keys, so that the code for these runs too."""
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 10)
 
 
 @pytest.fixture(params=["city", "messy", "empty"])
