@@ -15,6 +15,8 @@ from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import Dataset
 from roadledger.sources.scratch import materialize
 
+SLOTS_PER_PERIOD = 50_000
+
 
 def one_row_per_record(dataset: Dataset, rows: DataFrame) -> DataFrame:
     """Keep the latest-dated row of each record, with its number of ``copies`` and ``versions``.
@@ -60,8 +62,8 @@ def refiled_reports(crashes: DataFrame, seconds: int = 600) -> DataFrame:
 def _shared_episodes(reports: DataFrame, seconds: int) -> DataFrame:
     """The time slots of each unbroken run of reports that has several ids, with the smallest.
 
-    All reports in one slot are close enough to be linked, so only slots need sorting. However busy
-    an intersection is, it has no more of these than the calendar has.
+    All reports in one slot are close enough to be linked, so only slots need sorting. They are
+    sorted in periods that share their outermost slots, so runs still connect across periods.
     """
     slots = reports.groupBy(*INTERSECTION, "slot").agg(
         F.min("moment").alias("first"),
@@ -69,9 +71,11 @@ def _shared_episodes(reports: DataFrame, seconds: int) -> DataFrame:
         F.min("collision_id").alias("lowest"),
         F.max("collision_id").alias("highest"),
     )
-    episode = Window.partitionBy(*INTERSECTION, "run")
+    periods = (F.floor((F.col("slot") - back) / SLOTS_PER_PERIOD) for back in (0, 1))
+    slots = slots.withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
+    episode = Window.partitionBy(*INTERSECTION, "period", "run")
     return (
-        number_runs(slots, INTERSECTION, seconds)
+        number_runs(slots, [*INTERSECTION, "period"], seconds)
         .withColumns(
             {"leader": F.min("lowest").over(episode), "highest": F.max("highest").over(episode)}
         )

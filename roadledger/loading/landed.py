@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.csv_text import csv_fields, csv_header, csv_records
 from roadledger.loading.ingest import loadable_rows
+from roadledger.operators.columns import computed_once
 from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import DATASETS, REPORTING_YEARS, Dataset
 from roadledger.sources.scratch import materialize
@@ -102,7 +103,7 @@ def _with_status(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.withColumn("header", csv_header(F.col("body")))
+        computed_once(files, "header", csv_header(F.col("body")))
         .withColumn("missing", F.nullif(F.array_join(absent, ","), F.lit("")))
         .withColumn("status", status)
     )

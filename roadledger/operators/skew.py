@@ -77,11 +77,31 @@ def spread_join(
     Only the rows of ``other`` that have a hot key are copied to each piece. Finding the hot keys
     reads ``rows`` once more, so pass ``hot`` if they are known or cheaper to find elsewhere.
     """
-    hot = hot or find_hot_keys(rows, keys)
+    rows, other, salt = _salted(rows, other, keys, hot or find_hot_keys(rows, keys), "salt")
+    return rows.join(other, [*keys, *salt], how).drop(*salt)
+
+
+def spread_join_both_ways(
+    one: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot_in_one: HotKeys,
+    hot_in_other: HotKeys,
+) -> DataFrame:
+    """An inner join, of tables or streams, in which both sides can have hot keys."""
+    one, other, salt = _salted(one, other, keys, hot_in_one, "salt")
+    other, one, other_salt = _salted(other, one, keys, hot_in_other, "other_salt")
+    return one.join(other, [*keys, *salt, *other_salt]).drop(*salt, *other_salt)
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut the hot keys of ``rows`` and copy those of ``other``. Also gives the key that it adds."""
     if not hot.pieces:
-        return rows.join(other, list(keys), how)
+        return rows, other, []
     pieces = hot.pieces_of(keys)
     # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
-    copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    own_piece = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return rows.withColumn(name, own_piece.cast("int")), other.withColumn(name, every_piece), [name]

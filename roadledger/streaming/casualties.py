@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.measures import is_casualty
 from roadledger.operators.crashes import identified
+from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join_both_ways
+from roadledger.session import small_frame
+from roadledger.sources.tables import Records
 from roadledger.sources.warehouse import Table, Warehouse
 from roadledger.streaming.sinks import Streams
 
 # A person's date may be off their crash's by this many days, as around midnight it often is.
 DAYS_APART = 1
 
+MATCH_KEY = ("collision_id", "crash_date")
 PLACED_SCHEMA = (
     "collision_id bigint, unique_id bigint, person_type string, person_inj string,"
     " person_date date, crash_date date, borough string, on_street_name string"
@@ -26,17 +32,30 @@ def placed_casualties(warehouse: Warehouse) -> Table:
 
 
 def start_placing_casualties(
-    streams: Streams, crashes: DataFrame, persons: DataFrame
+    streams: Streams, crashes: DataFrame, persons: DataFrame, typical: Records
 ) -> StreamingQuery:
     """Match the two streams, whichever side of a match comes first and however late the other.
 
-    A casualty is offered under each date that their crash may have, which makes the date part of
-    the join key. That spreads the catch-all id, which has people from all years, over all tasks,
-    and no row is ever compared with one that it does not match.
+    ``typical`` are tables like the streams, such as the stored ones. They tell which keys to spread
+    over many tasks, and have no bearing on the result.
+    """
+    hot = _lasting_hot_keys(streams.warehouse, typical)
+    matches = spread_join_both_ways(_casualties(persons), _places(crashes), MATCH_KEY, *hot)
+    return streams.append("placed_casualties", matches, placed_casualties(streams.warehouse))
+
+
+def _places(crashes: DataFrame) -> DataFrame:
+    return identified(crashes).select(*MATCH_KEY, "borough", "on_street_name")
+
+
+def _casualties(persons: DataFrame) -> DataFrame:
+    """Each casualty under every date that their crash may have, so the date can be a join key.
+
+    That spreads the catch-all id, which has people from all years, and no row is ever compared
+    with one that it does not match.
     """
     day = F.col("crash_date")
-    places = identified(crashes).select("collision_id", day, "borough", "on_street_name")
-    casualties = identified(persons.where(is_casualty())).select(
+    return identified(persons.where(is_casualty())).select(
         "collision_id",
         "unique_id",
         "person_type",
@@ -44,5 +63,15 @@ def start_placing_casualties(
         day.alias("person_date"),
         F.explode(F.sequence(day - DAYS_APART, day + DAYS_APART)).alias("crash_date"),
     )
-    matches = casualties.join(places, ["collision_id", "crash_date"])
-    return streams.append("placed_casualties", matches, placed_casualties(streams.warehouse))
+
+
+def _lasting_hot_keys(warehouse: Warehouse, typical: Records) -> list[HotKeys]:
+    """The hot keys of both sides. The state is laid out by them, so the first start fixes them."""
+    table = warehouse.table("progress/placed_casualties_hot_keys", "sides string")
+    if stored := table.read().first():
+        sides = json.loads(stored.sides)
+    else:
+        examples = (_casualties(typical.persons), _places(typical.crashes))
+        sides = [list(find_hot_keys(rows, MATCH_KEY).pieces.items()) for rows in examples]
+        table.overwrite(small_frame(warehouse.spark, [[json.dumps(sides)]], "sides string"))
+    return [HotKeys(dict(pieces)) for pieces in sides]

@@ -51,7 +51,8 @@ def _amendment_alerts(streams: Streams, area: LandingArea) -> list[StreamingQuer
 
 
 def _placed_casualties(streams: Streams, area: LandingArea) -> list[StreamingQuery]:
-    return [casualties.start_placing_casualties(streams, area.typed(CRASHES), area.typed(PERSONS))]
+    crashes, persons, stored = area.typed(CRASHES), area.typed(PERSONS), streams.warehouse.records()
+    return [casualties.start_placing_casualties(streams, crashes, persons, stored)]
 
 
 JOBS: dict[str, Callable[[Streams, LandingArea], list[StreamingQuery]]] = {

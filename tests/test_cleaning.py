@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadledger.cleaning import queries
-from roadledger.cleaning.duplicates import refiled_reports
+from roadledger.cleaning.duplicates import SLOTS_PER_PERIOD, refiled_reports
 from roadledger.cleaning.street_names import (
     resolve_street_names,
     resolved_intersections,
@@ -69,6 +69,19 @@ def test_refiled_reports_chain_across_midnight_and_across_places(spark):
     assert rows_of(groups) == [(3, 3, 3), (4, 3, 3), (5, 3, 3)]
 
 
+def test_an_unbroken_run_of_reports_is_one_group_across_periods(spark):
+    count = SLOTS_PER_PERIOD + 10
+    reports = spark.range(count).selectExpr(
+        "id AS collision_id",
+        "date_add(DATE '2020-01-01', int(id div 144)) AS crash_date",
+        "format_string('%02d:%d0:00', id % 144 div 6, id % 6) AS crash_time",
+        "'Elm' AS on_street_name",
+        "'Main' AS cross_street_name",
+    )
+    groups = refiled_reports(reports).groupBy("group_id", "group_size").count()
+    assert rows_of(groups) == [(0, count, count)]
+
+
 def test_street_names_are_written_out(spark):
     expected = {
         " W. 12th  ST ": "west 12 street",

@@ -11,7 +11,7 @@ from roadledger.operators.id_counts import count_ids
 from roadledger.operators.ranking import top_per_group
 from roadledger.operators.sequences import SEGMENT, Sequences
 from roadledger.operators.series import fill_gaps, number_runs
-from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join
+from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join, spread_join_both_ways
 from roadledger.session import small_frame, temporary_settings
 from tests.support.results import assert_same_rows, plan_of, rows_of
 
@@ -42,6 +42,14 @@ def test_spread_join_gives_the_rows_of_a_plain_join(spark, skewed, how, keys):
     assert_same_rows(spread_join(skewed, other, ["key"], how), rows_of(plain))
 
 
+def test_a_key_that_is_hot_on_both_sides_gives_each_match_once(spark, small_hot_keys):
+    one = spark.range(300).selectExpr("greatest(id, 200) AS key", "id AS a")
+    other = spark.range(100, 400).selectExpr("least(greatest(id, 200), 290) AS key", "id AS b")
+    hot = (find_hot_keys(side, ["key"]) for side in (one, other))
+    plain = one.join(other, "key")
+    assert_same_rows(spread_join_both_ways(one, other, ["key"], *hot), rows_of(plain))
+
+
 def test_spread_join_evens_out_the_tasks(spark, skewed):
     sizes = skewed.groupBy("key").count()
 

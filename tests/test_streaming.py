@@ -132,11 +132,14 @@ def test_a_late_crash_joins_two_runs_across_midnight(site):
     assert found == [("elm", instant("2019-12-31T23:00"), instant("2020-01-01"), 3, 0)]
 
 
-def test_casualties_meet_their_crash_whichever_comes_first(site):
+def test_casualties_meet_their_crash_whichever_comes_first(spark, site, small_hot_keys):
     def hurt(unique_id, collision_id, date):
         return detail(unique_id, collision_id, date, person_inj="Injured")
 
+    # The hot keys of the stored tables change between the two starts.
+    site.warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(1)] * 50))
     site.deliver("placed_casualties", crashes=[crash(1)], persons=[hurt(7, 2, "2020-05-31")])
+    site.warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(2)] * 50))
     late_persons = [hurt(8, 1, "2020-06-02"), hurt(9, 1, "2020-06-03"), detail(10, 1)]
     site.deliver("placed_casualties", crashes=[crash(2), crash(2)], persons=late_persons)
     placed = casualties.placed_casualties(site.warehouse).read()
