@@ -98,6 +98,8 @@ def _salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Cut the hot keys of ``rows`` and copy those of ``other``. Also gives the key that it adds."""
+    if rows.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have equal types on both sides, to hash alike")
     if not hot.pieces:
         return rows, other, []
     pieces = hot.pieces_of(keys)

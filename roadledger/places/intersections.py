@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import totals
+from roadledger.functions.measures import or_zero, total, totals
 from roadledger.operators.crashes import INTERSECTION, at_intersections, with_tidy_borough
 from roadledger.operators.ranking import top_per_group
 from roadledger.operators.years import in_years
 from roadledger.sources.datasets import REPORTING_YEARS
+from roadledger.sources.scratch import materialize_measured
 
 
 def worst_per_borough(crashes: DataFrame, top: int = 10) -> DataFrame:
@@ -27,11 +28,6 @@ def worst_per_borough(crashes: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def yearly_counts(crashes: DataFrame, years: range = REPORTING_YEARS) -> DataFrame:
-    """The ``count`` of crashes per intersection and ``year``, where there were any."""
-    return at_intersections(in_years(crashes, years)).groupBy(*INTERSECTION, "year").count()
-
-
 def trends(
     crashes: DataFrame, years: range = REPORTING_YEARS, fewest_crashes: int = 12
 ) -> DataFrame:
@@ -44,7 +40,9 @@ def trends(
     spread = sum((year - middle) ** 2 for year in years)
     count = F.col("count")
     return (
-        yearly_counts(crashes, years)
+        at_intersections(in_years(crashes, years))
+        .groupBy(*INTERSECTION, "year")
+        .count()
         .groupBy(*INTERSECTION)
         .agg(
             F.sum(count).alias("crash_count"),
@@ -54,3 +52,55 @@ def trends(
         )
         .where(F.col("crash_count") >= fewest_crashes)
     )
+
+
+def change_points(
+    crashes: DataFrame,
+    years: range = REPORTING_YEARS,
+    fewest_crashes: int = 12,
+    least_evidence: float = 15,
+) -> DataFrame:
+    """The intersections whose crashes stepped up or down in some year, as after a redesign.
+
+    The step is measured against the whole city, so a citywide fall is no change. ``evidence`` is
+    the likelihood ratio statistic; chance alone reaches 15 at about one place in a thousand.
+    """
+    earlier = {year: f"before_{year}" for year in years[1:]}
+    counts, city = materialize_measured(
+        at_intersections(in_years(crashes, years))
+        .groupBy(*INTERSECTION)
+        .agg(
+            F.count("*").alias("whole"),
+            *(F.count_if(F.col("year") < year).alias(name) for year, name in earlier.items()),
+        ),
+        **{name: total(name) for name in ("whole", *earlier.values())},
+    )
+    splits = (
+        F.struct(
+            F.lit(year).alias("change_year"),
+            F.col(name).alias("crashes_before"),
+            F.lit(city[name] / max(city["whole"], 1)).alias("usual_share"),
+        )
+        for year, name in earlier.items()
+    )
+    whole, before, usual = F.col("whole"), F.col("crashes_before"), F.col("usual_share")
+    since = whole - before
+    evidence = _deviance(before, whole * usual) + _deviance(since, whole * (1 - usual))
+    steps = (
+        counts.where(whole >= fewest_crashes)
+        .select(*INTERSECTION, whole, F.inline(F.array(*splits)))
+        .select(
+            *INTERSECTION,
+            "change_year",
+            before,
+            since.alias("crashes_since"),
+            F.try_divide(since * usual, before * (1 - usual)).alias("rate_ratio"),
+            evidence.alias("evidence"),
+        )
+        .where(F.col("evidence") >= least_evidence)
+    )
+    return top_per_group(steps, INTERSECTION, [F.desc("evidence"), "change_year"], 1).drop("place")
+
+
+def _deviance(seen: Column, expected: Column) -> Column:
+    return or_zero(2 * seen * F.log(F.try_divide(seen, expected)))

@@ -20,6 +20,11 @@ def intersection_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return intersections.trends(read_crashes(spark, sf_dir))
 
 
+def intersection_change_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the intersections whose crashes stepped up or down against the city's, and when."""
+    return intersections.change_points(read_crashes(spark, sf_dir))
+
+
 def crash_density_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count crashes and casualties per map cell, and the crashes in its neighbourhood."""
     return grid.density(read_crashes(spark, sf_dir))

@@ -200,6 +200,7 @@ def rebuild_marts(
     def rebuild(name: str) -> tuple[str, DataFrame]:
         return name, warehouse.save_mart(name, MARTS[name](records, years))
 
+    warehouse.create_namespace()
     return dict(run_together(warehouse.spark, rebuild, list(MARTS)))
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.functions.clock import has_valid_time
 from roadledger.functions.geo import is_located
 from roadledger.functions.measures import has_plausible_model_year, known_age, or_zero, total
 from roadledger.operators.id_counts import count_bits, id_bit, id_word
@@ -116,6 +117,29 @@ def _check(rows: DataFrame, **rules: Column) -> DataFrame:
     )
 
 
+def default_times(crashes: DataFrame, deviations: float = 5) -> DataFrame:
+    """Per year, the minutes of the day that are far too frequent, as a form's default time is.
+
+    Such crashes land in the wrong hour of the hourly mart. ``expected`` allows both for busy hours
+    and for the habit of giving times in whole fives of minutes.
+    """
+
+    def crashes_with_same(*keys: str) -> Column:
+        return F.sum("crash_count").over(Window.partitionBy("year", *keys))
+
+    expected = crashes_with_same("hour") / crashes_with_same() * crashes_with_same("minute")
+    # The square root of a count varies by about one half, however large the count is.
+    is_excessive = F.sqrt("crash_count") - F.sqrt("expected") >= deviations / 2
+    return (
+        with_year(crashes.where(has_valid_time()))
+        .groupBy("year", F.substring("crash_time", 1, 5).alias("time_of_day"))
+        .agg(F.count("*").alias("crash_count"))
+        .selectExpr("*", "left(time_of_day, 2) AS hour", "right(time_of_day, 2) AS minute")
+        .select("year", "time_of_day", "crash_count", expected.alias("expected"))
+        .where(is_excessive)
+    )
+
+
 def thin_stretches(records: Records, years: range = REPORTING_YEARS) -> DataFrame:
     """Runs of days on which a dataset has next to no rows, as a failed delivery leaves them."""
     days = range(_first_day(years.start), _first_day(years.stop))

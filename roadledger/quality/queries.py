@@ -24,6 +24,11 @@ def implausible_value_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.implausible_values(read_records(spark, sf_dir))
 
 
+def default_time_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the times of day that are entered by default, and so distort the hourly mart."""
+    return profile.default_times(read_crashes(spark, sf_dir))
+
+
 def reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the stretches of days for which a dataset has no or almost no rows."""
     return profile.thin_stretches(read_records(spark, sf_dir))

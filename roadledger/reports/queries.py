@@ -67,6 +67,11 @@ def vehicle_type_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vehicles.colliding_types(read_vehicles(spark, sf_dir), read_crashes(spark, sf_dir))
 
 
+def collision_manner_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell head-on, rear-end and other collisions apart by their damage, and compare their harm."""
+    return vehicles.harm_by_manner(read_vehicles(spark, sf_dir), read_crashes(spark, sf_dir))
+
+
 def vulnerable_casualties_by_vehicle_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the pedestrians and cyclists hurt per thousand crashes, by type of vehicle."""
     return vehicles.harm_to_vulnerable(read_vehicles(spark, sf_dir), read_persons(spark, sf_dir))

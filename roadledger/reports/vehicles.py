@@ -16,6 +16,17 @@ from roadledger.session import shuffle_partitions
 # The pairs of a crash with more types than this are produced in squares of this side.
 TILE_TYPES = 256
 
+# How a damage description names a vehicle's part, and what two damaged parts say about a crash.
+DAMAGED_PARTS = {"front": "front", "rear": "rear|back", "side": r"\bside\b"}
+MANNERS = {
+    ("front", "front"): "head-on",
+    ("front", "rear"): "rear-end",
+    ("front", "side"): "angle",
+    ("rear", "rear"): "reversing",
+    ("rear", "side"): "reversing",
+    ("side", "side"): "sideswipe",
+}
+
 AGE_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 
 
@@ -74,6 +85,30 @@ def colliding_types(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
     )
 
 
+def harm_by_manner(vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Per year, how often crashes of two vehicles hurt someone, by the manner of the collision.
+
+    Reports do not state the manner. It is inferred from where the two vehicles were damaged.
+    """
+    code = {name: number for number, name in enumerate(DAMAGED_PARTS)}
+    damage = F.lower("vhc_dmg")
+    parts = (F.when(damage.rlike(words), code[name]) for name, words in DAMAGED_PARTS.items())
+    both = F.when(F.count("part") == 2, F.array(F.min("part"), F.max("part")))
+    manners = (F.when(both == F.lit([code[a], code[b]]), name) for (a, b), name in MANNERS.items())
+    return (
+        identified(vehicles)
+        .groupBy("collision_id", "unique_id")
+        .agg(F.min(F.coalesce(*parts)).alias("part"))
+        .groupBy("collision_id")
+        .agg(F.count("*").alias("vehicles"), F.coalesce(*manners, F.lit("unknown")).alias("manner"))
+        .where(F.col("vehicles") == 2)
+        .join(reported_figures(crashes), "collision_id")
+        .groupBy(F.year("crash_date").alias("year"), "manner")
+        .agg(F.count("*").alias("crash_count"), F.count_if(is_harmful()).alias("harmful_crashes"))
+        .withColumn("harm_rate", F.col("harmful_crashes") / F.col("crash_count"))
+    )
+
+
 def harm_to_vulnerable(vehicles: DataFrame, persons: DataFrame) -> DataFrame:
     """Pedestrians and cyclists hurt in the crashes that each type of vehicle is involved in."""
     hurt = identified(persons).where(is_casualty())

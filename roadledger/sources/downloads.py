@@ -64,19 +64,24 @@ def declare_schema(dataset: Dataset, header: Sequence[str]) -> StructType:
 def select_raw_columns(dataset: Dataset, file_rows: DataFrame) -> DataFrame:
     """Keep the columns that are loaded, under their raw names. Absent optional ones are null."""
     positions = _positions(file_rows.columns)
-    numbered = [f"value_{position}" for position in range(len(file_rows.columns))]
-    values = [*map(F.col, numbered), F.lit(None).cast("string")]
-
-    def value(header: str) -> Column:
-        if header not in positions:
-            return values[-1]
-        own, following = values[positions[header] : positions[header] + 2]
-        ends_crlf_line = own.endswith("\r") & following.isNull()
-        return F.when(ends_crlf_line, F.left(own, F.length(own) - 1)).otherwise(own)
-
-    is_blank_line = values[0].eqNullSafe("\r") & values[1].isNull()
-    loaded = (value(dataset.header(name)).alias(name) for name in dataset.raw_columns)
-    return file_rows.toDF(*numbered).where(~is_blank_line).select(*loaded)
+    # Header names can hold any character, so values are addressed by their position.
+    numbered = file_rows.toDF(*(f"value_{number}" for number in range(len(file_rows.columns))))
+
+    def at(position: int | None) -> Column:
+        name = f"value_{position}"
+        return F.col(name) if name in numbered.columns else F.lit(None).cast("string")
+
+    def without_line_end(position: int | None) -> Column:
+        """A CRLF leaves its CR on the record's last value, in whichever column that is."""
+        value = at(position)
+        if position is None:
+            return value
+        has_line_end = value.endswith("\r") & at(position + 1).isNull()
+        return F.when(has_line_end, F.left(value, F.length(value) - 1)).otherwise(value)
+
+    is_blank_line = at(0).eqNullSafe("\r") & at(1).isNull()
+    values = (without_line_end(positions.get(dataset.header(name))) for name in dataset.raw_columns)
+    return numbered.where(~is_blank_line).select(*values).toDF(*dataset.raw_columns)
 
 
 def _positions(header: Sequence[str]) -> dict[str, int]:

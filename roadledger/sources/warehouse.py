@@ -144,12 +144,16 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def save_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a mart in place of its earlier version, where SQL clients can find it by name."""
+    def create_namespace(self) -> None:
+        """Make the marts' namespace in the catalog, unless it is there."""
         self.spark.sql(
             "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
             args={"name": self.namespace, "folder": self.path("marts")},
         )
+
+    def save_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a mart in place of its earlier version, where SQL clients can find it by name."""
+        self.create_namespace()
         writer = rows.write.format("parquet").mode("overwrite")
         writer.option("path", self.mart_path(name)).saveAsTable(self.mart_name(name))
         # A stream writes from a session of its own, which leaves this one's file listing stale.

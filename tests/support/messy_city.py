@@ -123,6 +123,7 @@ class _City:
             "unique_id": self.pick(IDS[1:]),
             **self.stamp(),
             "vhc_type": self.pick(TYPES),
+            "vhc_dmg": self.pick([None, "Front Left", "REAR", "Back", "Left Side", "Underside"]),
             "dr_sex": self.pick([None, "M", "F", "m"]),
             "dr_lic_status": self.pick([None, "Licensed", "Unlicensed", "unlicensed"]),
             "vhc_year": self.pick([None, -INT_MAX, 1899, 1900, 2010, 2013, 2017, 2023, 20015]),

@@ -5,16 +5,33 @@ import pytest
 from roadledger.catalog import named_queries
 from roadledger.crosscheck import statement_for
 from roadledger.session import run_together
+from roadledger.sources.datasets import DATASETS
+from roadledger.sources.tables import Records, read_records, table_path
+from roadledger.sources.warehouse import Warehouse
 from tests.support.results import assert_matches_statement, plan_of
+from tests.support.tables import SCHEMAS
 
 STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
 
 
+@pytest.fixture(scope="module")
+def stored_city(spark, city):
+    """The supplied tables in a warehouse, where the three datasets are split by year."""
+    warehouse = Warehouse.scratch(spark)
+    for dataset, rows in zip(DATASETS, read_records(spark, city)):
+        warehouse.adopt(dataset, rows)
+    for name in SCHEMAS.keys() - Records._fields:
+        warehouse.save(name, spark.read.parquet(table_path(city, name)))
+    return warehouse.root
+
+
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_statement(spark, city, messy, empty, query):
+def test_query_matches_its_statement(spark, city, stored_city, messy, empty, query):
+    same_rows = {city: city, stored_city: city, messy: messy, empty: empty}
+
     def check(tables):
         result = query(spark, tables)
-        assert_matches_statement(result, statement_for(query), tables)
+        assert_matches_statement(result, statement_for(query), same_rows[tables])
         assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
 
-    run_together(spark, check, [city, messy, empty])
+    run_together(spark, check, list(same_rows))

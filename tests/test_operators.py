@@ -50,6 +50,11 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_match_once(spark, small_hot_
     assert_same_rows(spread_join_both_ways(one, other, ["key"], *hot), rows_of(plain))
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="equal types"):
+        spread_join(skewed, small_frame(spark, [(0,)], "key int"), ["key"])
+
+
 def test_spread_join_evens_out_the_tasks(spark, skewed):
     sizes = skewed.groupBy("key").count()
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from roadledger.places import queries
+from roadledger.places.intersections import change_points
 from roadledger.places.network import streets_covering_most
 from roadledger.places.secondary import following_crashes
 from roadledger.sources.tables import read_crashes
@@ -80,6 +81,20 @@ def test_zones_match_plain_k_means(spark, tables):
     assert_same_rows(queries.response_zone_centres(spark, tables), plain_k_means(tables))
 
 
+def test_only_a_step_against_the_city_is_a_change(spark):
+    def yearly(street, counts):
+        names = {"on_street_name": street, "cross_street_name": "Ring"}
+        years = (year for year, count in enumerate(counts, 2012) for _ in range(count))
+        return [crash(1, f"{year}-06-01", **names) for year in years]
+
+    citywide_fall = [20] * 8 + [10] * 4
+    crashes = [row for number in range(30) for row in yearly(f"No {number}", citywide_fall)]
+    crashes += yearly("Rebuilt", [20] * 4 + [2] * 4 + [1] * 4)
+    ((*step, rate_ratio, _),) = rows_of(change_points(frame(spark, "crashes", crashes)))
+    assert step == ["rebuilt", "ring", 2016, 80, 12]
+    assert rate_ratio == pytest.approx(0.1, rel=0.05)
+
+
 def test_crowds_at_one_point_and_moment_are_not_paired_off(spark):
     size = 50_000
     crashes = [
