@@ -46,6 +46,7 @@ def refresh_months(
     hot = find_hot_keys(stored, BY_CRASH)
     replaced = spread_join(stored, winning_ids, BY_CRASH, "semi", hot)
     touched = replaced.unionByName(added).select("year", F.month("crash_date")).distinct()
+    # One row per month is all that is collected.
     months = [tuple(row) for row in touched.collect()]
     if months:
         affected = in_years(stored, {year for year, _ in months}).where(

@@ -41,6 +41,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     hot = find_hot_keys(stored, BY_CRASH)
     replaced = spread_join(stored.select(*BY_CRASH, "year"), winning_ids, BY_CRASH, "semi", hot)
     touched = replaced.select("year").union(winners.select("year")).distinct()
+    # One row per year is all that is collected.
     years = [row.year for row in touched.collect()]
     if years:
         kept = spread_join(in_years(stored, years), winning_ids, BY_CRASH, "anti", hot)

@@ -2,7 +2,7 @@
 
 A scenario is a group of crashes within which the facets below are unrelated, so scenarios form
 around circumstances that really go together. The model needs only the number of crashes with each
-combination of facets: Spark counts these, and there are at most 3 * 2 * 3 * 4 * 4 * 12 * 4 * 2.
+combination of facets: Spark counts these, and there can be no more than 27,648 of them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from roadledger.functions.text import (
     named_factor,
     tidy,
 )
-from roadledger.operators.crashes import identified
+from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.operators.id_counts import count_ids
 from roadledger.session import small_frame
 from roadledger.sources.scratch import materialize
@@ -54,6 +54,7 @@ def assign_scenarios(records: Records, count: int = 6, seed: int = 0) -> DataFra
     assigned = _classify([row[:-1] for row in table], [row[-1] for row in table], count, seed)
     columns = ", ".join(f"{facet} string" for facet in FACETS)
     schema = f"{columns}, segment int, scenario string, probability double"
+    # The broadcast has one row per combination.
     lookup = F.broadcast(small_frame(profiles.sparkSession, assigned, schema))
     return profiles.join(lookup, list(FACETS)).select(
         "collision_id", "segment", "scenario", "probability", *FACETS
@@ -62,7 +63,6 @@ def assign_scenarios(records: Records, count: int = 6, seed: int = 0) -> DataFra
 
 def crash_profiles(records: Records) -> DataFrame:
     """The facets of each crash, from its latest report and from its vehicles and persons."""
-    types = F.concat_ws("/", *VEHICLE_TYPE_COLUMNS)
     site = F.when(tidy("on_street_name").isNull(), "off street").when(
         tidy("cross_street_name").isNull(), "mid-block"
     )
@@ -74,14 +74,14 @@ def crash_profiles(records: Records) -> DataFrame:
         F.coalesce(*map(named_factor, FACTOR_COLUMNS), F.lit("none")).alias("factor"),
         F.when(is_harmful(), "casualties").otherwise("damage only").alias("outcome"),
         listed_vehicles().alias("listed"),
-        *(_is_class(types, name).alias(f"lists_{name}") for name in VEHICLE_CLASSES),
+        *(_has_class(name).alias(f"lists_{name}") for name in VEHICLE_CLASSES),
     )
-    reports = identified(records.crashes).groupBy("collision_id").agg(F.max(report).alias("report"))
+    crashes = _with_types(records.crashes, VEHICLE_TYPE_COLUMNS)
+    reports = crashes.groupBy("collision_id").agg(F.max(report).alias("report"))
 
-    classes = {name: _is_class(F.col("vhc_type"), name) for name in VEHICLE_CLASSES}
-    vehicles = count_ids(
-        identified(records.vehicles), ["collision_id"], "unique_id", {"recorded": True, **classes}
-    )
+    classes = {name: _has_class(name) for name in VEHICLE_CLASSES}
+    vehicles = _with_types(records.vehicles, ["vhc_type"])
+    vehicles = count_ids(vehicles, BY_CRASH, "unique_id", {"recorded": True, **classes})
     people = {
         "pedestrian": F.col("person_type") == "Pedestrian",
         "bicyclist": F.col("person_type") == "Bicyclist",
@@ -107,8 +107,12 @@ def crash_profiles(records: Records) -> DataFrame:
     )
 
 
-def _is_class(types: Column, name: str) -> Column:
-    return F.greatest(*(F.lower(types).contains(word) for word in VEHICLE_CLASSES[name]))
+def _with_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return identified(rows).withColumn("types", F.lower(F.concat_ws("/", *columns)))
+
+
+def _has_class(name: str) -> Column:
+    return F.greatest(*(F.col("types").contains(word) for word in VEHICLE_CLASSES[name]))
 
 
 def _first_met(conditions: dict[str, Column], otherwise: str) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
+from fractions import Fraction
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,8 @@ def hotspots(crashes: DataFrame, times_the_mean: int = 2) -> DataFrame:
     cells, whole = materialize_measured(
         _cells(crashes).drop("injured", "killed"), cells=F.count("*"), crashes=total("crash_count")
     )
-    dense = cells.where(F.col("crash_count") * whole["cells"] >= times_the_mean * whole["crashes"])
+    mean = Fraction(whole["crashes"], whole["cells"] or 1)
+    dense = cells.where(F.col("crash_count") >= math.ceil(times_the_mean * mean))
     # The step of 0 links each cell to itself, which keeps lone cells in the graph.
     reached = dense.select("cell", _each(step for step in NEIGHBOUR_STEPS if step >= 0))
     links = reached.select("cell", (F.col("cell") + F.col("step")).alias("neighbour")).join(

@@ -39,6 +39,7 @@ def trends(
     middle = fmean(years)
     spread = sum((year - middle) ** 2 for year in years)
     count = F.col("count")
+    highest_then_earliest = count * len(years) - F.col("year")
     return (
         at_intersections(in_years(crashes, years))
         .groupBy(*INTERSECTION, "year")
@@ -47,7 +48,7 @@ def trends(
         .agg(
             F.sum(count).alias("crash_count"),
             F.round(F.sum((F.col("year") - middle) * count) / spread, 4).alias("slope"),
-            F.max_by("year", count * len(years) - F.col("year")).alias("peak_year"),
+            F.max_by("year", highest_then_earliest).alias("peak_year"),
             F.count("*").cast("int").alias("active_years"),
         )
         .where(F.col("crash_count") >= fewest_crashes)
