@@ -13,6 +13,7 @@ from roadledger.functions.clock import is_weekend, part_of_day
 from roadledger.functions.measures import OLDEST_AGE, is_casualty
 from roadledger.functions.text import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS, listed_vehicles, tidy
 from roadledger.models.features import FIRST_TEST_DAY, fitted_score
+from roadledger.operators.columns import computed_once
 from roadledger.session import small_frame
 from roadledger.sources.scratch import materialize_measured
 
@@ -59,7 +60,9 @@ def injury_probabilities(crashes: DataFrame, cutoff: datetime.date = FIRST_TEST_
     regression = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-4)
     logit = fitted_score(regression, examples, facets) if 0 < seen["share"] < 1 else None
     probability = F.lit(seen["share"]) if logit is None else 1 / (1 + F.exp(-logit))
-    return labelled.where(~is_training).withColumn("probability", probability).drop(*facets)
+    # Tidying and scoring in one step would make a method too long for the JVM to compile.
+    later = computed_once(labelled.where(~is_training), "row", F.struct("*")).select("row.*")
+    return later.withColumn("probability", probability).drop(*facets)
 
 
 def _circumstances(cutoff: datetime.date) -> dict[str, Column]:
