@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value that is then filtered on.
+    """``withColumn`` for a costly value, which keeps it from being inlined into later steps.
 
-    Spark would push the filter below the projection, and compute the value again for each mention
+    Spark would push a filter below the projection, and compute the value again for each mention
     in it. It cannot do so with the output of a generator, here one that yields a single element.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

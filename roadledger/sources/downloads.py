@@ -21,7 +21,6 @@ CSV_DIALECT = {
 # Fail on a file whose header differs from the schema, rather than read it by position. Records end
 # at LF: left to detect CRLF, Spark alters quoted line breaks and runs mixed line ends together.
 CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "multiLine": "true", "lineSep": "\n"}
-CSV_WRITE_OPTIONS = {**CSV_DIALECT, "quoteAll": "true"}
 
 
 class MissingColumnsError(ValueError):
@@ -88,14 +87,13 @@ def _positions(header: Sequence[str]) -> dict[str, int]:
     return {name.removesuffix("\r"): position for position, name in enumerate(header)}
 
 
-def as_file_rows(dataset: Dataset, raw: DataFrame) -> DataFrame:
-    """Raw rows under the names that a file's header gives them."""
-    return raw.toDF(*(dataset.header(name) for name in raw.columns))
+def write_download(dataset: Dataset, raw: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Export raw rows to a new folder, in the form that :func:`read_download` reads.
 
-
-def write_download(dataset: Dataset, raw: DataFrame, path: str) -> None:
-    """Export raw rows to a new folder, in the form that :func:`read_download` reads."""
-    as_file_rows(dataset, raw).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    A new file is begun after every ``rows_per_file`` rows, unless that is 0.
+    """
+    file_rows = raw.toDF(*map(dataset.header, raw.columns))
+    file_rows.write.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_landing_folder(spark: SparkSession, kind: str, path: str) -> DataFrame:
