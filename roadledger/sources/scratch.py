@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import tempfile
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from roadledger.session import is_local
-from roadledger.sources.files import make_temporary_folder
+from roadledger.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -30,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It goes when the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark))
+    return TemporaryFolder(spark, shared_folder(spark)).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,9 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table is read by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.location}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _FOLDERS[table] = folder
+    return table
 
 
 def materialize_measured(
@@ -51,3 +56,13 @@ def materialize_measured(
     seen = Observation()
     observed = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed), seen.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
