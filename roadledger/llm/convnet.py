@@ -2,7 +2,8 @@
 
 A text is covered by overlapping chunks. In each chunk the bytes are embedded, filters slide over
 them, and each filter's strongest response is kept. A hidden layer turns these into the chunk's log
-odds. Their mean, weighted by the bytes that each chunk adds, is the text's.
+odds. Their mean, weighted by the bytes that each chunk adds, is the text's. A text of less than
+one chunk is little evidence, and its odds shrink in proportion.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ class Network(NamedTuple):
         features = _features(pooled, chunks.fills).astype(np.float64)
         odds = np.maximum(features @ self.hidden, 0) @ self.output
         fills, firsts = chunks.fills.astype(np.float64), chunks.bounds[:-1]
-        mean = np.add.reduceat(odds * fills, firsts) / np.add.reduceat(fills, firsts)
+        mean = np.add.reduceat(odds * fills, firsts) / np.add.reduceat(fills, firsts).clip(min=1)
         return _sigmoid(mean + self.bias)
 
     def gradients(self, data: np.ndarray, fills: np.ndarray, labels: np.ndarray) -> Network:
@@ -74,7 +75,7 @@ class Network(NamedTuple):
         chunk, best = np.arange(len(data))[:, None], responses.argmax(axis=2)
         features = _features(responses[chunk, np.arange(FILTERS), best], fills.ravel())
         active = np.maximum(features @ self.hidden, 0)
-        shares = fills / fills.sum(axis=1, keepdims=True)
+        shares = fills / fills.sum(axis=1, keepdims=True).clip(min=1)
         odds = ((active @ self.output).reshape(shares.shape) * shares).sum(axis=1) + self.bias
 
         by_text = (_sigmoid(odds) - labels) / len(labels)
@@ -102,16 +103,18 @@ class Network(NamedTuple):
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> Network:
     """Fit a network with Adam. Each step sees chunks from anywhere in a few of the texts.
 
-    Without examples of both labels the network gives every text the smoothed share of label 1.
+    Both labels are drawn equally often, so that a rare one is learnt too. Without examples of both,
+    the network gives every text the smoothed share of label 1.
     """
     random = np.random.default_rng(seed)
-    network = _untrained(random, prior=(labels.sum() + 1) / (len(labels) + 2))
-    if len(np.unique(labels)) < 2:
-        return network
-    chunks = Chunks(texts)
+    network = _untrained(random)
+    ones, zeros = labels.sum(), (1 - labels).sum()
+    if not ones or not zeros:
+        return network._replace(bias=np.log([(ones + 1) / (zeros + 1)]))
+    chunks, chances = Chunks(texts), (labels / ones + (1 - labels) / zeros) / 2
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
-        picked = random.integers(len(labels), size=TEXTS_PER_STEP)
+        picked = random.choice(len(labels), TEXTS_PER_STEP, p=chances)
         offsets = random.integers(chunks.counts[picked, None], size=(len(picked), CHUNKS_PER_TEXT))
         drawn = chunks.bounds[picked, None] + offsets
         slopes = network.gradients(chunks.data[drawn.ravel()], chunks.fills[drawn], labels[picked])
@@ -128,7 +131,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> Net
     )
 
 
-def _untrained(random: np.random.Generator, prior: float) -> Network:
+def _untrained(random: np.random.Generator) -> Network:
     def noise(spread: float, *shape: int) -> np.ndarray:
         return random.normal(0, spread, shape).astype(np.float32)
 
@@ -138,7 +141,7 @@ def _untrained(random: np.random.Generator, prior: float) -> Network:
         filters=noise(window**-0.5, FILTERS, window),
         hidden=noise(FILTERS**-0.5, FILTERS + 2, HIDDEN_UNITS),
         output=np.zeros(HIDDEN_UNITS, np.float32),
-        bias=np.log([prior / (1 - prior)]).astype(np.float32),
+        bias=np.zeros(1, np.float32),
     )
 
 
