@@ -1,8 +1 @@
 """Preparing text for training language models: filtering, deduplication, search and tokens."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
