@@ -24,9 +24,11 @@ class Feistel:
 
     def permute(self, value: int, size: int, tweak: str) -> int:
         """The image of ``value``, which is below ``size``: its successor in a secret order."""
-        context = hashlib.shake_256(hashlib.sha256(self.key).digest() + f"{tweak}/{size:x}".encode())
+        context = hashlib.shake_256(hashlib.sha256(self.key).digest())
+        context.update(f"{tweak}/{size:x}".encode())
         place = _encipher(context, value, size, backwards=False)
-        return _encipher(context, (place + (-1 if self.inverse else 1)) % size, size, backwards=True)
+        step = -1 if self.inverse else 1
+        return _encipher(context, (place + step) % size, size, backwards=True)
 
     def permute_each(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
         """Permute ``symbols`` as a whole, among the sequences that draw on the same alphabets."""

@@ -127,7 +127,8 @@ def _links(texts: DataFrame, neighbours: DataFrame, resemblance: Resemblance) ->
     links = materialize(confirmed_pairs(candidates, sets, resemblance))
 
     settled = centres.join(links.withColumn("group", F.col("other")), ["doc_id", "other"], "left")
-    crowds = sets.join(settled.select("doc_id", F.coalesce("group", "doc_id").alias("group")), "doc_id")
+    groups = settled.select("doc_id", F.coalesce("group", "doc_id").alias("group"))
+    crowds = sets.join(groups, "doc_id")
     overlooked = materialize(pairs_across_groups(crowds, resemblance))
     return links.union(confirmed_pairs(overlooked, sets, resemblance))
 

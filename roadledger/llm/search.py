@@ -30,6 +30,8 @@ SHARD_BLOCKS = 256
 GROUP_QUERIES = 16_384
 # The scores of so many queries are in memory together.
 QUERIES_AT_ONCE = 512
+# Blocks are scored in waves, between which the k-th scores rise. Each is so many times the last.
+WAVE_GROWTH = 4
 
 _LONG = np.iinfo(np.int64)
 
@@ -93,7 +95,7 @@ def top_matches(
 
 
 class Shard:
-    """Some blocks of the index, in memory. ``visits`` counts the blocks scored, over all queries."""
+    """Some blocks of the index, in memory. ``visits`` counts how often one was scored."""
 
     def __init__(self, blocks: pa.Table, width: int, query_peak: int) -> None:
         self.ids, self.bounds = flat_values(blocks["ids"].combine_chunks())
@@ -115,7 +117,8 @@ class Shard:
         kth_score, kth_id = np.full(len(weights), _LONG.min), np.full(len(weights), _LONG.max)
         taken = 0
         # All queries advance together, so that those at the same block share a matrix product.
-        while (due := (turns >= taken) & (turns <= 4 * taken) & (bounds >= kth_score[:, None])).any():
+        while (left := (turns >= taken) & (bounds >= kth_score[:, None])).any():
+            due = left & (turns <= WAVE_GROWTH * taken)
             found = [best]
             for block in np.flatnonzero(due.any(axis=0)):
                 askers, members = np.flatnonzero(due[:, block]), slice(*self.bounds[block:][:2])
@@ -129,7 +132,7 @@ class Shard:
             best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
             rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
             asker, kth_id[asker], kth_score[asker] = best[:, rank == top]
-            best, taken = best[:, rank <= top], 4 * taken + 1
+            best, taken = best[:, rank <= top], WAVE_GROWTH * taken + 1
             self.visits += int(due.sum())
         return np.stack([query_ids[best[0]], best[1], best[2]])
 

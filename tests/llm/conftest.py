@@ -25,5 +25,7 @@ def tiktoken_ids():
     """Encodes a text, or null as an empty one, with the tiktoken library."""
     lines = Path(tokenizer_file("byte_bpe_multi_50k.tiktoken")).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("multi", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "multilingual", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")

@@ -42,7 +42,8 @@ def test_characters_of_every_script_are_split_as_in_the_library(vocabulary, tikt
 
 def test_pretokens_of_every_length_merge_alike(vocabulary, tiktoken_ids):
     letters = "".join(prose(1, 10_000))
-    texts = [run[:length] for run in (letters, "a" * 3000, " " * 3000) for length in range(1, 1400, 37)]
+    runs = (letters, "a" * 3000, " " * 3000)
+    texts = [run[:length] for run in runs for length in range(1, 1400, 37)]
     texts.append(letters)
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(tiktoken_ids, texts))
 
@@ -65,7 +66,8 @@ def test_odd_rows_keep_their_columns_and_need_no_shuffle(spark, vocabulary, tikt
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary, tiktoken_ids):
-    lists = small_frame(spark, [(None,), ([-1, None, *tiktoken_ids("ok"), 10**6],)], "ids array<int>")
+    damaged = [-1, None, *tiktoken_ids("ok"), 10**6]
+    lists = small_frame(spark, [(None,), (damaged,)], "ids array<int>")
     assert rows_of(lists.select(decoded("ids", vocabulary))) == [(b"",), (b"ok",)]
 
 

@@ -55,7 +55,9 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     ]
 
 
-@pytest.mark.parametrize("limits", [{}, {"section_turns": 3, "piece_chars": 50}], ids=["whole", "cut"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"section_turns": 3, "piece_chars": 50}], ids=["whole", "cut"]
+)
 def test_every_text_is_read_back_as_it_was(spark, limits):
     texts = (*IMITATIONS, *ODD_TEXTS, "<long> " * 10_000)
     said = [(role, text) for text in texts for role in ("assistant", "user", "a>\nb", None)]
@@ -69,7 +71,8 @@ def test_every_text_is_read_back_as_it_was(spark, limits):
 
 
 def test_ties_and_nulls_have_a_fixed_order(spark):
-    rows = [(None, None, "a", "last"), (None, 0, "b", "y"), (None, 0, "b", "x"), (None, 0, "a", "z")]
+    turns = [(None, "a", "last"), (0, "b", "y"), (0, "b", "x"), (0, "a", "z")]
+    rows = [(None, *turn) for turn in turns]
     pieces = format_conversations(turns_of(spark, [*rows, rows[1]]))
     text = "".join(text for _, text in rows_of(pieces, "section", "text"))
     assert parse_turns(text) == [("a", "z"), ("b", "x"), ("b", "y"), ("b", "y"), ("a", "last")]

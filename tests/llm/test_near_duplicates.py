@@ -55,7 +55,8 @@ def test_shingle_sets_overlap_as_those_of_the_words(texts, width):
     hashes, bounds = Resemblance(width).shingle_sets(pa.array(texts))
     hashed = [set(hashes[start:end]) for start, end in zip(bounds, bounds[1:])]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(one & other) for one in sets for other in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 @pytest.mark.parametrize(
@@ -83,11 +84,12 @@ def test_regions_go_deeper_in_a_crowd_and_keep_its_candidates_few(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(1, 200)
     text, near = " ".join(words), " ".join(edited(words, 1, 1))
-    rows = [(-5, text), (-5, text), (2, near), (3, None), (4, None), (None, text), (6, "b"), (6, "a")]
+    staying = [(-5, text), (3, None), (4, None), (6, "a"), (None, text)]
+    rows = [(-5, text), (2, near), (6, "b"), *staying]
     docs = with_clutter(corpus(spark, rows), "kept", "row")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [rows[0], (3, None), (4, None), (6, "a"), (None, text)]
+    assert rows_of(kept, "doc_id", "text") == staying
 
 
 def test_an_empty_table_has_no_groups(spark):

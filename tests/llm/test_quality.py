@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from roadledger.llm import convnet, queries
 from roadledger.llm.defaults import quality_model
-from roadledger.llm.quality import drop_poor_documents, fit_quality_model, is_held_out, score_quality
+from roadledger.llm.quality import (
+    drop_poor_documents,
+    fit_quality_model,
+    is_held_out,
+    score_quality,
+)
 from roadledger.llm.tables import read_documents, read_labels
 from roadledger.session import small_frame
 from tests.llm.support import ODD_TEXTS, corpus, with_clutter
@@ -36,7 +41,8 @@ def test_held_out_labels_are_predicted(spark, city):
 
 def test_held_out_labels_do_not_reach_the_model(spark, city, model, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_labels(spark, city).withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_labels(spark, city).withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     read_documents(spark, city).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert all(map(np.array_equal, quality_model(spark, str(tmp_path)), model))
 
@@ -71,7 +77,8 @@ def test_the_filter_keeps_columns_of_any_name(spark, model, good_and_bad):
 )
 def test_without_both_labels_the_score_is_the_samples_share(spark, labels, bounds, score):
     docs = corpus(spark, enumerate(["abcd"] * 3))
-    model = fit_quality_model(docs, small_frame(spark, labels, "doc_id bigint, quality int"), **bounds)
+    labels = small_frame(spark, labels, "doc_id bigint, quality int")
+    model = fit_quality_model(docs, labels, **bounds)
     assert model.probabilities(pa.array(["text"])) == pytest.approx(score)
     assert score_quality(docs.limit(0), model).count() == 0
 

@@ -24,12 +24,17 @@ def brute_force_matches(vectors, asked, top):
 
 def with_ties():
     random = np.random.default_rng(0)
-    return [*random.integers(-2, 3, (200, 4)).tolist(), *[[2, -2, 2, 0]] * 100, [0] * 4, [], [1] * 6]
+    scattered = random.integers(-2, 3, (200, 4)).tolist()
+    return [*scattered, *[[2, -2, 2, 0]] * 100, [0] * 4, [], [1] * 6]
+
+
+def beyond_doubles():
+    return [*([2**31 + step, -(2**30)] for step in range(9)), [2**63 - 1] * 2, [-(2**63)]]
 
 
 @pytest.mark.parametrize(
     "weights",
-    [with_ties(), [[2**31 + n, -(2**30)] for n in range(9)] + [[2**63 - 1] * 2, [-(2**63)]], [[1]], []],
+    [with_ties(), beyond_doubles(), [[1]], []],
     ids=["ties", "huge", "alone", "none"],
 )
 def test_matches_equal_brute_force(spark, weights):

@@ -25,7 +25,7 @@ def with_edits(spark, counted, edits):
 
 
 @pytest.mark.parametrize("leaf_bytes", [1, 16])
-def test_counts_stay_exact_through_generations_of_edits(spark, vocabulary, tiktoken_ids, leaf_bytes):
+def test_counts_stay_exact_through_repeated_edits(spark, vocabulary, tiktoken_ids, leaf_bytes):
     chance = random.Random(leaf_bytes)
 
     def scraps(most):
@@ -38,11 +38,13 @@ def test_counts_stay_exact_through_generations_of_edits(spark, vocabulary, tikto
         for doc, text in texts.items():
             text = text or ""
             cuts = sorted(chance.choices(range(len(text) + 1), k=chance.choice([0, 2, 8])))
-            edits[doc] = [(*span, scraps(chance.choice([1, 40]))) for span in zip(cuts[::2], cuts[1::2])]
+            spans = zip(cuts[::2], cuts[1::2])
+            edits[doc] = [(*span, scraps(chance.choice([1, 40]))) for span in spans]
             for start, end, replacement in reversed(edits[doc]):
                 text = text[:start] + replacement + text[end:]
             texts[doc] = text
-        counted = materialize(apply_edits(with_edits(spark, counted, edits), vocabulary, leaf_bytes))
+        staged = with_edits(spark, counted, edits)
+        counted = materialize(apply_edits(staged, vocabulary, leaf_bytes))
         expected = [(doc, text, len(tiktoken_ids(text))) for doc, text in texts.items()]
         assert_same_rows(counted.select("doc_id", "text", "n_tokens"), expected)
 

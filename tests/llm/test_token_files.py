@@ -22,6 +22,7 @@ from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import read_table
 
 END_ID = 2
+PHRASES = ([7], [7] * 9, [7, 50_000] * 6, [0, 1, 2])
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +38,14 @@ def tokenizers(request):
 
 def expected_stream(path, rows):
     tokenizer = Tokenizer.from_file(path)
-    lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID] for _, text in rows]
+    encodings = (tokenizer.encode(text or "", add_special_tokens=False) for _, text in rows)
+    lists = [[*encoding.ids, END_ID] for encoding in encodings]
     for (doc, _), start, ids in zip(rows, accumulate(map(len, lists), initial=0), lists):
         yield doc, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids
 
 
 @given(
-    strategies.lists(strategies.sampled_from([[7], [7] * 9, [7, 50_000] * 6, [0, 1, 2]]), max_size=80),
+    strategies.lists(strategies.sampled_from(PHRASES), max_size=80),
     strategies.integers(0, 300),
     strategies.integers(0, 300),
 )
