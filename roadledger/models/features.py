@@ -6,53 +6,33 @@ import datetime
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import or_zero
+from roadledger.sources.scratch import scratch_folder
 
 # Models learn from the rows before this day, and are tested on the rows from it on.
 FIRST_TEST_DAY = datetime.date(2022, 1, 1)
 
-MOST_FEATURES = 256
-FEWEST_ROWS_PER_FEATURE = 20
+# Traits are hashed into this many features, so a model's size does not depend on the data.
+HASHED_FEATURES = 2**16
 
 
-def fitted_score(
-    regression: Estimator, examples: DataFrame, facets: Mapping[str, str]
-) -> Column | None:
-    """Fit a linear model to ``examples`` with a ``label`` and a ``weight``, and give its score.
+def fit_and_apply(
+    regression: Estimator, examples: DataFrame, facets: Mapping[str, str], rows: DataFrame
+) -> DataFrame:
+    """Fit a linear model to ``examples``, and add its predictions to ``rows``.
 
     ``facets`` names what each input column describes; columns that describe the same share their
-    effects. Each common value of a facet is a feature, and so is a missing value. Rare and unseen
-    ones, typos among them, have no effect. If none is common there is no model.
-
-    The score is a plain expression over the input columns, so no vector is built per scored row.
+    effects. Every value of a facet counts, and so does a missing one. Leave standardization off, so
+    that the penalty holds rare values, such as typos, back.
     """
-    traits = [F.concat_ws("=", F.lit(facet), column) for column, facet in facets.items()]
-    examples = examples.withColumn("traits", F.array(*traits))
-    common = _common_traits(examples)
-    if not common:
-        return None
-    encoder = CountVectorizerModel.from_vocabulary(common, "traits", "features")
-    model = regression.fit(encoder.transform(examples))
-    effects = dict(zip(common, model.coefficients.toArray().tolist()))
-
-    def table_of(facet: str) -> Column:
-        own = [trait for trait in common if trait.partition("=")[0] == facet] or [facet]
-        return F.map_from_arrays(F.lit(own), F.lit([effects.get(trait, 0.0) for trait in own]))
-
-    tables = {facet: table_of(facet) for facet in set(facets.values())}
-    terms = (or_zero(tables[facet][trait]) for facet, trait in zip(facets.values(), traits))
-    return sum(terms, F.lit(model.intercept))
-
-
-def _common_traits(examples: DataFrame) -> list[str]:
-    counts = (
-        examples.select(F.explode("traits").alias("trait"), "weight")
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= FEWEST_ROWS_PER_FEATURE)
-    )
-    return [row.trait for row in counts.orderBy(F.desc("weight"), "trait").take(MOST_FEATURES)]
+    traits = F.array(*(F.concat_ws("=", F.lit(facet), column) for column, facet in facets.items()))
+    hasher = HashingTF(numFeatures=HASHED_FEATURES, inputCol="traits", outputCol="features")
+    examples = hasher.transform(examples.withColumn("traits", traits))
+    rows = hasher.transform(rows.withColumn("traits", traits))
+    model, path = regression.fit(examples), f"{scratch_folder(rows.sparkSession)}/model"
+    # A fresh model's training summary holds the session, which cannot be sent to tasks.
+    model.save(path)
+    return type(model).load(path).transform(rows)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import is_located, map_cell
 from roadledger.functions.measures import OLDEST_AGE, known_age
-from roadledger.models.features import FIRST_TEST_DAY, fitted_score
+from roadledger.models.features import FIRST_TEST_DAY, fit_and_apply
 from roadledger.operators.crashes import with_tidy_borough
 from roadledger.operators.skew import spread_join
 from roadledger.sources.scratch import materialize, materialize_measured
 
 AGE_CLUES = ("person_type", "pos_in_vhc", "safety_equip", "sex", "person_inj")
+# A clue that only so many people have gets half of its apparent effect.
+PRIOR_PEOPLE = 20
 
 CELLS_PER_DEGREE = 256
 CELL = ("cell_y", "cell_x")
@@ -40,16 +42,22 @@ def estimate_ages(persons: DataFrame, cutoff: datetime.date = FIRST_TEST_DAY) ->
         .groupBy(*AGE_CLUES)
         .agg(F.avg("known_age").alias("label"), F.count("*").alias("weight")),
         mean=F.sum(F.col("label") * F.col("weight")) / F.sum("weight"),
+        mean_square=F.sum(F.col("label") ** 2 * F.col("weight")) / F.sum("weight"),
+        people=F.sum("weight"),
         varies=F.min("label") < F.max("label"),
     )
-    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
-    facets = {name: name for name in AGE_CLUES}
-    score = fitted_score(regression, examples, facets) if seen["varies"] else None
-    if score is None:
-        predicted = F.lit(seen["mean"]).cast("double")
-    else:
-        predicted = F.least(F.greatest(score, F.lit(0)), F.lit(OLDEST_AGE))
-    return aged.where(~is_training).select(
+    asked, predicted = aged.where(~is_training), F.lit(seen["mean"]).cast("double")
+    if seen["varies"]:
+        facets = {name: name for name in AGE_CLUES}
+        # Spark divides the penalty by the spread of the labels.
+        spread = abs(seen["mean_square"] - seen["mean"] ** 2) ** 0.5
+        penalty = PRIOR_PEOPLE * spread / seen["people"]
+        regression = LinearRegression(
+            weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
+        )
+        asked = fit_and_apply(regression, examples, facets, asked)
+        predicted = F.least(F.greatest("prediction", F.lit(0)), F.lit(OLDEST_AGE))
+    return asked.select(
         "unique_id",
         "crash_date",
         _purpose("known_age"),

@@ -6,13 +6,14 @@ import datetime
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import is_weekend, part_of_day
 from roadledger.functions.measures import OLDEST_AGE, is_casualty
 from roadledger.functions.text import FACTOR_COLUMNS, VEHICLE_TYPE_COLUMNS, listed_vehicles, tidy
-from roadledger.models.features import FIRST_TEST_DAY, fitted_score
+from roadledger.models.features import FIRST_TEST_DAY, fit_and_apply
 from roadledger.operators.columns import computed_once
 from roadledger.session import small_frame
 from roadledger.sources.scratch import materialize_measured
@@ -20,6 +21,8 @@ from roadledger.sources.scratch import materialize_measured
 # The share of crashes with injuries shifts over time. The latest years get a trait of their own,
 # which the scored rows share.
 RECENT_YEARS = 2
+# The penalty on a squared effect, beside the log loss summed over all rows.
+PENALTY = 10
 
 ODDS_TERMS = {
     "pedestrian": "person_type = 'Pedestrian'",
@@ -56,13 +59,19 @@ def injury_probabilities(crashes: DataFrame, cutoff: datetime.date = FIRST_TEST_
     examples, seen = materialize_measured(
         labelled.where(is_training).groupBy(*facets, "label").agg(F.count("*").alias("weight")),
         share=F.coalesce(F.sum(F.col("label") * F.col("weight")) / F.sum("weight"), F.lit(0.5)),
+        rows=F.sum("weight"),
+        varies=F.min(F.xxhash64(*facets)) < F.max(F.xxhash64(*facets)),
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-4)
-    logit = fitted_score(regression, examples, facets) if 0 < seen["share"] < 1 else None
-    probability = F.lit(seen["share"]) if logit is None else 1 / (1 + F.exp(-logit))
     # Tidying and scoring in one step would make a method too long for the JVM to compile.
     later = computed_once(labelled.where(~is_training), "row", F.struct("*")).select("row.*")
-    return later.withColumn("probability", probability).drop(*facets)
+    probability = F.lit(seen["share"])
+    if seen["varies"] and 0 < seen["share"] < 1:
+        regression = LogisticRegression(
+            weightCol="weight", regParam=PENALTY / seen["rows"], standardization=False, tol=1e-4
+        )
+        later = fit_and_apply(regression, examples, facets, later)
+        probability = vector_to_array(F.col("probability"))[1]
+    return later.select("collision_id", "crash_date", "label", probability.alias("probability"))
 
 
 def _circumstances(cutoff: datetime.date) -> dict[str, Column]:

@@ -2,15 +2,15 @@
 
 A scenario is a group of crashes within which the facets below are unrelated, so scenarios form
 around circumstances that really go together. The model needs only the number of crashes with each
-combination of facets: Spark counts these, and there can be no more than 27,648 of them.
+combination of facets. Factors are free text, and each one counts; the other facets have 2,304
+combinations at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import is_weekend, part_of_day
@@ -22,14 +22,16 @@ from roadledger.functions.text import (
     named_factor,
     tidy,
 )
+from roadledger.models.latent_classes import classify
 from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.operators.id_counts import count_ids
+from roadledger.operators.skew import spread_join
 from roadledger.session import small_frame
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_measured
 from roadledger.sources.tables import Records
 
 FACETS = ("time", "day", "site", "vehicles", "vehicle_class", "factor", "people", "outcome")
-NAMED_FACTORS = 10
+CLOSED_FACETS = tuple(facet for facet in FACETS if facet != "factor")
 OLDEST_CHILD = 14
 
 # Words that give a vehicle's class away. The first class that a crash has is its class.
@@ -39,8 +41,8 @@ VEHICLE_CLASSES = {
     "truck or bus": ("truck", "bus", "tractor", "dump", "mixer", "flatbed", "engine"),
 }
 
-RESTARTS = 4
-MOST_STEPS = 200
+# A scenario is named after the values whose share in it exceeds their general one by this much.
+TELLING_EXCESS = 0.1
 
 
 def assign_scenarios(records: Records, count: int = 6, seed: int = 0) -> DataFrame:
@@ -49,14 +51,23 @@ def assign_scenarios(records: Records, count: int = 6, seed: int = 0) -> DataFra
     ``segment`` numbers the scenarios from the largest down, and ``scenario`` names the facets that
     set one apart from crashes in general.
     """
-    profiles = _with_few_factors(materialize(crash_profiles(records)))
-    table = sorted(profiles.groupBy(*FACETS).count().collect())
-    assigned = _classify([row[:-1] for row in table], [row[-1] for row in table], count, seed)
-    columns = ", ".join(f"{facet} string" for facet in FACETS)
-    schema = f"{columns}, segment int, scenario string, probability double"
-    # The broadcast has one row per combination.
-    lookup = F.broadcast(small_frame(profiles.sparkSession, assigned, schema))
-    return profiles.join(lookup, list(FACETS)).select(
+    sets = {facet: F.sort_array(F.collect_set(facet)) for facet in CLOSED_FACETS}
+    profiles, values = materialize_measured(crash_profiles(records), **sets)
+    if not all(values.values()):
+        unassigned = ("0 AS segment", "'' AS scenario", "0D AS probability")
+        return profiles.selectExpr("collision_id", *unassigned, *FACETS)
+    cell = F.lit(0)
+    for facet in CLOSED_FACETS:
+        cell = cell * len(values[facet]) + F.array_position(F.lit(values[facet]), F.col(facet)) - 1
+    profiles = profiles.withColumn("cell", cell.cast("int"))
+
+    combination = ["factor", "cell"]
+    counts = materialize(profiles.groupBy(*FACETS, "cell").count())
+    sizes = [len(values[facet]) for facet in CLOSED_FACETS]
+    classes = materialize(classify(counts, sizes, count, seed).drop("count"))
+    # The broadcast has one row per scenario.
+    named = classes.join(F.broadcast(_scenario_names(counts.join(classes, combination))), "class")
+    return spread_join(profiles, named, combination).select(
         "collision_id", "segment", "scenario", "probability", *FACETS
     )
 
@@ -119,58 +130,23 @@ def _first_met(conditions: dict[str, Column], otherwise: str) -> Column:
     return F.coalesce(*(F.when(met, name) for name, met in conditions.items()), F.lit(otherwise))
 
 
-def _with_few_factors(profiles: DataFrame) -> DataFrame:
-    """Factors are free text. Calling the less frequent ones ``other`` bounds the combinations."""
-    factor = F.col("factor")
-    named = profiles.where(factor != "none").groupBy(factor).count()
-    leading = [row.factor for row in named.orderBy(F.desc("count"), factor).take(NAMED_FACTORS)]
-    return profiles.withColumn(
-        "factor", F.when(factor.isin("none", *leading), factor).otherwise("other")
+def _scenario_names(classified: DataFrame) -> DataFrame:
+    """The ``segment`` and ``scenario`` of each class, from the counts of its combinations."""
+    sizes = dict(classified.groupBy("class").sum("count").collect())
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("class")]
+    in_general = F.sum("crashes").over(Window.partitionBy("trait")) / sum(sizes.values())
+    # Fewer than ten values of a facet can each have over a tenth of a class.
+    telling = (
+        classified.unpivot(["class", "count"], list(FACETS), "facet", "value")
+        .groupBy("class", F.concat_ws(": ", "facet", "value").alias("trait"))
+        .agg(F.sum("count").alias("crashes"))
+        .withColumn("excess", F.col("crashes") / size - in_general)
+        .where(F.col("excess") > TELLING_EXCESS)
+        .orderBy(F.desc("excess"), "trait")
+        .collect()
     )
-
-
-def _classify(
-    combinations: Sequence[tuple[str, ...]], crashes: Sequence[int], count: int, seed: int
-) -> list[tuple]:
-    """Each combination of facets, followed by its segment, scenario and probability."""
-    if not combinations:
-        return []
-    pairs = [[f"{facet}: {value}" for facet, value in zip(FACETS, row)] for row in combinations]
-    names, codes = np.unique(pairs, return_inverse=True)
-    has = np.zeros((len(combinations), len(names)))
-    np.put_along_axis(has, codes.reshape(len(combinations), -1), 1, axis=1)
-    weights = np.array(crashes) / sum(crashes)
-
-    random = np.random.default_rng(seed)
-    fits = (_fit_classes(has, weights, count, random) for _ in range(RESTARTS))
-    _, membership = max(fits, key=lambda fit: fit[0])
-    chosen = membership.argmax(axis=1)
-    largest_first = sorted(set(chosen), key=lambda group: -weights[chosen == group].sum())
-
-    labels = {}
-    for segment, group in enumerate(largest_first, start=1):
-        excess = np.average(has, axis=0, weights=weights * (chosen == group)) - weights @ has
-        telling = [name for name in np.argsort(-excess, kind="stable")[:4] if excess[name] > 0.1]
-        labels[group] = (segment, ", ".join(names[telling]) or "like most crashes")
-    return [
-        (*row, *labels[group], probability)
-        for row, group, probability in zip(combinations, chosen, membership.max(axis=1).tolist())
-    ]
-
-
-def _fit_classes(
-    has: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Expectation maximisation from one random start: the log likelihood and the memberships."""
-    membership = random.dirichlet(np.ones(count), len(weights))
-    likelihood = -np.inf
-    for _ in range(MOST_STEPS):
-        mass = membership * weights[:, None] + 1e-12
-        sizes = mass.sum(axis=0)
-        joint = np.exp(has @ np.log(has.T @ mass / sizes)) * sizes
-        evidence = joint.sum(axis=1)
-        membership = joint / evidence[:, None]
-        before, likelihood = likelihood, weights @ np.log(evidence)
-        if likelihood - before < 1e-6:
-            break
-    return likelihood, membership
+    names = []
+    for segment, group in enumerate(sorted(sizes, key=lambda group: (-sizes[group], group)), 1):
+        traits = [row.trait for row in telling if row["class"] == group]
+        names.append((group, segment, ", ".join(traits[:4]) or "like most crashes"))
+    return small_frame(classified.sparkSession, names, "class int, segment int, scenario string")

@@ -171,3 +171,39 @@ def test_planted_scenarios_are_kept_apart(spark, tmp_path):
     assigned = queries.crash_scenario_segments(spark, folder).collect()
     at_night = {row.segment for row in assigned if row.collision_id % 2}
     assert at_night.isdisjoint(row.segment for row in assigned if not row.collision_id % 2)
+
+
+def test_a_scenario_around_an_infrequent_factor_is_found(spark, tmp_path):
+    usual = {"crash_time": "12:00:00", "vhc_1_code": "Sedan", "on_street_name": "Elm"}
+    planted = {"crash_time": "02:00:00", "vhc_1_code": "Moped", "injured": 1}
+    reports = [{**usual, "contr_f_vhc_1": f"factor {number % 14}"} for number in range(14 * 30)]
+    reports += [{**planted, "contr_f_vhc_1": "Deer"}] * 25
+    crashes = [crash(number, **report) for number, report in enumerate(reports)]
+    folder = write_tables(tmp_path, crashes=crashes)
+    assigned = queries.crash_scenario_segments(spark, folder)
+    assert assigned.select("factor").distinct().count() == 15
+    named = assigned.where(F.col("scenario").contains("factor: deer"))
+    assert rows_of(named, "factor") == [("deer",)] * 25
+
+
+def test_the_rarest_of_hundreds_of_traits_has_its_effect(spark):
+    names = [f"kind {number}" for number in range(300) for _ in range(25)] + ["rare"] * 19
+    later = ["rare", "kind 7"]
+    crashes = [
+        *(
+            crash(1, vhc_1_code=name, injured=int(name == "rare" or number % 5 == 0))
+            for number, name in enumerate(names)
+        ),
+        *(crash(i, "2022-01-01", vhc_1_code=name, injured=0) for i, name in enumerate(later)),
+    ]
+    scored = injuries.injury_probabilities(frame(spark, "crashes", crashes))
+    (_, rare), (_, usual) = rows_of(scored, "collision_id", "probability")
+    assert rare > usual + 0.15
+
+    persons = [
+        *(detail(9, 1, pos_in_vhc=name, age=5 if name == "rare" else 45) for name in names),
+        *(detail(number, 1, pos_in_vhc=name) for number, name in enumerate(later)),
+    ]
+    estimated = imputation.estimate_ages(frame(spark, "persons", persons))
+    (_, rare), (_, usual) = rows_of(estimated, "unique_id", "predicted_age")
+    assert rare < usual - 15
