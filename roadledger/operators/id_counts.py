@@ -7,12 +7,12 @@ The words of a large group spread over all tasks, and they merge into those of a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import total, totals
+from roadledger.functions.measures import total
 
 
 def id_word(ids: str) -> Column:
@@ -25,7 +25,7 @@ def id_bit(ids: str) -> Column:
     return F.expr(f"shiftleft(1L, int({ids} & 63))")
 
 
-def count_bits(words: str) -> Column:
+def count_bits(words: Column | str) -> Column:
     """The number of ids in a group's words, each word being fully merged."""
     return total(F.bit_count(words))
 
@@ -36,20 +36,25 @@ def count_ids(
     ids: str,
     distinct: Mapping[str, Column | bool],
     additive: Mapping[str, Column] | None = None,
+    merged: Mapping[str, tuple[Column, Callable[[str], Column]]] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``, count the distinct non-null ``ids`` that meet each condition.
 
     ``distinct`` maps result names to conditions; an id counts if any of its rows meets one.
     ``additive`` maps further names to counts or sums, which are taken in the same pass.
+    ``merged`` maps names to any other aggregate, and to the one that merges its partial results.
     """
-    additive = additive or {}
+    merged = {name: (each, total) for name, each in (additive or {}).items()} | dict(merged or {})
     bit = id_bit(ids)
     return (
         rows.groupBy(*keys, id_word(ids))
         .agg(
             *(F.bit_or(F.when(F.lit(met), bit)).alias(name) for name, met in distinct.items()),
-            *(measure.alias(name) for name, measure in additive.items()),
+            *(measure.alias(name) for name, (measure, _) in merged.items()),
         )
         .groupBy(*keys)
-        .agg(*(count_bits(name).alias(name) for name in distinct), *totals(*additive))
+        .agg(
+            *(count_bits(name).alias(name) for name in distinct),
+            *(merge(name).alias(name) for name, (_, merge) in merged.items()),
+        )
     )

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import known_age
+from roadledger.functions.measures import known_age, or_zero
+from roadledger.functions.text import tidy
 from roadledger.operators.crashes import BY_CRASH, identified, reported_figures
-from roadledger.operators.id_counts import count_ids
-from roadledger.reports.vehicles import typed_vehicles, vulnerable_road_users
+from roadledger.operators.id_counts import count_bits, count_ids, id_bit, id_word
+from roadledger.reports.vehicles import vulnerable_road_users
 from roadledger.sources.tables import Records
 
 
 def crash_facts(records: Records) -> DataFrame:
     """Each crash with its casualties and a summary of its distinct vehicles and persons.
 
-    Every side is reduced to one row per crash first. The joins are then one to one and need no
-    shuffle of their own, and the catch-all id is a row like any other.
+    Each table is scanned once, into one row per crash. The joins are then one to one and need
+    no shuffle of their own, and the catch-all id is a row like any other.
     """
-    vehicles, persons = identified(records.vehicles), identified(records.persons)
-    of_vehicles = {
-        "vehicle_count": True,
-        "unlicensed_drivers": F.col("dr_lic_status") == "Unlicensed",
-    }
     of_persons = {"person_count": True, **vulnerable_road_users()}
-    youngest = persons.groupBy(*BY_CRASH).agg(F.min(known_age()).alias("youngest_age"))
-    types = (
-        typed_vehicles(vehicles)
-        .groupBy(*BY_CRASH)
-        .agg(F.sort_array(F.collect_set("vhc_type")).alias("vehicle_types"))
+    youngest = {"youngest_age": (F.min(known_age()), F.min)}
+    persons = identified(records.persons)
+    persons = count_ids(persons, BY_CRASH, "unique_id", of_persons, merged=youngest)
+    figures = reported_figures(records.crashes)
+    counts = ["vehicle_count", "unlicensed_drivers", *of_persons]
+    types = F.coalesce("vehicle_types", F.array()).alias("vehicle_types")
+    return (
+        figures.join(_vehicle_summaries(identified(records.vehicles)), "collision_id", "left")
+        .join(persons, "collision_id", "left")
+        .fillna(0, counts)
+        .select(*figures.columns, *counts, "youngest_age", types)
     )
+
+
+def _vehicle_summaries(vehicles: DataFrame) -> DataFrame:
+    """Each word of ids brings its types along, and counts with the first of them only."""
+    bit = id_bit("unique_id")
+    unlicensed = F.when(F.col("dr_lic_status") == "Unlicensed", bit)
+
+    def once(words: str) -> Column:
+        return count_bits(F.when(or_zero("place") == 0, F.col(words))).alias(words)
+
     return (
-        reported_figures(records.crashes)
-        .join(count_ids(vehicles, BY_CRASH, "unique_id", of_vehicles), "collision_id", "left")
-        .join(count_ids(persons, BY_CRASH, "unique_id", of_persons), "collision_id", "left")
-        .join(youngest, "collision_id", "left")
-        .join(types, "collision_id", "left")
-        .fillna(0, [*of_vehicles, *of_persons])
-        .withColumn("vehicle_types", F.coalesce("vehicle_types", F.array()))
+        vehicles.groupBy(*BY_CRASH, id_word("unique_id"))
+        .agg(
+            F.bit_or(bit).alias("vehicle_count"),
+            F.bit_or(unlicensed).alias("unlicensed_drivers"),
+            F.collect_set(tidy("vhc_type")).alias("types"),
+        )
+        .select("*", F.posexplode_outer("types").alias("place", "type"))
+        .groupBy(*BY_CRASH)
+        .agg(
+            once("vehicle_count"),
+            once("unlicensed_drivers"),
+            F.sort_array(F.collect_set("type")).alias("vehicle_types"),
+        )
     )

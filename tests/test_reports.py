@@ -2,10 +2,13 @@
 
 from itertools import combinations
 
+from roadledger.reports import queries
+from roadledger.reports.facts import crash_facts
 from roadledger.reports.periods import daily_spikes
 from roadledger.reports.vehicles import TILE_TYPES, colliding_types
-from tests.support.results import assert_same_rows, rows_of
-from tests.support.tables import crash, day, detail, frame
+from roadledger.sources.tables import read_records
+from tests.support.results import assert_same_rows, plan_of, rows_of
+from tests.support.tables import crash, day, detail, frame, write_tables
 
 
 def test_a_crash_with_more_types_than_a_tile_has_each_pair_once(spark):
@@ -22,3 +25,37 @@ def test_a_spike_over_a_flat_baseline_has_no_z_score(spark):
     crashes = [crash(1, f"2012-01-{number:02}") for number in range(1, 31) for _ in range(7)]
     spikes = daily_spikes(frame(spark, "crashes", [*crashes, crash(2, "2012-01-30")]))
     assert rows_of(spikes) == [(None, day("2012-01-30"), 8, 7.0, 0.0, None)]
+
+
+def test_the_fact_table_scans_each_table_once(spark, city):
+    assert plan_of(crash_facts(read_records(spark, city))).count("FileScan") == 3
+
+
+def test_the_manner_of_a_collision_follows_from_the_damage_to_its_two_vehicles(spark, tmp_path):
+    damages = [
+        ["Center Front End", "Left Front Bumper"],
+        ["FRONT", "Center Back End"],
+        ["Right Rear Bumper", "Front"],
+        ["Left Side Doors", "Front"],
+        ["Rear", "Left Side Doors"],
+        ["Right Side Doors", "Left Side Doors"],
+        ["Underside", "Front"],
+        [None, "Front"],
+        ["Front"],
+        ["Front", "Front", "Rear"],
+    ]
+    vehicles = [
+        detail(10 * number + place, number, vhc_dmg=damage)
+        for number, listed in enumerate(damages)
+        for place, damage in enumerate(listed)
+    ]
+    crashes = [crash(number, injured=int(number < 2)) for number in range(len(damages))]
+    folder = write_tables(tmp_path, crashes=crashes, vehicles=vehicles * 2)
+    assert rows_of(queries.collision_manner_severity(spark, folder)) == [
+        (2020, "angle", 1, 0, 0.0),
+        (2020, "head-on", 1, 1, 1.0),
+        (2020, "rear-end", 2, 1, 0.5),
+        (2020, "reversing", 1, 0, 0.0),
+        (2020, "sideswipe", 1, 0, 0.0),
+        (2020, "unknown", 2, 0, 0.0),
+    ]
