@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.skew import find_hot_keys, spread_join
-from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured, release
 
 # A task holds no more than this many Arrow batches of links in memory at a time.
 BATCHES_AT_ONCE = 256
@@ -32,23 +32,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes; which one is arbitrary.
     """
-    links = links.toDF("one", "other")
+    links = materialize(links.toDF("one", "other"))
     merges = []
     for seed in itertools.count():
-        links = materialize(links)
         merge, seen = materialize_measured(_merge(links, seed), disputed=F.count_if("disputed"))
-        merges.append(merge.drop("disputed"))
         if not seen["disputed"]:
             break
-        links = _links_between(links, merges[-1])
+        merges.append(merge)
+        spent, links = links, materialize(_links_between(links, merge.drop("disputed")))
+        release(spent)
+    release(links)
 
-    components = merges.pop()
+    components = merge
     for merge in reversed(merges):
-        later = components.toDF("component", "merged_into")
+        spent, later = components, components.drop("disputed").toDF("component", "merged_into")
         component = F.coalesce("merged_into", "component").alias("component")
         followed = spread_join(merge, later, ["component"], "left")
         components = materialize(followed.select("node", component))
-    return components
+        release(spent, merge)
+    return components.drop("disputed")
 
 
 def _merge(links: DataFrame, seed: int) -> DataFrame:
@@ -79,7 +81,7 @@ def _links_between(links: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _root_finder(seed: int) -> Callable[[Batches], Batches]:
-    """The work of one task. It is a closure, so executors need not have this package."""
+    """The work of one task."""
     # Multiplying by an odd number, with overflow, puts the 64-bit ids in a new order.
     scramble = random.Random(seed).getrandbits(63) | 1
 

@@ -13,7 +13,7 @@ from roadledger.functions.text import tidy
 from roadledger.operators.crashes import INTERSECTION, at_intersections
 from roadledger.operators.skew import find_hot_keys, spread_join
 from roadledger.session import small_frame
-from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.sources.scratch import materialize, materialize_measured, release
 
 DAMPING = 0.85
 ITERATIONS_PER_TABLE = 4
@@ -45,6 +45,8 @@ def street_ranks(crashes: DataFrame, iterations: int = 20) -> DataFrame:
     for done in range(iterations):
         if done and done % ITERATIONS_PER_TABLE == 0:
             ranks = materialize(ranks)
+            release(streets)
+            streets = ranks
         outflow = ranks.selectExpr("street AS source", "score / crash_count AS per_crash")
         inflow = spread_join(links, outflow, ["source"], hot=hubs)
         ranks = inflow.groupBy("street").agg(*sizes, score.alias("score"))

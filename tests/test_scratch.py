@@ -1,10 +1,12 @@
 """Intermediate results go to a folder that all executors share."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from roadledger.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from roadledger.places.queries import street_network_rank
+from roadledger.sources.scratch import SHARED_FOLDER_SETTING, materialize, release, shared_folder
 
 
 def session_on(master, settings):
@@ -35,3 +37,20 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows = materialize(spark.range(5))
     assert rows.count() == 5
     assert all(shared_folder(spark).removeprefix("file:") in name for name in rows.inputFiles())
+
+
+def scratch_tables(spark):
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/rows"))
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "own"))
+    given, before = spark.read.parquet(str(tmp_path / "own")), scratch_tables(spark)
+    release(materialize(given), given)
+    assert scratch_tables(spark) == before and given.count() == 5
+
+
+def test_a_loop_keeps_only_its_input_and_its_last_table(spark, city):
+    before = scratch_tables(spark)
+    street_network_rank(spark, city)
+    assert len(scratch_tables(spark) - before) == 2
