@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import (
@@ -21,10 +21,10 @@ from roadledger.functions.text import tidy
 from roadledger.operators.crashes import INTERSECTION, at_intersections
 from roadledger.operators.sequences import Sequences
 from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_measured
 
 # The last radius is the limit of the search. The others only save work where crashes lie densely.
-SEARCH_RADII_METRES = (3.0, 30.0, 300.0)
+SEARCH_RADII_METRES = (5.0, 20.0, 75.0, 300.0)
 # Donors that are no more than this farther away than the nearest one count as equally near.
 TIE_METRES = 0.01
 
@@ -78,6 +78,7 @@ def borough_of_nearest_crash(
 
     The search widens in steps, and only for the points still unanswered. A point in a crowded spot
     is thus compared with its few closest neighbours, not with everything within the last radius.
+    Each step keeps only a point's least distance; the donors at that distance are fetched after.
     """
     points = materialize(
         crashes.where(is_located())
@@ -85,42 +86,54 @@ def borough_of_nearest_crash(
         .agg(F.count("*").alias("crash_rows"))
     )
     donors = points.where(F.isnotnull("borough"))
+    targets = points.where(F.isnull("borough")).select(*POINT, "crash_rows")
     answered = []
     for radius in radii:
-        unanswered = points.where(F.isnull("borough")).select(*POINT, "crash_rows")
-        points = materialize(_vote_of_nearest(unanswered, donors, radius))
-        answered.append(points.where(F.isnotnull("borough")))
-    return reduce(DataFrame.unionByName, answered[:-1], points)
-
-
-def _vote_of_nearest(targets: DataFrame, donors: DataFrame, radius: float) -> DataFrame:
-    """Add ``borough`` and ``metres`` to ``targets``; null where no donor is within ``radius``."""
-    grid = SearchGrid(radius + TIE_METRES)
-    metres, nearest = F.col("metres"), F.col("nearest")
-    searches = targets.select(
-        "*", position().alias("here"), F.explode(grid.nearby_cells()).alias("cell")
+        grid = SearchGrid(radius + TIE_METRES)
+        hot = find_hot_keys(_searches(targets, grid), ["cell"])
+        nearest, seen = materialize_measured(
+            _in_reach(targets, donors, grid, hot)
+            .where(F.col("distance") <= radius)
+            .unionByName(targets, allowMissingColumns=True)
+            .groupBy(*targets.columns)
+            .agg(F.min("distance").alias("metres")),
+            unanswered=F.count_if(F.isnull("metres")),
+        )
+        found = _in_reach(nearest.where(F.isnotnull("metres")), donors, grid, hot)
+        answered.append(found.where(F.col("distance") <= F.col("metres") + TIE_METRES))
+        targets = nearest.where(F.isnull("metres")).drop("metres")
+        if not seen["unanswered"]:
+            break
+    return (
+        reduce(DataFrame.unionByName, answered)
+        .groupBy(*targets.columns, "metres", "borough")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(*targets.columns, "metres")
+        .agg(F.min_by("borough", F.struct(-F.col("votes"), "borough")).alias("borough"))
+        .select(*targets.columns, "borough", "metres")
+        .unionByName(targets, allowMissingColumns=True)
     )
+
+
+def _searches(targets: DataFrame, grid: SearchGrid) -> DataFrame:
+    cell = F.explode(grid.nearby_cells()).alias("cell")
+    return targets.select("*", position().alias("here"), cell)
+
+
+def _in_reach(targets: DataFrame, donors: DataFrame, grid: SearchGrid, hot: HotKeys) -> DataFrame:
+    """Each target with the ``borough``, ``votes`` and ``distance`` of each donor near it.
+
+    These pairs are many. They must be aggregated or filtered before anything is shuffled.
+    """
     offers = donors.select(
         grid.home_cell().alias("cell"),
         position().alias("there"),
         "borough",
         F.col("crash_rows").alias("votes"),
     )
-    in_reach = (
-        spread_join(searches, offers, ["cell"])
-        .where(are_within(grid.metres, F.col("here"), F.col("there")))
-        .withColumn("metres", metres_between(F.col("here"), F.col("there")))
-        .select(*targets.columns, "borough", "votes", "metres")
-    )
+    distance = metres_between(F.col("here"), F.col("there")).alias("distance")
     return (
-        in_reach.unionByName(targets, allowMissingColumns=True)
-        .withColumn("nearest", F.min(metres).over(Window.partitionBy(*POINT)))
-        .where(metres.isNull() | ((nearest <= radius) & (metres <= nearest + TIE_METRES)))
-        .groupBy(*targets.columns, "borough")
-        .agg(or_zero(F.sum("votes")).alias("votes"), F.min(metres).alias("metres"))
-        .groupBy(*targets.columns)
-        .agg(
-            F.min_by("borough", F.struct(-F.col("votes"), "borough")).alias("borough"),
-            F.min(metres).alias("metres"),
-        )
+        spread_join(_searches(targets, grid), offers, ["cell"], hot=hot)
+        .where(are_within(grid.metres, F.col("here"), F.col("there")))
+        .select(*targets.columns, "borough", "votes", distance)
     )

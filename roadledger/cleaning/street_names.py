@@ -47,6 +47,7 @@ STREET_KINDS = {
     "tpke": "turnpike",
 }
 
+_DIRECTIONS = ("n", "s", "e", "w", "north", "south", "east", "west")
 # Numbers, letters and directions tell neighbouring streets apart, so they are never typos.
 _TELLING_WORDS = r"\d+|\b(?:\w\w?|north|south|east|west)\b"
 
@@ -59,7 +60,8 @@ def resolve_street_names(crashes: DataFrame) -> DataFrame:
     """One row per ``spelling`` in either street column, with the ``street`` that it means.
 
     ``matched_by`` is ``format`` if only case and spaces differ, ``abbreviation`` if short forms or
-    punctuation do, and ``typo`` if the name was merged into a similar one at the same place.
+    punctuation do, and ``typo`` if the name was merged into a similar one at the same place. A
+    word that may or may not be short for another is written out only where the map confirms it.
     ``mentions`` counts the spelling's uses, and ``street_mentions`` those of the whole street.
     """
     cell = F.struct(*(map_cell(axis, CELLS_PER_DEGREE) for axis in ("latitude", "longitude")))
@@ -73,6 +75,11 @@ def resolve_street_names(crashes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("mentions"))
         .withColumn("name", standard_name(F.col("spelling")))
     )
+    sightings = materialize(
+        spread_join(sightings, _fuller_readings(sightings), ["name"], "left")
+        .withColumn("name", F.coalesce("fuller", "name"))
+        .drop("fuller")
+    )
     matched_by = (
         F.when(F.isnotnull("meant"), "typo")
         .when(F.col("name") != tidy("spelling"), "abbreviation")
@@ -128,11 +135,49 @@ def standard_name(spelling: Column) -> Column:
     def written_out(word: Column, index: Column) -> Column:
         # In a name of two words, such as "E Street", the first is the name itself.
         opening = F.when(F.size(words) > 2, _look_up(OPENING_WORDS, word))
-        return F.coalesce(F.when(index == 0, opening).otherwise(_look_up(STREET_KINDS, word)), word)
+        # In "E St Johns Pl" the kind of street is yet to come.
+        is_saint = (word == "st") & (index == 1) & (F.size(words) > 3) & words[0].isin(*_DIRECTIONS)
+        inner = F.when(is_saint, OPENING_WORDS["st"]).otherwise(_look_up(STREET_KINDS, word))
+        return F.coalesce(F.when(index == 0, opening).otherwise(inner), word)
 
     return F.array_join(F.transform(words, written_out), " ")
 
 
+def _located_names(sightings: DataFrame) -> DataFrame:
+    """Per ``name`` and ``cell``: its mentions ``here``, and all its ``located`` ones."""
+    places = sightings.where(F.isnotnull("cell")).groupBy("name", "cell")
+    places = places.agg(F.sum("mentions").alias("here"))
+    names = places.groupBy("name").agg(total("here").alias("located"))
+    return spread_join(places, names, ["name"])
+
+
+def _fuller_readings(sightings: DataFrame) -> DataFrame:
+    """The names with a doubtful short form, each with the ``fuller`` name that it stands for.
+
+    "E Broadway" may be East Broadway, but "E Street" need not be East Street. Names that are equal
+    with every short form written out are one street if either lies mostly in the other's cells.
+    """
+    long_forms = OPENING_WORDS | STREET_KINDS | {OPENING_WORDS["st"]: STREET_KINDS["st"]}
+    words = F.transform(
+        F.split("name", " "), lambda word: F.coalesce(_look_up(long_forms, word), word)
+    )
+    sighting = F.struct(F.length("name"), "located", "name", "here")
+    fullest = F.max(sighting).over(Window.partitionBy("cell", words))
+    return (
+        _located_names(sightings)
+        .withColumn("fullest", fullest)
+        .where(F.col("fullest.name") != F.col("name"))
+        .groupBy("name", F.col("fullest.name").alias("fuller"))
+        .agg(
+            (F.sum("here") / F.max("located")).alias("own_share"),
+            (F.sum("fullest.here") / F.max("fullest.located")).alias("other_share"),
+        )
+        .where(F.greatest("own_share", "other_share") > 0.5)
+        .groupBy("name")
+        .agg(F.max_by("fuller", F.struct(F.length("fuller"), "fuller")).alias("fuller"))
+    )
+
+
 def _look_up(long_forms: Mapping[str, str], word: Column) -> Column:
     entries = ",".join(f"{short}:{long}" for short, long in long_forms.items())
     return F.try_element_at(F.str_to_map(F.lit(entries)), word)
@@ -146,16 +191,13 @@ def _typos(sightings: DataFrame) -> DataFrame:
     also have most of its located crashes in map cells of the other. Each name is compared only
     with the most frequent of those alike in a cell, so no pairs are formed.
     """
-    places = sightings.where(F.isnotnull("cell")).groupBy("name", "cell")
-    places = places.agg(F.sum("mentions").alias("here"))
-    names = places.groupBy("name").agg(total("here").alias("located"))
     name = F.col("name")
     telling = F.regexp_extract_all(name, F.lit(_TELLING_WORDS), 0)
     dropped = F.explode(F.sequence(F.lit(1), F.length(name) + 1))
     block = F.xxhash64("cell", "telling", F.overlay(name, F.lit(""), "dropped", 1))
     leader = F.max(F.struct("located", "name")).over(Window.partitionBy("block"))
     typos = materialize(
-        spread_join(places, names, ["name"])
+        _located_names(sightings)
         .withColumn("telling", telling)
         .withColumn("dropped", dropped)
         .withColumn("block", block)

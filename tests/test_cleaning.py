@@ -1,9 +1,11 @@
 """Repairs of free text and of duplicates. All misspellings here are made up for these tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadledger.cleaning import queries
 from roadledger.cleaning.duplicates import SLOTS_PER_PERIOD, refiled_reports
+from roadledger.cleaning.locations import borough_of_nearest_crash
 from roadledger.cleaning.street_names import (
     resolve_street_names,
     resolved_intersections,
@@ -12,7 +14,8 @@ from roadledger.cleaning.street_names import (
 from roadledger.cleaning.vehicle_types import spelling_map
 from roadledger.crosscheck import statement
 from roadledger.session import small_frame
-from tests.support.results import ask, assert_same_rows, rows_of
+from roadledger.sources import scratch
+from tests.support.results import ask, assert_same_rows, plan_of, rows_of
 from tests.support.tables import crash, detail, frame
 
 
@@ -86,6 +89,7 @@ def test_street_names_are_written_out(spark):
     expected = {
         " W. 12th  ST ": "west 12 street",
         "St Mark's Pl": "saint marks place",
+        "E St Johns Pl": "east saint johns place",
         "E Street": "e street",
         "Avenue N": "avenue n",
         "...": "...",
@@ -137,3 +141,37 @@ def test_an_intersection_is_counted_over_all_its_spellings(spark):
     crashes += [*on_street("Ring Rd", 1), *on_street(None, 1)]
     counted = resolved_intersections(frame(spark, "crashes", crashes))
     assert rows_of(counted) == [("harbour avenue", "ring road", 11, 2, 0, 3, 9)]
+
+
+def test_doubtful_short_forms_are_written_out_only_where_positions_agree(spark):
+    same = {
+        "E Broadway": "East Broadway",
+        "Ave U": "Avenue U",
+        "Park Ave S": "Park Avenue South",
+        "E St Johns Pl": "East Saint Johns Place",
+    }
+    apart = {"E Street": "East Street", "Avenue N": "Avenue North"}
+    crashes = [
+        *(row for name in (*same, *apart) for row in on_street(name, 3)),
+        *(row for name in same.values() for row in on_street(name, 2)),
+        *(row for name in apart.values() for row in on_street(name, 2, latitude=41.4)),
+    ]
+    resolved = resolve_street_names(frame(spark, "crashes", crashes))
+    streets = dict(rows_of(resolved, "spelling", "street"))
+    assert streets == {name: same.get(name, name).lower() for name in streets}
+
+
+def test_many_points_far_from_a_dense_spot_are_answered_without_sorting_pairs(spark, monkeypatch):
+    def at(north, **values):
+        return crash(1, latitude=41 + north / 111_194.927, longitude=-52.0, **values)
+
+    plans, materialize = [], scratch.materialize
+    monkeypatch.setattr(
+        scratch, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    donors = [at(-step / 50, borough="Docks" if step else "Hill") for step in range(500)]
+    targets = [at(200 + step / 50) for step in range(500)]
+    filled = borough_of_nearest_crash(frame(spark, "crashes", donors + targets))
+    expected = [("hill", pytest.approx(200 + step / 50, abs=1e-3)) for step in range(500)]
+    assert rows_of(filled, "borough", "metres") == expected
+    assert plans and all("partial_min" in plan and "Window" not in plan for plan in plans)
