@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.cleaning import duplicates, locations, street_names, vehicle_types
+from roadledger.cleaning import duplicates, locations, relinking, street_names, vehicle_types
 from roadledger.operators.years import with_year
 from roadledger.sources.datasets import PERSONS
-from roadledger.sources.tables import read_crashes, read_persons, read_vehicles
+from roadledger.sources.tables import read_crashes, read_persons, read_records, read_vehicles
 from roadledger.sources.warehouse import BY_YEAR, Warehouse
 
 
@@ -50,3 +50,8 @@ def street_name_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resolved_intersection_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each real intersection's crashes over all the ways that its streets were written."""
     return street_names.resolved_intersections(read_crashes(spark, sf_dir))
+
+
+def relink_unmatched_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the crash of vehicles and persons without a usable id, by date, time and details."""
+    return relinking.relink(read_records(spark, sf_dir))
