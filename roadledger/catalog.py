@@ -24,11 +24,12 @@ PACKAGES = (
 
 
 def named_queries() -> dict[str, Query]:
-    """The functions of each package's ``queries`` module, by name."""
+    """The public functions of each package's ``queries`` module, by name."""
     modules = (import_module(f"roadledger.{package}.queries") for package in PACKAGES)
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
     }

@@ -1,4 +1,4 @@
-"""Keeping the hourly mart up to date by rebuilding only the months that corrections touch."""
+"""Keeping the hourly mart up to date by rewriting only the months that have changed."""
 
 from __future__ import annotations
 
@@ -7,61 +7,36 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.changes.merge import latest_reports
-from roadledger.operators.crashes import BY_CRASH
-from roadledger.operators.skew import find_hot_keys, spread_join
-from roadledger.operators.years import in_years
-from roadledger.plans.marts import HOURLY_SCHEMA, crashes_per_hour
-from roadledger.sources.datasets import REPORTING_YEARS, UPDATE_ORDER
-from roadledger.sources.scratch import materialize
-from roadledger.sources.warehouse import Partition, Table, Warehouse
+from roadledger.functions.measures import totals
+from roadledger.plans.marts import HOURLY_FIGURES, crashes_per_hour
+from roadledger.sources.datasets import CRASHES, REPORTING_YEARS
+from roadledger.sources.mart_store import HOURLY_MART, MartStore
+from roadledger.sources.warehouse import Partition, Warehouse
 
-COUNTED_COLUMNS = ("collision_id", "crash_date", "crash_time", "injured", "killed")
 
+def hourly_mart(warehouse: Warehouse) -> DataFrame:
+    """The published hourly mart. If there is none yet, it is built from the stored crashes."""
+    store = MartStore(warehouse)
+    if HOURLY_MART not in store.names():
+        store.publish({HOURLY_MART: crashes_per_hour(warehouse.dataset(CRASHES).read())})
+    return store.read()[HOURLY_MART]
 
-def hourly_table(warehouse: Warehouse) -> Table:
-    """The hourly mart, split by month so that single months can be replaced."""
-    return warehouse.table("crashes_per_hour_by_month", HOURLY_SCHEMA, ("year", "month"))
 
+def recount_months(warehouse: Warehouse, months: Collection[Partition]) -> None:
+    """Count ``months`` anew from the stored crashes. Groups that have become empty go."""
+    if years := {year for year, _ in months if year in REPORTING_YEARS}:
+        stored = warehouse.dataset(CRASHES).read().where(is_among(months, F.month("crash_date")))
+        MartStore(warehouse).replace(HOURLY_MART, crashes_per_hour(stored, years), months)
 
-def build_months(
-    table: Table, crashes: DataFrame, years: Collection[int] = REPORTING_YEARS
-) -> None:
-    """Write the whole mart, in place of any earlier one."""
-    table.overwrite(_by_month(crashes, years))
 
-
-def refresh_months(
-    table: Table, crashes: DataFrame, updates: DataFrame, years: Collection[int] = REPORTING_YEARS
-) -> list[Partition]:
-    """Apply ``updates`` to the mart that was built from ``crashes``; return the rebuilt months.
-
-    A correction touches the month that it is dated in and the months of the rows it replaces.
-    """
-    winners = materialize(latest_reports(updates.select(*COUNTED_COLUMNS, *UPDATE_ORDER)))
-    winning_ids = winners.select("collision_id")
-    added = in_years(winners.drop(*UPDATE_ORDER), years)
-    stored = in_years(crashes, years).select(*added.columns)
-
-    hot = find_hot_keys(stored, BY_CRASH)
-    replaced = spread_join(stored, winning_ids, BY_CRASH, "semi", hot)
-    touched = replaced.unionByName(added).select("year", F.month("crash_date")).distinct()
-    # One row per month is all that is collected.
-    months = [tuple(row) for row in touched.collect()]
-    if months:
-        affected = in_years(stored, {year for year, _ in months}).where(
-            is_among(months, F.month("crash_date"))
-        )
-        kept = spread_join(affected, winning_ids, BY_CRASH, "anti", hot)
-        table.replace(_by_month(kept.unionByName(added), years), months)
-    return months
+def add_crashes(warehouse: Warehouse, crashes: DataFrame, months: Collection[Partition]) -> None:
+    """Add new ``crashes`` of these ``months`` to the mart, without reading stored ones."""
+    before = hourly_mart(warehouse).where(is_among(months, F.col("month")))
+    hours = before.drop(*HOURLY_FIGURES).columns
+    summed = before.union(crashes_per_hour(crashes)).groupBy(hours).agg(*totals(*HOURLY_FIGURES))
+    MartStore(warehouse).replace(HOURLY_MART, summed, months)
 
 
 def is_among(months: Collection[Partition], month: Column) -> Column:
     """Whether ``month`` of a row's ``year`` is one of ``months``."""
     return (F.col("year") * 100 + month).isin([year * 100 + number for year, number in months])
-
-
-def _by_month(crashes: DataFrame, years: Collection[int]) -> DataFrame:
-    """The mart is tiny but has many files, so its years are written side by side."""
-    return crashes_per_hour(crashes, years).repartition(len(years), "year")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.operators.skew import find_hot_keys, spread_join
-from roadledger.operators.years import in_years, with_year
+from roadledger.operators.years import in_years, months_of, with_year
 from roadledger.sources.datasets import CRASHES, UPDATE_ORDER, UPDATE_SCHEMA, UPDATE_STAMP_SCHEMA
 from roadledger.sources.scratch import materialize
-from roadledger.sources.warehouse import BY_YEAR, Table, Warehouse
+from roadledger.sources.warehouse import BY_YEAR, Partition, Table, Warehouse
 
 
 def latest_reports(updates: DataFrame) -> DataFrame:
@@ -24,29 +24,33 @@ def latest_reports(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Let the latest report of each crash replace all its stored rows, and return the table.
+def merge_updates(warehouse: Warehouse, updates: DataFrame) -> list[Partition]:
+    """Let the latest report of each crash replace all its stored rows; return the touched months.
 
     Only the years that gain or lose a row are rewritten. Merged rows keep their ``update_id`` and
     ``received_at``, which are null on loaded rows. So the feed can be merged in pieces, in any
     order and repeatedly: an older report never replaces a newer one.
     """
     _set_aside(warehouse, updates.where(F.isnull("collision_id")))
-    schema = f"{CRASHES.schema}, {UPDATE_STAMP_SCHEMA}, year int"
-    table = warehouse.table(CRASHES.name, schema, BY_YEAR)
+    table = merged_crashes(warehouse)
     stored = table.read()
     winners = materialize(with_year(_not_superseded(latest_reports(updates), stored)))
     winning_ids = winners.select("collision_id")
 
     hot = find_hot_keys(stored, BY_CRASH)
-    replaced = spread_join(stored.select(*BY_CRASH, "year"), winning_ids, BY_CRASH, "semi", hot)
-    touched = replaced.select("year").union(winners.select("year")).distinct()
-    # One row per year is all that is collected.
-    years = [row.year for row in touched.collect()]
-    if years:
+    dated = [*BY_CRASH, "crash_date"]
+    replaced = spread_join(stored.select(dated), winning_ids, BY_CRASH, "semi", hot)
+    months = months_of(replaced.union(winners.select(dated)))
+    if years := {year for year, _ in months}:
         kept = spread_join(in_years(stored, years), winning_ids, BY_CRASH, "anti", hot)
         table.replace(kept.unionByName(winners), [(year,) for year in years])
-    return table.read()
+    return months
+
+
+def merged_crashes(warehouse: Warehouse) -> Table:
+    """The stored crashes with the stamps of the updates that they came from."""
+    schema = f"{CRASHES.schema}, {UPDATE_STAMP_SCHEMA}, year int"
+    return warehouse.table(CRASHES.name, schema, BY_YEAR)
 
 
 def unapplied_updates(warehouse: Warehouse) -> Table:

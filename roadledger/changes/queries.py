@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.changes import hourly
+from roadledger.changes.corrections import apply_corrections, compare_dashboards
 from roadledger.changes.delays import first_report_delays
 from roadledger.changes.download_diff import compare_download
 from roadledger.changes.history import version_history
-from roadledger.changes.merge import merge_updates
+from roadledger.changes.merge import merge_updates, merged_crashes
+from roadledger.changes.restatements import figures_as_of
+from roadledger.plans.cards import answer_cards
+from roadledger.plans.marts import rebuild_marts
 from roadledger.sources.datasets import CRASHES
-from roadledger.sources.tables import read_crashes, read_raw, read_updates
+from roadledger.sources.mart_store import HOURLY_MART, MartStore
+from roadledger.sources.scratch import materialize
+from roadledger.sources.tables import read_crashes, read_raw, read_records, read_updates
 from roadledger.sources.warehouse import Warehouse
 
 
@@ -19,8 +25,8 @@ def upsert_crash_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the crashes, then merge the feed into them; the latest report of a crash wins."""
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt(CRASHES, read_crashes(spark, sf_dir))
-    merged = merge_updates(warehouse, read_updates(spark, sf_dir))
-    return merged.select(*CRASHES.columns, "year", "update_id")
+    merge_updates(warehouse, read_updates(spark, sf_dir))
+    return merged_crashes(warehouse).read().select(*CRASHES.columns, "year", "update_id")
 
 
 def crash_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,9 +47,23 @@ def download_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_hourly_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the hourly mart, then rebuild only the months that the feed's corrections touch."""
-    crashes = read_crashes(spark, sf_dir)
-    table = hourly.hourly_table(Warehouse.scratch(spark))
-    hourly.build_months(table, crashes)
-    months = hourly.refresh_months(table, crashes, read_updates(spark, sf_dir))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt(CRASHES, read_crashes(spark, sf_dir))
+    rebuild_marts(warehouse, warehouse.records(), names=[HOURLY_MART])
+    months = apply_corrections(warehouse, read_updates(spark, sf_dir))
     refreshed = hourly.is_among(months, F.col("month"))
-    return table.read().withColumn("refreshed", refreshed)
+    return hourly.hourly_mart(warehouse).withColumn("refreshed", refreshed)
+
+
+def corrections_to_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry the feed through the stored crashes and the marts; list the cards before and after."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt_all(read_records(spark, sf_dir))
+    before = materialize(answer_cards(rebuild_marts(warehouse, warehouse.records())))
+    apply_corrections(warehouse, read_updates(spark, sf_dir))
+    return compare_dashboards(before, answer_cards(MartStore(warehouse).read()))
+
+
+def monthly_figures_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the monthly figures as they stood at each month's end, and how updates restated them."""
+    return figures_as_of(read_crashes(spark, sf_dir), read_updates(spark, sf_dir))

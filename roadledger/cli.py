@@ -14,8 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame
 
 from roadledger.catalog import named_queries
-from roadledger.changes.merge import merge_updates
-from roadledger.loading import audit, ingest, landed
+from roadledger.changes.corrections import apply_corrections, rebuild_other_marts
+from roadledger.loading import audit, compaction, ingest, landed
 from roadledger.loading.resumable import load_resumably
 from roadledger.loading.year_tables import combine_year_tables
 from roadledger.plans import cards, marts, requests
@@ -29,7 +29,7 @@ from roadledger.sources.datasets import (
     Dataset,
 )
 from roadledger.sources.downloads import MissingColumnsError, read_download, read_landing_folder
-from roadledger.sources.files import path_exists
+from roadledger.sources.mart_store import MartStore
 from roadledger.sources.tables import Records
 from roadledger.sources.warehouse import Warehouse
 from roadledger.streaming.jobs import JOBS, LandingArea
@@ -60,11 +60,15 @@ def load(
 
 
 def load_files(warehouse: Warehouse, kind: str, csv: str, years: Sequence[int]) -> DataFrame:
-    """Load a folder of small CSV files with differing headers, and list those with defects."""
+    """Add a folder of small CSV files to a dataset, each once, and list what was set aside."""
     files = read_landing_folder(warehouse.spark, kind, csv)
-    landed.load_files(warehouse, DATASET_BY_KIND[kind], files, years)
-    verdicts = landed.validate_files(files).where("status != 'ok' OR long_records > 0")
-    return files.select("file_id", "path").join(verdicts, "file_id")
+    rejects = landed.append_files(warehouse, files, years).groupBy("file_id", "reason").count()
+    return files.select("file_id", "path").join(rejects, "file_id")
+
+
+def compact(warehouse: Warehouse, kind: str, years: Sequence[int]) -> DataFrame:
+    """Merge the small files that appends have left in a dataset."""
+    return compaction.compact(warehouse, DATASET_BY_KIND[kind], years).orderBy("year")
 
 
 def preview(warehouse: Warehouse, downloads: str, years: Sequence[int]) -> DataFrame:
@@ -98,13 +102,15 @@ def dashboard(warehouse: Warehouse) -> DataFrame:
 
 
 def merge(warehouse: Warehouse, updates: str) -> None:
-    """Merge new and corrected reports into the stored crashes."""
-    merge_updates(warehouse, warehouse.spark.read.schema(UPDATE_SCHEMA).parquet(updates))
+    """Merge new and corrected reports into the stored crashes, and update the marts."""
+    apply_corrections(warehouse, warehouse.spark.read.schema(UPDATE_SCHEMA).parquet(updates))
 
 
 def stream(warehouse: Warehouse, job: str, landing: str, interval: str | None) -> None:
     """Run a streaming job over the files in a landing area."""
     await_all(JOBS[job](Streams(warehouse, interval), LandingArea(warehouse.spark, landing)))
+    if job == "hourly_mart":
+        rebuild_other_marts(warehouse)
 
 
 def query(warehouse: Warehouse, name: str) -> DataFrame:
@@ -116,9 +122,8 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL over the three tables and the marts."""
     for dataset, rows in zip(DATASETS, warehouse.records()):
         rows.createOrReplaceTempView(dataset.name)
-    for name in marts.MARTS:
-        if path_exists(warehouse.spark, warehouse.mart_path(name)):
-            warehouse.mart(name).createOrReplaceTempView(name)
+    for name, rows in MartStore(warehouse).read().items():
+        rows.createOrReplaceTempView(name)
     return warehouse.spark.sql(statement)
 
 
@@ -132,6 +137,7 @@ COMMANDS = (
     run,
     load,
     load_files,
+    compact,
     preview,
     request,
     check,
@@ -218,6 +224,7 @@ def _open_download(warehouse: Warehouse, folder: str, dataset: Dataset) -> DataF
 
 
 def _stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    if not all(path_exists(warehouse.spark, warehouse.mart_path(name)) for name in marts.MARTS):
+    stored = MartStore(warehouse).read()
+    if stored.keys() != marts.MARTS.keys():
         raise RefusedError("the marts have not been built yet")
-    return {name: warehouse.mart(name) for name in marts.MARTS}
+    return stored

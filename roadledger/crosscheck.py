@@ -13,8 +13,9 @@ from importlib.resources import files
 
 def statement_for(query: Callable) -> str | None:
     """The statement that gives ``query``'s rows from the input tables, if it has one."""
+    package = query.__module__.rpartition(".")[0]
     try:
-        return with_terms(statement(query.__module__.rpartition(".")[0], query.__name__))
+        return with_terms(statement(package, query.__name__)) if package else None
     except FileNotFoundError:
         return None
 

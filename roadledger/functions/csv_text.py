@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A doubled quote inside quotes reads as two quoted runs that touch.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_UNCLOSED = r'(?:"[^"]*+")*+"[^"]*+\z'
+_STRICT_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\r\n]*+)'
 # A record starts neither at a line end nor at the text's byte order mark.
 _RECORD = rf"(?!\A\uFEFF)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
@@ -35,9 +35,9 @@ def csv_fields(record: Column) -> Column:
     )
 
 
-def opens_quotes(line: Column) -> Column:
-    """Whether the first line of a record ends inside a quoted value."""
-    return line.rlike(rf"\A(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}")
+def is_well_formed(text: Column) -> Column:
+    """Whether a file closes every quote, has no text after one, and no lone CR outside of one."""
+    return text.rlike(rf"\A\uFEFF?+{_STRICT_FIELD}(?:(?:,|\r?\n){_STRICT_FIELD})*+\z")
 
 
 def _unquote(field: Column) -> Column:

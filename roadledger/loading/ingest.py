@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadledger.functions.parsing import parse_date
+from roadledger.loading.progress import LoadProgress
 from roadledger.operators.columns import computed_once
 from roadledger.operators.years import with_year
 from roadledger.sources.datasets import DATE, ID, REPORTING_YEARS, Dataset
-from roadledger.sources.downloads import read_download
+from roadledger.sources.downloads import MALFORMED, read_download
 from roadledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,18 +46,29 @@ def load(
     dataset: Dataset,
     raw: DataFrame,
     years: Collection[int] = REPORTING_YEARS,
+    progress: LoadProgress | None = None,
 ) -> int:
     """Replace ``years`` of a stored table with a download's rows, and return how many it loaded.
 
     A requested year that the download has nothing for ends up empty, and other years are left
     alone. The load can therefore be repeated, also after a failure, without doubling a row.
+
+    Progress is logged as it is made. Malformed records are set aside in ``malformed_<dataset>``.
     """
     if not years:
         return 0
-    started = time.monotonic()
-    rows = loadable_rows(dataset, raw, years)
-    loaded = warehouse.dataset(dataset).replace(rows, [(year,) for year in years])
-    log.info("loaded %d rows of %s in %.1f s", loaded, dataset.name, time.monotonic() - started)
+    progress = progress or LoadProgress(warehouse.spark, dataset)
+    malformed = F.col(MALFORMED) if MALFORMED in raw.columns else F.lit(None).cast("string")
+    seen = Observation()
+    rows = loadable_rows(dataset, raw.observe(seen, F.count(malformed).alias(MALFORMED)), years)
+    with progress.running():
+        partitions = [(year,) for year in years]
+        loaded = warehouse.dataset(dataset).replace(rows, partitions, progress.count)
+    # Spark can drop the observation from a plan that turns out to have no rows.
+    if not loaded or seen.get[MALFORMED]:
+        records = raw.select(malformed.alias("record")).dropna()
+        if count := warehouse.save(f"{MALFORMED}_{dataset.name}", records).count():
+            log.warning("set %d malformed records of %s aside", count, dataset.name)
     return loaded
 
 

@@ -11,14 +11,18 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.csv_text import csv_fields, csv_header, csv_records
+from roadledger.functions.csv_text import csv_fields, csv_header, csv_records, is_well_formed
 from roadledger.loading.ingest import loadable_rows
 from roadledger.operators.columns import computed_once
 from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import DATASETS, REPORTING_YEARS, Dataset
-from roadledger.sources.scratch import materialize
+from roadledger.sources.deliveries import Delivery
+from roadledger.sources.scratch import materialize, materialize_measured, release
 from roadledger.sources.warehouse import BY_YEAR, Warehouse
 
+LEDGER_SCHEMA = "file_id bigint, kind string, digest string, status string, delivery int"
+REJECT_SCHEMA = "file_id bigint, record_number int, reason string, detail string"
+
 
 def validate_files(files: DataFrame) -> DataFrame:
     """One row per file: whether it can be loaded, and how many of its records are ragged.
@@ -87,6 +91,49 @@ def load_files(
     return warehouse.save(f"landed_{dataset.name}", rows, BY_YEAR)
 
 
+def append_files(
+    warehouse: Warehouse, files: DataFrame, years: Collection[int] = REPORTING_YEARS
+) -> DataFrame:
+    """Add the files' records to the stored tables, and return all that was ever set aside.
+
+    ``loaded_files`` records each kind and text that has been dealt with, so a file loads once
+    however often it is sent or this is run. Appended rows cannot be told from others later, so a
+    file is also refused for a repeated column name or for broken quoting or line ends.
+    """
+    ledger = warehouse.table("loaded_files", LEDGER_SCHEMA)
+    rejects = warehouse.table("landed_rejects", REJECT_SCHEMA)
+    tables = [*map(warehouse.dataset, DATASETS), rejects, ledger]
+    number = ledger.read().agg(F.max("delivery")).first()[0] or 1
+    while (delivery := Delivery(warehouse, f"deliveries/{number}")).finish(tables):
+        number += 1
+
+    kind, body = (F.coalesce(name, F.lit("")) for name in ("kind", "body"))
+    unseen = (
+        files.groupBy(kind.alias("kind"), F.sha2(body, 256).alias("digest"))
+        .agg(F.min("file_id").alias("file_id"))
+        .join(ledger.read(), ["kind", "digest"], "anti")
+    )
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated_column")
+        .when(is_well_formed(F.col("body")), "ok")
+        .otherwise("malformed")
+    )
+    checked, seen = materialize_measured(
+        _with_status(files.drop("kind").join(unseen, "file_id")).withColumn("status", status),
+        files=F.count("*"),
+    )
+    if seen["files"]:
+        typed = (
+            loadable_rows(each, _raw_rows(each, checked.where(F.col("kind") == each.kind)), years)
+            for each in DATASETS
+        )
+        entries = checked.withColumn("delivery", F.lit(number)).select(ledger.schema.names)
+        delivery.append(list(zip(tables, [*typed, _rejects(checked), entries])))
+    release(checked)
+    return rejects.read()
+
+
 def _with_status(files: DataFrame) -> DataFrame:
     """Add ``header``, ``status`` and ``missing``, from each file's first record alone."""
     required = F.coalesce(

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.loading import audit, landed
+from roadledger.loading.ingest import load
+from roadledger.loading.progress import LoadProgress
 from roadledger.operators.years import in_years
-from roadledger.sources.datasets import CRASHES, VEHICLES
+from roadledger.session import run_together
+from roadledger.sources.datasets import CRASHES, DATASETS, VEHICLES, Dataset
 from roadledger.sources.tables import (
     read_landed_files,
+    read_raw,
     read_raw_records,
     read_records,
     read_vehicles,
@@ -54,3 +60,15 @@ def year_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.adopt(VEHICLES, read_vehicles(spark, sf_dir))
     return in_years(warehouse.dataset(VEHICLES).read(), SLICED_YEARS)
+
+
+def load_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the three downloads, printing rows and seconds meanwhile, and return these reports."""
+    warehouse = Warehouse.scratch(spark)
+
+    def reports(dataset: Dataset) -> DataFrame:
+        progress = LoadProgress(spark, dataset, print)
+        load(warehouse, dataset, read_raw(spark, sf_dir, dataset), progress=progress)
+        return progress.reports()
+
+    return reduce(DataFrame.union, run_together(spark, reports, DATASETS))

@@ -24,3 +24,9 @@ def in_years(rows: DataFrame, years: Collection[int]) -> DataFrame:
         first, last = datetime.date(min(years), 1, 1), datetime.date(max(years), 12, 31)
         rows = rows.where(F.col("crash_date").between(first, last))
     return with_year(rows).where(F.col("year").isin(*years))
+
+
+def months_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The years and months that some row is dated in. The calendar bounds what is collected."""
+    months = rows.select(F.year("crash_date"), F.month("crash_date")).dropna().distinct()
+    return list(map(tuple, months.collect()))

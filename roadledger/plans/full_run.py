@@ -20,12 +20,19 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Load all downloads, rebuild the marts, publish the cards and return their answers.
 
-    All downloads are opened, which checks their columns, before anything is written. The marts
-    are rebuilt only once every load has succeeded, so they never mix old and new data.
+    The marts are rebuilt only once every load has succeeded, so they never mix old and new data.
+    They span all reporting years, whichever ``years`` are loaded.
     """
+    load_downloads(warehouse, open_download, years)
+    marts = rebuild_marts(warehouse, warehouse.records())
+    publish_cards(warehouse)
+    return answer_cards(marts)
+
+
+def load_downloads(
+    warehouse: Warehouse, open_download: OpenDownload, years: Collection[int] = REPORTING_YEARS
+) -> None:
+    """Replace ``years`` of all datasets. Every download is checked before anything is written."""
     spark = warehouse.spark
     raw = dict(zip(DATASETS, run_together(spark, open_download, DATASETS)))
     run_together(spark, lambda dataset: load(warehouse, dataset, raw[dataset], years), DATASETS)
-    marts = rebuild_marts(warehouse, warehouse.records(), years)
-    publish_cards(warehouse)
-    return answer_cards(marts)

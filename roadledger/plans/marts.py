@@ -15,17 +15,14 @@ from roadledger.functions.clock import crash_hour
 from roadledger.functions.measures import or_zero, percent, total
 from roadledger.operators.id_counts import count_ids
 from roadledger.operators.years import in_years
-from roadledger.session import run_together
 from roadledger.sources.datasets import REPORTING_YEARS
+from roadledger.sources.mart_store import MartStore
 from roadledger.sources.tables import Records
 from roadledger.sources.warehouse import Warehouse
 
 Years = Collection[int]
 
-HOURLY_SCHEMA = (
-    "year int, month int, hour int, time_interval string,"
-    " all_amount bigint, injured_am bigint, killed_am bigint"
-)
+HOURLY_FIGURES = ("all_amount", "injured_am", "killed_am")
 
 
 def crash_completeness(crashes: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
@@ -193,15 +190,13 @@ CONTROL_COLUMNS = {
 
 
 def rebuild_marts(
-    warehouse: Warehouse, records: Records, years: Years = REPORTING_YEARS
+    warehouse: Warehouse,
+    records: Records,
+    years: Years = REPORTING_YEARS,
+    names: Collection[str] = tuple(MARTS),
 ) -> dict[str, DataFrame]:
-    """Rebuild all marts side by side, as none reads another. Returns them as stored, by name."""
-
-    def rebuild(name: str) -> tuple[str, DataFrame]:
-        return name, warehouse.save_mart(name, MARTS[name](records, years))
-
-    warehouse.create_namespace()
-    return dict(run_together(warehouse.spark, rebuild, list(MARTS)))
+    """Rebuild the marts, and return them as stored. If one fails, all stay as they were."""
+    return MartStore(warehouse).publish({name: MARTS[name](records, years) for name in names})
 
 
 def control_totals(marts: dict[str, DataFrame]) -> DataFrame:

@@ -7,12 +7,14 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.loading.landed import append_files
 from roadledger.plans import cards, marts, requests, row_counts
-from roadledger.session import run_together
-from roadledger.sources.datasets import CRASHES, DATASETS
+from roadledger.sources.datasets import CRASHES
+from roadledger.sources.mart_store import MartStore
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import (
     read_crashes,
+    read_landed_files,
     read_load_requests,
     read_persons,
     read_raw,
@@ -27,27 +29,26 @@ RELOADED_YEARS = (2013, 2022, 2023)
 def mart_dataset_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the yearly mart of dataset sizes and gaps. Its ``_%`` columns return as ``_pct``."""
     overview = marts.dataset_overview(read_records(spark, sf_dir))
-    stored = Warehouse.scratch(spark).save_mart("dataset_overview", overview)
-    return stored.toDF(*(name.replace("_%", "_pct") for name in stored.columns)).orderBy("year")
+    return _as_report(_published("dataset_overview", overview))
 
 
 def mart_crashes_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the mart of crashes and casualties by year, month and hour of day."""
     hourly = marts.crashes_per_hour(read_crashes(spark, sf_dir))
-    stored = Warehouse.scratch(spark).save_mart("crashes_per_hour", hourly)
+    stored = _published("crashes_per_hour", hourly)
     return stored.orderBy("year", "month", F.asc_nulls_last("hour"))
 
 
 def mart_sum_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the mart of joint counts by year, injured, borough, vehicle type and factor."""
     counts = marts.joint_counts(read_crashes(spark, sf_dir))
-    return Warehouse.scratch(spark).save_mart("sum_all", counts)
+    return _published("sum_all", counts)
 
 
 def mart_dangerous_intersections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the mart of the ten street pairs with the most crashes."""
     worst = marts.dangerous_intersections(read_crashes(spark, sf_dir))
-    return Warehouse.scratch(spark).save_mart("dangerous_intersections", worst)
+    return _published("dangerous_intersections", worst)
 
 
 def rebuild_all_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +121,22 @@ def reload_crash_years(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_load_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the three tables, then work through the queue of requests."""
     warehouse = Warehouse.scratch(spark)
-    stored = dict(zip(DATASETS, read_records(spark, sf_dir)))
-    run_together(spark, lambda dataset: warehouse.adopt(dataset, stored[dataset]), DATASETS)
+    warehouse.adopt_all(read_records(spark, sf_dir))
     open_download = cache(partial(read_raw, spark, sf_dir))
     return requests.run_queue(warehouse, open_download, read_load_requests(spark, sf_dir))
+
+
+def landed_files_to_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the three tables, add each landed file once, and give the rebuilt overview mart."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.adopt_all(read_records(spark, sf_dir))
+    append_files(warehouse, read_landed_files(spark, sf_dir))
+    return _as_report(marts.rebuild_marts(warehouse, warehouse.records())["dataset_overview"])
+
+
+def _published(name: str, mart: DataFrame) -> DataFrame:
+    return MartStore(Warehouse.scratch(mart.sparkSession)).publish({name: mart})[name]
+
+
+def _as_report(overview: DataFrame) -> DataFrame:
+    return overview.toDF(*(name.replace("_%", "_pct") for name in overview.columns)).orderBy("year")

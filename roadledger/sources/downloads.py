@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from roadledger.sources.csv_files import CsvFiles
 from roadledger.sources.datasets import Dataset
-from roadledger.sources.large_csv import has_oversized_file, read_in_splits
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces belong to values.
 CSV_DIALECT = {
@@ -18,9 +15,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Fail on a file whose header differs from the schema, rather than read it by position. Records end
-# at LF: left to detect CRLF, Spark alters quoted line breaks and runs mixed line ends together.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "multiLine": "true", "lineSep": "\n"}
+# The column that holds the text of a record whose values cannot be told apart.
+MALFORMED = "malformed"
 
 
 class MissingColumnsError(ValueError):
@@ -28,63 +24,21 @@ class MissingColumnsError(ValueError):
 
 
 def read_download(
-    spark: SparkSession, dataset: Dataset, path: str, whole_file_bytes: int = 256 * 2**20
+    spark: SparkSession, dataset: Dataset, paths: str | list[str], may_be_blank: bool = False
 ) -> DataFrame:
-    """The raw columns of a download: one CSV file, or a folder of files with the same header.
+    """The raw columns of a download, as text: one CSV file, or any number in any column order.
 
-    The header is checked at once, and :class:`MissingColumnsError` is raised if it falls short.
-    Columns are found by name and declared as text, so no type is guessed from the data.
+    Every header is checked at once, and :class:`MissingColumnsError` is raised if one falls short
+    or, unless the download ``may_be_blank``, if there is none. Absent optional columns are null.
 
-    Quoted values may hold line breaks, so each file is read by one task. Files beyond
-    ``whole_file_bytes`` are split all the same, if they are too few to keep the cluster busy.
+    A record with too many values or an unclosed quote has nothing but its text, as ``malformed``.
     """
-    schema = declare_schema(dataset, read_header(spark, path))
-    rows = None
-    if has_oversized_file(spark, path, whole_file_bytes):
-        rows = read_in_splits(spark, path, schema, CSV_READ_OPTIONS)
-    if rows is None:
-        rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return select_raw_columns(dataset, rows)
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first in a folder. The last keeps a line's CR."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-
-
-def declare_schema(dataset: Dataset, header: Sequence[str]) -> StructType:
-    """The all-text schema of files with this header, which must name every required column."""
-    missing = [name for name in dataset.required_headers if name not in _positions(header)]
-    if missing:
-        raise MissingColumnsError(f"the {dataset.name} download lacks {', '.join(missing)}")
-    return StructType([StructField(name, StringType()) for name in header])
-
-
-def select_raw_columns(dataset: Dataset, file_rows: DataFrame) -> DataFrame:
-    """Keep the columns that are loaded, under their raw names. Absent optional ones are null."""
-    positions = _positions(file_rows.columns)
-    # Header names can hold any character, so values are addressed by their position.
-    numbered = file_rows.toDF(*(f"value_{number}" for number in range(len(file_rows.columns))))
-
-    def at(position: int | None) -> Column:
-        name = f"value_{position}"
-        return F.col(name) if name in numbered.columns else F.lit(None).cast("string")
-
-    def without_line_end(position: int | None) -> Column:
-        """A CRLF leaves its CR on the record's last value, in whichever column that is."""
-        value = at(position)
-        if position is None:
-            return value
-        has_line_end = value.endswith("\r") & at(position + 1).isNull()
-        return F.when(has_line_end, F.left(value, F.length(value) - 1)).otherwise(value)
-
-    is_blank_line = at(0).eqNullSafe("\r") & at(1).isNull()
-    values = (without_line_end(positions.get(dataset.header(name))) for name in dataset.raw_columns)
-    return numbered.where(~is_blank_line).select(*values).toDF(*dataset.raw_columns)
-
-
-def _positions(header: Sequence[str]) -> dict[str, int]:
-    return {name.removesuffix("\r"): position for position, name in enumerate(header)}
+    files = CsvFiles(spark, paths)
+    for header in files.headers or ([] if may_be_blank else [()]):
+        if missing := [name for name in dataset.required_headers if name not in header]:
+            raise MissingColumnsError(f"the {dataset.name} download lacks {', '.join(missing)}")
+    rows = files.read([dataset.header(name) for name in dataset.raw_columns])
+    return rows.toDF(*dataset.raw_columns, MALFORMED)
 
 
 def write_download(dataset: Dataset, raw: DataFrame, path: str, rows_per_file: int = 0) -> None:

@@ -1,8 +1,10 @@
-"""Looking at files and folders, on any file system that Spark can read."""
+"""Working with files and folders, on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,38 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def without_wildcards(location: str) -> str:
+    """A file's path as readers must be given it, since they take paths for patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file, or nothing if there is no such file."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+
+
+def move_files(spark: SparkSession, folder: str, pattern: str, target_folder: str) -> None:
+    """Move the files that match ``pattern`` in ``folder`` to the same places in another."""
+    file_system, matching = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
+    for status in file_system.globStatus(matching) or ():
+        source = status.getPath()
+        levels = source.toString().split("/")[-1 - pattern.count("/") :]
+        _, target = _locate(spark, "/".join([target_folder, *levels]))
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
 class TemporaryFolder:
     """A folder with a new name in ``parent``. That folder alone goes when Spark exits."""
 

@@ -5,6 +5,7 @@
     <root>/crashes.parquet/year=2021/...    likewise vehicles and persons
     <root>/<side table>.parquet/...         quarantine, history and the like
     <root>/marts/<mart>/...                 also in the catalog as <namespace>.<mart>
+    <root>/deliveries/...                   landed files on their way into the tables
     <root>/progress/<stream>/...            checkpoints of the streaming jobs
 
 A warehouse is thus also a folder of input tables, and every report can be run on it.
@@ -13,7 +14,7 @@ A warehouse is thus also a folder of input tables, and every report can be run o
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.operators.years import with_year
-from roadledger.session import shuffle_partitions
+from roadledger.session import run_together, shuffle_partitions
 from roadledger.sources.datasets import DATASETS, Dataset
 from roadledger.sources.files import path_exists
 from roadledger.sources.scratch import scratch_folder
@@ -49,6 +50,20 @@ class Table:
         stored = self.spark.read.schema(self.schema).parquet(self.path)
         return stored if stored.columns == self.schema.names else stored.select(self.schema.names)
 
+    def read_partition(self, partition: Partition) -> DataFrame:
+        """One partition's rows, without the ``split_by`` columns. No other folder is listed."""
+        columns = StructType([field for field in self.schema if field.name not in self.split_by])
+        return Table(self.spark, self._folder(partition), columns).read()
+
+    def files(self) -> DataFrame:
+        """The ``length`` and the ``split_by`` columns of each data file."""
+        schema = ", ".join(("length bigint", *(f"{name} int" for name in self.split_by)))
+        none = self.spark.createDataFrame([], schema).limit(0)
+        if not path_exists(self.spark, self.path):
+            return none
+        listed = self.spark.read.load(self.path, "binaryFile")
+        return none.unionByName(listed, allowMissingColumns=True).select(none.columns)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
         self._clustered(rows).write.mode("append").partitionBy(*self.split_by).parquet(self.path)
@@ -61,16 +76,23 @@ class Table:
         """Make ``rows``, which lack the ``split_by`` columns, the content of one partition."""
         rows.write.mode("overwrite").parquet(self._folder(partition))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
         """Make ``rows`` the whole content of ``partitions``, and return how many there are.
 
         All rows must lie in those partitions; the files of others are not touched. Spark stages
         the new files and empties a partition only when they are ready to move in. A failed job
         thus leaves the old rows in place, and ``rows`` may be read from this very table. Spark
         skips partitions that get no rows, which would keep them stale; these are emptied here.
+
+        The rows pass through ``watch`` in the tasks that write them.
         """
         written = Observation()
-        counted = self._clustered(rows).observe(
+        counted = watch(self._clustered(rows)).observe(
             written,
             F.count("*").alias("rows"),
             F.collect_set(F.concat_ws("/", *self.split_by)).alias("partitions"),
@@ -138,36 +160,16 @@ class Warehouse:
         """Start a dataset's table from rows that are typed already."""
         self.dataset(dataset).overwrite(with_year(rows))
 
+    def adopt_all(self, records: Records) -> None:
+        """:meth:`adopt` the three datasets side by side."""
+        run_together(self.spark, lambda pair: self.adopt(*pair), list(zip(DATASETS, records)))
+
     def save(self, name: str, rows: DataFrame, split_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a side table in place of its earlier version, and read it back."""
         table = self.table(name, rows.schema, split_by)
         table.overwrite(rows)
         return table.read()
 
-    def create_namespace(self) -> None:
-        """Make the marts' namespace in the catalog, unless it is there."""
-        self.spark.sql(
-            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            args={"name": self.namespace, "folder": self.path("marts")},
-        )
-
-    def save_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a mart in place of its earlier version, where SQL clients can find it by name."""
-        self.create_namespace()
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.option("path", self.mart_path(name)).saveAsTable(self.mart_name(name))
-        # A stream writes from a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self.mart_name(name))
-        return self.spark.table(self.mart_name(name))
-
-    def mart(self, name: str) -> DataFrame:
-        """A stored mart. It is read from its folder, so no lasting catalog is needed."""
-        return self.spark.read.parquet(self.mart_path(name))
-
-    def mart_path(self, name: str) -> str:
-        """The folder that holds a mart."""
-        return self.path(f"marts/{name}")
-
     def mart_name(self, name: str) -> str:
         """The name that SQL clients know a mart by."""
         return f"{self.namespace}.{name}"

@@ -1,9 +1,10 @@
 """Runs of crashes on one street in quick succession.
 
 Session windows would keep all runs of the busiest road under one key, and without a watermark they
-emit every run again in every batch. Here runs are kept per street and day, of which there are a few
-dozen at most, and a batch rewrites only the days that it touches. Reading joins the runs that cross
-midnight.
+emit every run again in every batch. Here the state store sums up each street's crashes per *slot*,
+which is as long as the longest pause, so a slot's crashes always share a run. A batch reads and
+logs only the slots that it touches, however late its rows are. Reading joins neighbouring slots
+within each day, and then the runs that cross midnight.
 """
 
 from __future__ import annotations
@@ -19,37 +20,37 @@ from roadledger.functions.measures import totals
 from roadledger.functions.text import tidy
 from roadledger.operators.series import number_runs
 from roadledger.sources.warehouse import Table, Warehouse
-from roadledger.streaming.sinks import Streams, batch_table, cached, entries_before, newest_entries
+from roadledger.streaming.sinks import BATCH, Streams, batch_table
 
 LONGEST_PAUSE_SECONDS = 1800
 
 STREET_DAY = ("crash_date", "street")
-RUN_SCHEMA = (
-    "crash_date date, street string, first bigint, last bigint, crash_count bigint, injured bigint"
+SLOT = (*STREET_DAY, "run")
+SUMS = ("first", "last", "crash_count", "injured")
+SLOT_SCHEMA = (
+    "crash_date date, street string, run bigint,"
+    " first bigint, last bigint, crash_count bigint, injured bigint"
 )
 
 
 def start_street_runs(streams: Streams, crashes: DataFrame) -> StreamingQuery:
-    """Merge each batch of crashes into the runs of their streets. A late crash can join two."""
-    table = _runs(streams.warehouse)
+    """Add each batch of crashes to the slots of their streets. A late crash can join two runs."""
+    table = _slots(streams.warehouse)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Crashes in one slot always share a run, so they are merged before any sorting.
-        slot = F.floor(F.col("first") / LONGEST_PAUSE_SECONDS)
-        with cached(_merge(batch.withColumn("run", slot), STREET_DAY)) as arrived:
-            known = entries_before(table, batch_id, arrived, STREET_DAY)
-            table.overwrite_partition((batch_id,), _join(arrived.unionByName(known), STREET_DAY))
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.overwrite_partition((batch_id,), changed)
 
     single_crashes = crashes.where(has_valid_time()).select(
         "crash_date",
         tidy("on_street_name").alias("street"),
+        F.floor(crash_moment() / LONGEST_PAUSE_SECONDS).alias("run"),
         crash_moment().alias("first"),
         crash_moment().alias("last"),
         F.lit(1).alias("crash_count"),
         "injured",
     )
-    named = single_crashes.where(F.isnotnull("street"))
-    return streams.for_each_batch("street_runs", named, "append", write)
+    slots = _merge(single_crashes.where(F.isnotnull("street")), STREET_DAY)
+    return streams.for_each_batch("street_runs", slots, "update", write)
 
 
 def street_bursts(warehouse: Warehouse, fewest_crashes: int = 3) -> DataFrame:
@@ -58,10 +59,12 @@ def street_bursts(warehouse: Warehouse, fewest_crashes: int = 3) -> DataFrame:
     near_midnight = (F.pmod("first", F.lit(SECONDS_PER_DAY)) < LONGEST_PAUSE_SECONDS) | (
         F.pmod("last", F.lit(SECONDS_PER_DAY)) >= SECONDS_PER_DAY - LONGEST_PAUSE_SECONDS
     )
-    # Runs only grow, so a day that had a run of interest has one in its newest entry too.
-    of_interest = _runs(warehouse).read().where(is_burst | near_midnight)
+    newest = F.max_by(F.struct(*SUMS), BATCH).alias("newest")
+    # A street's day has a few dozen slots, so one shuffle serves both steps.
+    logged = _slots(warehouse).read().repartition(*STREET_DAY)
+    runs = _join(logged.groupBy(*SLOT).agg(newest).select(*STREET_DAY, "newest.*"), STREET_DAY)
     return (
-        _join(newest_entries(of_interest, STREET_DAY), ["street"])
+        _join(runs.where(is_burst | near_midnight), ["street"])
         .where(is_burst)
         .select(
             "street",
@@ -73,8 +76,8 @@ def street_bursts(warehouse: Warehouse, fewest_crashes: int = 3) -> DataFrame:
     )
 
 
-def _runs(warehouse: Warehouse) -> Table:
-    return batch_table(warehouse, "street_runs", RUN_SCHEMA)
+def _slots(warehouse: Warehouse) -> Table:
+    return batch_table(warehouse, "street_slots", SLOT_SCHEMA)
 
 
 def _join(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,4 +86,4 @@ def _join(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _merge(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     ends = (F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy(*keys, "run").agg(*ends, *totals("crash_count", "injured")).drop("run")
+    return runs.groupBy(*keys, "run").agg(*ends, *totals("crash_count", "injured"))

@@ -1,4 +1,4 @@
-"""Loading downloads as they land, and keeping the hourly mart current."""
+"""Adding what streams in to the stored tables, and keeping the hourly mart current."""
 
 from __future__ import annotations
 
@@ -7,57 +7,60 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from roadledger.changes.hourly import add_crashes, hourly_mart, recount_months
 from roadledger.loading.audit import with_drop_reason
 from roadledger.loading.ingest import loadable_rows
-from roadledger.plans.marts import HOURLY_SCHEMA, crashes_per_hour
-from roadledger.sources.datasets import REPORTING_YEARS, Dataset
-from roadledger.sources.warehouse import BY_YEAR, Table, Warehouse
+from roadledger.operators.years import months_of, with_year
+from roadledger.sources.datasets import CRASHES, REPORTING_YEARS, Dataset
+from roadledger.sources.downloads import MALFORMED, read_download
+from roadledger.sources.files import without_wildcards
+from roadledger.sources.mart_store import HOURLY_MART
+from roadledger.sources.warehouse import Table, Warehouse
 from roadledger.streaming.sinks import Streams
 
-HOURLY_MART = "crashes_per_hour"
-
-
-def streamed_table(warehouse: Warehouse, dataset: Dataset) -> Table:
-    """The typed rows that have streamed in, split by year.
-
-    It is apart from the table that batch loads write, since these replace whole years.
-    """
-    return warehouse.table(f"streamed_{dataset.name}", f"{dataset.schema}, year int", BY_YEAR)
-
 
 def quarantine_table(warehouse: Warehouse, dataset: Dataset) -> Table:
-    """The raw rows that were dropped for their date, each with its ``drop_reason``."""
-    columns = ", ".join(f"{name} string" for name in dataset.raw_columns)
-    return warehouse.table(f"streamed_{dataset.name}_quarantine", f"{columns}, drop_reason string")
+    """The raw rows that were dropped for their date or as malformed, with their ``drop_reason``."""
+    columns = (f"{name} string" for name in (*dataset.raw_columns, MALFORMED, "drop_reason"))
+    return warehouse.table(f"streamed_{dataset.name}_quarantine", ", ".join(columns))
 
 
 def start_ingest(
-    streams: Streams, dataset: Dataset, raw: DataFrame, years: Collection[int] = REPORTING_YEARS
-) -> list[StreamingQuery]:
-    """Send every row of a stream of downloads either to the typed table or to the quarantine."""
-    warehouse = streams.warehouse
-    loaded = loadable_rows(dataset, raw, years)
-    dropped = with_drop_reason(raw, years).where(F.isnotnull("drop_reason"))
-    return [
-        streams.append(f"ingest_{dataset.name}", loaded, streamed_table(warehouse, dataset)),
-        streams.append(f"quarantine_{dataset.name}", dropped, quarantine_table(warehouse, dataset)),
-    ]
+    streams: Streams, dataset: Dataset, files: DataFrame, years: Collection[int] = REPORTING_YEARS
+) -> StreamingQuery:
+    """Send every record of a stream of CSV ``files`` to its stored table, or to quarantine."""
+    warehouse, name = streams.warehouse, f"ingest_{dataset.name}"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch has a fixed number of files at most.
+        paths = [without_wildcards(file.path) for file in batch.collect()]
+        if paths:
+            raw = read_download(warehouse.spark, dataset, paths, may_be_blank=True)
+            reason = F.when(F.isnull(MALFORMED), F.col("drop_reason")).otherwise(MALFORMED)
+            dropped = with_drop_reason(raw, years).withColumn("drop_reason", reason)
+            additions = [
+                (warehouse.dataset(dataset), loadable_rows(dataset, raw, years)),
+                (quarantine_table(warehouse, dataset), dropped.where(F.isnotnull("drop_reason"))),
+            ]
+            streams.delivery(name, batch_id).append(additions)
+
+    return streams.for_each_batch(name, files, "append", write)
 
-def start_hourly_mart(
-    streams: Streams, crashes: DataFrame, years: Collection[int] = REPORTING_YEARS
-) -> StreamingQuery:
-    """Rewrite the hourly mart after each batch. Its 300 rows a year are all the state there is."""
 
-    def write(mart: DataFrame, _: int) -> None:
-        streams.warehouse.save_mart(HOURLY_MART, mart)
+def start_hourly_mart(streams: Streams, crashes: DataFrame) -> StreamingQuery:
+    """Add each batch of typed crashes to the stored ones, and to the hourly mart's months.
 
-    return streams.for_each_batch(HOURLY_MART, crashes_per_hour(crashes, years), "complete", write)
+    A batch that comes again after a stop may be in the mart already, so its months are recounted.
+    """
+    warehouse = streams.warehouse
+    hourly_mart(warehouse)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        additions = [(warehouse.dataset(CRASHES), with_year(batch))]
+        if streams.delivery(HOURLY_MART, batch_id).append(additions):
+            add_crashes(warehouse, batch, months_of(batch))
+        else:
+            recount_months(warehouse, months_of(batch))
 
-def hourly_mart(warehouse: Warehouse) -> DataFrame:
-    """The hourly mart as of the last batch. It is empty until the first."""
-    schema = StructType.fromDDL(HOURLY_SCHEMA)
-    return Table(warehouse.spark, warehouse.mart_path(HOURLY_MART), schema).read()
+    return streams.for_each_batch(HOURLY_MART, crashes, "append", write)

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
-
-from roadledger.sources.datasets import Dataset
-from roadledger.sources.downloads import CSV_READ_OPTIONS, declare_schema, select_raw_columns
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_BATCH = 1000
 
 
@@ -21,18 +16,13 @@ def stream_rows(
     return _landing(spark, schema, files_per_batch).parquet(folder)
 
 
-def stream_downloads(
-    spark: SparkSession,
-    dataset: Dataset,
-    header: Sequence[str],
-    folder: str,
-    files_per_batch: int = FILES_PER_BATCH,
+def stream_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The raw columns of the CSV files that land in ``folder``. Another header stops the stream."""
-    reader = _landing(spark, declare_schema(dataset, header), files_per_batch)
-    return select_raw_columns(dataset, reader.options(**CSV_READ_OPTIONS).csv(folder))
+    """The ``path`` of each file that lands in ``folder``. Reading it is left to the job."""
+    return _landing(spark, FILE_SCHEMA, files_per_batch).load(folder, "binaryFile").select("path")
 
 
-def _landing(spark: SparkSession, schema: StructType | str, files: int) -> DataStreamReader:
+def _landing(spark: SparkSession, schema: str, files: int) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files, recursiveFileLookup=True)

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.sources.datasets import CRASHES, DATASETS, PERSONS, UPDATE_SCHEMA, Dataset
-from roadledger.sources.downloads import read_header
 from roadledger.streaming import bursts, casualties, feed, ingest, totals
-from roadledger.streaming.inputs import stream_downloads, stream_rows
+from roadledger.streaming.inputs import stream_files, stream_rows
 from roadledger.streaming.sinks import Streams
 
 
@@ -28,9 +27,8 @@ class LandingArea:
     root: str
 
     def downloads(self, dataset: Dataset) -> DataFrame:
-        """A dataset's CSV files. The first must have landed, as it gives the header of all."""
-        folder = f"{self.root}/raw_{dataset.name}"
-        return stream_downloads(self.spark, dataset, read_header(self.spark, folder), folder)
+        """The paths of a dataset's CSV files."""
+        return stream_files(self.spark, f"{self.root}/raw_{dataset.name}")
 
     def typed(self, dataset: Dataset) -> DataFrame:
         """A dataset's typed rows."""
@@ -42,7 +40,7 @@ class LandingArea:
 
 
 def _ingest(dataset: Dataset, streams: Streams, area: LandingArea) -> list[StreamingQuery]:
-    return ingest.start_ingest(streams, dataset, area.downloads(dataset))
+    return [ingest.start_ingest(streams, dataset, area.downloads(dataset))]
 
 
 def _amendment_alerts(streams: Streams, area: LandingArea) -> list[StreamingQuery]:

@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadledger.session import is_local, temporary_settings
+from roadledger.sources.deliveries import Delivery
 from roadledger.sources.warehouse import Table, Warehouse
 
 BATCH = "batch"
@@ -47,6 +47,10 @@ class Streams:
         """Call ``write`` with each batch and its id. After a stop, a batch may come again."""
         return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def delivery(self, name: str, batch_id: int) -> Delivery:
+        """The way for one batch of a stream into tables that other jobs write too."""
+        return Delivery(self.warehouse, f"progress/{name}/deliveries/{batch_id}")
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.warehouse.path(f"progress/{name}")
@@ -73,24 +77,6 @@ def batch_table(warehouse: Warehouse, name: str, schema: str) -> Table:
     return warehouse.table(name, f"{schema}, {BATCH} bigint", (BATCH,))
 
 
-def newest_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of a batch table's rows, each key's from the last batch that wrote any for it."""
-    newest = F.max(BATCH).over(Window.partitionBy(*keys))
-    return entries.withColumn("newest", newest).where(f"{BATCH} = newest").drop(BATCH, "newest")
-
-
-def entries_before(table: Table, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What earlier batches last wrote for the ``keys`` that occur in ``batch``.
-
-    The first key should rise with time. Files outside of the batch's range of it are then skipped,
-    which for a feed of recent reports is nearly all of the history.
-    """
-    lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = F.col(keys[0]).between(lowest, highest)
-    earlier = table.read().where((F.col(BATCH) < batch_id) & in_range)
-    return newest_entries(earlier.join(batch.select(*keys), list(keys), "semi"), keys)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while they are used more than once."""

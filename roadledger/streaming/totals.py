@@ -1,23 +1,26 @@
 """Monthly borough totals that stay right while corrections change or move crashes.
 
 A correction must take its crash's old figures out of the totals, and Spark's streaming aggregates
-cannot take anything back. So each batch records which report replaces which, and the totals move
-by the difference.
+cannot take anything back. So the state store keeps each crash's current report, a report that wins
+emits its own figures and the negative of those it replaces, and the totals move by their sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadledger.changes.merge import latest_reports
 from roadledger.functions.measures import or_zero, totals
 from roadledger.functions.text import tidy
-from roadledger.operators.crashes import BY_CRASH
+from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.sources.datasets import UPDATE_ORDER
 from roadledger.sources.warehouse import Table, Warehouse
-from roadledger.streaming.sinks import BATCH, Streams, batch_table, cached, entries_before
+from roadledger.streaming.sinks import BATCH, Streams, batch_table
 
 GROUP = ("borough", "year", "month")
 FIGURES = ("crash_count", "injured", "killed")
@@ -25,39 +28,45 @@ FIGURES = ("crash_count", "injured", "killed")
 TOTALS_SCHEMA = (
     "borough string, year int, month int, crash_count bigint, injured bigint, killed bigint"
 )
-# A report starts with its stamp, so that of two reports the greater is the one that holds.
-_REPORT = f"struct<received_at timestamp, update_id bigint, {TOTALS_SCHEMA}>"
-CHANGE_SCHEMA = f"collision_id bigint, report {_REPORT}, replaced {_REPORT}"
+REPORT_SCHEMA = f"collision_id bigint, received_at bigint, update_id bigint, {TOTALS_SCHEMA}"
+# Ids are issued in sequence, so 2 ** 8 neighbours share an entry of the state and a call to Python.
+SHARED_ID_BITS = 8
+
+Frames = Iterator[pd.DataFrame]
 
 
 def start_borough_totals(streams: Streams, updates: DataFrame) -> StreamingQuery:
     """Write the totals over each crash's current report after every batch of updates."""
-    changes = batch_table(streams.warehouse, "report_changes", CHANGE_SCHEMA)
     snapshots = _snapshots(streams.warehouse)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        report = F.struct(*UPDATE_ORDER, *GROUP, *FIGURES).alias("report")
-        with cached(latest_reports(batch).select(*BY_CRASH, report)) as offered:
-            held = entries_before(changes, batch_id, offered, BY_CRASH)
-            held = held.select(*BY_CRASH, F.col("report").alias("replaced"))
-            compared = offered.join(held, list(BY_CRASH), "left")
-            changes.overwrite_partition(
-                (batch_id,), compared.where("replaced IS NULL OR report > replaced")
-            )
-        before = snapshots.read().where(F.col(BATCH) == batch_id - 1)
-        accepted = changes.read().where(F.col(BATCH) == batch_id)
-        snapshots.overwrite_partition((batch_id,), _moved(before, accepted))
-
-    counted = updates.select(
-        *BY_CRASH,
-        *UPDATE_ORDER,
+    def write(changes: DataFrame, batch_id: int) -> None:
+        before = snapshots.read_partition((batch_id - 1,))
+        moved = changes.union(before).groupBy(*GROUP).agg(*totals(*FIGURES))
+        snapshots.overwrite_partition((batch_id,), moved.where(F.col("crash_count") > 0))
+
+    reports = identified(updates).select(
+        "collision_id",
+        F.unix_micros("received_at").alias("received_at"),
+        "update_id",
         tidy("borough").alias("borough"),
         F.year("crash_date").alias("year"),
         F.month("crash_date").alias("month"),
         F.lit(1).cast("bigint").alias("crash_count"),
         *(or_zero(name).cast("bigint").alias(name) for name in ("injured", "killed")),
     )
-    return streams.for_each_batch("borough_totals", counted, "append", write)
+    changes = (
+        reports.mapInPandas(_latest_of_each_batch, REPORT_SCHEMA)
+        .withColumn("neighbours", F.shiftright("collision_id", SHARED_ID_BITS))
+        .groupBy("neighbours")
+        .applyInPandasWithState(
+            _replace_reports,
+            outputStructType=TOTALS_SCHEMA,
+            stateStructType=f"reports array<struct<{REPORT_SCHEMA}>>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    return streams.for_each_batch("borough_totals", changes, "append", write)
 
 
 def borough_totals(warehouse: Warehouse) -> DataFrame:
@@ -71,14 +80,27 @@ def _snapshots(warehouse: Warehouse) -> Table:
     return batch_table(warehouse, "borough_totals", TOTALS_SCHEMA)
 
 
-def _moved(before: DataFrame, changes: DataFrame) -> DataFrame:
-    added = changes.select("report.*")
-    withdrawn = changes.where(F.isnotnull("replaced")).select("replaced.*")
-    return (
-        before.select(*GROUP, *FIGURES)
-        .union(added.select(*GROUP, *FIGURES))
-        .union(withdrawn.select(*GROUP, *(-F.col(name) for name in FIGURES)))
-        .groupBy(*GROUP)
-        .agg(*totals(*FIGURES))
-        .where(F.col("crash_count") > 0)
-    )
+def _latest_of_each_batch(frames: Frames) -> Frames:
+    """Before the shuffle, so that a crash with a third of all updates sends only a few."""
+    for reports in frames:
+        yield reports.sort_values(list(UPDATE_ORDER)).drop_duplicates("collision_id", keep="last")
+
+
+def _replace_reports(_: tuple, frames: Frames, state: GroupState) -> Frames:
+    current = {report[0]: tuple(report) for report in (state.get[0] if state.exists else ())}
+    before = dict(current)
+    for frame in frames:
+        columns = (frame[name].tolist() for name in (*BY_CRASH, *UPDATE_ORDER, *GROUP, *FIGURES))
+        for report in zip(*columns):
+            # A report begins with its id and its stamp, and the later stamp holds.
+            if report[:3] > current.get(report[0], ())[:3]:
+                current[report[0]] = report
+    new, old = set(current.values()), set(before.values())
+    if new != old:
+        state.update((list(new),))
+        changes = [
+            (*report[3:6], *(sign * figure for figure in report[6:]))
+            for sign, reports in ((1, new - old), (-1, old - new))
+            for report in reports
+        ]
+        yield pd.DataFrame(changes, columns=[*GROUP, *FIGURES])

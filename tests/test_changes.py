@@ -2,9 +2,10 @@
 
 import pytest
 
-from roadledger.changes import hourly
+from roadledger.changes.corrections import apply_corrections
 from roadledger.changes.history import version_history
-from roadledger.changes.merge import merge_updates, unapplied_updates
+from roadledger.changes.hourly import hourly_mart
+from roadledger.changes.merge import merge_updates, merged_crashes, unapplied_updates
 from roadledger.sources.datasets import CRASHES
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, instant, update
@@ -21,8 +22,8 @@ NEWER = update(8, "2023-06-02", crash(1, "2021-07-01"))
 NAMELESS = update(7, "2023-06-03", crash(None, "2012-03-01"))
 
 
-def files(table, folder):
-    return [name for name in table.read().inputFiles() if folder in name]
+def files(rows, folder):
+    return [name for name in rows.inputFiles() if folder in name]
 
 
 @pytest.mark.parametrize(
@@ -32,29 +33,29 @@ def files(table, folder):
 )
 def test_the_latest_report_wins_however_the_feed_is_merged(spark, warehouse, deliveries):
     warehouse.adopt(CRASHES, frame(spark, "crashes", STORED))
-    untouched = files(warehouse.dataset(CRASHES), "year=2012")
+    untouched = files(warehouse.dataset(CRASHES).read(), "year=2012")
     for delivery in deliveries:
-        merged = merge_updates(warehouse, frame(spark, "crash_updates", delivery))
+        merge_updates(warehouse, frame(spark, "crash_updates", delivery))
+    merged = merged_crashes(warehouse).read()
     assert rows_of(merged, "collision_id", "year", "injured", "update_id") == [
         (1, 2021, None, 8),
         (2, 2020, None, None),
         (3, 2012, None, None),
         (None, 2020, None, None),
     ]
-    assert files(warehouse.dataset(CRASHES), "year=2012") == untouched
+    assert files(warehouse.dataset(CRASHES).read(), "year=2012") == untouched
     assert rows_of(unapplied_updates(warehouse).read(), "update_id") == [(7,)]
 
 
 def test_only_touched_months_of_the_hourly_mart_are_rewritten(spark, warehouse):
-    crashes, table = frame(spark, "crashes", STORED), hourly.hourly_table(warehouse)
-    hourly.build_months(table, crashes)
-    untouched = files(table, "year=2020/month=4")
+    warehouse.adopt(CRASHES, frame(spark, "crashes", STORED))
+    untouched = files(hourly_mart(warehouse), "year=2020/in_month=4")
     updates = frame(spark, "crash_updates", [OLDER, NEWER, NAMELESS])
-    rebuilt = hourly.refresh_months(table, crashes, updates)
+    rebuilt = apply_corrections(warehouse, updates)
     assert sorted(rebuilt) == [(2019, 3), (2020, 3), (2021, 7)]
-    months = rows_of(table.read(), "year", "month", "all_amount")
+    months = rows_of(hourly_mart(warehouse), "year", "month", "all_amount")
     assert months == [(2012, 3, 1), (2020, 3, 1), (2020, 4, 1), (2021, 7, 1)]
-    assert files(table, "year=2020/month=4") == untouched != []
+    assert files(hourly_mart(warehouse), "year=2020/in_month=4") == untouched != []
 
 
 def test_only_a_real_change_opens_a_version(spark):

@@ -36,14 +36,28 @@ def test_from_downloads_to_dashboard_and_on_through_a_correction(roadledger, tmp
     correction = update(1, "2023-06-01", crash(2, "2021-04-01", injured=3))
     pq.write_table(as_arrow("crash_updates", [correction]), tmp_path / "feed.parquet")
     roadledger("merge", tmp_path / "feed.parquet")
+    merged = roadledger("dashboard")
     roadledger("build-marts")
-    assert "|by_month|2021-04|1|3|" in roadledger("dashboard")
+    assert "|by_month|2021-04|1|3|" in merged == roadledger("dashboard")
     assert "|2021|" in roadledger("sql", "SELECT max(year) FROM crashes JOIN sum_all USING (year)")
 
     roadledger("--output", tmp_path / "result", "query", "child_timestamp_mismatches")
     assert pq.read_table(tmp_path / "result")["other_year"].to_pylist() == [True, True]
 
 
+def test_the_dashboard_stays_whole_after_a_partial_run_and_a_stream(roadledger, tmp_path):
+    whole = roadledger("run", tmp_path / "downloads")
+    assert roadledger("run", tmp_path / "downloads", "--years", "2020") == whole
+
+    (tmp_path / "landing/crashes").mkdir(parents=True)
+    pq.write_table(as_arrow("crashes", [crash(9, "2020-03-05")]), tmp_path / "landing/crashes/new")
+    roadledger("stream", "hourly_mart", tmp_path / "landing")
+    streamed = roadledger("dashboard")
+    roadledger("build-marts")
+    assert "|by_month|2020-03|2|0|" in streamed == roadledger("dashboard")
+    assert "|2020|2|1|" in roadledger("compact", "C")
+
+
 def test_single_loads(roadledger, tmp_path):
     roadledger("load", "V", tmp_path / "downloads/vehicles.csv", "--load-id", "first")
     roadledger("request", "C reload", tmp_path / "downloads", "--years", "2020")
@@ -60,13 +74,13 @@ def test_tables_per_year_are_taken_over(roadledger, tmp_path):
 def test_a_stream_ends_when_it_has_caught_up(roadledger, tmp_path):
     write_csv(tmp_path / "landing/raw_crashes/first.csv", CRASHES, ROWS)
     roadledger("stream", "ingest_crashes", tmp_path / "landing")
-    assert pq.read_table(tmp_path / "store/streamed_crashes.parquet").num_rows == 2
+    assert pq.read_table(tmp_path / "store/crashes.parquet").num_rows == 2
 
 
 def test_a_folder_of_files_loads_and_names_its_defective_ones(roadledger, tmp_path):
     output = roadledger("load-files", "C", tmp_path / "downloads")
     assert "persons.csv|missing_columns" in output and "crashes.csv" not in output
-    assert pq.read_table(tmp_path / "store/landed_crashes.parquet").num_rows == 2
+    assert pq.read_table(tmp_path / "store/crashes.parquet").num_rows == 2
 
 
 def test_refusals_are_explained(roadledger, tmp_path):

@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadledger.loading import landed, queries
 from roadledger.loading.ingest import load, load_csv, loadable_rows
+from roadledger.loading.progress import LoadProgress
 from roadledger.loading.resumable import finished_years, load_resumably
 from roadledger.loading.year_tables import combine_year_tables
 from roadledger.session import small_frame, temporary_settings
@@ -20,7 +22,7 @@ from roadledger.sources.datasets import CRASHES, DATASET_BY_KIND, DATASETS, REPO
 from roadledger.sources.downloads import MissingColumnsError, read_download, write_download
 from roadledger.sources.tables import read_landed_files, read_raw
 from tests.support.results import ask, assert_same_rows, plan_of, rows_of
-from tests.support.tables import crash, frame, instant, read_table, write_csv
+from tests.support.tables import crash, day, frame, instant, read_table, write_csv
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}
 
@@ -58,6 +60,73 @@ def test_a_csv_download_loads_as_typed_rows(spark, tables, warehouse, caplog):
     assert f"loaded {len(expected)} rows of crashes" in caplog.text
 
 
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_every_value_of_a_download_comes_through_csv(spark, city, messy, warehouse, dataset):
+    raw = read_raw(spark, city, dataset).unionByName(read_raw(spark, messy, dataset), True)
+    write_download(dataset, raw, warehouse.path("download"))
+    loaded = load_csv(warehouse, dataset, warehouse.path("download"))
+    assert_same_rows(loaded, rows_of(loadable_rows(dataset, raw, REPORTING_YEARS)))
+
+
+@pytest.mark.parametrize(
+    ("kind", "downloaded", "typed"),
+    [
+        (
+            "V",
+            ["Van ", "NA", "F", "Licensed", "2.0e3", "two", "", "None"],
+            ["Van ", None, "F", "Licensed", 2000, None, None, "None"],
+        ),
+        (
+            "P",
+            ["Ejected", "Head", "Killed", "n/a", "Helmet", "Bicyclist", "42.5", "M", "NA", "Glare"],
+            ["Ejected", "Head", "Killed", None, "Helmet", "Bicyclist", 42, "M", None, "Glare"],
+        ),
+    ],
+)
+def test_vehicles_and_persons_are_typed_by_column(warehouse, tmp_path, kind, downloaded, typed):
+    dataset = DATASET_BY_KIND[kind]
+    row = dict(zip(dataset.raw_columns, ["7", "8.0", "1/2/2020", "9:5", *downloaded], strict=True))
+    loaded = load_csv(warehouse, dataset, write_csv(tmp_path / "download.csv", dataset, [row]))
+    assert rows_of(loaded) == [(7, 8, day("2020-01-02"), "09:05:00", *typed, 2020)]
+
+
+def test_an_overlong_record_is_set_aside(spark, warehouse, tmp_path, caplog):
+    rows = [{"collision_id": n, "crash_date": "1/2/2020", "borough": f"van {n}"} for n in "12"]
+    path = Path(write_csv(tmp_path / "crashes.csv", CRASHES, rows))
+    path.write_bytes(path.read_bytes().replace(b"van 2", b"van, small"))
+    assert rows_of(load_csv(warehouse, CRASHES, str(path)), "collision_id") == [(1,)]
+    ((record,),) = rows_of(spark.read.parquet(warehouse.path("malformed_crashes.parquet")))
+    assert "van, small" in record and "set 1 malformed records" in caplog.text
+
+
+def test_a_load_reports_while_its_last_task_is_still_running(spark, warehouse, tmp_path):
+    heard = tmp_path / "heard"
+
+    def last_task_waits(batches):
+        for batch in batches:
+            give_up = time.monotonic() + 60
+            while batch[0][0].as_py() and not heard.exists():
+                assert time.monotonic() < give_up
+                time.sleep(0.05)
+            yield batch
+
+    ids = spark.range(0, 60, 1, 2).mapInArrow(last_task_waits, "id bigint")
+    raw = ids.selectExpr("id AS collision_id", "'1/2/2020' AS crash_date")
+    raw = raw.unionByName(frame(spark, "raw_crashes", []), allowMissingColumns=True)
+    progress = LoadProgress(spark, CRASHES, heard.write_text, rows_per_report=20)
+    load(warehouse, CRASHES, raw, progress=progress)
+    reports = rows_of(progress.reports())
+    assert [report[1:4] for report in reports] == [(1, 20, False), (2, 40, False), (3, 60, True)]
+    assert 0 < reports[0][4] < reports[1][4] <= reports[2][4]
+
+
+def test_each_load_ends_with_a_report_of_its_total(spark, tables):
+    loaded = "SELECT kind, count(*) FROM parsed WHERE year(day) BETWEEN 2012 AND 2023 GROUP BY ALL"
+    totals = dict.fromkeys(DATASET_BY_KIND, 0) | dict(ask(tables, loaded))
+    reports = queries.load_progress_log(spark, tables).drop("seconds")
+    assert_same_rows(reports, [(kind, 1, total, True) for kind, total in totals.items()])
+
+
 def test_a_load_replaces_its_years_and_touches_no_other_file(spark, filled):
     def files_of_2012():
         return [name for name in filled.dataset(CRASHES).read().inputFiles() if "=2012" in name]
@@ -102,8 +171,8 @@ def test_columns_are_found_by_name_and_location_is_optional(warehouse, tmp_path)
     assert rows_of(loaded, "collision_id", "borough", "latitude") == [(5, row["borough"], None)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["whole", "in splits"])
-def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "in splits"])
+def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, splits):
     chance, text = random.Random(1), io.StringIO()
     names = CRASHES.raw_columns
     pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "é", "#"]
@@ -113,17 +182,19 @@ def test_mixed_line_ends_blank_lines_and_short_records(spark, tmp_path, whole_fi
         line_end = chance.choice(["\n", "\r\n", "\r\n\r\n\n"])
         csv.writer(text, lineterminator=line_end).writerow(record)
     (tmp_path / "crashes.csv").write_bytes(text.getvalue().encode())
-    with temporary_settings(spark, TINY_SPLITS):
-        expected = [record + [None] * (len(names) - len(record)) for record in records]
-        assert_same_rows(read_download(spark, CRASHES, str(tmp_path), whole_file_bytes), expected)
+    with temporary_settings(spark, splits):
+        expected = [record + [None] * (len(names) + 1 - len(record)) for record in records]
+        assert_same_rows(read_download(spark, CRASHES, str(tmp_path)), expected)
 
 
 def test_a_file_with_another_column_order_is_not_read_by_position(spark, tmp_path):
     row = {"collision_id": "5", "crash_date": "1/2/2020"}
     write_csv(tmp_path / "one.csv", CRASHES, [row], order_seed=1)
     write_csv(tmp_path / "two.csv", CRASHES, [row], order_seed=2)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_download(spark, CRASHES, str(tmp_path)).collect()
+    assert_same_rows(read_download(spark, CRASHES, str(tmp_path)).select(*row), [row.values()] * 2)
+    write_csv(tmp_path / "three.csv", CRASHES, [row], without=["borough"])
+    with pytest.raises(MissingColumnsError):
+        read_download(spark, CRASHES, str(tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -139,7 +210,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, notes):
     ]
     path = write_csv(tmp_path / "crashes.csv", CRASHES, rows)
     with temporary_settings(spark, TINY_SPLITS):
-        raw = read_download(spark, CRASHES, path, whole_file_bytes=0).select(*rows[0])
+        raw = read_download(spark, CRASHES, path).select(*rows[0])
         assert_same_rows(raw, [row.values() for row in rows])
         assert raw.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -149,7 +220,7 @@ def test_a_stray_quote_in_a_large_file_swallows_no_rows(spark, tmp_path):
     path = Path(write_csv(tmp_path / "crashes.csv", CRASHES, rows))
     path.write_bytes(path.read_bytes().replace(b" inch", b'" nail', 1))
     with temporary_settings(spark, TINY_SPLITS):
-        raw = read_download(spark, CRASHES, str(path), whole_file_bytes=0)
+        raw = read_download(spark, CRASHES, str(path))
         assert rows_of(raw.groupBy("borough").count()) == [("5 inch", 399), ('5" nail', 1)]
 
 

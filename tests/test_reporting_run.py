@@ -3,13 +3,15 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from roadledger.plans import cards, marts, queries, requests
 from roadledger.plans.full_run import refresh_dashboard
 from roadledger.session import small_frame
 from roadledger.sources.datasets import CRASHES, PERSONS, VEHICLES
 from roadledger.sources.downloads import MissingColumnsError
-from roadledger.sources.files import path_exists
+from roadledger.sources.files import path_exists, write_text
+from roadledger.sources.mart_store import MartStore
 from roadledger.sources.tables import Records, read_raw, read_records
 from tests.support.results import plan_of, rows_of
 from tests.support.tables import crash, detail, frame
@@ -65,6 +67,25 @@ def test_a_rebuild_replaces_the_marts_and_published_cards_run_on_them(spark, cit
         assert answer.collect() == card.answer(stored[card.mart]).collect()
 
 
+def test_a_failed_rebuild_leaves_every_mart_as_it_was(spark, city, warehouse):
+    def sizes():
+        by_name = {name: spark.table(warehouse.mart_name(name)) for name in marts.MARTS}
+        by_folder = MartStore(warehouse).read()
+        return [rows_of(marts.control_totals(each)) for each in (by_name, by_folder)]
+
+    records = read_records(spark, city)
+    marts.rebuild_marts(warehouse, records, years=[2020])
+    before = sizes()
+    broken = records._replace(persons=records.persons.where("assert_true(age IS NULL) IS NULL"))
+    with pytest.raises(SparkRuntimeException):
+        marts.rebuild_marts(warehouse, broken)
+    # A made-up edition whose writer was cut short.
+    write_text(spark, warehouse.path("marts/edition-0.json"), '{"number": 2, "ma')
+    assert sizes() == before
+    after = rows_of(marts.control_totals(marts.rebuild_marts(warehouse, records)))
+    assert sizes() == [after, after] != before
+
+
 def test_a_card_over_an_unwritten_mart_reads_only_its_years_and_columns(spark, city, warehouse):
     warehouse.adopt(CRASHES, read_records(spark, city).crashes)
     plan = plan_of(queries.card_by_month(spark, warehouse.root))

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadledger.sources.datasets import CRASHES
-from roadledger.sources.warehouse import Warehouse
+from roadledger.sources.datasets import CRASHES, UPDATE_SCHEMA
+from roadledger.sources.warehouse import Table, Warehouse
 from roadledger.streaming import bursts, casualties, feed, ingest, totals
+from roadledger.streaming.inputs import stream_rows
 from roadledger.streaming.jobs import JOBS, LandingArea
 from roadledger.streaming.sinks import Streams, await_all
 from tests.support.results import rows_of
@@ -53,7 +54,7 @@ def test_each_downloaded_row_is_stored_or_quarantined_once(site):
 
     site.deliver("ingest_crashes", raw_crashes=raw("1/2/2020", "soon"))
     site.deliver("ingest_crashes", raw_crashes=raw("1/2/2020", "2013-05-05", "1/1/2011"))
-    stored = ingest.streamed_table(site.warehouse, CRASHES).read()
+    stored = site.warehouse.dataset(CRASHES).read()
     assert rows_of(stored, "year", "crash_time") == [(2013, "09:05:00"), *[(2020, "09:05:00")] * 2]
     dropped = ingest.quarantine_table(site.warehouse, CRASHES).read()
     assert rows_of(dropped, "crash_date", "drop_reason") == [
@@ -62,10 +63,10 @@ def test_each_downloaded_row_is_stored_or_quarantined_once(site):
     ]
 
 
-def test_a_download_with_another_header_stops_the_stream(site):
+def test_a_download_that_lacks_a_column_stops_the_stream(site):
     row = {"collision_id": "1", "crash_date": "1/2/2020"}
-    write_csv(site.folder / "landing/raw_crashes/shuffled", CRASHES, [row], order_seed=5)
-    with pytest.raises(StreamingQueryException):
+    write_csv(site.folder / "landing/raw_crashes/short [1]", CRASHES, [row], without=["borough"])
+    with pytest.raises(StreamingQueryException, match="lacks BOROUGH"):
         site.deliver("ingest_crashes", raw_crashes=[row])
     assert not site.warehouse.spark.streams.active
 
@@ -75,10 +76,13 @@ def test_the_hourly_mart_is_current_after_each_batch(site):
         mart = site.warehouse.spark.table(site.warehouse.mart_name(ingest.HOURLY_MART))
         return rows_of(mart, "year", "all_amount", "injured_am")
 
+    stored = [crash(7, "2015-01-01"), crash(8, "2023-06-30")]
+    site.warehouse.adopt(CRASHES, frame(site.warehouse.spark, "crashes", stored))
     site.deliver("hourly_mart", crashes=[crash(1, "2023-06-01", injured=2)])
-    assert as_sql_clients_see_it() == [(2023, 1, 2)]
+    assert as_sql_clients_see_it() == [(2015, 1, 0), (2023, 2, 2)]
     site.deliver("hourly_mart", crashes=[crash(1, "2023-06-09"), crash(2, "2012-01-01")])
-    assert as_sql_clients_see_it() == [(2012, 1, 0), (2023, 2, 2)]
+    assert as_sql_clients_see_it() == [(2012, 1, 0), (2015, 1, 0), (2023, 3, 2)]
+    assert site.warehouse.dataset(CRASHES).read().count() == 5
 
 
 PROMPT = update(2, "2020-07-01T23:59:59", crash(1, "2020-06-01", borough="Docks", injured=1))
@@ -132,6 +136,33 @@ def test_a_late_crash_joins_two_runs_across_midnight(site):
     assert found == [("elm", instant("2019-12-31T23:00"), instant("2020-01-01"), 3, 0)]
 
 
+@pytest.mark.parametrize(
+    ("start", "result"),
+    [
+        (totals.start_borough_totals, totals.borough_totals),
+        (bursts.start_street_runs, bursts.street_bursts),
+    ],
+    ids=["totals", "bursts"],
+)
+def test_late_rows_make_no_batch_read_the_history(spark, tmp_path, monkeypatch, start, result):
+    for batch in range(20):
+        place = {"crash_time": "12:00:00", "on_street_name": "Elm"}
+        new = [crash(1000 * batch + n, f"2020-06-{batch + 2:02}", **place) for n in range(1, 11)]
+        rows = [update(batch, "2020-07-01", report) for report in (*new, crash(-batch, **place))]
+        pq.write_table(as_arrow("crash_updates", rows), tmp_path / f"delivery-{batch}")
+    session, opened, read = spark.newSession(), [], Table.read
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(Table, "read", lambda table: opened.append(read(table)) or opened[-1])
+    streams = Streams(Warehouse.scratch(session))
+    query = start(streams, stream_rows(session, UPDATE_SCHEMA, str(tmp_path), files_per_batch=1))
+    query.awaitTermination()
+
+    touched = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
+    assert len(touched) == 20 and max(touched) <= 3
+    assert all(len(rows.inputFiles()) <= 2 for rows in opened)
+    assert rows_of(result(streams.warehouse).selectExpr("sum(crash_count)")) == [(220,)]
+
+
 def test_casualties_meet_their_crash_whichever_comes_first(spark, site, small_hot_keys):
     def hurt(unique_id, collision_id, date):
         return detail(unique_id, collision_id, date, person_inj="Injured")
