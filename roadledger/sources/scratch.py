@@ -6,6 +6,8 @@ Intermediate results go to the shared folder that the cluster names in ``spark.c
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,6 +19,7 @@ from roadledger.sources.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.location}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _FOLDERS[table] = folder
+    _STEPS.get([]).append(table)
     return table
 
 
@@ -58,6 +62,18 @@ def materialize_measured(
     return materialize(observed), seen.get
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and release the tables it made on the way."""
+    outer = _STEPS.set(steps := [])
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(outer)
+    table = materialize(rows)
+    release(*steps)
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of results of :func:`materialize` that nothing will read again.
 

@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from roadledger.places.queries import street_network_rank
-from roadledger.sources.scratch import SHARED_FOLDER_SETTING, materialize, release, shared_folder
+from roadledger.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_alone,
+    release,
+    shared_folder,
+)
 
 
 def session_on(master, settings):
@@ -54,3 +60,11 @@ def test_a_loop_keeps_only_its_input_and_its_last_table(spark, city):
     before = scratch_tables(spark)
     street_network_rank(spark, city)
     assert len(scratch_tables(spark) - before) == 2
+
+
+def test_the_steps_to_a_result_go_and_its_inputs_stay(spark):
+    given = materialize(spark.range(5))
+    before = scratch_tables(spark)
+    result = materialize_alone(lambda: materialize(given.where("id > 1")).union(given))
+    assert len(scratch_tables(spark) - before) == 1
+    assert (given.count(), result.count()) == (5, 8)
