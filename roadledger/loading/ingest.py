@@ -65,7 +65,7 @@ def load(
         partitions = [(year,) for year in years]
         loaded = warehouse.dataset(dataset).replace(rows, partitions, progress.count)
     # Spark can drop the observation from a plan that turns out to have no rows.
-    if not loaded or seen.get[MALFORMED]:
+    if MALFORMED in raw.columns and (not loaded or seen.get[MALFORMED]):
         records = raw.select(malformed.alias("record")).dropna()
         if count := warehouse.save(f"{MALFORMED}_{dataset.name}", records).count():
             log.warning("set %d malformed records of %s aside", count, dataset.name)

@@ -46,7 +46,7 @@ class CsvFiles:
         self._lines = _lines(spark, paths)
         schema = "file bigint, start bigint, ends_inside array<boolean>, header array<string>"
         self._layout = _Layout({}, set())
-        inside = False
+        inside, distinct = False, {}
         # One row per split is collected, as Spark itself does to plan the scan.
         for file, start, ends_inside, header in sorted(
             self._lines.mapInArrow(_outlines, schema).collect(), key=itemgetter(0, 1)
@@ -55,7 +55,8 @@ class CsvFiles:
             if inside:
                 self._layout.begins_inside.add((file, start))
             if header is not None:
-                self._layout.headers.setdefault(file, tuple(header))
+                names = distinct.setdefault(tuple(header), tuple(header))
+                self._layout.headers.setdefault(file, names)
             inside = ends_inside[inside]
             self._layout.has_crossings |= inside
 
