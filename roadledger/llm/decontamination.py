@@ -30,7 +30,7 @@ from roadledger.llm.frames import (
 )
 from roadledger.llm.ragged import as_lists, bounds_of, flat_values, ranges
 from roadledger.llm.words import Words, run_hashes
-from roadledger.sources.scratch import materialize, materialize_measured
+from roadledger.sources.scratch import materialize, materialize_alone, materialize_measured
 
 # A filter has this many cells of 64 bits, 8 MB, however many items there are. When it fills up,
 # more passages reach the join, which drops them.
@@ -44,7 +44,8 @@ class Sensitivity:
     """What counts as a seed, and as a copy.
 
     Seeds are an item's runs of ``seed_words`` whose words meet by chance at no more than
-    ``seed_chance`` of all places, and in any case the rarer half of its runs.
+    ``seed_chance`` of all places and that no more than ``seed_items`` items have, which leaves out
+    the wording of a template. In any case the rarer half of an item's runs are seeds.
 
     A copy must score as much as ``least_share`` of the item's words would if matched exactly. That
     is never less than ``fewest_words``, or all of a shorter item, and ``enough_words`` always do.
@@ -52,6 +53,7 @@ class Sensitivity:
 
     seed_words: int = 3
     seed_chance: float = 1e-7
+    seed_items: int = 8
     least_share: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
@@ -73,33 +75,7 @@ def find_leaks(
     Null texts, and items shorter than a seed, match nothing. Rows without an id are left out, and
     repeated rows count once. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = identified_texts(docs)
-    items, seen = materialize_measured(
-        _items(benchmark, sensitivity.seed_words), longest=F.max(F.size("item_words"))
-    )
-    seeds = materialize(_seeds(items, texts, sensitivity))
-    reach = REACH * (seen["longest"] or 0)
-    passages = materialize(_passages(texts, _BitFilter(seeds, "seed"), sensitivity, reach))
-    candidates = (
-        passages.select("passage", F.inline("hits"))
-        .join(seeds, "seed")
-        .groupBy("passage", "item")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .join(passages, "passage")
-        .join(items, "item")
-        .select("doc_id", "item_id", "start", "first", "last", "item_words", "words")
-    )
-    aligned = map_batches(
-        candidates,
-        _align_candidates,
-        "doc_id bigint, item_id bigint, size int, score int, start_word bigint, end_word bigint",
-    )
-    similarity = (F.col("score") / (MATCH * F.col("size"))).alias("similarity")
-    return (
-        aligned.where(F.col("score") >= sensitivity.least_score(F.col("size")))
-        .select("doc_id", "item_id", "score", similarity, "start_word", "end_word")
-        .distinct()
-    )
+    return materialize_alone(lambda: _leaks(identified_texts(docs), benchmark, sensitivity))
 
 
 def contamination_report(
@@ -135,6 +111,35 @@ def drop_contaminated(
     return with_columns_of(docs.join(leaked, "doc_id", "left_anti"), docs)
 
 
+def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    items, seen = materialize_measured(
+        _items(benchmark, sensitivity.seed_words), longest=F.max(F.size("item_words"))
+    )
+    seeds = materialize(_seeds(items, texts, sensitivity))
+    reach = REACH * (seen["longest"] or 0)
+    passages = materialize(_passages(texts, _BitFilter(seeds, "seed"), sensitivity, reach))
+    candidates = (
+        passages.select("passage", F.inline("hits"))
+        .join(seeds, "seed")
+        .groupBy("passage", "item")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .join(passages, "passage")
+        .join(items, "item")
+        .select("doc_id", "item_id", "start", "first", "last", "item_words", "words")
+    )
+    aligned = map_batches(
+        candidates,
+        _align_candidates,
+        "doc_id bigint, item_id bigint, size int, score int, start_word bigint, end_word bigint",
+    )
+    similarity = (F.col("score") / (MATCH * F.col("size"))).alias("similarity")
+    return (
+        aligned.where(F.col("score") >= sensitivity.least_score(F.col("size")))
+        .select("doc_id", "item_id", "score", similarity, "start_word", "end_word")
+        .distinct()
+    )
+
+
 class _BitFilter:
     """A Bloom filter of 64-bit hashes, each of which sets two bits of one cell."""
 
@@ -174,14 +179,17 @@ def _seeds(items: DataFrame, texts: DataFrame, sensitivity: Sensitivity) -> Data
         _word_counts(texts, _BitFilter(words, "word")), total=F.sum("count")
     )
     frequency = (or_zero("count") + 1) / ((seen["total"] or 0) + 1)
+    holders = materialize(words.groupBy("seed").agg(F.count_distinct("item").alias("holders")))
+    sharing = F.greatest("holders", F.lit(sensitivity.seed_items))
+    is_rare = (F.col("chance") <= sensitivity.seed_chance) & (sharing == sensitivity.seed_items)
     item = Window.partitionBy("item")
     run = item.orderBy("place").rowsBetween(0, sensitivity.seed_words - 1)
     return (
         words.join(counts, "word", "left")
         .withColumn("chance", F.product(frequency).over(run))
-        .where(F.isnotnull("seed"))
-        .withColumn("rarer", F.percent_rank().over(item.orderBy("chance")))
-        .where((F.col("chance") <= sensitivity.seed_chance) | (F.col("rarer") <= 0.5))
+        .join(holders, "seed")
+        .withColumn("rarer", F.percent_rank().over(item.orderBy(sharing, "chance")))
+        .where(is_rare | (F.col("rarer") <= 0.5))
         .select("seed", "item")
         .distinct()
     )

@@ -66,6 +66,14 @@ def test_the_report_covers_odd_rows_and_an_item_in_most_documents(spark, benchma
     assert_same_rows(report, expected)
 
 
+def test_the_wording_that_many_items_share_is_no_leak_of_them_all(spark):
+    template = prose(5, 14)
+    items = [(number, " ".join([*template, *prose(100 + number, 20)])) for number in range(50)]
+    docs = [(1, " ".join(template)), (2, items[7][1]), (3, " ".join(prose(6, 50_000)))]
+    leaks = find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"))
+    assert rows_of(leaks, "doc_id", "item_id") == [(2, 7)]
+
+
 def test_the_filter_keeps_clean_rows_whole(spark, benchmark):
     docs = with_clutter(corpus(spark, [(1, " ".join(ITEM)), (2, "clean"), (2, "clean")]), "item_id")
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs.where("doc_id = 2"))
