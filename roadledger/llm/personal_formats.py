@@ -16,6 +16,9 @@ from typing import NamedTuple
 from roadledger.llm.feistel import Feistel
 
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
 # The octets of an address that have one, two and three digits.
 OCTETS = (range(10), range(10, 100), range(100, 256))
 # The area, group and serial numbers that US social security numbers can have.
@@ -23,7 +26,8 @@ SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 
 # A number is taken whole or not at all: not as part of a word, a decimal or a longer code.
 _BEFORE = r"(?<![0-9A-Za-z_])(?<![0-9][./-])"
-_AFTER = r"(?![0-9A-Za-z_])(?![./-][0-9])"
+_AFTER = r"(?:(?![0-9A-Za-z_])(?![./-][0-9])|(?=T\d\d:))"
+_MONTH = f"(?P<month>{'|'.join(MONTHS)})"
 
 
 class Format(NamedTuple):
@@ -33,7 +37,7 @@ class Format(NamedTuple):
 
 
 def _email(found: re.Match, cipher: Feistel) -> str:
-    """Letters stay letters and digits stay digits. Punctuation and the top-level domain stay."""
+    """ASCII letters and digits become others. Other characters and the top-level domain stay."""
     name = found["name"]
     symbols = re.findall("[0-9a-z]", name.encode().lower().decode())
     permuted = cipher.permute_each(symbols, _alphabets(symbols), "email")
@@ -95,18 +99,23 @@ def _ip_address(found: re.Match, cipher: Feistel) -> str | None:
 
 
 def _date(found: re.Match, cipher: Feistel) -> str | None:
-    """Another real day. Its month and day are padded with zeros unless the original's are not."""
+    """Another real day. Numbers are padded with zeros, if the original has both padded."""
+    is_named = found["month"] in MONTHS
+    month = MONTHS.index(found["month"]) + 1 if is_named else int(found["month"])
     try:
-        day = datetime.date(**{name: int(value) for name, value in found.groupdict().items()})
+        day = datetime.date(int(found["year"]), month, int(found["day"]))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
     number = cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
     day = FIRST_DAY + datetime.timedelta(number)
-    width = min(len(found["month"]), len(found["day"]))
-    fields = iter(sorted(found.groupdict(), key=found.start))
-    return re.sub("[0-9]+", lambda _: str(getattr(day, next(fields))).zfill(width), found[0])
+    width = 1 if is_named else min(len(found["month"]), len(found["day"]))
+    written = {name: str(getattr(day, name)).zfill(width) for name in found.groupdict()}
+    if is_named:
+        written["month"] = MONTHS[day.month - 1]
+    fields = iter(written.values())
+    return re.sub("[0-9A-Za-z]+", lambda _: next(fields), found[0])
 
 
 def _alphabets(symbols: Iterable[str]) -> list[str]:
@@ -152,4 +161,6 @@ FORMATS = (
     _number("date", r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)", _date),
     _number("date", r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})", _date),
     _number("date", r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})", _date),
+    _number("date", rf"{_MONTH} (?P<day>[1-9]\d?), (?P<year>\d{{4}})", _date),
+    _number("date", rf"(?P<day>[1-9]\d?) {_MONTH} (?P<year>\d{{4}})", _date),
 )

@@ -6,6 +6,7 @@ import pytest
 
 from roadledger.llm import queries
 from roadledger.llm.feistel import Feistel
+from roadledger.llm.personal_formats import MONTHS
 from roadledger.llm.pseudonyms import pseudonymize, restore, rewrite_text
 from tests.llm.support import ODD_TEXTS, corpus, with_clutter
 from tests.support.results import assert_same_rows, rows_of
@@ -73,6 +74,9 @@ def test_a_value_has_one_pseudonym_in_all_its_spellings():
     assert pseudonym("JANE@EXAMPLE.ORG").lower() == pseudonym("jane@example.org")
     year, month, day = pseudonym("2020-02-09").split("-")
     assert pseudonym("2/9/2020") == f"{int(month)}/{int(day)}/{year}"
+    assert pseudonym("2020-02-09T10:30") == f"{year}-{month}-{day}T10:30"
+    assert pseudonym("February 9, 2020") == f"{MONTHS[int(month) - 1]} {int(day)}, {year}"
+    assert pseudonym("9 February 2020") == f"{int(day)} {MONTHS[int(month) - 1]} {year}"
     assert pseudonym("09.02.2020") == f"{day}.{month}.{year}"
 
 
