@@ -79,7 +79,7 @@ def remove_repeated_passages(
     tasks = shuffle_partitions(docs.sparkSession)
     n_blocks = max(math.ceil(text_bytes / block_bytes), tasks)
     n_shards = math.ceil(n_blocks / BLOCKS_PER_SHARD)
-    home = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = texts.withColumn("home", home).repartition(tasks, "home").groupBy("home")
 
     def opened(rows: pa.Table) -> _Block:
