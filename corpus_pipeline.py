@@ -1,11 +1,13 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes all the documents that the one before it kept. All but the last return them with
-the columns that they came with. The cheap filter goes first, so that the joins see fewer rows.
+the columns that they came with. Quality comes first, so that the copy which stays is a good one.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from roadledger.llm.near_duplicates import drop_near_duplicates
 from roadledger.llm.pseudonyms import pseudonymize
 from roadledger.llm.quality import drop_poor_documents
 from roadledger.llm.tables import read_benchmark, read_documents
+from roadledger.session import start_session
 from roadledger.sources.scratch import materialize, release
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
