@@ -9,10 +9,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from roadledger.llm.ragged import as_lists, bounds_of
+from roadledger.llm.words import GOLDEN
 
 # A rule takes as much room as four symbols, and saves one each time it is used.
 FEWEST_USES = 5
@@ -96,7 +95,7 @@ def _replace_pairs(sequence: np.ndarray, first_free: int, room: int) -> tuple[np
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= FEWEST_USES)
     chosen = distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
-    ranks = pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+    ranks = _ranks(pairs, chosen)
 
     wins = ranks < len(chosen)
     # In a run of one symbol the same pair overlaps itself, and every second one must yield.
@@ -114,5 +113,21 @@ def _replace_pairs(sequence: np.ndarray, first_free: int, room: int) -> tuple[np
     return replaced.compress(np.append(True, ~wins)), chosen[used].view(symbol).reshape(-1, 2)
 
 
+def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each pair's place among the chosen ones, or else their number.
+
+    The hash table holds one pair per slot. Where two collide, the rarer waits for the next pass.
+    """
+    bits, width = (16 * len(chosen) + 1).bit_length(), 8 * pairs.itemsize
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return keys * pairs.dtype.type(GOLDEN >> 64 - width) >> width - bits
+
+    table = np.full(1 << bits, len(chosen), np.min_scalar_type(len(chosen)))
+    np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=table.dtype))
+    ranks = table.take(slots(pairs))
+    return np.where(np.append(chosen, pairs[:1]).take(ranks) == pairs, ranks, len(chosen))
+
+
 def _symbol_type(alphabet_size: int) -> np.dtype:
     return np.dtype("<u2" if alphabet_size + FEWEST_RULES <= 2**16 else "<u4")

@@ -1,27 +1,29 @@
-"""Encoding with the ``tokenizers`` library, which is asked only once about each word."""
+"""Encoding with the ``tokenizers`` library, which is asked only once about each pre-token."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from roadledger.llm.characters import firm_cuts
-from roadledger.llm.ragged import as_binary, as_lists, flat_bytes, flat_values, slices_of
+from roadledger.llm.characters import pretoken_bounds
+from roadledger.llm.ragged import as_binary, as_lists, flat_bytes, flat_values
 
-# No more words are remembered than fit in this. The frequent ones have turned up long before.
+# No more pre-tokens are remembered than fit in this. The frequent ones have turned up long before.
 MEMORY_BYTES = 48 << 20
-# The library's results are a hundred times the size of the text.
-BYTES_PER_CALL = 1 << 16
+
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class LibraryTokenizer:
     """Gives the ids that the library gives for whole texts, without adding special tokens.
 
-    A plain byte-level BPE encodes each pre-token on its own, so texts are cut into words at firm
-    cuts and known words are looked up. Any other tokenizer gets whole texts, and so does this one
-    where a text spells out an added token.
+    A plain byte-level BPE encodes each pre-token on its own, so its model gets the new ones and the
+    known ones are looked up. Any other tokenizer gets whole texts, and so does this one where a
+    text spells out an added token.
     """
 
     def __init__(self, definition: str) -> None:
@@ -30,7 +32,7 @@ class LibraryTokenizer:
         tokenizer.no_padding()
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = tokenizer.pre_tokenizer
-        self._goes_by_word = (
+        self._goes_by_piece = (
             tokenizer.normalizer is None
             and isinstance(tokenizer.model, models.BPE)
             and not tokenizer.model.dropout
@@ -38,39 +40,53 @@ class LibraryTokenizer:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
-        if not self._goes_by_word:
-            return self._ask(texts)
-        data, text_bounds = flat_bytes(texts)
-        is_cut = firm_cuts(data, text_bounds)
+        is_whole = np.full(len(texts), not self._goes_by_piece)
         for token in self._added:
-            for row in np.flatnonzero(pc.match_substring(texts, token)):
-                is_cut[text_bounds[row] + 1 : text_bounds[row + 1]] = False
-        cuts = np.flatnonzero(is_cut)
-        words = as_binary(data, cuts).dictionary_encode()
-        ids, bounds = flat_values(self._recall(words.dictionary).take(words.indices))
+            is_whole |= np.asarray(pc.match_substring(texts, token))
+        if not is_whole.any():
+            return self._encode_by_piece(texts)
+        whole = [
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts.filter(is_whole).to_pylist()
+        ]
+        both = [self._encode_by_piece(texts.filter(~is_whole)), pa.array(whole, _ID_LISTS)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_whole, kind="stable")))
+
+    def _encode_by_piece(self, texts: pa.Array) -> pa.ListArray:
+        data, text_bounds = flat_bytes(texts)
+        cuts = pretoken_bounds(data, text_bounds)
+        pieces = as_binary(data, cuts).dictionary_encode()
+        ids, bounds = flat_values(self._recall(pieces.dictionary).take(pieces.indices))
         return as_lists(ids, bounds[np.searchsorted(cuts, text_bounds)])
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        wanted_as = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
         places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, self._ask(new_words)])
-        if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= MEMORY_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(places)
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        answers = [self._word_ids[:0]]
-        for some in slices_of(flat_bytes(texts)[1], BYTES_PER_CALL):
-            strings = texts[some].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            answers.append(pa.array([each.ids for each in encodings], self._word_ids.type))
-        return pa.concat_arrays(answers)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+        new_pieces = pieces.take(unknown)
+        piece_ids = pa.concat_arrays([self._piece_ids, self._ask_model(new_pieces)])
+        if self._pieces.nbytes + new_pieces.nbytes + piece_ids.nbytes <= MEMORY_BYTES:
+            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new_pieces]), piece_ids
+        return piece_ids.take(places)
+
+    def _ask_model(self, pieces: pa.Array) -> pa.ListArray:
+        data, bounds = flat_bytes(pieces)
+        spelled = data.tobytes().decode("latin-1").translate(_byte_spellings())
+        tokenize, ids, id_bounds = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            id_bounds.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(id_bounds))
+
+
+def _byte_spellings() -> list[int]:
+    """The model's character for each byte: its own if that is printable, or else the next spare."""
+    alphabet = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    spare = iter(sorted(alphabet - set(range(256))))
+    return [byte if byte in alphabet else next(spare) for byte in range(256)]

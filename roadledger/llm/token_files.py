@@ -8,7 +8,6 @@ stream each part starts. It is written last, so a folder that has it is complete
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -47,11 +46,10 @@ def write_token_files(
     last. Other columns are ignored, and an empty table gives an empty stream.
     """
     spark = docs.sparkSession
-    # A worker keeps a broadcast value between tasks, and with it the tokenizer and its words.
+    # A worker keeps a broadcast value between tasks, and with it the tokenizer and its memory.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         offset = 0
         for shard in _gathered(batches, shard_text_bytes):
             if "tokenizer" not in shared.value:
@@ -111,6 +109,7 @@ def read_token_span(spark: SparkSession, folder: str, start: int, stop: int) ->
     first, end = F.col("start"), F.col("start") + F.col("n_tokens")
     overlaps = F.greatest(first, F.lit(start)) < F.least(end, F.lit(stop))
     shards = _placed_shards(spark, folder).where(overlaps)
+    # Naming the parts, of which there is one per task at most, lets Parquet skip all others.
     parts = [row["part"] for row in shards.select("part").distinct().collect()]
     wanted = shards.where(F.col("part").isin(parts))
     return map_partitions(wanted, extract, "start bigint, token_ids array<int>")

@@ -71,6 +71,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizers, texts):
     assert remembering.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_characters_of_every_script_are_split_as_in_the_library(path):
+    text = "".join(f"a{chr(code)}1" for code in (*range(0xD800), *range(0xE000, 0x20000)))
+    ids = LibraryTokenizer(Path(path).read_text("utf-8")).encode(pa.array([text]))
+    assert ids.flatten().to_pylist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_a_full_memory_changes_no_ids(path, monkeypatch):
     monkeypatch.setattr(library_tokenizer, "MEMORY_BYTES", 5_000)
     remembering, plain = LibraryTokenizer(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
