@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.columns import computed_once
 from roadledger.session import shuffle_partitions
 
 # Sizes of keys are estimated from this share of the rows. The joins themselves use every row.
@@ -94,6 +95,15 @@ def spread_join_both_ways(
     return one.join(other, [*keys, *salt, *other_salt]).drop(*salt, *other_salt)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """An inner join with an aggregate by ``key``, whose hot keys adaptive execution can split.
+
+    It does so only if both sides are shuffled for the join itself, so the aggregate's partitioning
+    is hidden. Where that is small, shuffling it again costs less than searching for hot keys.
+    """
+    return rows.join(computed_once(summary, key, F.col(key)), key)
+
+
 def _salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:

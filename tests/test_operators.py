@@ -11,7 +11,13 @@ from roadledger.operators.id_counts import count_ids
 from roadledger.operators.ranking import top_per_group
 from roadledger.operators.sequences import SEGMENT, Sequences
 from roadledger.operators.series import fill_gaps, number_runs
-from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join, spread_join_both_ways
+from roadledger.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    join_summary,
+    spread_join,
+    spread_join_both_ways,
+)
 from roadledger.session import small_frame, temporary_settings
 from tests.support.results import assert_same_rows, plan_of, rows_of
 
@@ -124,3 +130,17 @@ def test_a_long_span_bridges_the_pauses_inside_it(spark):
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["key"], ["id"], 3))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_summary(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    summary = rows.groupBy("key").count()
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with temporary_settings(spark, NO_SHORTCUTS | small_tasks):
+        joined = join_summary(rows, summary, "key")
+        assert_same_rows(joined, rows_of(rows.join(summary, "key")))
+        assert "skew=true" in plan_of(joined)
