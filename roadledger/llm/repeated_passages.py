@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already has, behind a count-min prefilter.
 
 A sketch that can tell single windows from repeated ones grows with the corpus, so it is never in
-one place. It is cut by hash into *shards*, and the documents into *blocks*, both of a fixed size.
-The two exchange packed messages, and the texts are shuffled only once:
+one place. It is cut by hash into *shards*, and the documents into *blocks*, both of which fit in
+a task. The two exchange packed messages, and the texts are shuffled only once:
 
 1. Each block sends the shards its own sketch, in sparse form. A shard merges these into a
    count-min table and answers with one bit per entry: whether it is estimated to repeat.
@@ -30,7 +30,7 @@ from roadledger.llm.ragged import as_binary, as_lists, bounds_of, flat_bytes, ra
 from roadledger.llm.words import MIXERS, Words, mix, run_hashes
 from roadledger.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+LEAST_BLOCK_BYTES = 4 << 20
 BLOCKS_PER_SHARD = 3
 
 _ADDRESS = "block int, shard int, entries bigint"
@@ -62,7 +62,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     window_words: int = 13,
     sketch: SketchShape = SketchShape(),
-    block_bytes: int = BLOCK_BYTES,
+    least_block_bytes: int = LEAST_BLOCK_BYTES,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_words``, ``n_removed`` and remaining ``text``.
 
@@ -76,6 +76,9 @@ def remove_repeated_passages(
     """
     texts = identified_texts(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Every block writes to every shard. To keep these messages from shrinking to single windows,
+    # blocks grow with the root of the corpus from 1 TB on, to 40 MB at 100 TB.
+    block_bytes = max(least_block_bytes, 4 * math.isqrt(text_bytes))
     tasks = shuffle_partitions(docs.sparkSession)
     n_blocks = max(math.ceil(text_bytes / block_bytes), tasks)
     n_shards = math.ceil(n_blocks / BLOCKS_PER_SHARD)

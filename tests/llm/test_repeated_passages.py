@@ -37,7 +37,7 @@ def test_removal_matches_brute_force(spark, width, sketch):
     rows = [(37 * number % 101 - 50, text) for number, text in enumerate(texts)]
     rows += [rows[40], (-(2**63), texts[20]), (-(2**63), texts[30])]
     docs = with_clutter(corpus(spark, [*rows, (None, texts[50])]), "home", "block", "n_words")
-    trimmed = remove_repeated_passages(docs, width, sketch, block_bytes=20_000)
+    trimmed = remove_repeated_passages(docs, width, sketch, least_block_bytes=20_000)
     assert_same_rows(trimmed, brute_force_removal(rows, width))
 
 
