@@ -7,8 +7,7 @@
    loses nothing.
 4. Pairs are confirmed on their full sets, and chains of links are resolved into components.
 
-Both sides of each join on a key that can be hot are written tables, which lets adaptive execution
-split that key.
+Every join on a key that can be hot shuffles both sides, so adaptive execution can split that key.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.llm.crowds import links_across_groups
 from roadledger.llm.frames import (
     Columns,
     id_filter,
@@ -28,9 +28,10 @@ from roadledger.llm.frames import (
 )
 from roadledger.llm.lsh_forest import Forest
 from roadledger.llm.ragged import as_lists
-from roadledger.llm.shingles import Resemblance, confirmed_pairs, pairs_across_groups
+from roadledger.llm.shingles import Resemblance, confirmed_pairs
 from roadledger.operators.components import connected_components
-from roadledger.sources.scratch import materialize
+from roadledger.operators.skew import join_summary
+from roadledger.sources.scratch import materialize, materialize_alone
 
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -47,14 +48,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     texts = identified_texts(docs)
     signed = materialize(_signed(texts, forest))
     worded = signed.where(F.col("n_shingles") > 0)
-    firsts = materialize(worded.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    originals = signed.join(firsts, F.col("doc_id") == F.col("node"), "left_semi")
-    links = _links(texts, materialize(forest.neighbours(originals)), forest.resemblance)
-
-    components = connected_components(links)
-    names = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    grouped = firsts.join(components.join(names, "component"), "node", "left")
-    groups = materialize(grouped.select("digest", F.coalesce("smallest", "node").alias("smallest")))
+    groups = materialize_alone(lambda: _groups(texts, worded, forest))
     component_id = F.coalesce("smallest", "doc_id")
     return signed.join(groups, "digest", "left").select(
         "doc_id",
@@ -96,6 +90,17 @@ def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _groups(texts: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``digest``, the ``smallest`` id of its component."""
+    firsts = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
+    originals = signed.join(firsts, F.col("doc_id") == F.col("node"), "left_semi")
+    links = _links(texts, materialize(forest.neighbours(originals)), forest.resemblance)
+    components = connected_components(links)
+    names = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    grouped = firsts.join(join_summary(components, names, "component"), "node", "left")
+    return grouped.select("digest", F.coalesce("smallest", "node").alias("smallest"))
+
+
 def _sets(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     def shingle(ids: pa.Array, texts: pa.Array) -> Columns:
         shingles, bounds = resemblance.shingle_sets(texts)
@@ -127,10 +132,9 @@ def _links(texts: DataFrame, neighbours: DataFrame, resemblance: Resemblance) ->
     links = materialize(confirmed_pairs(candidates, sets, resemblance))
 
     settled = centres.join(links.withColumn("group", F.col("other")), ["doc_id", "other"], "left")
-    groups = settled.select("doc_id", F.coalesce("group", "doc_id").alias("group"))
-    crowds = sets.join(groups, "doc_id")
-    overlooked = materialize(pairs_across_groups(crowds, resemblance))
-    return links.union(confirmed_pairs(overlooked, sets, resemblance))
+    members = settled.select("doc_id", "other", F.coalesce("group", "doc_id"))
+    members = members.toDF("doc_id", "centre", "group")
+    return links.union(links_across_groups(sets, members, resemblance))
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -140,11 +144,11 @@ def _centres(members: DataFrame) -> DataFrame:
     every level, as an original does among its edited copies.
     """
     weight = F.sum("depth").over(Window.partitionBy("doc_id"))
-    weighed = materialize(members.select("crowd", "doc_id", weight.alias("weight")))
+    weighed = members.select("crowd", "doc_id", weight.alias("weight"))
     centres = (
         weighed.groupBy("crowd")
         .agg(F.max(F.struct("weight", "doc_id")).alias("centre"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    joined = weighed.join(materialize(centres), "crowd")
+    joined = join_summary(weighed, centres, "crowd")
     return joined.groupBy("doc_id").agg(F.max("centre")["doc_id"].alias("other"))

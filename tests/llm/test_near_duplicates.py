@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 
-from roadledger.llm import queries
+from roadledger.llm import crowds, queries
 from roadledger.llm.lsh_forest import Forest
 from roadledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from roadledger.llm.ragged import as_lists
 from roadledger.llm.shingles import Resemblance
 from roadledger.session import small_frame, temporary_settings
 from tests.llm.support import (
@@ -62,7 +63,8 @@ def test_shingle_sets_overlap_as_those_of_the_words(texts, width):
 @pytest.mark.parametrize(
     "forest", [Forest(), Forest(Resemblance(3, 85), region_size=1)], ids=["default", "all crowded"]
 )
-def test_groups_match_brute_force(spark, forest):
+def test_groups_match_brute_force(spark, forest, monkeypatch):
+    monkeypatch.setattr(crowds, "STRIPE_SHINGLES", 1000)
     texts = [*families(), *ODD_TEXTS, *ODD_TEXTS, *[" ".join(prose(6, 40_000))] * 2]
     docs = with_clutter(corpus(spark, enumerate(texts)), "kept", "digest", "other")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
@@ -81,6 +83,16 @@ def test_regions_go_deeper_in_a_crowd_and_keep_its_candidates_few(spark):
     assert len(neighbours) <= len(texts) * forest.trees * forest.region_size
 
 
+def test_a_tile_in_which_all_are_alike_gives_fewer_links_than_members(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "FEWEST_STRIPE_DOCUMENTS", 600)
+    texts = [" ".join(edited(prose(1, 200), seed, 1)) for seed in range(600)]
+    hashes, bounds = Resemblance().shingle_sets(pa.array(texts))
+    rows = enumerate(as_lists(hashes.view("int64"), bounds).to_pylist())
+    sets = small_frame(spark, rows, "doc_id bigint, shingles array<bigint>")
+    members = sets.selectExpr("doc_id", "0L AS centre", "doc_id AS group")
+    assert crowds.links_across_groups(sets, members, Resemblance()).count() == len(texts) - 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(1, 200)
     text, near = " ".join(words), " ".join(edited(words, 1, 1))
