@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.functions import parsing
-from roadledger.functions.csv_text import csv_fields, csv_records, opens_quotes
+from roadledger.functions.csv_text import csv_fields, csv_records, is_well_formed
 from roadledger.functions.geo import EARTH_RADIUS_METRES, SearchGrid, metres_between, position
 from roadledger.functions.measures import percent
 from roadledger.functions.text import tidy
@@ -52,7 +52,10 @@ CASES = {
         '"two\r\nlines"': ["two\r\nlines"],
     },
     csv_records: {'\N{BOM}a,b\r\n\r\n"c\n\nd",e\n \n': ["a,b", '"c\n\nd",e', " "], "\N{BOM}\n": []},
-    opens_quotes: {'a,"b': True, '"a","b"",c': True, 'a,"b"': False, 'a,5" nail': False},
+    is_well_formed: {
+        **dict.fromkeys(['a,"b"', 'a,5" nail', '\N{BOM}"a\r",\r\n', '"a",b\n' * 50_000], True),
+        **dict.fromkeys(['a,"b', '"a","b"",c', '"a"b', "a\rb"], False),
+    },
 }
 
 
