@@ -14,7 +14,7 @@ from roadledger.sources.scratch import materialize_measured
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from a batch of text are many times its size, so Spark's default is too large.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # This many ids make a hash table of a few dozen megabytes.
 MOST_BROADCAST_IDS = 1_000_000
 
@@ -50,6 +50,8 @@ def map_partitions(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker may now wait for long, and its memory counts against the executor's.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
