@@ -31,7 +31,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 PIECE_SCHEMA = (
-    "conv_id bigint, section bigint, piece int, n_turns bigint, text string, "
+    "conv_id bigint, section bigint, piece int, is_whole boolean, n_turns bigint, text string, "
     "loss_spans array<struct<start: int, end: int>>, "
     "attachments array<struct<position: int, kind: string, reference: string, n_tokens: bigint>>"
 )
@@ -77,28 +77,27 @@ def format_conversations(
     A conversation is normally one row. So that none has to fit in a task, it has a ``section`` for
     every ``section_turns`` turn numbers, and a section has a new ``piece`` after ``piece_chars``
     characters. Turns are never cut, and the rows in this order make up the whole conversation.
+    ``is_whole`` marks the normal case: a row of section 0 that is its conversation's only one.
 
     A null role, text or list of parts is empty, and a null part is skipped. A part without a kind
     is text, and one of an unknown kind is a document. Turns without a number come last. Turns of
     equal number all stay, ordered by role and content. A null ``conv_id`` is an id like any other.
     """
-    section = F.expr(f"turn div {section_turns:d}").alias("section")
-    ordered = (
-        turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), "role", "parts")
-        .select("conv_id", section, "turn", F.make_valid_utf8("role").alias("role"), "parts")
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ("turn", "role", "parts")))
-    )
 
     def pieces(rows: Iterable[dict]) -> Iterator[_Piece]:
         for address, section_rows in groupby(rows, itemgetter("conv_id", "section")):
-            piece = _Piece(address, 0, costs)
+            piece, is_whole = _Piece(address, 0, costs), address[1] == 0
             for row in section_rows:
+                if row["is_notice"]:
+                    is_whole = False
+                    continue
                 if piece.length >= piece_chars:
                     yield piece
-                    piece = _Piece(address, piece.number + 1, costs)
+                    piece, is_whole = _Piece(address, piece.number + 1, costs), False
                 piece.add_turn(row["role"] or "", row["parts"] or ())
-            yield piece
+            if piece.n_turns:
+                piece.is_whole = is_whole
+                yield piece
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         ready, length = [], 0
@@ -111,7 +110,7 @@ def format_conversations(
         if ready:
             yield list(zip(*ready))
 
-    return map_partitions(ordered, render, PIECE_SCHEMA)
+    return map_partitions(_in_sections(turns, section_turns), render, PIECE_SCHEMA)
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -124,13 +123,37 @@ def trained_text(text: str, loss_spans: Iterable[dict]) -> str:
     return "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Each section's turns in order. Section 0 also gets a notice if there are other sections.
+
+    The notices come from a scan of the turn numbers alone, so no text takes part in a join.
+    """
+    numbered = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.col("turn").cast("bigint"),
+        F.make_valid_utf8("role").alias("role"),
+        "parts",
+    )
+    is_elsewhere = F.isnull("turn") | ~F.col("turn").between(1 - section_turns, section_turns - 1)
+    notices = numbered.where(is_elsewhere).select("conv_id", F.lit(0).alias("section")).distinct()
+    is_notice = F.isnull("turn") & F.isnotnull("section")
+    order = ("conv_id", "section", "turn", "role", "parts")
+    return (
+        numbered.withColumn("section", F.expr(f"turn div {section_turns:d}"))
+        .unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions(*map(F.asc_nulls_last, order))
+        .select("conv_id", "section", is_notice.alias("is_notice"), "role", "parts")
+    )
+
+
 class _Piece:
     """Visits the parts of consecutive turns, and flattens them into one text."""
 
     def __init__(self, address: tuple, number: int, costs: TokenCosts) -> None:
         self.address, self.number, self.costs = address, number, costs
         self.length = self.n_turns = 0
-        self.is_trained = False
+        self.is_trained = self.is_whole = False
         self.fragments: list[str] = []
         self.loss_spans: list[tuple] = []
         self.attachments: list[tuple] = []
@@ -160,8 +183,8 @@ class _Piece:
         self._attach("document", part, _size(part, "pages") * self.costs.per_page)
 
     def as_row(self) -> tuple:
-        text = "".join(self.fragments)
-        return *self.address, self.number, self.n_turns, text, self.loss_spans, self.attachments
+        content = "".join(self.fragments), self.loss_spans, self.attachments
+        return *self.address, self.number, self.is_whole, self.n_turns, *content
 
     def _attach(self, kind: str, part: dict, n_tokens: int) -> None:
         n_tokens = n_tokens or self.costs.of_unknown_size

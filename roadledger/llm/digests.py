@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadledger.llm.byte_bpe import Vocabulary, decoded
 from roadledger.llm.chat import parse_turns, trained_text
-from roadledger.llm.frames import Columns, map_partitions
+from roadledger.llm.frames import Columns, map_batches, map_partitions
 from roadledger.llm.ragged import flat_values
 
 DIGESTS_PER_BATCH = 10_000
+CONVERSATION_DIGEST = (
+    "digest struct<n_turns: bigint, turns_sha256: binary, "
+    "loss_chars: bigint, loss_sha256: binary, formatted_chars: bigint>"
+)
 
 
 def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,37 +46,55 @@ def conversation_digests(pieces: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give each one's counts and SHA-256 digests.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break, and
-    ``loss_sha256`` the unescaped text under the loss mask. A digest can only be taken in order, so
-    a conversation's pieces stream through one task, which holds no more than a batch of them.
+    ``loss_sha256`` the unescaped text under the loss mask.
+
+    A conversation of one row is read where it lies, so its text is not shuffled. A digest can only
+    be taken in order, so the pieces of any other stream through one task, a batch at a time.
     """
 
-    def digest(conv_id: int | None, pieces: Iterable[dict]) -> tuple:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for piece in pieces:
-            for role, text in parse_turns(piece["text"]):
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            trained = trained_text(piece["text"], piece["loss_spans"])
-            loss.update(trained.encode())
-            loss_chars += len(trained)
-            formatted_chars += len(piece["text"])
-        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def read_whole(conv_ids: pa.Array, places: pa.Array, cut: pa.Array, whole: pa.Array) -> Columns:
+        return conv_ids, places, cut, [each and _digest([each]) for each in whole.to_pylist()]
+
+    def settled(rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return first["digest"] or _digest(row["content"] for row in chain([first], rows))
+
+    def read_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (digest(*group) for group in groupby(rows, itemgetter("conv_id")))
+        digests = ((key, settled(group)) for key, group in groupby(rows, itemgetter("conv_id")))
         while ready := list(islice(digests, DIGESTS_PER_BATCH)):
             yield list(zip(*ready))
 
+    is_whole, content = F.col("is_whole"), F.struct("text", "loss_spans")
+    divided = pieces.select(
+        "conv_id",
+        F.struct(F.isnull("section").alias("is_last"), "section", "piece").alias("place"),
+        F.when(~is_whole, content).alias("content"),
+        F.when(is_whole, content).alias("whole"),
+    )
+    digest = StructType.fromDDL(CONVERSATION_DIGEST)
     ordered = (
-        pieces.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
-        .select("conv_id", "text", "loss_spans")
+        map_batches(divided, read_whole, StructType([*divided.drop("whole").schema, *digest]))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "place")
+        .drop("place")
     )
-    return map_partitions(
-        ordered,
-        read,
-        "conv_id bigint, n_turns bigint, turns_sha256 string, "
-        "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
+    return (
+        map_partitions(ordered, read_cut, f"conv_id bigint, {CONVERSATION_DIGEST}")
+        .select("conv_id", "digest.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )
+
+
+def _digest(pieces: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for piece in pieces:
+        for role, text in parse_turns(piece["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        trained = trained_text(piece["text"], piece["loss_spans"])
+        loss.update(trained.encode())
+        counts["loss_chars"] += len(trained)
+        counts["formatted_chars"] += len(piece["text"])
+    return counts | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}

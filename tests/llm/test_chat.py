@@ -78,5 +78,17 @@ def test_ties_and_nulls_have_a_fixed_order(spark):
     assert parse_turns(text) == [("a", "z"), ("b", "x"), ("b", "y"), ("b", "y"), ("a", "last")]
 
 
+def test_only_a_conversations_single_row_is_marked_whole(spark):
+    numbers = {1: (-2, 0, 2), 2: (2, 3), 3: (0, None), 4: (-3, 0), 5: (3, 6), None: (1, 7)}
+    said = {key: [(turn, f"at {turn}") for turn in turns] for key, turns in numbers.items()}
+    said[6] = [(0, "long " * 50), (1, "short")]
+    rows = [(key, turn, "assistant", text) for key in said for turn, text in said[key]]
+    pieces = format_conversations(turns_of(spark, rows), section_turns=3, piece_chars=200)
+    assert rows_of(pieces.where("is_whole").select("conv_id")) == [(1,)]
+    assert pieces.where("n_turns = 0").isEmpty()
+    digests = dict(conversation_digests(pieces).select("conv_id", "loss_sha256").collect())
+    assert digests == {key: sha256(text for _, text in turns) for key, turns in said.items()}
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).count() == 0
