@@ -4,6 +4,10 @@ A text is covered by overlapping chunks. In each chunk the bytes are embedded, f
 them, and each filter's strongest response is kept. A hidden layer turns these into the chunk's log
 odds. Their mean, weighted by the bytes that each chunk adds, is the text's. A text of less than
 one chunk is little evidence, and its odds shrink in proportion.
+
+A maximum cannot tell whether its window came once or over and over. So a chunk is pooled in short
+spans first, and the hidden layer also sees its *echo*: how many filters peak equally in one span
+and the next. That shows repetition whatever is repeated, also words that no labelled text has.
 """
 
 from __future__ import annotations
@@ -27,6 +31,13 @@ CHUNK_BYTES = STRIDE + FILTER_BYTES - 1
 PADDING = 0xFF
 # The responses to so many chunks stay in a processor's cache.
 CHUNKS_AT_ONCE = 16
+# A span holds a repeated word, but not a line, which good texts repeat too.
+SPAN_BYTES = 32
+SPAN_STARTS = np.arange(0, STRIDE, SPAN_BYTES)
+# The echo is one input beside all the maxima, and gets about as much range as they have together.
+ECHO_SCALE = 0.5
+# Responses to equal windows differ by less than this, through rounding.
+ROUNDING = 1e-5
 
 TEXTS_PER_STEP = 48
 CHUNKS_PER_TEXT = 2
@@ -62,7 +73,7 @@ class Network(NamedTuple):
         """For each whole text, how likely its label is 1."""
         chunks = Chunks(texts)
         parts = np.split(chunks.data, range(CHUNKS_AT_ONCE, len(chunks.data), CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._responses(part)[1].max(axis=2) for part in parts])
+        pooled = np.concatenate([_pooled(self._responses(part)[1]) for part in parts])
         features = _features(pooled, chunks.fills).astype(np.float64)
         odds = np.maximum(features @ self.hidden, 0) @ self.output
         fills, firsts = chunks.fills.astype(np.float64), chunks.bounds[:-1]
@@ -73,7 +84,7 @@ class Network(NamedTuple):
         """Those of the mean log loss. ``fills`` has a row per text, and ``data`` its chunks."""
         windows, responses = self._responses(data)
         chunk, best = np.arange(len(data))[:, None], responses.argmax(axis=2)
-        features = _features(responses[chunk, np.arange(FILTERS), best], fills.ravel())
+        features = _features(_pooled(responses), fills.ravel())
         active = np.maximum(features @ self.hidden, 0)
         shares = fills / fills.sum(axis=1, keepdims=True).clip(min=1)
         odds = ((active @ self.output).reshape(shares.shape) * shares).sum(axis=1) + self.bias
@@ -139,15 +150,24 @@ def _untrained(random: np.random.Generator) -> Network:
     return Network(
         embedding=noise(0.3, EMBEDDING_SIZE, 256),
         filters=noise(window**-0.5, FILTERS, window),
-        hidden=noise(FILTERS**-0.5, FILTERS + 2, HIDDEN_UNITS),
+        hidden=noise(FILTERS**-0.5, FILTERS + 3, HIDDEN_UNITS),
         output=np.zeros(HIDDEN_UNITS, np.float32),
         bias=np.zeros(1, np.float32),
     )
 
 
+def _pooled(responses: np.ndarray) -> np.ndarray:
+    """Per chunk and filter: the strongest response in each span."""
+    return np.maximum.reduceat(responses, SPAN_STARTS, axis=2)
+
+
 def _features(pooled: np.ndarray, fills: np.ndarray) -> np.ndarray:
     """A short chunk has weaker maxima, so the hidden layer is told how full each one is."""
-    return np.column_stack([pooled, fills, np.ones_like(fills)])
+    agreeing = (np.abs(np.diff(pooled, axis=2)) < ROUNDING).sum(axis=1, dtype=np.float32)
+    # Padding repeats itself too, so only the spans that text fills are compared.
+    compared = (fills[:, None] * STRIDE >= SPAN_STARTS[1:] + SPAN_BYTES).astype(np.float32)
+    echoes = (agreeing * compared).sum(axis=1) / compared.sum(axis=1).clip(min=1) * ECHO_SCALE
+    return np.column_stack([pooled.max(axis=2), echoes, fills, np.ones_like(fills)])
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import convnet, queries
 from roadledger.llm.defaults import quality_model
 from roadledger.llm.quality import (
+    LEAST_GOOD_SCORE,
     drop_poor_documents,
     fit_quality_model,
     is_held_out,
@@ -53,6 +54,12 @@ def test_the_whole_of_a_long_text_counts(model, good_and_bad):
     assert ends_badly < 0.1 and ends_well > 0.9
 
 
+def test_repetition_is_rejected_whatever_word_is_repeated(model, good_and_bad):
+    words = sorted(set(good_and_bad[0].split()))[::7][:200]
+    scores = model.probabilities(pa.array([f"{word} " * 300 for word in words]))
+    assert scores.max() < LEAST_GOOD_SCORE
+
+
 def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, model):
     rows = [*enumerate(ODD_TEXTS), *((None, text) for text in ODD_TEXTS)]
     scored = score_quality(with_clutter(corpus(spark, rows * 2), "score"), model).collect()
