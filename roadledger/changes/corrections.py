@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadledger.changes.hourly import recount_months
+from roadledger.changes.hourly import StaleMonths
 from roadledger.changes.merge import merge_updates
 from roadledger.plans.marts import rebuild_marts
 from roadledger.sources.mart_store import HOURLY_MART, MartStore
@@ -12,10 +12,13 @@ from roadledger.sources.warehouse import Partition, Warehouse
 
 
 def apply_corrections(warehouse: Warehouse, updates: DataFrame) -> list[Partition]:
-    """Merge ``updates``, bring every published mart up to date, and return the touched months."""
-    months = merge_updates(warehouse, updates)
-    if HOURLY_MART in MartStore(warehouse).names():
-        recount_months(warehouse, months)
+    """Merge ``updates``, bring every published mart up to date, and return the touched months.
+
+    If this stops between the merge and the marts, the next call finishes its work too.
+    """
+    stale = StaleMonths(warehouse)
+    months = merge_updates(warehouse, updates, stale.add)
+    stale.settle()
     rebuild_other_marts(warehouse)
     return months
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +13,45 @@ from pyspark.sql import functions as F
 from roadledger.functions.measures import totals
 from roadledger.plans.marts import HOURLY_FIGURES, crashes_per_hour
 from roadledger.sources.datasets import CRASHES, REPORTING_YEARS
+from roadledger.sources.files import path_exists, read_text, write_text
 from roadledger.sources.mart_store import HOURLY_MART, MartStore
 from roadledger.sources.warehouse import Partition, Warehouse
 
 
+@dataclass(frozen=True)
+class StaleMonths:
+    """A note, kept in the warehouse, of the months in which the mart may lag behind the crashes.
+
+    Once a crash has moved to another month, nothing else tells which one it left.
+    """
+
+    warehouse: Warehouse
+
+    def read(self) -> set[Partition]:
+        """The noted months. If the note itself was cut short, any month may be stale."""
+        if not path_exists(self.warehouse.spark, self._file):
+            return set()
+        try:
+            return set(map(tuple, json.loads(read_text(self.warehouse.spark, self._file))))
+        except json.JSONDecodeError:
+            return set(product(REPORTING_YEARS, range(1, 13)))
+
+    def add(self, months: Collection[Partition]) -> None:
+        """Note ``months`` before their crashes change."""
+        write_text(self.warehouse.spark, self._file, json.dumps(sorted(self.read().union(months))))
+
+    def settle(self) -> None:
+        """Recount the noted months, if there is a mart, and then strike them off."""
+        if months := self.read():
+            if HOURLY_MART in MartStore(self.warehouse).names():
+                recount_months(self.warehouse, months)
+            write_text(self.warehouse.spark, self._file, json.dumps([]))
+
+    @property
+    def _file(self) -> str:
+        return self.warehouse.path("marts/stale-months.json")
+
+
 def hourly_mart(warehouse: Warehouse) -> DataFrame:
     """The published hourly mart. If there is none yet, it is built from the stored crashes."""
     store = MartStore(warehouse)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,18 @@ def latest_reports(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(warehouse: Warehouse, updates: DataFrame) -> list[Partition]:
+def merge_updates(
+    warehouse: Warehouse,
+    updates: DataFrame,
+    announce: Callable[[list[Partition]], object] = lambda months: None,
+) -> list[Partition]:
     """Let the latest report of each crash replace all its stored rows; return the touched months.
 
     Only the years that gain or lose a row are rewritten. Merged rows keep their ``update_id`` and
     ``received_at``, which are null on loaded rows. So the feed can be merged in pieces, in any
     order and repeatedly: an older report never replaces a newer one.
+
+    ``announce`` is given the months before any of their rows changes.
     """
     _set_aside(warehouse, updates.where(F.isnull("collision_id")))
     table = merged_crashes(warehouse)
@@ -42,6 +50,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> list[Partition]:
     replaced = spread_join(stored.select(dated), winning_ids, BY_CRASH, "semi", hot)
     months = months_of(replaced.union(winners.select(dated)))
     if years := {year for year, _ in months}:
+        announce(months)
         kept = spread_join(in_years(stored, years), winning_ids, BY_CRASH, "anti", hot)
         table.replace(kept.unionByName(winners), [(year,) for year in years])
     return months

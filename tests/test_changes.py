@@ -2,11 +2,13 @@
 
 import pytest
 
+from roadledger.changes import hourly
 from roadledger.changes.corrections import apply_corrections
 from roadledger.changes.history import version_history
 from roadledger.changes.hourly import hourly_mart
 from roadledger.changes.merge import merge_updates, merged_crashes, unapplied_updates
 from roadledger.sources.datasets import CRASHES
+from roadledger.sources.files import write_text
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, instant, update
 
@@ -58,6 +60,27 @@ def test_only_touched_months_of_the_hourly_mart_are_rewritten(spark, warehouse):
     assert files(hourly_mart(warehouse), "year=2020/in_month=4") == untouched != []
 
 
+@pytest.mark.parametrize("is_note_torn", [False, True], ids=["whole note", "torn note"])
+def test_a_merge_that_stopped_before_the_mart_is_finished_by_the_next(
+    spark, warehouse, monkeypatch, is_note_torn
+):
+    def stop(*_):
+        raise InterruptedError
+
+    warehouse.adopt(CRASHES, frame(spark, "crashes", STORED))
+    hourly_mart(warehouse)
+    updates = frame(spark, "crash_updates", [NEWER])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(hourly, "recount_months", stop)
+        apply_corrections(warehouse, updates)
+    if is_note_torn:
+        write_text(spark, warehouse.path("marts/stale-months.json"), "[[2019,")
+    assert apply_corrections(warehouse, updates) == [(2021, 7)]
+    months = rows_of(hourly_mart(warehouse), "year", "month", "all_amount")
+    assert months == [(2012, 3, 1), (2020, 3, 1), (2020, 4, 1), (2021, 7, 1)]
+    assert hourly.StaleMonths(warehouse).read() == set()
+
+
 def test_only_a_real_change_opens_a_version(spark):
     nan = float("nan")
     feed = [
