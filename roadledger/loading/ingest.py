@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -53,17 +54,21 @@ def load(
     A requested year that the download has nothing for ends up empty, and other years are left
     alone. The load can therefore be repeated, also after a failure, without doubling a row.
 
-    Progress is logged as it is made. Malformed records are set aside in ``malformed_<dataset>``.
+    Progress is logged as it is made. Where neither the log nor a given ``progress`` would show it,
+    no row leaves the JVM to be counted. Malformed records are set aside in ``malformed_<dataset>``.
     """
     if not years:
         return 0
-    progress = progress or LoadProgress(warehouse.spark, dataset)
     malformed = F.col(MALFORMED) if MALFORMED in raw.columns else F.lit(None).cast("string")
     seen = Observation()
     rows = loadable_rows(dataset, raw.observe(seen, F.count(malformed).alias(MALFORMED)), years)
-    with progress.running():
-        partitions = [(year,) for year in years]
-        loaded = warehouse.dataset(dataset).replace(rows, partitions, progress.count)
+    store = partial(warehouse.dataset(dataset).replace, rows, [(year,) for year in years])
+    if progress or LoadProgress.is_logged():
+        progress = progress or LoadProgress(warehouse.spark, dataset)
+        with progress.running():
+            loaded = store(progress.count)
+    else:
+        loaded = store()
     # Spark can drop the observation from a plan that turns out to have no rows.
     if MALFORMED in raw.columns and (not loaded or seen.get[MALFORMED]):
         records = raw.select(malformed.alias("record")).dropna()

@@ -37,6 +37,11 @@ class LoadProgress:
         # The rows and seconds of each announcement. The last is that of the end.
         self._sightings = [(0, 0.0)]
 
+    @staticmethod
+    def is_logged() -> bool:
+        """Whether the log takes announcements, or would drop them."""
+        return log.isEnabledFor(logging.INFO)
+
     def count(self, rows: DataFrame) -> DataFrame:
         """``rows``, counted on their way to the writer. Only their ``year`` leaves the JVM."""
         written = self._written
