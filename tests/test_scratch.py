@@ -1,11 +1,11 @@
 """Intermediate results go to a folder that all executors share."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from roadledger.places.queries import street_network_rank
+from roadledger.sources import scratch
 from roadledger.sources.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -45,26 +45,29 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in rows.inputFiles())
 
 
-def scratch_tables(spark):
-    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/rows"))
+@pytest.fixture
+def scratch_tables(monkeypatch, tmp_path):
+    """Lists the scratch tables, which go to a folder that no other application writes to."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    return lambda: set(tmp_path.glob("shared/*/rows"))
 
 
-def test_only_materialized_tables_are_released(spark, tmp_path):
+def test_only_materialized_tables_are_released(spark, tmp_path, scratch_tables):
     spark.range(5).write.parquet(str(tmp_path / "own"))
-    given, before = spark.read.parquet(str(tmp_path / "own")), scratch_tables(spark)
+    given, before = spark.read.parquet(str(tmp_path / "own")), scratch_tables()
     release(materialize(given), given)
-    assert scratch_tables(spark) == before and given.count() == 5
+    assert scratch_tables() == before and given.count() == 5
 
 
-def test_a_loop_keeps_only_its_input_and_its_last_table(spark, city):
-    before = scratch_tables(spark)
+def test_a_loop_keeps_only_its_input_and_its_last_table(spark, city, scratch_tables):
+    before = scratch_tables()
     street_network_rank(spark, city)
-    assert len(scratch_tables(spark) - before) == 2
+    assert len(scratch_tables() - before) == 2
 
 
-def test_the_steps_to_a_result_go_and_its_inputs_stay(spark):
+def test_the_steps_to_a_result_go_and_its_inputs_stay(spark, scratch_tables):
     given = materialize(spark.range(5))
-    before = scratch_tables(spark)
+    before = scratch_tables()
     result = materialize_alone(lambda: materialize(given.where("id > 1")).union(given))
-    assert len(scratch_tables(spark) - before) == 1
+    assert len(scratch_tables() - before) == 1
     assert (given.count(), result.count()) == (5, 8)
