@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from itertools import accumulate
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from roadledger.operators.id_counts import count_ids
 from roadledger.sources.datasets import REPORTING_YEARS, Dataset
 from roadledger.sources.scratch import materialize
-from roadledger.sources.warehouse import Table, Warehouse
+from roadledger.sources.warehouse import Table, Warehouse, keeping_files_open
 
 FILE_BYTES = 128 << 20
+ROWS_PER_SORT = 500_000
 
 
 def compact(
@@ -49,18 +51,36 @@ def _files_per_year(table: Table) -> DataFrame:
 
 
 def _rewrite(table: Table, dataset: Dataset, files_by_year: dict[int, int]) -> None:
-    """Each new file is written by a task of its own, in order of date so that scans can skip."""
+    """Each new file is written by a task of its own, in order of date so that scans can skip.
+
+    A full file's rows take gigabytes to sort, so they are sorted beforehand, in stretches of dates.
+    The writer passes these on as they arrive. In whatever order that is, each stretch stays in one
+    piece, so the file's pages still cover few dates each.
+    """
     counts = list(files_by_year.values())
     place = F.array_position(F.lit(list(files_by_year)), F.col("year")).cast("int") - 1
     first, count = F.lit(list(accumulate(counts, initial=0)))[place], F.lit(counts)[place]
     # Merged reports carry columns that loaded ones lack.
     stored = table.spark.read.parquet(table.path, mergeSchema=True)
-    (
-        stored.where(F.col("year").isin(*files_by_year))
-        .withColumn("file", first + F.pmod(F.hash("*", F.spark_partition_id()), count))
-        .repartitionById(sum(counts), F.col("file"))
-        .drop("file")
-        .sortWithinPartitions("year", "crash_date", dataset.record_id)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(table.path, "overwrite", partitionBy="year")
+    stored = stored.where(F.col("year").isin(*files_by_year))
+    sizes = dict(stored.groupBy("year").count().collect())
+    rows = stored.withColumn("file", first + F.pmod(F.hash("*", F.spark_partition_id()), count))
+    order = ["file", "crash_date", dataset.record_id]
+    if all(size <= ROWS_PER_SORT * files_by_year[year] for year, size in sizes.items()):
+        rows = rows.repartitionById(sum(counts), F.col("file")).sortWithinPartitions(order)
+    else:
+        stretches = _sorted_stretches(rows, order, math.ceil(sum(sizes.values()) / ROWS_PER_SORT))
+        rows = stretches.repartitionById(sum(counts), F.col("file"))
+    with keeping_files_open(table.spark):
+        writer = rows.drop("file").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table.path, "overwrite", partitionBy="year")
+
+
+def _sorted_stretches(rows: DataFrame, order: list[str], count: int) -> DataFrame:
+    """Sort in ``count`` even ranges. Rows that tie are told apart by where they were read."""
+    return (
+        rows.withColumn("position", F.monotonically_increasing_id())
+        .repartitionByRange(count, *order, "position")
+        .drop("position")
+        .sortWithinPartitions(order)
     )
