@@ -12,7 +12,7 @@ from roadledger.operators import skew
 from roadledger.session import start_session
 from roadledger.sources.warehouse import Warehouse
 from tests.support import messy_city
-from tests.support.tables import write_tables
+from tests.support.tables import detail, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,16 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def uniform(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables and downloads of 1,000 made-up rows each, so alike that every summary is tiny."""
+    stored = [detail(number, number, f"{2012 + number % 12}-06-01") for number in range(1000)]
+    raw = [{**row, "crash_date": f"{row['crash_date']:%m/%d/%Y}"} for row in stored]
+    names = ("crashes", "vehicles", "persons")
+    tables = {name: stored for name in names} | {f"raw_{name}": raw for name in names}
+    return write_tables(tmp_path_factory.mktemp("uniform"), **tables)
+
+
 @pytest.fixture
 def messy(tmp_path, small_hot_keys) -> str:
     """Tables full of odd rows and hot keys."""

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from roadledger.cleaning.queries import dedupe_persons
 from roadledger.loading import compaction
 from roadledger.session import temporary_settings
 from roadledger.sources.datasets import CRASHES
@@ -38,3 +39,16 @@ def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def test_unique_persons_are_written_without_a_sort(spark, uniform, tmp_path):
+    with watching_sorts(spark, tmp_path) as sizes:
+        assert dedupe_persons(spark, uniform).count() == 1000
+    assert not any(sizes)
+
+
+def test_a_task_may_meet_more_years_than_it_can_keep_open(spark, warehouse):
+    crashes = [crash(number, f"{1950 + number % 80}-06-01") for number in range(240)]
+    warehouse.adopt(CRASHES, frame(spark, "crashes", crashes).coalesce(1))
+    stored = rows_of(warehouse.dataset(CRASHES).read(), "collision_id", "year")
+    assert stored == [(number, 1950 + number % 80) for number in range(240)]
