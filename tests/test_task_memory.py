@@ -3,12 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
+from roadledger.changes.merge import merge_updates
 from roadledger.cleaning.queries import dedupe_persons
 from roadledger.loading import compaction
 from roadledger.session import temporary_settings
 from roadledger.sources.datasets import CRASHES
+from roadledger.sources.tables import read_records
 from tests.support.results import rows_of
-from tests.support.tables import crash, frame
+from tests.support.tables import crash, frame, update
 from tests.support.tasks import watching_sorts
 
 
@@ -52,3 +54,13 @@ def test_a_task_may_meet_more_years_than_it_can_keep_open(spark, warehouse):
     warehouse.adopt(CRASHES, frame(spark, "crashes", crashes).coalesce(1))
     stored = rows_of(warehouse.dataset(CRASHES).read(), "collision_id", "year")
     assert stored == [(number, 1950 + number % 80) for number in range(240)]
+
+
+def test_a_merge_does_not_sort_the_years_that_it_rewrites(spark, warehouse, uniform, tmp_path):
+    feed = [update(number, "2024-01-01", crash(number, injured=1)) for number in range(12)]
+    with watching_sorts(spark, tmp_path) as sizes:
+        warehouse.adopt_all(read_records(spark, uniform))
+        merge_updates(warehouse, frame(spark, "crash_updates", feed))
+    assert max(sizes, default=0) <= len(feed)
+    stored = warehouse.dataset(CRASHES).read()
+    assert rows_of(stored.selectExpr("count(*)", "sum(injured)")) == [(1000, 12)]
