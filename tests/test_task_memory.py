@@ -1,14 +1,17 @@
 """No task that writes a stored table sorts its whole share of it. All rows are made up."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from roadledger.changes.merge import merge_updates
 from roadledger.cleaning.queries import dedupe_persons
 from roadledger.loading import compaction
+from roadledger.plans.requests import run_request
 from roadledger.session import temporary_settings
 from roadledger.sources.datasets import CRASHES
-from roadledger.sources.tables import read_records
+from roadledger.sources.tables import read_raw, read_records
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update
 from tests.support.tasks import watching_sorts
@@ -64,3 +67,10 @@ def test_a_merge_does_not_sort_the_years_that_it_rewrites(spark, warehouse, unif
     assert max(sizes, default=0) <= len(feed)
     stored = warehouse.dataset(CRASHES).read()
     assert rows_of(stored.selectExpr("count(*)", "sum(injured)")) == [(1000, 12)]
+
+
+def test_a_requested_load_sorts_no_rows(spark, warehouse, uniform, tmp_path):
+    with watching_sorts(spark, tmp_path) as sizes:
+        outcome = run_request(warehouse, partial(read_raw, spark, uniform), "V", range(2012, 2024))
+    assert not any(sizes)
+    assert outcome == ("load", "V", 1000, 1000)
