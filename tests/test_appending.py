@@ -11,6 +11,7 @@ from roadledger.sources import deliveries
 from roadledger.sources.datasets import CRASHES, PERSONS, VEHICLES
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update, write_tables
+from tests.support.tasks import watching_sorts
 
 
 def body(dataset, *records, extra="NOTE"):
@@ -87,3 +88,12 @@ def test_compaction_changes_files_but_no_rows_and_no_other_year(spark, warehouse
     assert rows_of(compact(warehouse, CRASHES), "year", "files_after") == [(2023, 1), (2024, 6)]
     assert rows_of(table.read()) == rows
     assert table.read_partition((2024,)).inputFiles() == later_files
+
+
+def test_landed_records_are_appended_without_a_sort(spark, warehouse, tmp_path):
+    records = (f"{number},06/01/{2012 + number % 12}" for number in range(1000))
+    files = frame(spark, "landed_files", landed(("C", body(CRASHES, *records))))
+    with watching_sorts(spark, tmp_path) as sizes:
+        append_files(warehouse, files)
+    assert max(sizes, default=0) <= files.count()
+    assert stored_ids(warehouse) == [list(range(1000)), [], []]
