@@ -12,7 +12,7 @@ from roadledger.operators import skew
 from roadledger.session import start_session
 from roadledger.sources.warehouse import Warehouse
 from tests.support import messy_city
-from tests.support.tables import detail, write_tables
+from tests.support.tables import crash, detail, update, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +62,21 @@ def uniform(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("uniform"), **tables)
 
 
+@pytest.fixture(scope="session")
+def misdated(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables and downloads that begin with a row for each of 70 years long past.
+
+    Then come 2,000 rows of the reporting years.
+    """
+    years = [*range(1930, 2000), *(2012 + number % 12 for number in range(2000))]
+    stored = [detail(number, number, f"{year}-06-01") for number, year in enumerate(years)]
+    raw = [{**row, "crash_date": f"{row['crash_date']:%m/%d/%Y}"} for row in stored]
+    names = ("crashes", "vehicles", "persons")
+    tables = {name: stored for name in names} | {f"raw_{name}": raw for name in names}
+    feed = [update(1, "2024-01-01", crash(len(years)))]
+    return write_tables(tmp_path_factory.mktemp("misdated"), crash_updates=feed, **tables)
+
+
 @pytest.fixture
 def messy(tmp_path, small_hot_keys) -> str:
     """Tables full of odd rows and hot keys."""

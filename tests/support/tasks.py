@@ -13,7 +13,32 @@ from pyspark.sql import SparkSession
 @contextmanager
 def watching_sorts(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     """Once the block ends, the list holds how many rows each task that sorted has put out."""
-    context, jvm, sizes = spark._jsc.sc(), spark._jvm, []
+    sizes = []
+    with _watching_tasks(spark, folder) as tasks:
+        yield sizes
+    for info, metrics in tasks:
+        if any(each["Name"] == "sort time" for each in info["Accumulables"]):
+            written = metrics["Output Metrics"]["Records Written"]
+            sizes.append(written + metrics["Shuffle Write Metrics"]["Shuffle Records Written"])
+
+
+@contextmanager
+def watching_held_writes(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """Once the block ends, the list holds how many rows each task that took memory has written.
+
+    This also shows the sort that a writer falls back on, which is in no plan and has no metrics.
+    """
+    sizes = []
+    with _watching_tasks(spark, folder) as tasks:
+        yield sizes
+    for _, metrics in tasks:
+        if metrics["Peak On Heap Execution Memory"]:
+            sizes.append(metrics["Output Metrics"]["Records Written"])
+
+
+@contextmanager
+def _watching_tasks(spark: SparkSession, folder: Path) -> Iterator[list[tuple[dict, dict]]]:
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
     settings = context.getConf()
     settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     location, hadoop = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
@@ -23,13 +48,11 @@ def watching_sorts(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     log.start()
     context.addSparkListener(log)
     try:
-        yield sizes
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
-            if any(each["Name"] == "sort time" for each in event["Task Info"]["Accumulables"]):
-                written = metrics["Output Metrics"]["Records Written"]
-                sizes.append(written + metrics["Shuffle Write Metrics"]["Shuffle Records Written"])
+            tasks.append((event["Task Info"], metrics))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadledger.changes.merge import merge_updates
+from roadledger.changes.queries import corrections_to_dashboard
 from roadledger.cleaning.queries import dedupe_persons
 from roadledger.loading import compaction
 from roadledger.plans.requests import run_request
@@ -14,7 +15,7 @@ from roadledger.sources.datasets import CRASHES
 from roadledger.sources.tables import read_raw, read_records
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update
-from tests.support.tasks import watching_sorts
+from tests.support.tasks import watching_held_writes, watching_sorts
 
 
 @pytest.mark.parametrize("distinct", [1, 3000])
@@ -74,3 +75,20 @@ def test_a_requested_load_sorts_no_rows(spark, warehouse, uniform, tmp_path):
         outcome = run_request(warehouse, partial(read_raw, spark, uniform), "V", range(2012, 2024))
     assert not any(sizes)
     assert outcome == ("load", "V", 1000, 1000)
+
+
+def test_stray_years_do_not_make_corrections_sort_the_stored_tables(spark, misdated, tmp_path):
+    with watching_held_writes(spark, tmp_path) as sizes:
+        cards = corrections_to_dashboard(spark, misdated)
+    assert max(sizes) < 200
+    totals = rows_of(cards.where("card = 'totals'"), "amount_before", "amount_after")
+    assert totals == [(2000, 2000), (2000, 2000), (2000, 2001)]
+
+
+def test_rows_of_any_date_or_none_are_stored_as_often_as_they_come(spark, warehouse):
+    dates = ["1901-01-01", "1999-12-31", "2000-01-01", "2059-12-31", "2060-01-01", "9999-12-31"]
+    crashes = [*(crash(number, date) for number, date in enumerate(dates)), {"collision_id": 6}]
+    warehouse.adopt(CRASHES, frame(spark, "crashes", crashes * 2))
+    stored = rows_of(warehouse.dataset(CRASHES).read().groupBy("collision_id", "year").count())
+    years = [1901, 1999, 2000, 2059, 2060, 9999, None]
+    assert stored == [(number, year, 2) for number, year in enumerate(years)]
