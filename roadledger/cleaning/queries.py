@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.cleaning import duplicates, locations, relinking, street_names, vehicle_types
-from roadledger.operators.years import with_year
 from roadledger.sources.datasets import PERSONS
 from roadledger.sources.tables import read_crashes, read_persons, read_records, read_vehicles
-from roadledger.sources.warehouse import BY_YEAR, Warehouse
+from roadledger.sources.warehouse import BY_YEAR, Warehouse, stray_years_apart
 
 
 def dedupe_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the persons with one row per record, split by year, counting what was removed."""
-    cleaned = with_year(duplicates.one_row_per_record(PERSONS, read_persons(spark, sf_dir)))
+    cleaned = stray_years_apart(duplicates.one_row_per_record(PERSONS, read_persons(spark, sf_dir)))
     return Warehouse.scratch(spark).save("unique_persons", cleaned, BY_YEAR).drop("year")
 
 

@@ -92,3 +92,10 @@ def test_rows_of_any_date_or_none_are_stored_as_often_as_they_come(spark, wareho
     stored = rows_of(warehouse.dataset(CRASHES).read().groupBy("collision_id", "year").count())
     years = [1901, 1999, 2000, 2059, 2060, 9999, None]
     assert stored == [(number, year, 2) for number, year in enumerate(years)]
+
+
+def test_stray_years_do_not_make_a_writer_sort_the_unique_persons(spark, misdated, tmp_path):
+    with watching_held_writes(spark, tmp_path) as sizes:
+        persons = dedupe_persons(spark, misdated)
+    assert max(sizes, default=0) <= 70
+    assert rows_of(persons, "unique_id") == [(number,) for number in range(2070)]
