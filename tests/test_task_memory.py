@@ -17,6 +17,8 @@ from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update
 from tests.support.tasks import watching_held_writes, watching_sorts
 
+SMALL_SHARES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.mark.parametrize("distinct", [1, 3000])
 def test_a_large_file_is_compacted_in_small_sorts(
@@ -99,3 +101,17 @@ def test_stray_years_do_not_make_a_writer_sort_the_unique_persons(spark, misdate
         persons = dedupe_persons(spark, misdated)
     assert max(sizes, default=0) <= 70
     assert rows_of(persons, "unique_id") == [(number,) for number in range(2070)]
+
+
+def test_a_request_for_many_years_does_not_sort_the_download(spark, warehouse, misdated, tmp_path):
+    download = partial(read_raw, spark, misdated)
+    with temporary_settings(spark, SMALL_SHARES), watching_held_writes(spark, tmp_path) as sizes:
+        outcome = run_request(warehouse, download, "V", range(1900, 2024))
+    assert not any(sizes)
+    assert outcome == ("load", "V", 2070, 2070)
+
+
+def test_a_request_for_many_years_without_rows_empties_them(spark, warehouse, uniform):
+    warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(1, "1950-06-01"), crash(2)]))
+    outcome = run_request(warehouse, partial(read_raw, spark, uniform), "C", range(1900, 2000))
+    assert outcome == ("load", "C", 0, 1)
