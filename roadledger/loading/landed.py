@@ -18,7 +18,7 @@ from roadledger.operators.skew import spread_join
 from roadledger.sources.datasets import DATASETS, REPORTING_YEARS, Dataset
 from roadledger.sources.deliveries import Delivery
 from roadledger.sources.scratch import materialize, materialize_measured, release
-from roadledger.sources.warehouse import BY_YEAR, Warehouse
+from roadledger.sources.warehouse import BY_YEAR, Warehouse, many_years_apart
 
 LEDGER_SCHEMA = "file_id bigint, kind string, digest string, status string, delivery int"
 REJECT_SCHEMA = "file_id bigint, record_number int, reason string, detail string"
@@ -88,7 +88,7 @@ def load_files(
     checked = _with_status(files.where(F.col("kind") == dataset.kind))
     warehouse.save(f"landed_{dataset.name}_rejects", _rejects(checked))
     rows = loadable_rows(dataset, _raw_rows(dataset, checked), years, keep=["file_id"])
-    return warehouse.save(f"landed_{dataset.name}", rows, BY_YEAR)
+    return warehouse.save(f"landed_{dataset.name}", many_years_apart(rows, years), BY_YEAR)
 
 
 def append_files(
@@ -128,8 +128,9 @@ def append_files(
             loadable_rows(each, _raw_rows(each, checked.where(F.col("kind") == each.kind)), years)
             for each in DATASETS
         )
+        arranged = (many_years_apart(rows, years) for rows in typed)
         entries = checked.withColumn("delivery", F.lit(number)).select(ledger.schema.names)
-        delivery.append(list(zip(tables, [*typed, _rejects(checked), entries])))
+        delivery.append(list(zip(tables, [*arranged, _rejects(checked), entries])))
     release(checked)
     return rejects.read()
 

@@ -7,11 +7,12 @@ from roadledger.loading.compaction import compact
 from roadledger.loading.landed import append_files
 from roadledger.operators.years import with_year
 from roadledger.plans import queries
+from roadledger.session import temporary_settings
 from roadledger.sources import deliveries
 from roadledger.sources.datasets import CRASHES, PERSONS, VEHICLES
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update, write_tables
-from tests.support.tasks import watching_sorts
+from tests.support.tasks import watching_held_writes, watching_sorts
 
 
 def body(dataset, *records, extra="NOTE"):
@@ -97,3 +98,13 @@ def test_landed_records_are_appended_without_a_sort(spark, warehouse, tmp_path):
         append_files(warehouse, files)
     assert max(sizes, default=0) <= files.count()
     assert stored_ids(warehouse) == [list(range(1000)), [], []]
+
+
+def test_landed_records_of_many_years_are_appended_without_a_sort(spark, warehouse, tmp_path):
+    records = (f"{number},06/01/{1950 + number % 70}" for number in range(1000))
+    files = frame(spark, "landed_files", landed(("C", body(CRASHES, *records))))
+    small_shares = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, small_shares), watching_held_writes(spark, tmp_path) as sizes:
+        append_files(warehouse, files, range(1950, 2020))
+    assert max(sizes, default=0) <= files.count()
+    assert stored_ids(warehouse) == [list(range(1000)), [], []]
