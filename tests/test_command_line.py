@@ -1,5 +1,7 @@
 """The command line, from CSV files on disk to answers."""
 
+import logging
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,7 +27,11 @@ def roadledger(spark, tmp_path, monkeypatch, capsys):
         assert main(["--warehouse", "store", *map(str, arguments)]) == status
         return "".join(capsys.readouterr()).replace(" ", "")
 
-    return run
+    # A command turns progress logging on, and later loads would then count their rows in Python.
+    log = logging.getLogger("roadledger")
+    level = log.level
+    yield run
+    log.setLevel(level)
 
 
 def test_from_downloads_to_dashboard_and_on_through_a_correction(roadledger, tmp_path):

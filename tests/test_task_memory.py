@@ -1,5 +1,7 @@
 """No task that writes a stored table sorts its whole share of it. All rows are made up."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,11 +15,13 @@ from roadledger.plans.requests import run_request
 from roadledger.session import temporary_settings
 from roadledger.sources.datasets import CRASHES
 from roadledger.sources.tables import read_raw, read_records
+from roadledger.sources.warehouse import keeping_files_open
 from tests.support.results import rows_of
 from tests.support.tables import crash, frame, update
 from tests.support.tasks import watching_held_writes, watching_sorts
 
 SMALL_SHARES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.mark.parametrize("distinct", [1, 3000])
@@ -115,3 +119,44 @@ def test_a_request_for_many_years_without_rows_empties_them(spark, warehouse, un
     warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(1, "1950-06-01"), crash(2)]))
     outcome = run_request(warehouse, partial(read_raw, spark, uniform), "C", range(1900, 2000))
     assert outcome == ("load", "C", 0, 1)
+
+
+@pytest.mark.parametrize(("limit", "years"), [("0", 1), ("0", 12), ("2", 12)])
+def test_a_session_with_few_open_files_sorts_small_shares(spark, warehouse, tmp_path, limit, years):
+    crashes = [crash(number or None, f"{2012 + number % years}-06-01") for number in range(1000)]
+    rows = frame(spark, "crashes", crashes * 2).coalesce(1)
+    with temporary_settings(spark, {**SMALL_SHARES, OPEN_FILES: limit}):
+        with watching_held_writes(spark, tmp_path) as sizes:
+            warehouse.adopt(CRASHES, rows)
+        assert spark.conf.get(OPEN_FILES) == limit
+    assert sum(sizes) == 2000 and max(sizes) < 700
+    assert rows_of(warehouse.dataset(CRASHES).read().drop("year")) == rows_of(rows)
+    file = warehouse.dataset(CRASHES).read().inputFiles()[0]
+    assert pq.read_schema(file).names == rows.columns
+
+
+def test_a_session_with_few_open_files_empties_a_year_without_rows(spark, warehouse, uniform):
+    warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(1, "2010-06-01"), crash(2)]))
+    with temporary_settings(spark, {OPEN_FILES: "0"}):
+        outcome = run_request(warehouse, partial(read_raw, spark, uniform), "C", [2010])
+    assert outcome == ("load", "C", 0, 1)
+
+
+def test_a_write_by_month_outlasts_a_write_by_year_beside_it(spark, warehouse, tmp_path):
+    started, released = tmp_path / "started", tmp_path / "released"
+
+    def held_up(batches):
+        started.touch()
+        while not released.exists():
+            time.sleep(0.05)
+        yield from batches
+
+    numbers = spark.range(100, numPartitions=1).selectExpr("id", "int(id % 12) AS month")
+    rows = numbers.mapInArrow(held_up, numbers.schema).repartition(2, "month")
+    with ThreadPoolExecutor() as pool:
+        with keeping_files_open(spark):
+            saving = pool.submit(warehouse.save, "monthly", rows, ("month",))
+            while not (started.exists() or saving.done()):
+                time.sleep(0.05)
+        released.touch()
+    assert rows_of(saving.result()) == rows_of(numbers)
