@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Collection
-from itertools import accumulate
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.id_counts import count_ids
+from roadledger.session import run_together
 from roadledger.sources.datasets import REPORTING_YEARS, Dataset
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, release
 from roadledger.sources.warehouse import Table, Warehouse, keeping_files_open
 
 FILE_BYTES = 128 << 20
 ROWS_PER_SORT = 500_000
+# Each stretch that is sorted where it is read adds a scan to the plan of its year.
+MOST_SCANS = 200
+FILE_PATH = "_metadata.file_path"
+
+
+class _File(NamedTuple):
+    path: str
+    length: int
+    rows: int
 
 
 def compact(
@@ -53,29 +65,114 @@ def _files_per_year(table: Table) -> DataFrame:
 def _rewrite(table: Table, dataset: Dataset, files_by_year: dict[int, int]) -> None:
     """Each new file is written by a task of its own, in order of date so that scans can skip.
 
-    A full file's rows take gigabytes to sort, so they are sorted beforehand, in stretches of dates.
-    The writer passes these on as they arrive. In whatever order that is, each stretch stays in one
-    piece, so the file's pages still cover few dates each.
+    Old files lie within one year, so tasks read them whole and no shuffle has to group the rows.
+
+    A full file's rows take gigabytes to sort, so they are sorted beforehand, in stretches. These
+    wait for their writer as Parquet, at a fraction of their size in a shuffle. In whatever order it
+    reads them, each stretch stays in one piece, so the file's pages still cover few dates each.
     """
-    counts = list(files_by_year.values())
-    place = F.array_position(F.lit(list(files_by_year)), F.col("year")).cast("int") - 1
-    first, count = F.lit(list(accumulate(counts, initial=0)))[place], F.lit(counts)[place]
     # Merged reports carry columns that loaded ones lack.
     stored = table.spark.read.parquet(table.path, mergeSchema=True)
-    stored = stored.where(F.col("year").isin(*files_by_year))
-    sizes = dict(stored.groupBy("year").count().collect())
-    rows = stored.withColumn("file", first + F.pmod(F.hash("*", F.spark_partition_id()), count))
-    order = ["file", "crash_date", dataset.record_id]
-    if all(size <= ROWS_PER_SORT * files_by_year[year] for year, size in sizes.items()):
-        rows = rows.repartitionById(sum(counts), F.col("file")).sortWithinPartitions(order)
-    else:
-        stretches = _sorted_stretches(rows, order, math.ceil(sum(sizes.values()) / ROWS_PER_SORT))
-        rows = stretches.repartitionById(sum(counts), F.col("file"))
+    old_files = _filled_files(stored.where(F.col("year").isin(*files_by_year)))
+    order = ["crash_date", dataset.record_id]
+
+    def rewrite_year(year: int) -> None:
+        rows, count = stored.where(F.col("year") == year), files_by_year[year]
+        stretches, tasks = _in_stretches(rows, old_files[year], order, count)
+        if tasks <= count:
+            _replace_year(table, stretches)
+            return
+        waiting = materialize(stretches)
+        try:
+            _replace_year(table, _in_even_tasks(waiting, count))
+        finally:
+            release(waiting)
+
+    run_together(table.spark, rewrite_year, list(old_files))
+
+
+def _replace_year(table: Table, rows: DataFrame) -> None:
+    """Each write stages its files in a folder of its own, so years can be written side by side."""
     with keeping_files_open(table.spark):
-        writer = rows.drop("file").write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(table.path, "overwrite", partitionBy="year")
 
 
+def _filled_files(rows: DataFrame) -> dict[int, list[_File]]:
+    """Each year's files that hold any of ``rows``, in order of their first date."""
+    files = rows.groupBy("year", FILE_PATH, "_metadata.file_size").agg(
+        F.count("*"), F.unix_date(F.min("crash_date")).alias("day")
+    )
+    # One row per file is collected, as Spark itself does to plan the scan.
+    listed = sorted(files.collect(), key=lambda file: (file.day or 0, file.file_path))
+    by_year = defaultdict(list)
+    for year, path, length, size, _ in listed:
+        by_year[year].append(_File(path, length, size))
+    return by_year
+
+
+def _in_stretches(
+    rows: DataFrame, files: list[_File], order: list[str], fewest: int
+) -> tuple[DataFrame, int]:
+    """The rows of ``files`` in ``fewest`` or more sorted stretches, a task each, and their number.
+
+    Only a file too large for one stretch is shuffled, as are those beyond ``MOST_SCANS`` stretches.
+    """
+    most_bytes = sum(file.length for file in files) / fewest
+    groups = _neighbours(files, most_bytes)[:MOST_SCANS]
+    parts = [_task_per_group(rows, groups).sortWithinPartitions(order)] if groups else []
+    rest = set(files).difference(*groups)
+    ranges = math.ceil(_stretches_filled(rest, most_bytes))
+    if rest:
+        parts.append(_sorted_stretches(rows.where(_lies_in(rest)), order, ranges))
+    return reduce(DataFrame.union, parts), len(groups) + ranges
+
+
+def _stretches_filled(files: Collection[_File], most_bytes: float) -> float:
+    size, length = sum(file.rows for file in files), sum(file.length for file in files)
+    return max(size / ROWS_PER_SORT, length / most_bytes)
+
+
+def _neighbours(files: list[_File], most_bytes: float) -> list[list[_File]]:
+    """Runs of ``files`` that fit into one stretch each. Files that fit into none are in no run."""
+    groups, size, length = [], 0, 0
+    for file in files:
+        if _stretches_filled([file], most_bytes) > 1:
+            continue
+        size, length = size + file.rows, length + file.length
+        if not groups or size > ROWS_PER_SORT or length > most_bytes:
+            groups.append([])
+            size, length = file.rows, file.length
+        groups[-1].append(file)
+    return groups
+
+
+def _in_even_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Deal the files of one year's ``rows`` out to ``count`` tasks, about evenly by their bytes."""
+    if count == 1:
+        return rows.coalesce(1)
+    (files,) = _filled_files(rows).values()
+    groups, lengths = [[] for _ in range(count)], [0] * count
+    for file in sorted(files, key=lambda file: -file.length):
+        lightest = lengths.index(min(lengths))
+        groups[lightest].append(file)
+        lengths[lightest] += file.length
+    return _task_per_group(rows, groups)
+
+
+def _task_per_group(rows: DataFrame, groups: list[list[_File]]) -> DataFrame:
+    """Read each group of files in one task. Spark opens only the files that a scan asks for."""
+    scans = [rows.where(_lies_in(group)).coalesce(1) for group in groups]
+    if len(scans) > 1:
+        # A union of nothing but single tasks would run as one task, so a scan of no file joins it.
+        scans.append(rows.where(F.col(FILE_PATH) == ""))
+    return reduce(DataFrame.union, scans)
+
+
+def _lies_in(files: Collection[_File]) -> Column:
+    return F.col(FILE_PATH).isin([file.path for file in files])
+
+
 def _sorted_stretches(rows: DataFrame, order: list[str], count: int) -> DataFrame:
     """Sort in ``count`` even ranges. Rows that tie are told apart by where they were read."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -36,6 +37,17 @@ def watching_held_writes(spark: SparkSession, folder: Path) -> Iterator[list[int
             sizes.append(metrics["Output Metrics"]["Records Written"])
 
 
+@contextmanager
+def watching_shuffles(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
+    """Once the block ends, this holds how many rows were ``written`` to shuffles and ``read``."""
+    rows = Counter()
+    with _watching_tasks(spark, folder) as tasks:
+        yield rows
+    for _, metrics in tasks:
+        rows["written"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        rows["read"] += metrics["Shuffle Read Metrics"]["Total Records Read"]
+
+
 @contextmanager
 def _watching_tasks(spark: SparkSession, folder: Path) -> Iterator[list[tuple[dict, dict]]]:
     context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
