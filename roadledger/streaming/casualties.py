stream_crash_person_join: key the join's state by week

Symptom: The join spent most of its CPU reading and writing its state, where every casualty was stored three times, once for each day its crash might have.
Evidence: On 0.05 GB of input the three join stages took 42 of 48 CPU seconds and put 2,326,767 rows into the state.
Fix: Rows are keyed by week and then by crash id, and the one-day rule is tested on each pair, so only casualties at the edge of a week are stored twice. Ids crowded with crashes still go by day, and a stream that is already under way carries on in its own layout.
Effect: at 1 GB of input CPU 1079 -> 962 s, shuffle 0.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.43 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 8494 -> 3946 s, shuffle 4.16 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.00 GB, longest task 374 -> 56 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 941 -> 955 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.measures import is_casualty
-from roadledger.operators.crashes import identified
+from roadledger.operators.crashes import BY_CRASH, identified
 from roadledger.operators.skew import HotKeys, find_hot_keys, spread_join_both_ways
 from roadledger.session import small_frame
 from roadledger.sources.tables import Records
@@ -18,8 +18,11 @@ from roadledger.streaming.sinks import Streams
 
 # A person's date may be off their crash's by this many days, as around midnight it often is.
 DAYS_APART = 1
+# Longer periods store fewer copies of a casualty, but compare it with more reports of its id.
+DAYS_PER_PERIOD = 7
 
-MATCH_KEY = ("collision_id", "crash_date")
+# The state is kept in order of its key. With the period first, rows of the same days lie together.
+MATCH_KEY = ("period", "collision_id")
 PLACED_SCHEMA = (
     "collision_id bigint, unique_id bigint, person_type string, person_inj string,"
     " person_date date, crash_date date, borough string, on_street_name string"
@@ -39,39 +42,75 @@ def start_placing_casualties(
     ``typical`` are tables like the streams, such as the stored ones. They tell which keys to spread
     over many tasks, and have no bearing on the result.
     """
-    hot = _lasting_hot_keys(streams.warehouse, typical)
-    matches = spread_join_both_ways(_casualties(persons), _places(crashes), MATCH_KEY, *hot)
+    crowded, hot = _lasting_hot_keys(streams.warehouse, typical)
+    days = _period_length(crowded)
+    sides = _casualties(persons, days), _places(crashes, days)
+    if crowded is None:
+        # A state that keeps every id by day has the id first, and no crash date besides its key.
+        pairs = spread_join_both_ways(*sides, ("collision_id", "period"), *hot)
+        pairs = pairs.withColumn("crash_date", F.col("period"))
+    else:
+        pairs = spread_join_both_ways(*sides, MATCH_KEY, *hot)
+    is_near = F.abs(F.datediff("person_date", "crash_date")) <= DAYS_APART
+    matches = pairs.where(is_near).drop("period")
     return streams.append("placed_casualties", matches, placed_casualties(streams.warehouse))
 
 
-def _places(crashes: DataFrame) -> DataFrame:
-    return identified(crashes).select(*MATCH_KEY, "borough", "on_street_name")
+def _period_length(crowded: HotKeys | None) -> Column:
+    """Ids that are ``crowded`` with crashes go by day, so their rows meet only their matches."""
+    if crowded is None:
+        return F.lit(1)
+    return F.when(crowded.include(BY_CRASH), 1).otherwise(DAYS_PER_PERIOD)
+
+
+def _period(day: Column, days: Column) -> Column:
+    """The first day of the period of ``days`` that ``day`` lies in."""
+    return F.date_sub(day, F.pmod(F.unix_date(day), days))
+
 
+def _places(crashes: DataFrame, days: Column) -> DataFrame:
+    dated = identified(crashes).withColumn("period", _period(F.col("crash_date"), days))
+    return dated.select("collision_id", "period", "borough", "on_street_name", "crash_date")
 
-def _casualties(persons: DataFrame) -> DataFrame:
-    """Each casualty under every date that their crash may have, so the date can be a join key.
 
-    That spreads the catch-all id, which has people from all years, and no row is ever compared
-    with one that it does not match.
+def _casualties(persons: DataFrame, days: Column) -> DataFrame:
+    """Each casualty under every period that their crash may lie in, so that can be a join key.
+
+    That spreads the catch-all id, which has people from all years. Storing rows is most of the
+    join's work, and only a casualty at the edge of a period is stored more than once.
     """
     day = F.col("crash_date")
+    first, last = _period(day - DAYS_APART, days), _period(day + DAYS_APART, days)
     return identified(persons.where(is_casualty())).select(
         "collision_id",
         "unique_id",
         "person_type",
         "person_inj",
         day.alias("person_date"),
-        F.explode(F.sequence(day - DAYS_APART, day + DAYS_APART)).alias("crash_date"),
+        F.explode(F.sequence(first, last, F.make_interval(days=days))).alias("period"),
     )
 
 
-def _lasting_hot_keys(warehouse: Warehouse, typical: Records) -> list[HotKeys]:
-    """The hot keys of both sides. The state is laid out by them, so the first start fixes them."""
-    table = warehouse.table("progress/placed_casualties_hot_keys", "sides string")
+def _lasting_hot_keys(
+    warehouse: Warehouse, typical: Records
+) -> tuple[HotKeys | None, list[HotKeys]]:
+    """The ids that are crowded with crashes, and the hot keys of both sides.
+
+    The state is laid out by them, so the first start fixes them. A stream that was begun without
+    looking for crowded ids gives ``None`` for these, and goes on keeping every id by day.
+    """
+    schema = "sides string, crowded string"
+    table = warehouse.table("progress/placed_casualties_hot_keys", schema)
     if stored := table.read().first():
-        sides = json.loads(stored.sides)
-    else:
-        examples = (_casualties(typical.persons), _places(typical.crashes))
-        sides = [list(find_hot_keys(rows, MATCH_KEY).pieces.items()) for rows in examples]
-        table.overwrite(small_frame(warehouse.spark, [[json.dumps(sides)]], "sides string"))
-    return [HotKeys(dict(pieces)) for pieces in sides]
+        crowded = HotKeys(dict(json.loads(stored.crowded))) if stored.crowded else None
+        return crowded, [HotKeys(dict(pieces)) for pieces in json.loads(stored.sides)]
+    crowded = find_hot_keys(identified(typical.crashes), BY_CRASH)
+    days = _period_length(crowded)
+    hot = [find_hot_keys(_casualties(typical.persons, days), MATCH_KEY), HotKeys({})]
+    # Among the crashes, only a crowded id can have a hot period.
+    if crowded.pieces:
+        hot[1] = find_hot_keys(_places(typical.crashes, days), MATCH_KEY)
+    sides = [list(side.pieces.items()) for side in hot]
+    record = [json.dumps(sides), json.dumps(list(crowded.pieces.items()))]
+    table.overwrite(small_frame(warehouse.spark, [record], schema))
+    return crowded, hot

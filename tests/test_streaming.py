@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadledger.session import small_frame
 from roadledger.sources.datasets import CRASHES, UPDATE_SCHEMA
 from roadledger.sources.warehouse import Table, Warehouse
 from roadledger.streaming import bursts, casualties, feed, ingest, totals
 from roadledger.streaming.inputs import stream_rows
 from roadledger.streaming.jobs import JOBS, LandingArea
 from roadledger.streaming.sinks import Streams, await_all
-from tests.support.results import rows_of
+from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import as_arrow, crash, day, detail, frame, instant, update, write_csv
 
 
@@ -27,6 +28,7 @@ class Site:
         self.folder = folder
         self.warehouse = Warehouse(spark, str(folder / "warehouse"), f"marts_{folder.name}")
         self.deliveries = 0
+        self.queries = []
 
     def deliver(self, job, **tables):
         self.deliveries += 1
@@ -40,7 +42,8 @@ class Site:
         for commit in self.folder.glob(f"warehouse/progress/*/commits/*{self.deliveries - 2}*"):
             commit.unlink()
         area = LandingArea(self.warehouse.spark, str(self.folder / "landing"))
-        await_all(JOBS[job](Streams(self.warehouse), area))
+        self.queries = JOBS[job](Streams(self.warehouse), area)
+        await_all(self.queries)
 
 
 @pytest.fixture
@@ -175,3 +178,72 @@ def test_casualties_meet_their_crash_whichever_comes_first(spark, site, small_ho
     site.deliver("placed_casualties", crashes=[crash(2), crash(2)], persons=late_persons)
     placed = casualties.placed_casualties(site.warehouse).read()
     assert rows_of(placed, "unique_id", "crash_date") == [(n, day("2020-06-01")) for n in (7, 7, 8)]
+
+
+FORTNIGHT = [f"2020-06-{number:02}" for number in range(1, 15)]
+
+
+def rows_put_into_state(site):
+    (query,) = site.queries
+    return sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress)
+
+
+def test_only_casualties_at_the_edge_of_a_week_are_stored_twice(site):
+    persons = [detail(n, n, date, person_inj="Killed") for n, date in enumerate(FORTNIGHT)]
+    site.deliver("placed_casualties", crashes=[crash(0)], persons=persons)
+    assert rows_put_into_state(site) == 1 + 14 + 4
+
+
+def test_an_id_crowded_with_crashes_is_kept_by_day(spark, site, small_hot_keys):
+    crowd = [crash(1, f"{year}-06-01") for year in range(1970, 2020)]
+    site.warehouse.adopt(CRASHES, frame(spark, "crashes", crowd))
+    persons = [detail(n, 1, date, person_inj="Killed") for n, date in enumerate(FORTNIGHT)]
+    site.deliver("placed_casualties", crashes=[crash(1)], persons=persons)
+    assert rows_put_into_state(site) == 1 + 14 * 3
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_each_pair_within_a_day_is_placed_once(spark, site, small_hot_keys, crowded):
+    dates = [*FORTNIGHT, "1969-12-30", "1969-12-31", "1970-01-01", "1970-01-02"]
+    crashes = [crash(key, date, borough=key and "") for key in (1, 2, 2, None) for date in dates]
+    crashes.append({"collision_id": 1, "crash_date": None, "borough": None})
+    persons = [
+        {**report, "unique_id": number % 40, "person_inj": outcome}
+        for number, report in enumerate(crashes)
+        for outcome in ("Injured", "Injured", "injured", None)
+    ]
+    if crowded:
+        site.warehouse.adopt(CRASHES, frame(spark, "crashes", [crash(1)] * 50))
+    site.deliver("placed_casualties", crashes=crashes[::2], persons=persons[1::2])
+    site.deliver("placed_casualties", crashes=crashes[1::2], persons=persons[::2])
+    expected = [
+        (one["collision_id"], one["unique_id"], None, "Injured", one["crash_date"], date, "", None)
+        for one in persons
+        for key, date, _ in map(dict.values, crashes)
+        if one["person_inj"] == "Injured" and key and key == one["collision_id"]
+        if date and one["crash_date"] and abs((date - one["crash_date"]).days) <= 1
+    ]
+    assert_same_rows(casualties.placed_casualties(site.warehouse).read(), expected)
+
+
+def test_a_stream_whose_state_is_laid_out_by_day_carries_on(spark, site, monkeypatch):
+    def start_by_day(streams, crashes, persons, typical):
+        no_hot_keys = small_frame(spark, [["[[], []]"]], "sides string")
+        site.warehouse.save("progress/placed_casualties_hot_keys", no_hot_keys)
+        key = ["collision_id", "crash_date"]
+        matches = persons.selectExpr(
+            *("collision_id", "unique_id", "person_type", "person_inj"),
+            "crash_date AS person_date",
+            "explode(sequence(crash_date - 1, crash_date + 1)) AS crash_date",
+        ).join(crashes.select(*key, "borough", "on_street_name"), key)
+        return streams.append("placed_casualties", matches, placed)
+
+    placed = casualties.placed_casualties(site.warehouse)
+    early, late = (detail(n, n, "2020-06-02", person_inj="Injured") for n in (1, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(casualties, "start_placing_casualties", start_by_day)
+        site.deliver("placed_casualties", crashes=[crash(2, borough="Docks")], persons=[early])
+        site.deliver("placed_casualties", crashes=[crash(3)])
+    site.deliver("placed_casualties", crashes=[crash(1, borough="Hills")], persons=[late])
+    found = rows_of(placed.read(), "unique_id", "crash_date", "borough")
+    assert found == [(1, day("2020-06-01"), "Hills"), (2, day("2020-06-01"), "Docks")]
