@@ -2,6 +2,9 @@
 
 A card is kept as SQL, so that one definition serves both Spark jobs and a dashboard tool that
 queries the catalog.
+
+The three vehicle categories and the 84 months are sent to one task to be sorted. For a sort in
+several tasks, Spark would finish the aggregate twice, the first time only to choose their ranges.
 """
 
 from __future__ import annotations
@@ -61,7 +64,8 @@ VEHICLE_TYPES = Card(
     mart="sum_all",
     settings={"smallest_slice": float(SMALLEST_SLICE)},
     query="""
-        SELECT decode(lower(vhc_type),
+        SELECT /*+ REPARTITION(1) */
+               decode(lower(vhc_type),
                       'passenger vehicle', 'Passenger Vehicle',
                       'station wagon/sport utility vehicle', 'SUV/Station Wagon',
                       'Other') AS vehicle_category,
@@ -95,7 +99,8 @@ BY_MONTH = Card(
     chart="line",
     mart="crashes_per_hour",
     query="""
-        SELECT format_string('%d-%02d', year, month) AS date,
+        SELECT /*+ REPARTITION(1) */
+               format_string('%d-%02d', year, month) AS date,
                sum(all_amount) AS total_crashes,
                sum(injured_am) AS crashes_with_injuries
         FROM {mart}

@@ -15,6 +15,7 @@ from roadledger.sources.mart_store import MartStore
 from roadledger.sources.tables import Records, read_raw, read_records
 from tests.support.results import plan_of, rows_of
 from tests.support.tables import crash, detail, frame
+from tests.support.tasks import watching_shuffles
 
 
 def overview(spark, crashes, vehicles=(), persons=()):
@@ -67,6 +68,26 @@ def test_a_rebuild_replaces_the_marts_and_published_cards_run_on_them(spark, cit
         assert answer.collect() == card.answer(stored[card.mart]).collect()
 
 
+def test_the_cards_come_in_order_and_no_aggregate_is_finished_twice(spark, warehouse, tmp_path):
+    repeated = crash(1, "2021-02-01", vhc_1_code="PASSENGER VEHICLE", contr_f_vhc_1="", injured=2)
+    crashes = [repeated, repeated, crash(None, "2016-11-01", vhc_1_code=""), crash(2, "2023-01-01")]
+    warehouse.adopt(CRASHES, frame(spark, "crashes", crashes))
+    stored = marts.rebuild_marts(warehouse, warehouse.records())
+    with watching_shuffles(spark, tmp_path) as shuffled:
+        answers = cards.answer_cards(stored).collect()
+    assert list(map(tuple, answers)) == [
+        ("totals", "Total Crashes", 2, None),
+        ("totals", "Total Vehicles", 0, None),
+        ("totals", "Total Persons", 0, None),
+        ("vehicle_types", "Passenger Vehicle", 2, None),
+        ("vehicle_types", "Other", 1, None),
+        ("top_factors", "", 2, None),
+        ("by_month", "2016-11", 1, 0),
+        ("by_month", "2021-02", 2, 4),
+    ]
+    assert shuffled["read"] == shuffled["written"]
+
+
 def test_a_failed_rebuild_leaves_every_mart_as_it_was(spark, city, warehouse):
     def sizes():
         by_name = {name: spark.table(warehouse.mart_name(name)) for name in marts.MARTS}
